@@ -1,13 +1,40 @@
 """Strict JSON parsing that keeps the type each value was written with.
 
-``from_json`` reads the number 5 as the string "5" and ignores whatever follows the first value,
-which hides exactly the faults that validation looks for. Variants keep the written type.
+On its own, ``from_json`` reads the number 5 as the string "5" and ignores whatever follows the
+first value, which hides exactly the faults that validation looks for. Variants keep the written
+type, but taking them apart is slow. Payloads that are plainly in order therefore have a parser of
+their own.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 JSON_WHITE_SPACE = " \t\r\n"
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_faulty",
+}
+
+
+def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """``value``, evaluated once, or null if it fails the condition."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
+def parse_plain_object(payload: Column, schema: str) -> Column:
+    """The bytes as a struct if they are a flat JSON object that fits ``schema``, else null.
+
+    Null says nothing about a payload but that it needs ``parse_object``. Text fields should be
+    declared as variants, since a string field accepts any value.
+    """
+    text = payload.cast("string")
+    closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.length(payload) - 1
+    flat = F.when(text.startswith("{") & F.is_valid_utf8(text) & closes_last, text)
+    parsed = F.from_json(flat, f"{schema}, _faulty string", STANDARD_JSON)
+    return _keep_if(parsed, lambda fields: fields["_faulty"].isNull())
 
 
 def parse_object(payload: Column) -> Column:
@@ -22,8 +49,8 @@ def parse_object(payload: Column) -> Column:
     opens_object = F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     pair = F.try_parse_json(F.when(F.is_valid_utf8(text) & opens_object, sealed))
-    intact = F.filter(F.array(pair), lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
-    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
+    intact = _keep_if(pair, lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
+    return F.try_variant_get(intact, "$[0]", "variant")
 
 
 def member(document: Column, name: str) -> Column:

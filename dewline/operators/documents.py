@@ -20,10 +20,18 @@ def placed_documents(documents: DataFrame) -> DataFrame:
     return placed.withColumns(dict(zip(numbers, finite_columns(*numbers))))
 
 
-def winning_writes(writes: DataFrame) -> DataFrame:
-    """The newest write to each row id, with the number of distinct writes as ``write_count``."""
+def untouched(documents: DataFrame) -> DataFrame:
+    """Existing documents in the shape of ``winning_writes``. Any write outranks their version."""
+    no_version = dict.fromkeys(WRITE_VERSION, F.lit(None))
+    return documents.withColumns({**no_version, "write_count": F.lit(0), "outcome": F.lit("kept")})
+
+
+def winning_writes(writes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The newest write to each row id, with its ``outcome`` and the id's ``write_count``."""
     once_each = latest(writes, ["write_seq"], [])
-    return latest(once_each, ["row_id"], WRITE_VERSION, F.count("*").alias("write_count"))
+    winners = latest(once_each, ["row_id"], WRITE_VERSION, F.count("*").alias("write_count"))
+    replaced = documents.select("row_id", F.lit("replaced").alias("outcome"))
+    return winners.join(replaced, "row_id", "left").fillna({"outcome": "inserted"})
 
 
 def reused_row_ids(documents: DataFrame, writes: DataFrame) -> DataFrame:

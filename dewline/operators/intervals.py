@@ -30,30 +30,28 @@ def interval_means(
     only nulls has null means.
     """
     identity = [name for name in intervals.columns if name not in ("from_us", "to_us")]
+    # Spark does not count exploded rows in its size estimates, and would broadcast a large side.
+    tiles = _tiles(rows, keys, values).hint("merge")
+    means = (F.try_divide(F.sum(f"_sum_{it}"), F.sum(f"_count_{it}")).alias(it) for it in values)
     return (
         _stretches(intervals)
-        .join(_tiles(rows, keys, values).hint("shuffle_hash"), [*keys, "_outer_size", "_outer"])
+        .join(tiles, [*keys, "_outer_size", "_outer"])
         .where((F.col("_tile") >= F.col("_from")) & (F.col("_tile") < F.col("_to")))
         .groupBy(*identity)
-        .agg(
-            *(
-                F.try_divide(F.sum(f"_sum_{name}"), F.sum(f"_count_{name}")).alias(name)
-                for name in values
-            )
-        )
+        .agg(*means)
     )
 
 
+def _for_each_size(rows: DataFrame) -> DataFrame:
+    sizes = (F.struct(*(F.lit(size).cast("bigint") for size in pair)) for pair in TILE_SIZES)
+    return rows.select("*", F.inline(F.array(*sizes)).alias("_size", "_outer_size"))
+
+
 def _tiles(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Sums and counts of every tile that holds a row, with the start of its enclosing tile."""
-    holders = (
-        F.struct(F.lit(outer_size).cast("bigint"), floor_to("_at", size))
-        for size, outer_size in TILE_SIZES
-    )
     return (
-        rows.select(*keys, *values, epoch_micros("event_time").alias("_at"))
-        .select("*", F.inline(F.array(*holders)).alias("_outer_size", "_tile"))
-        .groupBy(*keys, "_outer_size", "_tile")
+        _for_each_size(rows.withColumn("_at", epoch_micros("event_time")))
+        .groupBy(*keys, "_outer_size", floor_to("_at", F.col("_size")).alias("_tile"))
         .agg(
             *(F.sum(name).alias(f"_sum_{name}") for name in values),
             *(F.count(name).alias(f"_count_{name}") for name in values),
@@ -64,15 +62,20 @@ def _tiles(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataF
 
 def _stretches(intervals: DataFrame) -> DataFrame:
     """Cover each interval with stretches of equal tiles, each within one enclosing tile."""
-    stretches = []
-    for size, outer_size in TILE_SIZES:
-        first, last = ceil_to("from_us", size), floor_to("to_us", size)
-        outer_first, outer_last = ceil_to("from_us", outer_size), floor_to("to_us", outer_size)
-        head = (first, F.least(outer_first, last))
-        tail = (F.greatest(outer_first, outer_last), last)
-        stretches += [F.struct(F.lit(outer_size).cast("bigint"), *ends) for ends in (head, tail)]
+    size, outer_size = F.col("_size"), F.col("_outer_size")
+    whole_tiles = {
+        "_first": ceil_to("from_us", size),
+        "_last": floor_to("to_us", size),
+        "_outer_first": ceil_to("from_us", outer_size),
+        "_outer_last": floor_to("to_us", outer_size),
+    }
+    head = (F.col("_first"), F.least("_outer_first", "_last"))
+    tail = (F.greatest("_outer_first", "_outer_last"), F.col("_last"))
+    both = (F.struct(start.alias("_from"), stop.alias("_to")) for start, stop in (head, tail))
     return (
-        intervals.select("*", F.inline(F.array(*stretches)).alias("_outer_size", "_from", "_to"))
+        _for_each_size(intervals)
+        .withColumns(whole_tiles)
+        .select("*", F.inline(F.array(*both)))
         .where(F.col("_from") < F.col("_to"))
-        .withColumn("_outer", floor_to("_from", F.col("_outer_size")))
+        .withColumn("_outer", floor_to("_from", outer_size))
     )

@@ -17,6 +17,7 @@ MESSAGE_KEY = ("partition_id", "msg_offset")
 TEXT = ("string",)
 INTEGER = ("integer",)
 NUMBER = ("integer", "decimal")
+PLAIN_TYPES = {TEXT: "variant", INTEGER: "bigint", NUMBER: "double"}
 
 # The declared fields of a reading on the wire.
 WIRE_FIELDS = {
@@ -41,14 +42,14 @@ VALID_RANGES = {
 }
 
 
-def with_document(messages: DataFrame) -> DataFrame:
+def with_document(messages: DataFrame, payload: Column) -> DataFrame:
     """Add ``document``: the payload as a variant, or null if it is not one JSON object.
 
     Of a name that an object repeats, the last value counts. Spark offers that only as a session
     setting, which this switches on.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_costly_column(messages, "document", parse_object(F.col("payload")))
+    return with_costly_column(messages, "document", parse_object(payload))
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -58,25 +59,27 @@ def decode(messages: DataFrame) -> DataFrame:
     verdict is the first of empty, corrupt, no_sensor, no_time, wrong_type and out_of_range that
     applies, or else ok.
     """
-    document, payload = F.col("document"), F.col("payload")
-    types = {
-        f"{name}_type": json_type(member(document, name), F.lit(name), payload)
-        for name in WIRE_FIELDS
-    }
-    fields = {
-        name: F.when(
-            F.col(f"{name}_type").isin(*allowed),
-            F.try_variant_get(document, f"$.{name}", "string" if allowed == TEXT else "double"),
-        )
-        for name, allowed in WIRE_FIELDS.items()
-    }
+    plain, document = F.col("plain"), F.col("document")
+    doubtful = F.when(plain.isNull(), F.col("payload"))
+    types, fields = {}, {}
+    for name, allowed in WIRE_FIELDS.items():
+        value, fits = member(document, name), F.col(f"{name}_type").isin(*allowed)
+        if allowed == TEXT:
+            value = F.coalesce(plain[name], value)
+            fields[name] = F.when(fits, value.try_cast("string"))
+        else:
+            fields[name] = F.coalesce(plain[name], F.when(fits, value.try_cast("double")))
+        types[f"{name}_type"] = json_type(value, F.lit(name), doubtful)
+
+    schema = ", ".join(f"{name} {PLAIN_TYPES[allowed]}" for name, allowed in WIRE_FIELDS.items())
+    parsed = with_costly_column(messages, "plain", parse_plain_object(F.col("payload"), schema))
     return (
-        with_document(messages)
+        with_document(parsed, doubtful)
         .withColumns(types)
         .withColumns(fields)
         .withColumn("event_time", from_epoch_millis("timestamp"))
         .withColumn("verdict", _verdict())
-        .drop("document", "timestamp", *types)
+        .drop("plain", "document", "timestamp", *types)
     )
 
 
@@ -88,7 +91,7 @@ def _verdict() -> Column:
     outside = (~F.col(name).between(*ends) for name, ends in VALID_RANGES.items())
     return (
         F.when(~has_payload(), "empty")
-        .when(F.col("document").isNull(), "corrupt")
+        .when(F.col("plain").isNull() & F.col("document").isNull(), "corrupt")
         .when(F.col("sensor_id").isNull(), "no_sensor")
         .when(F.col("event_time").isNull(), "no_time")
         .when(reduce(or_, mistyped), "wrong_type")

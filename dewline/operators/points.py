@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.numbers import binary_flag, finite
+from dewline.functions.numbers import binary_flag, finite, indicator
 from dewline.functions.times import TimeRange
 from dewline.operators.frames import latest, one_row_each
 
@@ -85,6 +85,16 @@ def pivot(writes: DataFrame, fields: Sequence[str], *aggregates: Column) -> Data
     )
 
 
+def wide_readings(writes: DataFrame) -> DataFrame:
+    """Every named sensor's readings with all known fields, and how many fields each one has."""
+    name = F.col("field_name")
+    # Counting only the other names as distinct lets the known ones merge before the shuffle.
+    known = sum(F.max(indicator(name == field)) for field in READING_FIELDS)
+    others = F.count_distinct(F.when(~name.isin(*READING_FIELDS), name))
+    field_count = (known + others).cast("int").alias("field_count")
+    return pivot(writes.where(F.col("sensor_id").isNotNull()), READING_FIELDS, field_count)
+
+
 def unpivot(readings: DataFrame, measurement: str, fields: Sequence[str], *also: str) -> DataFrame:
     """One point for each of ``fields`` that a reading has a value for, keeping ``also``."""
 

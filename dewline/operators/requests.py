@@ -10,6 +10,7 @@ from dewline.functions.times import DAY, HOUR, epoch_micros, resolution_length
 from dewline.operators.dashboard import CHARTED_FIELDS
 from dewline.operators.intervals import interval_means
 from dewline.operators.points import current_values, dashboard_writes, pivot
+from dewline.runtime import shuffle_partitions
 
 # What a request means when it leaves a parameter out.
 DEFAULT_HOURS = 24
@@ -35,7 +36,9 @@ def _window_means(
 ) -> DataFrame:
     """Per request and key that has rows in range, the collected means of its windows."""
     grid, slot = _own_grid(), F.col("slot")
-    windows = asked.withColumn("slot", F.explode(grid.slots)).select(
+    # A small log fits in one split, but grows by hundreds of windows per request.
+    spread = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id", *keys)
+    windows = spread.withColumn("slot", F.explode(grid.slots)).select(
         "request_id",
         *keys,
         slot,
@@ -91,7 +94,8 @@ def comparison_requests(requests: DataFrame) -> DataFrame:
 
 def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
     """Hourly means for each served row of ``comparison_requests`` and listed sensor with data."""
-    listed = F.array_except(F.transform(F.split("sensor_ids", ","), _trim), F.lit([""]))
+    trimmed = F.transform(F.split("sensor_ids", ","), lambda sensor_id: F.trim(sensor_id))
+    listed = F.array_except(trimmed, F.lit([""]))
     series = ["sensor_id", "field_name"]
     asked = comparisons.where(F.col("refusal").isNull()).select(
         "request_id",
@@ -109,7 +113,3 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
         grid.window_ends.alias("window_ends"),
         dense_series("value", grid.size, fill_previous=False).alias("means"),
     )
-
-
-def _trim(text: Column) -> Column:
-    return F.trim(text)

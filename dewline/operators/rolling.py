@@ -63,7 +63,7 @@ def rolling_stats(
     sides = {_ENTERS: sum_before, _LEAVES: sum_after}
     sums = {
         f"_{name}_{term}_{kind}": side(
-            F.when((F.col("_span") == number) & (F.col("_kind") == kind), amount)
+            F.when((F.col("_span") == number) & (F.col("_kind") == kind), amount), "_block"
         )
         for kind, side in sides.items()
         for number, name in enumerate(spans)
@@ -77,9 +77,8 @@ def rolling_stats(
         )
         return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean")).alias(name)
 
-    scanned = sequences.scan(entries, **along_rows)
-    summed = sequences.split_by_first_order_column().scan(scanned, **sums)
-    return summed.where(is_row).select(*rows.columns, *along_rows, *map(stats, spans))
+    scanned = sequences.scan(entries, **along_rows, **sums)
+    return scanned.where(is_row).select(*rows.columns, *along_rows, *map(stats, spans))
 
 
 def _entries(
@@ -100,17 +99,12 @@ def _entries(
         F.struct(F.lit(shift).cast("bigint"), F.lit(kind), F.lit(number))
         for shift, kind, number in places
     )
-    on_marks = {*keys, *tiebreak, value}
+    is_row = F.col("_kind") == _ROW
+    own_data = (name for name in rows.columns if name not in (*keys, *tiebreak, value))
     return (
-        rows.select("*", F.inline(F.array(*copies)).alias("_shift", "_kind", "_span"))
-        .select(
-            *(
-                name if name in on_marks else F.when(F.col("_kind") == _ROW, F.col(name)).alias(name)
-                for name in rows.columns
-            ),
-            (epoch_micros("event_time") + F.col("_shift")).alias("_at"),
-            "_kind",
-            "_span",
-        )
+        rows.withColumn("_at", epoch_micros("event_time"))
+        .select("*", F.inline(F.array(*copies)).alias("_shift", "_kind", "_span"))
+        .withColumns({name: F.when(is_row, F.col(name)) for name in own_data})
+        .withColumn("_at", F.col("_at") + F.col("_shift"))
         .withColumn("_block", floor_divide("_at", lengths.pop()))
     )

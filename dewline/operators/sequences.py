@@ -7,14 +7,15 @@ per slice carries the result across the cuts. The cuts may fall anywhere, also b
 the same time, and they only decide how the work is spread: no result depends on them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from dewline.functions.numbers import as_column
+from dewline.runtime import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -23,21 +24,29 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 # Bounds the cuts that are collected and, at two rows per cut, the summaries that are broadcast.
-MAX_CUTS = 65_535
+MAX_CUTS = 65_536
 
 
 @dataclass(frozen=True)
 class Running:
-    """What to compute over the rows on one side of each row; the row itself is left out."""
+    """What to compute over the rows on one side of each row; the row itself is left out.
+
+    ``within`` may name leading order columns; only rows that share them are then looked at.
+    """
 
     value: Column
     summed: bool
     looks_ahead: bool
+    within: tuple[str, ...] = ()
 
     def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         """The result within one window partition."""
+        # Spark evaluates a frame that runs to the end anew for every row, so looking ahead is
+        # done by looking back in reverse order.
+        direction = F.desc if self.looks_ahead else F.asc
+        window = Window.partitionBy(*groups).orderBy(*map(direction, order))
         fold = F.sum(self.value) if self.summed else F.last(self.value, ignorenulls=True)
-        return fold.over(self._frame(groups, order))
+        return fold.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def summary(self, order: Sequence[str]) -> Column:
         """Aggregate: what a whole slice hands on to the slices that follow it in the scan."""
@@ -52,22 +61,15 @@ class Running:
             return F.coalesce(own_slice, F.lit(0)) + F.coalesce(other_slices, F.lit(0))
         return F.coalesce(own_slice, other_slices)
 
-    def _frame(self, groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        # Spark evaluates a frame that runs to the end anew for every row, so looking ahead is
-        # done by looking back in reverse order.
-        direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*groups).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
 
-def sum_before(value: Column | str) -> Running:
+def sum_before(value: Column | str, *within: str) -> Running:
     """Sum over all earlier rows; 0 if there are none."""
-    return Running(as_column(value), summed=True, looks_ahead=False)
+    return Running(as_column(value), summed=True, looks_ahead=False, within=within)
 
 
-def sum_after(value: Column | str) -> Running:
+def sum_after(value: Column | str, *within: str) -> Running:
     """Sum over all later rows; 0 if there are none."""
-    return Running(as_column(value), summed=True, looks_ahead=True)
+    return Running(as_column(value), summed=True, looks_ahead=True, within=within)
 
 
 def last_before(value: Column | str) -> Running:
@@ -84,13 +86,15 @@ def first_after(value: Column | str) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and sorted by ``order``, with the places where long groups are cut.
 
-    ``cuts`` are positions, that is values of the key and order columns, as ascending JSON texts.
+    ``cuts`` is a constant, ascending array of ``cut_count`` structs of the key and order columns.
+    ``is_long`` tells whether a row's sequence has a cut.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    position_type: StructType
-    cuts: tuple[str, ...]
+    cuts: Column
+    cut_count: int
+    is_long: Column
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -100,78 +104,104 @@ class Sequences:
         later, so pass the rows as they are before any costly step such as removing repeats.
         """
         positions = rows.select(*keys, *order)
-        return cls(tuple(keys), tuple(order), positions.schema, _choose_cuts(positions, keys))
-
-    def split_by_first_order_column(self) -> "Sequences":
-        """Shorter sequences with the same slices, so that scanning both takes one shuffle."""
-        return replace(self, keys=self.keys + self.order[:1], order=self.order[1:])
+        chosen = _choose_cuts(positions, keys)
+        listing = f"[{','.join(cut.position for cut in chosen)}]"
+        return cls(
+            tuple(keys),
+            tuple(order),
+            cuts=F.from_json(F.lit(listing), ArrayType(positions.schema)),
+            cut_count=len(chosen),
+            is_long=_key_hash(keys).isin({cut.key_hash for cut in chosen}),
+        )
 
     def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
-        """Add one column per keyword. The slice number stays on the rows for further scans."""
-        sliced = rows if SLICE in rows.columns else self._with_slice(rows)
+        """Add one column per keyword. Scanning the result again needs no further shuffle."""
+        sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice_no())
+        scanned = sliced
+        for within in dict.fromkeys(fold.within for fold in running.values()):
+            folds = {name: fold for name, fold in running.items() if fold.within == within}
+            scanned = self._split_by(within)._add_folds(scanned, sliced, folds)
+        return scanned
+
+    def _split_by(self, leading: tuple[str, ...]) -> "Sequences":
+        if self.order[: len(leading)] != leading:
+            raise ValueError(f"{leading} are not the first of the order columns {self.order}")
+        return replace(self, keys=self.keys + leading, order=self.order[len(leading) :])
+
+    def _slice_no(self) -> Column:
+        """The number of cuts at or before a row of a long sequence, by binary search."""
+        if not self.cut_count:
+            return F.lit(0)
+
+        def reaches(cut_no: Column) -> Column:
+            # Comparing column by column is several times faster than comparing structs.
+            first_difference = []
+            for name in (*self.keys, *self.order):
+                own, cut = F.col(name), F.get(self.cuts[name], cut_no)
+                is_later = F.coalesce(own > cut, cut.isNull())
+                first_difference.append(F.when(~own.eqNullSafe(cut), is_later))
+            return F.coalesce(*first_difference, F.lit(True))
+
+        def advance(passed: Column, step: Column) -> Column:
+            further = F.least(passed + step, F.lit(self.cut_count))
+            return F.when(reaches(further - 1), further).otherwise(passed)
+
+        steps = F.lit([2**bit for bit in reversed(range(self.cut_count.bit_length()))])
+        return F.when(self.is_long, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+
+    def _add_folds(
+        self, rows: DataFrame, summarised: DataFrame, folds: Mapping[str, Running]
+    ) -> DataFrame:
         groups = [*self.keys, SLICE]
-        scanned = sliced.withColumns(
-            {name: fold.over(groups, self.order) for name, fold in running.items()}
-        )
-        carried = dict.fromkeys(running, F.lit(None))
-        if self.cuts:
-            carry = F.broadcast(self._carry(sliced, running))
+        rows = rows.withColumns({name: it.over(groups, self.order) for name, it in folds.items()})
+        carried = dict.fromkeys(folds, F.lit(None))
+        if self.cut_count:
             same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in groups]
-            scanned = scanned.join(carry, same_slice, "left")
-            carried = {name: F.col("_carry")[name] for name in running}
-        return scanned.withColumns(
-            {name: fold.combine(F.col(name), carried[name]) for name, fold in running.items()}
-        ).drop("_carry")
-
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or before each row by binary search, one projection per bit."""
-        position = F.struct(*self.keys, *self.order)
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            middles = self._literal(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            upper_half = F.when(position >= F.get(middles, SLICE), 1).otherwise(0)
-            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + upper_half)
-        return rows
-
-    def _carry(self, sliced: DataFrame, running: dict[str, Running]) -> DataFrame:
+            rows = rows.join(F.broadcast(self._carry(summarised, folds)), same_slice, "left")
+            carried = {name: F.col("_carry")[name] for name in folds}
+        whole = {name: it.combine(F.col(name), carried[name]) for name, it in folds.items()}
+        return rows.withColumns(whole).drop("_carry")
+
+    def _carry(self, sliced: DataFrame, folds: Mapping[str, Running]) -> DataFrame:
         """One row for each slice of a sequence that is cut, with what the other slices add."""
         if self.keys:
-            cuts = sliced.sparkSession.tvf.explode(self._literal(self.cuts)).toDF("_cut")
-            cut_keys = cuts.select(F.struct(*(f"_cut.{key}" for key in self.keys)).alias("_cut"))
-            is_cut = [F.col(key).eqNullSafe(F.col("_cut")[key]) for key in self.keys]
-            sliced = sliced.join(F.broadcast(cut_keys), is_cut, "left_semi")
+            cuts = sliced.sparkSession.tvf.explode(self.cuts).toDF("_cut")
+            has_cut = [F.col(key).eqNullSafe(F.col("_cut")[key]) for key in self.keys]
+            sliced = sliced.where(self.is_long).join(F.broadcast(cuts), has_cut, "left_semi")
         summaries = sliced.groupBy(*self.keys, SLICE).agg(
-            *(fold.summary(self.order).alias(name) for name, fold in running.items())
+            *(fold.summary(self.order).alias(name) for name, fold in folds.items())
         )
         handed_on = (
             replace(fold, value=F.col(name)).over(self.keys, [SLICE]).alias(name)
-            for name, fold in running.items()
+            for name, fold in folds.items()
         )
         return summaries.select(F.struct(*self.keys, SLICE, *handed_on).alias("_carry"))
 
-    def _literal(self, positions: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(positions)}]"), ArrayType(self.position_type))
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
 
 
-def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[str, ...]:
+def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[Row]:
     """Sample the positions and cut each sequence after every slice's worth of samples."""
-    settings = positions.sparkSession.conf
+    spark = positions.sparkSession
     row_count = positions.count()
     slices = min(
-        row_count // int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+        row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
+        SLICES_PER_PARTITION * shuffle_partitions(spark),
         MAX_CUTS // 2,
     )
     if slices < 2:
-        return ()
+        return []
     stride = min(SAMPLES_PER_SLICE, row_count // slices)
     in_order = Window.partitionBy(*keys).orderBy(*positions.columns)
-    cuts = (
+    position = F.to_json(F.struct(*positions.columns))
+    return (
         positions.sample(slices * stride / row_count, seed=0)
         .withColumn("_rank", F.row_number().over(in_order))
         .where(F.col("_rank") % stride == 0)
         .orderBy(*positions.columns)
         .limit(MAX_CUTS)
-        .select(F.to_json(F.struct(*positions.columns)))
+        .select(position.alias("position"), _key_hash(keys).alias("key_hash"))
+        .collect()
     )
-    return tuple(position for (position,) in cuts.collect())

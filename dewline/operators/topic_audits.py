@@ -16,21 +16,37 @@ from dewline.runtime import materialize
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """How often and since when each top-level field occurs with each JSON type, or is absent."""
-    declared = F.lit(list(WIRE_FIELDS))
-    name, members = F.col("field_name"), F.col("members")
-    written_as = json_type(F.try_element_at(members, name), name, F.col("payload"))
-    return (
-        with_document(messages.select(*MESSAGE_KEY, "payload", "broker_time").distinct())
-        .withColumn("members", F.col("document").cast("map<string, variant>"))
-        .withColumn("field_name", F.explode(F.array_union(F.map_keys(members), declared)))
-        .groupBy(name, written_as.alias("json_type"), name.isin(*WIRE_FIELDS).alias("declared"))
+    """How often and since when each top-level field occurs with each JSON type, or is absent.
+
+    Messages with the same names and types are counted together, and one of them is taken apart.
+    """
+    payload, name, members = F.col("payload"), F.col("field_name"), F.col("members")
+    # The schema does not tell a very long integer from a decimal, so such a payload stays alone.
+    long_number = F.when(payload.cast("string").rlike("[0-9]{19}"), payload)
+    shapes = (
+        with_document(messages.select(*MESSAGE_KEY, payload, "broker_time").distinct(), payload)
+        .where(F.col("document").isNotNull())
+        .groupBy(F.schema_of_variant("document"), long_number)
         .agg(
+            F.min(payload).alias("payload"),
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
     )
+    names = F.array_union(F.map_keys(members), F.lit(list(WIRE_FIELDS)))
+    written_as = json_type(F.try_element_at(members, name), name, payload)
+    return (
+        with_document(shapes, payload)
+        .withColumn("members", F.col("document").cast("map<string, variant>"))
+        .withColumn("field_name", F.explode(names))
+        .groupBy(name, written_as.alias("json_type"), name.isin(*WIRE_FIELDS).alias("declared"))
+        .agg(
+            F.sum("message_count").alias("message_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def rule_mismatches(messages: DataFrame) -> DataFrame:

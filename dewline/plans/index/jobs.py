@@ -1,10 +1,9 @@
 """Maintaining, checking and exporting the search index."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dewline.operators import documents, panels, sketches
-from dewline.operators.documents import DOCUMENT_COLUMNS, WRITE_VERSION
+from dewline.operators.documents import WRITE_VERSION
 from dewline.runtime import output_folder
 from dewline.sinks import search_index
 from dewline.sinks.tables import KeyedTable
@@ -12,21 +11,16 @@ from dewline.sources.tables import DOCUMENT_SCHEMA, read_table
 
 
 def upsert_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the waiting writes into the table ``index``, and tell what became of each document.
-
-    The existing documents are stored without a version, so that any write replaces them.
-    """
-    schema = f"{DOCUMENT_SCHEMA}, batch_id bigint, write_seq bigint, write_count bigint"
+    """Merge the waiting writes into the table ``index``, and tell what became of each document."""
+    schema = (
+        f"{DOCUMENT_SCHEMA}, outcome string, batch_id bigint, write_seq bigint, write_count bigint"
+    )
     path = f"{output_folder(spark, output_dir)}/index"
     index = KeyedTable(spark, path, schema, ["row_id"], WRITE_VERSION)
-    unwritten = {**dict.fromkeys(WRITE_VERSION, F.lit(None)), "write_count": F.lit(0)}
-    index.merge(read_table(spark, data_dir, "index_docs").withColumns(unwritten))
-    index.merge(documents.winning_writes(read_table(spark, data_dir, "index_writes")))
-
-    as_loaded = F.col("batch_id").isNull()
-    outcome = F.when(as_loaded, "kept").when(F.col("existed"), "replaced").otherwise("inserted")
-    merged = index.read(F.bool_or(as_loaded).alias("existed"))
-    return merged.select(*DOCUMENT_COLUMNS, outcome.alias("outcome"), "batch_id", "write_count")
+    existing = read_table(spark, data_dir, "index_docs")
+    index.merge(documents.untouched(existing))
+    index.merge(documents.winning_writes(read_table(spark, data_dir, "index_writes"), existing))
+    return index.read().drop("write_seq")
 
 
 def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,9 +72,7 @@ def scan_points(
 
 def pivot_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the store's one row per field into one wide row per reading."""
-    writes = read_table(spark, data_dir, "sensor_points").where(F.col("sensor_id").isNotNull())
-    field_count = F.count_distinct("field_name").cast("int").alias("field_count")
-    return points.pivot(writes, READING_FIELDS, field_count)
+    return points.wide_readings(read_table(spark, data_dir, "sensor_points"))
 
 
 def index_to_points(
@@ -82,10 +80,10 @@ def index_to_points(
 ) -> DataFrame:
     """Merge indexed documents into ``dashboard_points``, so that dashboards see live results."""
     stored = consolidation.stored_points(read_table(spark, data_dir, "sensor_points"))
+    indexed = consolidation.document_points(read_table(spark, data_dir, "index_docs"))
     path = f"{output_folder(spark, output_dir)}/dashboard_points"
     store = KeyedTable(spark, path, stored.schema, POINT_KEY, consolidation.MERGED_POINT_VERSION)
-    store.merge(stored)
-    store.merge(consolidation.document_points(read_table(spark, data_dir, "index_docs")))
+    store.merge(stored.unionByName(indexed))
     origin = F.when(F.col("row_id").isNull(), "store").otherwise("index").alias("origin")
     values = ("sensor_id", "event_time", "field_name", "value_num", "value_str")
     return store.read().select(*values, origin)

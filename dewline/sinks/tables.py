@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.operators.frames import latest
-from dewline.runtime import path_exists
+from dewline.runtime import list_folder, path_exists
 
 EVENT_DATE = "event_date"
+GENERATION_PREFIX = "generation="
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -49,7 +50,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at what is stored."""
-        self._as_declared(rows).write.mode("append").parquet(self.path)
+        self._as_declared(rows).write.mode("append").parquet(self._folder(self._generation()))
 
     def merge(self, rows: DataFrame) -> None:
         """Add only the winners among ``rows`` that are newer than what is stored.
@@ -65,11 +66,28 @@ class KeyedTable:
 
     def versions(self) -> DataFrame:
         """Every stored row, replaced ones included."""
-        return read_parquet(self.spark, self.path, self.schema)
+        return read_parquet(self.spark, self._folder(self._generation()), self.schema)
 
-    def read(self, *aggregates: Column) -> DataFrame:
-        """The current rows, with ``aggregates`` over each key's stored versions."""
-        return latest(self.versions(), self.key, self.version, *aggregates)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return latest(self.versions(), self.key, self.version)
+
+    def compact(self) -> None:
+        """Copy the current rows to the table's next generation. No writer may be running.
+
+        Readers switch once the copy is complete. The earlier generation is left in place for
+        those still reading it, to be expired by the storage's retention rule.
+        """
+        self.read().write.mode("overwrite").parquet(self._folder(self._generation() + 1))
+
+    def _generation(self) -> int:
+        names = (it for it in list_folder(self.spark, self.path) if it.startswith(GENERATION_PREFIX))
+        newest = max((int(name.removeprefix(GENERATION_PREFIX)) for name in names), default=0)
+        unfinished = newest > 0 and not path_exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
+        return newest - 1 if unfinished else newest
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/{GENERATION_PREFIX}{generation}"
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
