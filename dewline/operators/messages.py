@@ -6,7 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.json_values import json_type, member, parse_object
+from dewline.functions.json_values import json_type, member, parse_object, parse_plain_object
 from dewline.functions.numbers import indicator
 from dewline.functions.times import from_epoch_millis
 from dewline.operators.frames import with_costly_column
