@@ -1,78 +1,116 @@
 """Strict JSON parsing that keeps the type each value was written with.
 
-On its own, ``from_json`` reads the number 5 as the string "5" and ignores whatever follows the
-first value, which hides exactly the faults that validation looks for. Variants keep the written
-type, but taking them apart is slow. Payloads that are plainly in order therefore have a parser of
-their own.
+On its own, ``from_json`` reads the number 5 and the string "5" alike, and ignores whatever follows
+the first value. That hides exactly the faults that validation looks for. Here each string is given
+a mark before parsing, so that every value comes out as a token whose first character tells its
+type. Payloads that are plainly in order, as most are, have a faster parser of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_WHITE_SPACE = " \t\r\n"
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_faulty",
 }
+STRING_MARK = "'"
+# A JSON string after its opening quote. One that is never closed runs to the end.
+STRING_PATTERN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# How the token of each type begins. A decimal that overflows is spelled as a quoted infinity.
+TOKEN_PATTERNS = {
+    "decimal": r'-?[0-9]++[.eE]|"',
+    "integer": r"-?[0-9]++\z",
+    "string": STRING_MARK,
+    "boolean": "true|false",
+    "array": r"\[",
+    "object": r"\{",
+}
+# How a string field shows a value that was written as something else.
+NO_STRING_PATTERN = r'\A(?:[\[{"]|(?:[-+.0-9eE]++|true|false)\z)'
 
 
-def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """``value``, evaluated once, or null if it fails the condition."""
-    return F.get(F.filter(F.array(value), condition), 0)
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, which is evaluated once however often it is referred to."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
-def parse_plain_object(payload: Column, schema: str) -> Column:
-    """The bytes as a struct if they are a flat JSON object that fits ``schema``, else null.
+def parse_plain_object(payload: Column, field_types: Mapping[str, str]) -> Column:
+    """The bytes as a struct if they are surely a flat JSON object with fields of these types.
 
-    Null says nothing about a payload but that it needs ``parse_object``. Text fields should be
-    declared as variants, since a string field accepts any value.
+    Null says nothing about a payload but that it needs ``parse_fields``.
     """
     text = payload.cast("string")
     closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.length(payload) - 1
-    flat = F.when(text.startswith("{") & F.is_valid_utf8(text) & closes_last, text)
-    parsed = F.from_json(flat, f"{schema}, _faulty string", STANDARD_JSON)
-    return _keep_if(parsed, lambda fields: fields["_faulty"].isNull())
+    flat = F.when(text.startswith("{") & closes_last & F.is_valid_utf8(text), text)
+    schema = ", ".join(f"{name} {kind}" for name, kind in field_types.items())
+
+    def if_sure(fields: Column) -> Column:
+        texts = (fields[name] for name, kind in field_types.items() if kind == "string")
+        were_strings = (~it.rlike(NO_STRING_PATTERN).eqNullSafe(True) for it in texts)
+        return F.when(reduce(and_, were_strings, fields["_faulty"].isNull()), fields)
+
+    return let(F.from_json(flat, f"{schema}, _faulty string", STANDARD_JSON), if_sure)
 
 
-def parse_object(payload: Column) -> Column:
-    """The bytes as a variant if they are exactly one UTF-8 JSON object, else null.
+def parse_fields(payload: Column, names: Iterable[str]) -> Column:
+    """A struct with the token of each named member; null unless the bytes are one JSON object.
 
-    Spark's parser stops after the first value. The payload is therefore parsed as the first
-    element of an array whose second is the payload's own hash: that element is in its place only
-    if nothing trails the object.
+    Names are case-sensitive, and of a repeated name the last counts. The token of a member that
+    is absent or null is null.
     """
-    text = payload.cast("string")
-    seal = F.xxhash64(payload)
-    opens_object = F.ltrim(text, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    pair = F.try_parse_json(F.when(F.is_valid_utf8(text) & opens_object, sealed))
-    intact = _keep_if(pair, lambda it: F.try_variant_get(it, "$[1]", "bigint") == seal)
-    return F.try_variant_get(intact, "$[0]", "variant")
+    marked = ", ".join(f"`{STRING_MARK}{name}` string" for name in names)
+    unmarked = marked.replace(STRING_MARK, "")
+    tokens = _parse_marked(payload, f"struct<{marked}, seal string>")
+    return tokens.cast(f"struct<{unmarked}, seal string>")
 
 
-def member(document: Column, name: str) -> Column:
-    """A top-level member of a variant object; null if absent. Names are case-sensitive."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def parse_members(payload: Column) -> Column:
+    """Every member's ``name`` and ``token`` in written order; null unless one JSON object."""
+    return F.transform(
+        F.map_entries(_parse_marked(payload, "map<string, string>")),
+        lambda it: F.struct(string_value(it["key"]).alias("name"), it["value"].alias("token")),
+    )
 
 
-def json_type(value: Column, name: Column, payload: Column) -> Column:
-    """How the member ``name`` of ``payload``, parsed into ``value``, was written.
+def _parse_marked(payload: Column, object_type: str) -> Column:
+    """The payload is parsed as the first of two elements, the second being a seal.
 
-    One of absent, null, boolean, integer, decimal, string, array and object. A variant does not
-    tell integers beyond 64 bits from decimals, so for those alone the payload is read again.
+    The seal is in its place only if nothing trails the object. A payload cannot bring a seal of
+    its own, because all of its names are marked.
     """
-    stored_as = F.substring(F.schema_of_variant(value), 1, 3)
-    by_prefix = F.expr(
-        "map('BIG', 'integer', 'DEC', 'decimal', 'STR', 'string', 'VOI', 'null',"
-        " 'DOU', 'decimal', 'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object')"
-    )
-    kind = F.try_element_at(by_prefix, stored_as)
-    members = F.map_entries(F.from_json(payload.cast("string"), "map<string, string>"))
-    spelling = F.try_element_at(F.filter(members, lambda it: it["key"] == name), F.lit(-1))["value"]
-    is_huge = (kind == "decimal") & (F.abs(value.try_cast("double")) >= float(2**63))
-    return F.when(is_huge & spelling.rlike(r"\A-?[0-9]+\z"), "integer").otherwise(
-        F.coalesce(kind, F.lit("absent"))
-    )
+    text = payload.cast("string")
+    marked = F.regexp_replace(text, STRING_PATTERN, f'"{STRING_MARK}$1')
+    sealed = F.concat(F.lit('{"pair": ['), marked, F.lit(', {"seal": "intact"}]}'))
+    schema = f"pair array<{object_type}>, _faulty string"
+
+    def if_intact(parsed: Column) -> Column:
+        intact = parsed["_faulty"].isNull() & F.get(parsed["pair"], 1)["seal"].isNotNull()
+        return F.when(intact, F.get(parsed["pair"], 0))
+
+    return let(F.from_json(F.when(F.is_valid_utf8(text), sealed), schema, STANDARD_JSON), if_intact)
+
+
+def is_written_as(token: Column, json_types: Iterable[str]) -> Column:
+    """Whether a token has one of the types in ``TOKEN_PATTERNS``; null for a null token."""
+    return token.rlike(rf"\A(?:{'|'.join(TOKEN_PATTERNS[kind] for kind in json_types)})")
+
+
+def json_type(token: Column) -> Column:
+    """How a value was written: one of the types in ``TOKEN_PATTERNS``, or ``null``."""
+    matches = (F.when(is_written_as(token, [kind]), kind) for kind in TOKEN_PATTERNS)
+    return F.coalesce(*matches, F.lit("null"))
+
+
+def string_value(token: Column) -> Column:
+    """The text of a string's token."""
+    return F.substr(token, F.lit(len(STRING_MARK) + 1))
+
+
+def number_value(token: Column) -> Column:
+    """The value of a number's token."""
+    return F.btrim(token, F.lit('"')).try_cast("double")

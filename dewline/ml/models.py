@@ -13,10 +13,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import new_version, path_exists, resolve
 from dewline.functions.thresholds import predicted_class
 from dewline.operators.documents import MODEL_NAMES
 from dewline.operators.training_lines import CALENDAR_COLUMNS, FEATURE_COLUMNS
-from dewline.runtime import concurrently, path_exists
+from dewline.runtime import concurrently
 
 SEED = 42
 # Declares both classes, so that a label with only one of them still gives a binary model.
@@ -92,16 +93,17 @@ COMPACT_MODELS = (
 )
 
 
-def save_model(model: PipelineModel, model_dir: str, name: str) -> None:
-    """Save to ``<model_dir>/<name>``, in place of an earlier save."""
-    model.write().overwrite().save(f"{model_dir}/{name}")
+def save_model(spark: SparkSession, model: PipelineModel, model_dir: str, name: str) -> None:
+    """Save as the new version of ``<model_dir>/<name>``; until then the earlier one is loaded."""
+    with new_version(spark, f"{model_dir}/{name}") as folder:
+        model.write().session(spark).save(folder)
 
 
 def load_models(spark: SparkSession, model_dir: str, names: Sequence[str] = MODEL_NAMES) -> Models:
     """Load the named models, or raise ``ModelUnavailableError``."""
 
     def load(name: str) -> PipelineModel:
-        path = f"{model_dir}/{name}"
+        path = resolve(spark, f"{model_dir}/{name}")
         if not path_exists(spark, path):
             raise ModelUnavailableError(f"no {name} model at {path}; run a training job first")
         try:

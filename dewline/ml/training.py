@@ -8,11 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.folders import shared_folder
 from dewline.ml.metrics import area_under_roc, misclassified_share, rmse
 from dewline.ml.models import Models, ModelSpec, save_model, score
 from dewline.ml.samples import class_counts, with_labels
 from dewline.operators.baseline import TemperatureBaseline
-from dewline.runtime import concurrently, materialize, shared_folder
+from dewline.runtime import concurrently, materialize
 from dewline.sinks.reports import report
 
 logger = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def train(rows: DataFrame, specs: Sequence[ModelSpec], model_dir: str) -> Traine
 
     def fit_and_save(spec: ModelSpec) -> tuple[str, PipelineModel]:
         model = spec.fit(labelled)
-        save_model(model, model_dir, spec.name)
+        save_model(spark, model, model_dir, spec.name)
         return spec.name, model
 
     return Trained(dict(concurrently(spark, fit_and_save, specs)), baseline)

@@ -2,20 +2,20 @@
 
 import operator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import finite, indicator
 from dewline.functions.thresholds import is_anomalous
 from dewline.functions.times import MINUTE
 from dewline.operators.documents import placed_documents
-from dewline.operators.frames import one_row_each
 from dewline.operators.rolling import Span, rolling_stats
-from dewline.operators.sequences import Sequences, first_after, last_before, sum_before
-from dewline.runtime import broadcast_if_small
+from dewline.operators.sequences import SLICE, Sequences, first_after, last_before, sum_before
+from dewline.runtime import broadcast_if_small, materialize
 
 ALERT_METRICS = ("temperature", "humidity", "anomaly_prediction")
 COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
+EPISODE_KEY = ("rule_id", "sensor_id")
 
 
 def check_rules(rules: DataFrame) -> DataFrame:
@@ -30,52 +30,71 @@ def check_rules(rules: DataFrame) -> DataFrame:
     return rules.where("enabled").withColumn("problem", problem)
 
 
-def _rule_checks(documents: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row for each document and rule that covers it, telling whether it ``fires``.
+def _firings(documents: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row for each document and rule that it fires, with the ``value`` that does so.
 
     A document looks its rules up twice, under its sensor and under null for the fleet-wide ones,
     so this is a join on equal keys however many sensors have rules of their own.
     """
-    subject = F.struct("metric", F.col("sensor_id").alias("scope")).alias("subject")
-    limits = rules.select("rule_id", subject, "comparison", "threshold")
-    values = (
-        placed_documents(documents)
-        .withColumn("scope", F.explode(F.array("sensor_id", F.lit(None))))
-        .select("*", one_row_each("metric", {it: {"value": F.col(it)} for it in ALERT_METRICS}))
-        .withColumn("subject", F.struct("metric", "scope"))
-    )
+    limits = rules.drop("rule_name", "enabled", "problem").withColumnRenamed("sensor_id", "scope")
+    value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in ALERT_METRICS))
     outcomes = (
-        F.when(F.col("comparison") == sign, compare(F.col("value"), F.col("threshold")))
+        F.when(F.col("comparison") == sign, compare(value, F.col("threshold")))
         for sign, compare in COMPARISONS.items()
     )
-    return values.join(broadcast_if_small(limits), "subject").select(
-        "rule_id",
-        "sensor_id",
-        "event_time",
-        "row_id",
-        "value",
-        F.col("comparison").startswith(">").alias("upwards"),
-        F.coalesce(*outcomes, F.lit(False)).alias("fires"),
+    return (
+        documents.withColumn("covered_by", F.explode(F.array("sensor_id", F.lit(None))))
+        .join(broadcast_if_small(limits), F.col("covered_by").eqNullSafe(F.col("scope")))
+        .where(F.coalesce(*outcomes))
+        .withColumns({"value": value, "upwards": F.col("comparison").startswith(">")})
     )
 
 
+def _episode_pieces(documents: DataFrame, rules: DataFrame) -> DataFrame:
+    """The episodes within each slice of a sensor's documents, with the position where they start.
+
+    Documents are sorted once for all rules. The firings of one episode are those before which the
+    same number of documents have not fired.
+    """
+    placed = placed_documents(documents).select("sensor_id", "event_time", "row_id", *ALERT_METRICS)
+    by_sensor = Sequences.of(placed, ["sensor_id"], ["event_time", "row_id"])
+    in_slice = Window.partitionBy(*EPISODE_KEY, SLICE).orderBy("position")
+    return (
+        _firings(by_sensor.scan(placed, position=sum_before(F.lit(1))), rules)
+        .withColumn("not_fired", F.col("position") - F.row_number().over(in_slice))
+        .groupBy(*EPISODE_KEY, "upwards", SLICE, "not_fired")
+        .agg(
+            F.min("position").alias("position"),
+            F.count("*").alias("reading_count"),
+            F.min("event_time").alias("opened_at"),
+            F.max("event_time").alias("last_seen_at"),
+            _peak("value"),
+        )
+        .drop(SLICE, "not_fired")
+    )
+
+
+def _peak(column: str) -> Column:
+    return F.when(F.bool_or("upwards"), F.max(column)).otherwise(F.min(column)).alias("peak")
+
+
 def alert_episodes(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """One numbered row per maximal run of a sensor's consecutive documents that fire a rule.
 
     ``rules`` are those in which ``check_rules`` finds no problem.
     """
-    checks = _rule_checks(documents, rules)
-    sequences = Sequences.of(checks, ["rule_id", "sensor_id"], ["event_time", "row_id"])
-    opens = indicator(~F.col("fired_before").eqNullSafe(True))
-    firing = sequences.scan(checks, fired_before=last_before("fires")).where("fires")
+    pieces = materialize(_episode_pieces(documents, rules))
+    by_rule = Sequences.of(pieces, EPISODE_KEY, ["position"])
+    linked = by_rule.scan(pieces, reached=last_before(F.col("position") + F.col("reading_count")))
+    opens = indicator(~F.col("position").eqNullSafe(F.col("reached")))
     return (
-        sequences.scan(firing, opened_before=sum_before(opens))
-        .groupBy("rule_id", "sensor_id", (F.col("opened_before") + opens).alias("episode_no"))
+        by_rule.scan(linked, opened_before=sum_before(opens))
+        .groupBy(*EPISODE_KEY, (F.col("opened_before") + opens).alias("episode_no"))
         .agg(
-            F.min("event_time").alias("opened_at"),
-            F.max("event_time").alias("last_seen_at"),
-            F.count("*").alias("reading_count"),
-            F.when(F.bool_or("upwards"), F.max("value")).otherwise(F.min("value")).alias("peak"),
+            F.min("opened_at").alias("opened_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+            F.sum("reading_count").alias("reading_count"),
+            _peak("peak"),
         )
     )
 

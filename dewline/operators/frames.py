@@ -1,10 +1,14 @@
-"""Small general building blocks: newest row per key, long form, and evaluating once."""
+"""Small general building blocks: newest row per key, salted join, long form, evaluating once."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.runtime import shuffle_partitions
+
+SALTS_PER_TASK = 4
+
 
 def latest(
     rows: DataFrame, key: Sequence[str], version: Sequence[str], *aggregates: Column
@@ -20,6 +24,17 @@ def latest(
     return winners.select(*own, *winners.columns[len(key) + 1 :])
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: str) -> DataFrame:
+    """Inner join in which the ``rows`` of one key are shared out over all tasks by ``salt_by``.
+
+    A row of ``lookup`` is copied only to the salts that ask for it, so rare keys cost nothing.
+    """
+    salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
+    copies = lookup.join(salted.select(*key, "_salt").distinct().hint("merge"), list(key))
+    return salted.join(copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+
+
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """Generator: one row per variant, with its name in column ``label`` and its own columns."""
     return F.inline(

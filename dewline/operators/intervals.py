@@ -3,7 +3,8 @@
 Joining intervals to rows by sensor is quadratic for a sensor that is both busy and popular.
 Here the rows are first added up into tiles of a few nested sizes. An interval is then covered by
 the largest tiles that fit, with ever smaller ones towards its ends, so the work for one interval
-is bounded by the ratios between tile sizes however many rows it holds.
+is bounded by the ratios between tile sizes however many rows it holds. Small tiles are only made
+where some interval ends.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.numbers import ceil_to, floor_to
+from dewline.functions.numbers import ceil_to, floor_divide, floor_to
 from dewline.functions.times import ALL_TIME, DAY, HOUR, MILLISECOND, MINUTE, SECOND, epoch_micros
+from dewline.runtime import broadcast_if_small, materialize
 
 # Each tile size, in microseconds, with the size of the tile that encloses it.
 TILE_SIZES = tuple(pairwise((1, MILLISECOND, SECOND, MINUTE, HOUR, DAY, ALL_TIME)))
@@ -31,11 +33,11 @@ def interval_means(
     """
     identity = [name for name in intervals.columns if name not in ("from_us", "to_us")]
     # Spark does not count exploded rows in its size estimates, and would broadcast a large side.
-    tiles = _tiles(rows, keys, values).hint("merge")
+    tiles = _tiles(rows, _cut_hours(intervals, keys), keys, values).hint("merge")
     means = (F.try_divide(F.sum(f"_sum_{it}"), F.sum(f"_count_{it}")).alias(it) for it in values)
     return (
         _stretches(intervals)
-        .join(tiles, [*keys, "_outer_size", "_outer"])
+        .join(tiles, ["_outer", "_outer_size", *keys])
         .where((F.col("_tile") >= F.col("_from")) & (F.col("_tile") < F.col("_to")))
         .groupBy(*identity)
         .agg(*means)
@@ -47,10 +49,39 @@ def _for_each_size(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.array(*sizes)).alias("_size", "_outer_size"))
 
 
-def _tiles(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Sums and counts of every tile that holds a row, with the start of its enclosing tile."""
+def _with_hour(rows: DataFrame) -> DataFrame:
+    """Add the hour of ``_at``, and a bit mask that stands for its minute within that hour."""
+    minute = floor_divide(F.pmod("_at", F.lit(HOUR)), MINUTE).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
+    return rows.withColumns({"_hour": floor_divide("_at", HOUR), "_minute_bit": bit})
+
+
+def _cut_hours(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hours inside which an interval starts or ends, with a mask of such minutes."""
+    ends = intervals.select(*keys, F.explode(F.array("from_us", "to_us")).alias("_at"))
+    cut_minute = F.when(F.col("_at") % MINUTE != 0, F.col("_minute_bit")).otherwise(0)
+    return (
+        _with_hour(ends.where(F.col("_at") % HOUR != 0))
+        .groupBy("_hour", *keys)
+        .agg(F.bit_or(cut_minute).alias("_cut_minutes"))
+    )
+
+
+def _tiles(
+    rows: DataFrame, cut_hours: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Sums and counts of the tiles that can be asked for, with the start of the enclosing tile."""
+    size, cut_minutes = F.col("_size"), F.col("_cut_minutes")
+    needed = (
+        F.when(size >= HOUR, True)
+        .when(size == MINUTE, cut_minutes.isNotNull())
+        .otherwise(cut_minutes.bitwiseAND(F.col("_minute_bit")) != 0)
+    )
+    timed = _with_hour(rows.withColumn("_at", epoch_micros("event_time")))
+    marked = timed.join(broadcast_if_small(materialize(cut_hours)), ["_hour", *keys], "left")
     return (
-        _for_each_size(rows.withColumn("_at", epoch_micros("event_time")))
+        _for_each_size(marked)
+        .where(needed)
         .groupBy(*keys, "_outer_size", floor_to("_at", F.col("_size")).alias("_tile"))
         .agg(
             *(F.sum(name).alias(f"_sum_{name}") for name in values),

@@ -6,7 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.json_values import json_type, member, parse_object, parse_plain_object
+from dewline.functions import json_values
 from dewline.functions.numbers import indicator
 from dewline.functions.times import from_epoch_millis
 from dewline.operators.frames import with_costly_column
@@ -17,7 +17,7 @@ MESSAGE_KEY = ("partition_id", "msg_offset")
 TEXT = ("string",)
 INTEGER = ("integer",)
 NUMBER = ("integer", "decimal")
-PLAIN_TYPES = {TEXT: "variant", INTEGER: "bigint", NUMBER: "double"}
+SPARK_TYPES = {TEXT: "string", INTEGER: "bigint", NUMBER: "double"}
 
 # The declared fields of a reading on the wire.
 WIRE_FIELDS = {
@@ -42,16 +42,6 @@ VALID_RANGES = {
 }
 
 
-def with_document(messages: DataFrame, payload: Column) -> DataFrame:
-    """Add ``document``: the payload as a variant, or null if it is not one JSON object.
-
-    Of a name that an object repeats, the last value counts. Spark offers that only as a session
-    setting, which this switches on.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_costly_column(messages, "document", parse_object(payload))
-
-
 def decode(messages: DataFrame) -> DataFrame:
     """Add the declared fields, ``event_time`` and a ``verdict`` to each message.
 
@@ -59,42 +49,48 @@ def decode(messages: DataFrame) -> DataFrame:
     verdict is the first of empty, corrupt, no_sensor, no_time, wrong_type and out_of_range that
     applies, or else ok.
     """
-    plain, document = F.col("plain"), F.col("document")
-    doubtful = F.when(plain.isNull(), F.col("payload"))
-    types, fields = {}, {}
-    for name, allowed in WIRE_FIELDS.items():
-        value, fits = member(document, name), F.col(f"{name}_type").isin(*allowed)
-        if allowed == TEXT:
-            value = F.coalesce(plain[name], value)
-            fields[name] = F.when(fits, value.try_cast("string"))
-        else:
-            fields[name] = F.coalesce(plain[name], F.when(fits, value.try_cast("double")))
-        types[f"{name}_type"] = json_type(value, F.lit(name), doubtful)
-
-    schema = ", ".join(f"{name} {PLAIN_TYPES[allowed]}" for name, allowed in WIRE_FIELDS.items())
-    parsed = with_costly_column(messages, "plain", parse_plain_object(F.col("payload"), schema))
+    payload = F.col("payload")
+    declared = {name: SPARK_TYPES[allowed] for name, allowed in WIRE_FIELDS.items()}
+    fields = F.coalesce(
+        json_values.let(json_values.parse_plain_object(payload, declared), _plain_fields),
+        json_values.let(json_values.parse_fields(payload, WIRE_FIELDS), _checked_fields),
+    )
     return (
-        with_document(parsed, doubtful)
-        .withColumns(types)
-        .withColumns(fields)
+        with_costly_column(messages, "fields", fields)
+        .select("*", "fields.*")
         .withColumn("event_time", from_epoch_millis("timestamp"))
         .withColumn("verdict", _verdict())
-        .drop("plain", "document", "timestamp", *types)
+        .drop("fields", "timestamp", "mistyped")
     )
 
 
-def _verdict() -> Column:
-    mistyped = (
-        ~F.col(f"{name}_type").isin("absent", "null", *allowed)
+def _plain_fields(parsed: Column) -> Column:
+    values = (
+        parsed[name].cast("string" if allowed == TEXT else "double").alias(name)
         for name, allowed in WIRE_FIELDS.items()
     )
+    return F.when(parsed.isNotNull(), F.struct(*values, F.lit(False).alias("mistyped")))
+
+
+def _checked_fields(tokens: Column) -> Column:
+    values, mistyped = [], []
+    for name, allowed in WIRE_FIELDS.items():
+        token = tokens[name]
+        fits = json_values.is_written_as(token, allowed)
+        value_of = json_values.string_value if allowed == TEXT else json_values.number_value
+        values.append(F.when(fits, value_of(token)).alias(name))
+        mistyped.append(~fits)
+    return F.when(tokens.isNotNull(), F.struct(*values, reduce(or_, mistyped).alias("mistyped")))
+
+
+def _verdict() -> Column:
     outside = (~F.col(name).between(*ends) for name, ends in VALID_RANGES.items())
     return (
         F.when(~has_payload(), "empty")
-        .when(F.col("plain").isNull() & F.col("document").isNull(), "corrupt")
+        .when(F.col("fields").isNull(), "corrupt")
         .when(F.col("sensor_id").isNull(), "no_sensor")
         .when(F.col("event_time").isNull(), "no_time")
-        .when(reduce(or_, mistyped), "wrong_type")
+        .when(F.col("mistyped"), "wrong_type")
         .when(reduce(or_, outside), "out_of_range")
         .otherwise("ok")
     )

@@ -12,7 +12,11 @@ from dewline.operators.frames import latest, one_row_each
 DASHBOARD_MEASUREMENT = "sensor_data"
 WRITER_MEASUREMENT = "sensor_prediction"
 
-POINT_KEY = ("measurement", "sensor_id", "event_time", "field_name")
+# Grouping sorts by these. Time comes first because the log is nearly in that order already, and
+# because files that are written in it can be skipped by a time range.
+READING_KEY = ("event_time", "sensor_id", "measurement")
+POINT_KEY = (*READING_KEY, "field_name")
+POINT_COLUMNS = ("measurement", "sensor_id", "event_time", "field_name", "value_num", "value_str")
 READING_FIELDS = (
     "temperature",
     "humidity",
@@ -43,7 +47,7 @@ def select_writes(
         if wanted is not None:
             values = [wanted] if isinstance(wanted, str) else list(wanted)
             writes = writes.where(F.col(name).isin(values))
-    return writes.select("ingest_seq", *POINT_KEY, "value_num", "value_str")
+    return writes.select("ingest_seq", *POINT_COLUMNS)
 
 
 def dashboard_writes(
@@ -80,9 +84,7 @@ def pivot(writes: DataFrame, fields: Sequence[str], *aggregates: Column) -> Data
         write_number = F.when(F.col("field_name") == field, F.col("ingest_seq"))
         return F.max_by(field_value(field), write_number).alias(field)
 
-    return writes.groupBy("measurement", "sensor_id", "event_time").agg(
-        *map(current, fields), *aggregates
-    )
+    return writes.groupBy(*READING_KEY).agg(*map(current, fields), *aggregates)
 
 
 def wide_readings(writes: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def wide_readings(writes: DataFrame) -> DataFrame:
     known = sum(F.max(indicator(name == field)) for field in READING_FIELDS)
     others = F.count_distinct(F.when(~name.isin(*READING_FIELDS), name))
     field_count = (known + others).cast("int").alias("field_count")
-    return pivot(writes.where(F.col("sensor_id").isNotNull()), READING_FIELDS, field_count)
+    wide = pivot(writes.where(F.col("sensor_id").isNotNull()), READING_FIELDS, field_count)
+    return wide.select("measurement", "sensor_id", "event_time", *READING_FIELDS, "field_count")
 
 
 def unpivot(readings: DataFrame, measurement: str, fields: Sequence[str], *also: str) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.numbers import floor_divide, floor_to
 from dewline.functions.series import MAX_WINDOWS, Grid, collect_slots, dense_series
 from dewline.functions.times import DAY, HOUR, epoch_micros, resolution_length
 from dewline.operators.dashboard import CHARTED_FIELDS
+from dewline.operators.frames import salted_join
 from dewline.operators.intervals import interval_means
 from dewline.operators.points import current_values, dashboard_writes, pivot
 from dewline.runtime import shuffle_partitions
@@ -19,6 +21,8 @@ DEFAULT_RESOLUTION = "15m"
 DEFAULT_FIELD = "temperature"
 
 MAX_COMPARISON_DAYS = 400
+WEEK = 7 * DAY
+SERIES = ("sensor_id", "field_name")
 TREND_LINES = dict(zip(CHARTED_FIELDS, ("temperatures", "humidities", "anomaly_scores")))
 
 
@@ -32,23 +36,43 @@ def _grid_columns(lookback: Column, step: Column) -> list[Column]:
 
 
 def _window_means(
-    asked: DataFrame, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
+    asked: DataFrame, slots: Column, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Per request and key that has rows in range, the collected means of its windows."""
+    """Means per request, key and ``slot``, for those of the windows in ``slots`` that have rows."""
     grid, slot = _own_grid(), F.col("slot")
-    # A small log fits in one split, but grows by hundreds of windows per request.
-    spread = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id", *keys)
-    windows = spread.withColumn("slot", F.explode(grid.slots)).select(
+    # A small log fits in one split, but can grow by hundreds of windows per request.
+    shared_out = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id", *keys)
+    windows = shared_out.withColumn("slot", F.explode(slots)).select(
         "request_id",
         *keys,
         slot,
         grid.start_of(slot).alias("from_us"),
         grid.stop_of(slot).alias("to_us"),
     )
+    return interval_means(windows, rows, keys, values)
+
+
+def _inner_hour_means(asked: DataFrame, points: DataFrame) -> DataFrame:
+    """``_window_means`` for hourly windows other than a request's first and last.
+
+    Those are whole clock hours and the same for all requests. They are averaged once and handed
+    out a week at a time.
+    """
+    weeks = (
+        points.groupBy(*SERIES, floor_to(epoch_micros("event_time"), HOUR).alias("hour"))
+        .agg(F.avg("value").alias("value"))
+        .groupBy(*SERIES, floor_divide("hour", WEEK).alias("week"))
+        .agg(F.collect_list(F.struct("hour", "value")).alias("hours"))
+    )
+    grid = _own_grid()
+    covered = F.sequence(floor_divide(grid.start, WEEK), floor_divide(grid.stop, WEEK))
+    by_week = asked.withColumn("week", F.explode(covered))
     return (
-        interval_means(windows, rows, keys, values)
-        .groupBy("request_id", *keys)
-        .agg(*(collect_slots(name).alias(name) for name in values))
+        salted_join(by_week, weeks, [*SERIES, "week"], salt_by="request_id")
+        .select(*asked.columns, F.inline("hours"))
+        .withColumn("slot", grid.slot_of(F.col("hour")))
+        .where(F.col("slot").between(1, grid.size - 2))
+        .select("request_id", *SERIES, "slot", "value")
     )
 
 
@@ -64,11 +88,16 @@ def answer_trends(requests: DataFrame, writes: DataFrame) -> DataFrame:
         *_grid_columns(hours * HOUR, step),
     )
     readings = pivot(dashboard_writes(writes), CHARTED_FIELDS)
-    means = _window_means(asked.where("valid"), readings, ["sensor_id"], CHARTED_FIELDS)
+    grid = _own_grid()
+    means = (
+        _window_means(asked.where("valid"), grid.slots, readings, ["sensor_id"], CHARTED_FIELDS)
+        .groupBy("request_id")
+        .agg(*(collect_slots(field).alias(field) for field in CHARTED_FIELDS))
+    )
 
-    grid, found = _own_grid(), F.col("temperature").isNotNull()
+    found = F.col("temperature").isNotNull()
     outcome = F.when(found, "ok").when(F.col("valid"), "not_found").otherwise("invalid")
-    return asked.join(means.drop("sensor_id"), "request_id", "left").select(
+    return asked.join(means, "request_id", "left").select(
         "request_id",
         outcome.alias("outcome"),
         F.when(found, grid.window_ends).alias("window_ends"),
@@ -96,7 +125,6 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
     """Hourly means for each served row of ``comparison_requests`` and listed sensor with data."""
     trimmed = F.transform(F.split("sensor_ids", ","), lambda sensor_id: F.trim(sensor_id))
     listed = F.array_except(trimmed, F.lit([""]))
-    series = ["sensor_id", "field_name"]
     asked = comparisons.where(F.col("refusal").isNull()).select(
         "request_id",
         F.explode(listed).alias("sensor_id"),
@@ -104,12 +132,16 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
         *_grid_columns(F.col("lookback_days") * DAY, F.lit(HOUR)),
     )
     points = current_values(dashboard_writes(writes, field_name=CHARTED_FIELDS))
-    means = _window_means(asked, points, series, ["value"])
-
     grid = _own_grid()
-    return asked.join(means, ["request_id", *series]).select(
+    means = (
+        _window_means(asked, F.array(F.lit(0), grid.size - 1), points, SERIES, ["value"])
+        .unionByName(_inner_hour_means(asked, points))
+        .groupBy("request_id", *SERIES)
+        .agg(collect_slots("value").alias("value"))
+    )
+    return asked.join(means, ["request_id", *SERIES]).select(
         "request_id",
-        *series,
+        *SERIES,
         grid.window_ends.alias("window_ends"),
         dense_series("value", grid.size, fill_previous=False).alias("means"),
     )

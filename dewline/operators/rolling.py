@@ -9,14 +9,14 @@ cannot spoil the means that it is not part of.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide, indicator
 from dewline.functions.times import epoch_micros
-from dewline.operators.sequences import Running, Sequences, sum_after, sum_before
+from dewline.operators.sequences import SLICE, Running, Sequences, sum_after, sum_before
 
 # Order of the entries at one and the same time, which makes both ends of a span inclusive.
 _ENTERS, _ROW, _LEAVES = range(3)
@@ -36,8 +36,7 @@ def rolling_stats(
     tiebreak: Sequence[str],
     value: str,
     spans: Mapping[str, Span],
-    *,
-    running: Mapping[str, Running] | None = None,
+    running: Mapping[str, Running],
     resembling: DataFrame | None = None,
 ) -> DataFrame:
     """Add a struct of ``count`` (rows) and ``mean`` (non-null values) for each named span.
@@ -49,12 +48,8 @@ def rolling_stats(
     entries = _entries(rows, keys, tiebreak, value, spans)
     layout = entries if resembling is None else _entries(resembling, keys, tiebreak, value, spans)
     sequences = Sequences.of(layout, keys, ["_block", "_at", "_kind", *tiebreak])
-    is_row = F.col("_kind") == _ROW
+    entries = sequences.sliced(entries)
 
-    along_rows = {
-        name: replace(fold, value=F.when(is_row, fold.value))
-        for name, fold in (running or {}).items()
-    }
     terms = {
         "rows": F.lit(1),
         "values": indicator(F.col(value).isNotNull()),
@@ -63,7 +58,7 @@ def rolling_stats(
     sides = {_ENTERS: sum_before, _LEAVES: sum_after}
     sums = {
         f"_{name}_{term}_{kind}": side(
-            F.when((F.col("_span") == number) & (F.col("_kind") == kind), amount), "_block"
+            F.when((F.col("_span") == number) & (F.col("_kind") == kind), amount)
         )
         for kind, side in sides.items()
         for number, name in enumerate(spans)
@@ -75,10 +70,15 @@ def rolling_stats(
             F.col(f"_{name}_{term}_{_ENTERS}") + F.col(f"_{name}_{term}_{_LEAVES}")
             for term in terms
         )
-        return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean")).alias(name)
+        return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean"))
 
-    scanned = sequences.scan(entries, **along_rows, **sums)
-    return scanned.where(is_row).select(*rows.columns, *along_rows, *map(stats, spans))
+    is_row = F.col("_kind") == _ROW
+    summed = sequences.scan(
+        entries.repartition(*keys, SLICE), within=["_block"], source=entries, **sums
+    )
+    rolled = summed.where(is_row).withColumns({name: stats(name) for name in spans}).drop(*sums)
+    scanned = sequences.scan(rolled, source=entries.where(is_row), **running)
+    return scanned.select(*rows.columns, *running, *spans)
 
 
 def _entries(

@@ -10,18 +10,18 @@ the same time, and they only decide how the work is spread: no result depends on
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from dewline.functions.numbers import as_column
+from dewline.operators.frames import with_costly_column
 from dewline.runtime import shuffle_partitions
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
-SLICES_PER_PARTITION = 4
+DEFAULT_MIN_SLICE_ROWS = 150_000
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 # Bounds the cuts that are collected and, at two rows per cut, the summaries that are broadcast.
 MAX_CUTS = 65_536
@@ -29,15 +29,11 @@ MAX_CUTS = 65_536
 
 @dataclass(frozen=True)
 class Running:
-    """What to compute over the rows on one side of each row; the row itself is left out.
-
-    ``within`` may name leading order columns; only rows that share them are then looked at.
-    """
+    """What to compute over the rows on one side of each row; the row itself is left out."""
 
     value: Column
     summed: bool
     looks_ahead: bool
-    within: tuple[str, ...] = ()
 
     def over(self, groups: Sequence[str], order: Sequence[str]) -> Column:
         """The result within one window partition."""
@@ -62,14 +58,14 @@ class Running:
         return F.coalesce(own_slice, other_slices)
 
 
-def sum_before(value: Column | str, *within: str) -> Running:
+def sum_before(value: Column | str) -> Running:
     """Sum over all earlier rows; 0 if there are none."""
-    return Running(as_column(value), summed=True, looks_ahead=False, within=within)
+    return Running(as_column(value), summed=True, looks_ahead=False)
 
 
-def sum_after(value: Column | str, *within: str) -> Running:
+def sum_after(value: Column | str) -> Running:
     """Sum over all later rows; 0 if there are none."""
-    return Running(as_column(value), summed=True, looks_ahead=True, within=within)
+    return Running(as_column(value), summed=True, looks_ahead=True)
 
 
 def last_before(value: Column | str) -> Running:
@@ -86,15 +82,14 @@ def first_after(value: Column | str) -> Running:
 class Sequences:
     """Rows grouped by ``keys`` and sorted by ``order``, with the places where long groups are cut.
 
-    ``cuts`` is a constant, ascending array of ``cut_count`` structs of the key and order columns.
-    ``is_long`` tells whether a row's sequence has a cut.
+    ``cuts`` has a row for each long sequence, with its keys and the ascending array ``_cuts`` of
+    positions. It is ``None`` if no sequence is long. ``most_cuts`` is the longest array's length.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    cut_count: int
-    is_long: Column
+    cuts: DataFrame | None = None
+    most_cuts: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
@@ -103,105 +98,102 @@ class Sequences:
         This reads the key and order columns twice. ``rows`` only has to resemble what is scanned
         later, so pass the rows as they are before any costly step such as removing repeats.
         """
-        positions = rows.select(*keys, *order)
-        chosen = _choose_cuts(positions, keys)
-        listing = f"[{','.join(cut.position for cut in chosen)}]"
-        return cls(
-            tuple(keys),
-            tuple(order),
-            cuts=F.from_json(F.lit(listing), ArrayType(positions.schema)),
-            cut_count=len(chosen),
-            is_long=_key_hash(keys).isin({cut.key_hash for cut in chosen}),
+        spark, uncut = rows.sparkSession, cls(tuple(keys), tuple(order))
+        row_count = rows.count()
+        slices = min(
+            row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
+            SLICES_PER_PARTITION * shuffle_partitions(spark),
+            MAX_CUTS // 2,
+        )
+        if slices < 2:
+            return uncut
+        stride = min(SAMPLES_PER_SLICE, row_count // slices)
+        chosen = (
+            rows.select(*keys, *order)
+            .sample(slices * stride / row_count, seed=0)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("_rank") % stride == 0)
+            .limit(MAX_CUTS)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         )
+        # Collecting fixes the cuts, so that a task which is run again cannot sample others.
+        cuts = chosen.toArrow()
+        most_cuts = max(map(len, cuts["_cuts"]), default=0)
+        if not most_cuts:
+            return uncut
+        return replace(uncut, cuts=spark.createDataFrame(cuts, chosen.schema), most_cuts=most_cuts)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row, unless it is there already."""
+        if SLICE in rows.columns:
+            return rows
+        if self.cuts is None:
+            return rows.withColumn(SLICE, F.lit(0))
+        if self.keys:
+            searched = _lookup(rows, self.cuts, self.keys, "left")
+        else:
+            searched = rows.withColumn("_cuts", self.cuts.scalar())
+
+        # A binary search, with one projection for each step so that it runs as generated code.
+        passed = F.col("_passed")
+        searched = searched.withColumns({"_passed": F.lit(0), "_own": F.struct(*self.order)})
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = passed + 2**bit
+            reached = F.get("_cuts", further - 1) <= F.col("_own")
+            searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
+        found = searched.select(*rows.columns, F.col("_cuts").isNotNull().alias("_is_cut"), passed)
+        return with_costly_column(found, SLICE, passed).drop("_passed")
+
+    def scan(
+        self,
+        rows: DataFrame,
+        *,
+        within: Sequence[str] = (),
+        source: DataFrame | None = None,
+        **running: Running,
+    ) -> DataFrame:
+        """Add one column per keyword. Scanning the result again needs no further shuffle.
 
-    def scan(self, rows: DataFrame, **running: Running) -> DataFrame:
-        """Add one column per keyword. Scanning the result again needs no further shuffle."""
-        sliced = rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice_no())
-        scanned = sliced
-        for within in dict.fromkeys(fold.within for fold in running.values()):
-            folds = {name: fold for name, fold in running.items() if fold.within == within}
-            scanned = self._split_by(within)._add_folds(scanned, sliced, folds)
-        return scanned
-
-    def _split_by(self, leading: tuple[str, ...]) -> "Sequences":
-        if self.order[: len(leading)] != leading:
-            raise ValueError(f"{leading} are not the first of the order columns {self.order}")
-        return replace(self, keys=self.keys + leading, order=self.order[len(leading) :])
-
-    def _slice_no(self) -> Column:
-        """The number of cuts at or before a row of a long sequence, by binary search."""
-        if not self.cut_count:
-            return F.lit(0)
-
-        def reaches(cut_no: Column) -> Column:
-            # Comparing column by column is several times faster than comparing structs.
-            first_difference = []
-            for name in (*self.keys, *self.order):
-                own, cut = F.col(name), F.get(self.cuts[name], cut_no)
-                is_later = F.coalesce(own > cut, cut.isNull())
-                first_difference.append(F.when(~own.eqNullSafe(cut), is_later))
-            return F.coalesce(*first_difference, F.lit(True))
-
-        def advance(passed: Column, step: Column) -> Column:
-            further = F.least(passed + step, F.lit(self.cut_count))
-            return F.when(reaches(further - 1), further).otherwise(passed)
-
-        steps = F.lit([2**bit for bit in reversed(range(self.cut_count.bit_length()))])
-        return F.when(self.is_long, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-
-    def _add_folds(
-        self, rows: DataFrame, summarised: DataFrame, folds: Mapping[str, Running]
+        ``within`` may name leading order columns; only rows that share them are then looked at.
+        ``source`` is a cheaper frame with the same rows, from which the slices are summarised.
+        """
+        if self.order[: len(within)] != tuple(within):
+            raise ValueError(f"{within} are not the first of the order columns {self.order}")
+        groups, order = (*within, *self.keys), self.order[len(within) :]
+        rows = self.sliced(rows)
+        scanned = rows.withColumns(
+            {name: fold.over([*groups, SLICE], order) for name, fold in running.items()}
+        )
+        carried = dict.fromkeys(running, F.lit(None))
+        if self.cuts is not None:
+            carry = self._carry(rows if source is None else self.sliced(source), groups, running)
+            scanned = _lookup(scanned, carry, [*groups, SLICE], "left")
+            carried = {name: F.col("_carry")[name] for name in running}
+        whole = {name: fold.combine(F.col(name), carried[name]) for name, fold in running.items()}
+        return scanned.withColumns(whole).drop("_carry")
+
+    def _carry(
+        self, sliced: DataFrame, groups: Sequence[str], running: Mapping[str, Running]
     ) -> DataFrame:
-        groups = [*self.keys, SLICE]
-        rows = rows.withColumns({name: it.over(groups, self.order) for name, it in folds.items()})
-        carried = dict.fromkeys(folds, F.lit(None))
-        if self.cut_count:
-            same_slice = [F.col(name).eqNullSafe(F.col("_carry")[name]) for name in groups]
-            rows = rows.join(F.broadcast(self._carry(summarised, folds)), same_slice, "left")
-            carried = {name: F.col("_carry")[name] for name in folds}
-        whole = {name: it.combine(F.col(name), carried[name]) for name, it in folds.items()}
-        return rows.withColumns(whole).drop("_carry")
-
-    def _carry(self, sliced: DataFrame, folds: Mapping[str, Running]) -> DataFrame:
-        """One row for each slice of a sequence that is cut, with what the other slices add."""
-        if self.keys:
-            cuts = sliced.sparkSession.tvf.explode(self.cuts).toDF("_cut")
-            has_cut = [F.col(key).eqNullSafe(F.col("_cut")[key]) for key in self.keys]
-            sliced = sliced.where(self.is_long).join(F.broadcast(cuts), has_cut, "left_semi")
-        summaries = sliced.groupBy(*self.keys, SLICE).agg(
-            *(fold.summary(self.order).alias(name) for name, fold in folds.items())
+        """One row for each slice of a group that is cut, with what the other slices add."""
+        in_cut_groups = sliced.where("_is_cut")
+        if groups != self.keys:
+            each_cut = self.cuts.select(*self.keys, F.inline("_cuts")).select(*groups)
+            in_cut_groups = _lookup(in_cut_groups, each_cut, groups, "left_semi")
+        summaries = in_cut_groups.groupBy(SLICE, *groups).agg(
+            *(fold.summary(self.order).alias(name) for name, fold in running.items())
         )
         handed_on = (
-            replace(fold, value=F.col(name)).over(self.keys, [SLICE]).alias(name)
-            for name, fold in folds.items()
+            replace(fold, value=F.col(name)).over(groups, [SLICE]).alias(name)
+            for name, fold in running.items()
         )
-        return summaries.select(F.struct(*self.keys, SLICE, *handed_on).alias("_carry"))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0)
-
-
-def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> list[Row]:
-    """Sample the positions and cut each sequence after every slice's worth of samples."""
-    spark = positions.sparkSession
-    row_count = positions.count()
-    slices = min(
-        row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        SLICES_PER_PARTITION * shuffle_partitions(spark),
-        MAX_CUTS // 2,
-    )
-    if slices < 2:
-        return []
-    stride = min(SAMPLES_PER_SLICE, row_count // slices)
-    in_order = Window.partitionBy(*keys).orderBy(*positions.columns)
-    position = F.to_json(F.struct(*positions.columns))
-    return (
-        positions.sample(slices * stride / row_count, seed=0)
-        .withColumn("_rank", F.row_number().over(in_order))
-        .where(F.col("_rank") % stride == 0)
-        .orderBy(*positions.columns)
-        .limit(MAX_CUTS)
-        .select(position.alias("position"), _key_hash(keys).alias("key_hash"))
-        .collect()
-    )
+        return summaries.select(*groups, SLICE, F.struct(*handed_on).alias("_carry"))
+
+
+def _lookup(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join with a frame whose size ``MAX_CUTS`` bounds, taking null as a key like any other."""
+    theirs = {name: f"_their{name}" for name in on}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    joined = rows.join(F.broadcast(few.withColumnsRenamed(theirs)), same, how)
+    return joined.drop(*theirs.values())

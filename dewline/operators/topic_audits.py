@@ -4,13 +4,14 @@ A message that was delivered more than once counts once. Where possible it is fi
 the few values that an audit needs, so that payloads do not go through a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.json_values import json_type
+from dewline.functions.json_values import json_type, let, parse_members
 from dewline.functions.thresholds import CRITICAL_TEMPERATURE, WARNING_TEMPERATURE
 from dewline.functions.times import HOUR, SECOND, day_of_week, epoch_millis, floor_time
-from dewline.operators.messages import MESSAGE_KEY, WIRE_FIELDS, decode, is_reading, with_document
+from dewline.operators.frames import with_costly_column
+from dewline.operators.messages import MESSAGE_KEY, WIRE_FIELDS, decode, is_reading
 from dewline.operators.sequences import Sequences, last_before
 from dewline.runtime import materialize
 
@@ -18,29 +19,28 @@ from dewline.runtime import materialize
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often and since when each top-level field occurs with each JSON type, or is absent.
 
-    Messages with the same names and types are counted together, and one of them is taken apart.
+    Messages with the same names and types are counted together before they are taken apart.
     """
-    payload, name, members = F.col("payload"), F.col("field_name"), F.col("members")
-    # The schema does not tell a very long integer from a decimal, so such a payload stays alone.
-    long_number = F.when(payload.cast("string").rlike("[0-9]{19}"), payload)
+    shape = F.transform(
+        parse_members(F.col("payload")),
+        lambda it: F.struct(it["name"].alias("name"), json_type(it["token"]).alias("json_type")),
+    )
     shapes = (
-        with_document(messages.select(*MESSAGE_KEY, payload, "broker_time").distinct(), payload)
-        .where(F.col("document").isNotNull())
-        .groupBy(F.schema_of_variant("document"), long_number)
+        with_costly_column(messages.select(*MESSAGE_KEY, "payload", "broker_time"), "shape", shape)
+        .where(F.col("shape").isNotNull())
+        .drop("payload")
+        .distinct()
+        .groupBy("shape")
         .agg(
-            F.min(payload).alias("payload"),
             F.count("*").alias("message_count"),
             F.min("broker_time").alias("first_seen"),
             F.max("broker_time").alias("last_seen"),
         )
     )
-    names = F.array_union(F.map_keys(members), F.lit(list(WIRE_FIELDS)))
-    written_as = json_type(F.try_element_at(members, name), name, payload)
+    name = F.col("name")
     return (
-        with_document(shapes, payload)
-        .withColumn("members", F.col("document").cast("map<string, variant>"))
-        .withColumn("field_name", F.explode(names))
-        .groupBy(name, written_as.alias("json_type"), name.isin(*WIRE_FIELDS).alias("declared"))
+        shapes.select("*", F.inline(_last_of_each_name(F.col("shape"))))
+        .groupBy(name.alias("field_name"), "json_type", name.isin(*WIRE_FIELDS).alias("declared"))
         .agg(
             F.sum("message_count").alias("message_count"),
             F.min("first_seen").alias("first_seen"),
@@ -49,6 +49,24 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_name(members: Column) -> Column:
+    """The members that count: the last one of each name, and ``absent`` for other declared ones."""
+    absent = F.transform(
+        F.lit(list(WIRE_FIELDS)),
+        lambda name: F.struct(name.alias("name"), F.lit("absent").alias("json_type")),
+    )
+    numbered = F.transform(
+        F.concat(absent, members), lambda it, place: F.struct(it["name"], place, it.alias("member"))
+    )
+
+    def without_overridden(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda it, place: ~it["name"].eqNullSafe(F.get(ordered, place + 1)["name"])
+        )
+
+    return let(F.sort_array(numbered)["member"], without_overridden)
+
+
 def rule_mismatches(messages: DataFrame) -> DataFrame:
     """Per sensor, how many messages contradict their own timestamp or temperature."""
     flag, temperature = F.col("status_flag"), F.col("temperature")

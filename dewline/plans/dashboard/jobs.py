@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.functions.thresholds import ANOMALY_THRESHOLD
 from dewline.functions.times import TimeRange
 from dewline.operators import dashboard, requests
 from dewline.operators.requests import DEFAULT_DAYS, DEFAULT_HOURS, DEFAULT_RESOLUTION
 from dewline.plans import SNAPSHOT_TIME
-from dewline.runtime import output_folder
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_table
 from dewline.sources.tables import read_table

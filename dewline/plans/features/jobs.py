@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import new_version, output_folder
 from dewline.functions.thresholds import WARNING_TEMPERATURE
 from dewline.ml import samples
 from dewline.ml.models import SEED
 from dewline.operators import readings, training_lines
 from dewline.operators.baseline import TemperatureBaseline
 from dewline.operators.training_lines import LINE_KEY, SAMPLE_COLUMNS
-from dewline.runtime import cached, output_folder
+from dewline.runtime import cached
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_table
 from dewline.sources.csv_files import read_samples, read_training_lines
@@ -40,7 +41,8 @@ def export_training_csv(
     """Write real readings with their features to ``training_csv``, and read the files back."""
     path = f"{output_folder(spark, output_dir)}/training_csv"
     complete = reading_features(spark, data_dir).dropna(subset=readings.MEASURED)
-    complete.select(*SAMPLE_COLUMNS).write.mode("overwrite").csv(path, header=True)
+    with new_version(spark, path) as folder:
+        complete.select(*SAMPLE_COLUMNS).write.csv(folder, header=True)
     return read_samples(spark, path)
 
 

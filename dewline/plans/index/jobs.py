@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.folders import output_folder
 from dewline.operators import documents, panels, sketches
 from dewline.operators.documents import WRITE_VERSION
-from dewline.runtime import output_folder
 from dewline.sinks import search_index
 from dewline.sinks.tables import KeyedTable
 from dewline.sources.tables import DOCUMENT_SCHEMA, read_table
@@ -18,7 +18,8 @@ def upsert_index(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     path = f"{output_folder(spark, output_dir)}/index"
     index = KeyedTable(spark, path, schema, ["row_id"], WRITE_VERSION)
     existing = read_table(spark, data_dir, "index_docs")
-    index.merge(documents.untouched(existing))
+    if not index.exists():
+        index.replace(documents.untouched(existing))
     index.merge(documents.winning_writes(read_table(spark, data_dir, "index_writes"), existing))
     return index.read().drop("write_seq")
 
@@ -40,7 +41,7 @@ def export_index_documents(
     """Export the documents to ``bulks`` as files of JSON lines, sized for a search engine."""
     path = f"{output_folder(spark, output_dir)}/bulks"
     search_index.write_bulks(read_table(spark, data_dir, "index_docs"), path, bulk_size)
-    return search_index.list_bulks(spark.read.text(path))
+    return search_index.read_bulks(spark, path)
 
 
 def join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,16 @@
 """The streaming jobs, each run to the end of a replayed table.
 
-The table is delivered in several parts in order of arrival. The query stops after each part and
-resumes from its checkpoint for the next. To run a job on live input, see ``dewline.streaming``.
+A table of many files is streamed where it lies. One of a single file is first cut into parts in
+order of arrival. Either way the query stops on the way and resumes from its checkpoint. To run a
+job on live input, see ``dewline.streaming``.
 """
 
-import math
 from datetime import datetime, timedelta
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.functions.thresholds import CRITICAL_TEMPERATURE
 from dewline.functions.times import epoch_micros, time_literal
 from dewline.ml.models import COMPACT_MODELS, FULL_MODELS
@@ -19,10 +19,15 @@ from dewline.operators.documents import DOCUMENT_COLUMNS, READING_COLUMNS
 from dewline.operators.messages import MESSAGE_KEY
 from dewline.plans import SNAPSHOT_TIME
 from dewline.plans.training.inputs import saved_models, usable_samples
-from dewline.runtime import output_folder
-from dewline.sources.replay import DELIVERIES, Replay
-from dewline.sources.tables import read_table
-from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic
+from dewline.sources.replay import (
+    DELIVERIES,
+    has_files_enough,
+    replay_by_arrival,
+    replay_in_place,
+    stage_deliveries,
+)
+from dewline.sources.tables import read_table, table_path
+from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic, after_backlog
 from dewline.streaming.job import StreamJob
 from dewline.streaming.learning import OnlineLearner
 from dewline.streaming.revisions import FeatureStream, HourlyRollup, RunTracker
@@ -31,8 +36,8 @@ from dewline.streaming.topic_copies import PayloadDeduplicator, TopicDump
 from dewline.streaming.upserts import CurrentReadings, IndexUpdater, PredictionJoiner
 from dewline.streaming.windows import MinuteWindows, SlidingWindowStats
 
-# A bounded batch is made up of this many files, so that it is read in parallel.
-FILES_PER_BATCH = 8
+# A bounded batch is made up of whole files, so none may be much smaller than the largest.
+MAX_FILE_MESSAGES = 250_000
 
 
 def stream_score_and_index(
@@ -91,17 +96,15 @@ def stream_score_from_latest(
     """
     folder = output_folder(spark, output_dir)
     job = LiveIndexer(spark, folder, saved_models(spark, data_dir, model_dir, COMPACT_MODELS))
-    messages, arrival = read_table(spark, data_dir, "sensor_messages"), epoch_micros("broker_time")
+    messages = read_table(spark, data_dir, "sensor_messages")
     is_new = F.col("broker_time") >= time_literal(joined_at)
     backlog, new = messages.where(~is_new), messages.where(is_new)
     bound = max_messages or max(DEFAULT_BATCH_MESSAGES, 2 * new.count() // DELIVERIES)
-    topic = FolderTopic(spark, f"{folder}/input", math.ceil(bound / FILES_PER_BATCH))
+    per_file = min(max(bound // spark.sparkContext.defaultParallelism, 1), MAX_FILE_MESSAGES)
 
-    for _ in chain(
-        Replay(backlog, arrival, f"{topic.path}/backlog", deliveries=1),
-        Replay(new, arrival, f"{topic.path}/new", rows_per_file=topic.messages_per_file),
-    ):
-        job.catch_up(topic.from_latest(job.checkpoint, bound))
+    for path in stage_deliveries(new, epoch_micros("broker_time"), f"{folder}/input", per_file):
+        arriving = FolderTopic(spark, path, per_file).from_earliest(bound)
+        job.catch_up(after_backlog(arriving, backlog, job.checkpoint))
     return job.result().select(
         *MESSAGE_KEY,
         *READING_COLUMNS,
@@ -258,7 +261,11 @@ def stream_rising_runs(
     )
 
 
-def _replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
+    tables = {name: read_table(job.spark, data_dir, name) for name in names}
+    if all(map(has_files_enough, tables.values())):
+        paths = (table_path(job.spark, data_dir, name) for name in names)
+        return job.replay(*map(replay_in_place, tables.values(), paths))
     # A replayed write keeps its old numbers, so only its place in the file tells when it came.
     arrival = {
         "sensor_readings": epoch_micros("received_at"),
@@ -269,8 +276,5 @@ def _replay(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
         "model_outputs": epoch_micros("scored_at"),
     }
     return job.replay(
-        *(
-            Replay(read_table(job.spark, data_dir, name), arrival[name], f"{job.folder}/input/{name}")
-            for name in tables
-        )
+        *(replay_by_arrival(tables[it], arrival[it], f"{job.folder}/input/{it}") for it in names)
     )

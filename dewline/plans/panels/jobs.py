@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.operators import alerts, panels, sketches
 from dewline.plans import SNAPSHOT_TIME
-from dewline.runtime import output_folder
 from dewline.sinks.reports import set_aside
 from dewline.sources.tables import read_table
 

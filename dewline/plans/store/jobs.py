@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.functions.times import TimeRange
 from dewline.operators import consolidation, points, sketches
-from dewline.operators.points import POINT_KEY, READING_FIELDS, WRITER_MEASUREMENT
+from dewline.operators.points import POINT_KEY, WRITER_MEASUREMENT
 from dewline.operators.readings import MEASURED, placed_readings
 from dewline.plans import SNAPSHOT_TIME
-from dewline.runtime import output_folder
 from dewline.sinks.tables import KeyedTable, replace_daily_table
 from dewline.sources.tables import read_table
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.operators import messages, readings, topic_audits
 from dewline.operators.messages import MESSAGE_KEY
-from dewline.runtime import cached, output_folder
+from dewline.runtime import cached
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_daily_table, replace_table
 from dewline.sources.tables import read_table

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.folders import output_folder
 from dewline.ml.models import Models, ModelSpec, load_models
 from dewline.ml.samples import usable
 from dewline.ml.training import train
-from dewline.runtime import output_folder
 from dewline.sources.tables import read_table
 
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import output_folder
 from dewline.functions.times import time_literal
 from dewline.ml import selection, stand_ins
 from dewline.ml.models import (
@@ -29,7 +30,7 @@ from dewline.operators.training_lines import (
 )
 from dewline.plans import SNAPSHOT_TIME
 from dewline.plans.training.inputs import saved_models, usable_samples
-from dewline.runtime import cached, materialize, output_folder
+from dewline.runtime import cached, materialize
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_daily_table
 from dewline.sources.csv_files import read_training_lines

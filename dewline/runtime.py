@@ -1,21 +1,22 @@
-"""Session set-up, shared working folders and helpers for reusing intermediate results."""
+"""Session set-up, and helpers for sharing out work and reusing intermediate results."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 100_000
+from dewline.folders import shared_folder
+
+MIN_TASK_ROWS = 8_000
+# Limits on what is broadcast: any rows by their size as JSON, and 64-bit hashes by their number.
+MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_HASHES = 1_000_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -28,6 +29,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
@@ -39,44 +41,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach and that outlives each of them.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share ``rows`` out before costly work on each, if they lie in fewer splits than cores.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a single-machine session may leave
-    that unset, and then gets a temporary folder.
+    Large inputs have splits enough and are returned as they are, without a count or a shuffle.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that the cluster shares")
-        folder = tempfile.mkdtemp(prefix="dewline-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """Return the folder that the user chose for a job's output, or else a new shared one."""
-    return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/dewline/{uuid.uuid4().hex}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whichever file system it names."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly in ``path``; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, rows.count() // MIN_TASK_ROWS) if splits < cores else splits
+    return rows.repartition(tasks) if tasks > splits else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -95,9 +67,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``rows`` for broadcast if a count proves them few, and for a shuffled join if not."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``rows`` for broadcast if their measured size allows it, else for a shuffled join."""
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows.hint("merge")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import new_version
 from dewline.sinks.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -16,8 +17,8 @@ def report(spark: SparkSession, folder: str, name: str, figures: Mapping[str, ob
     """Log ``figures`` and keep them as one line of JSON in ``<folder>/reports/<name>``."""
     line = json.dumps(figures)
     logger.info("%s: %s", name, line)
-    one_row = spark.range(1, numPartitions=1).select(F.lit(line))
-    one_row.write.mode("overwrite").text(f"{folder}/reports/{name}")
+    with new_version(spark, f"{folder}/reports/{name}") as version:
+        spark.range(1, numPartitions=1).select(F.lit(line)).write.text(version)
 
 
 def set_aside(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import new_version, resolve
 from dewline.functions.numbers import finite_columns
 
 BULK_SIZE = 1_000
@@ -25,24 +26,21 @@ def as_search_documents(scored: DataFrame) -> DataFrame:
 
 
 def write_bulks(scored: DataFrame, path: str, bulk_size: int = BULK_SIZE) -> None:
-    """Write files of at most ``bulk_size`` JSON lines, in place of an earlier export.
+    """Write files of at most ``bulk_size`` JSON lines, as the new version of the export.
 
     Every task starts a new file when one is full, so nothing is shuffled. Only a task's last file
     can be short, and there are no more tasks than full bulks.
     """
     if bulk_size < 1:
         raise ValueError(f"bulk_size must be positive: {bulk_size}")
-    (
-        as_search_documents(scored)
-        .coalesce(max(1, scored.count() // bulk_size))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", bulk_size)
-        .json(path, ignoreNullFields=True)
-    )
+    documents = as_search_documents(scored).coalesce(max(1, scored.count() // bulk_size))
+    with new_version(scored.sparkSession, path) as folder:
+        documents.write.option("maxRecordsPerFile", bulk_size).json(folder, ignoreNullFields=True)
 
 
-def list_bulks(lines: DataFrame) -> DataFrame:
-    """Each line of an export that was read as text, with its id, its time and its bulk."""
+def read_bulks(spark: SparkSession, path: str) -> DataFrame:
+    """Each line of the current export, with its id, its time and its bulk."""
+    lines = spark.read.text(resolve(spark, path))
     header = F.from_json("value", "row_id string, timestamp string")
     task_and_file = F.regexp_replace("_metadata.file_name", r"^part-(\d+)-.*c(\d+)\..*$", "$1-$2")
     return lines.select(

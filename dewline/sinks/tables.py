@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dewline.folders import current_version, new_version, path_exists
 from dewline.operators.frames import latest
-from dewline.runtime import list_folder, path_exists
+from dewline.runtime import MAX_BROADCAST_HASHES
 
 EVENT_DATE = "event_date"
-GENERATION_PREFIX = "generation="
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -20,14 +20,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return reader.parquet(path) if path_exists(spark, path) else reader.parquet().limit(0)
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of an earlier run's table and return them as stored."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema).select(*rows.columns)
+def replace_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
+    """Write ``rows`` as the table's new version and return them as stored."""
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else rows.write
+    with new_version(rows.sparkSession, path) as folder:
+        writer.partitionBy(*partition_by).parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema).select(*rows.columns)
 
 
 def replace_daily_table(rows: DataFrame, path: str) -> DataFrame:
-    """``replace_table`` with one folder per day of ``event_time``, so that readers can skip days."""
+    """``replace_table`` with one folder per day of ``event_time``, so readers can skip days."""
     dated = rows.withColumn(EVENT_DATE, F.to_date("event_time"))
     return replace_table(dated, path, [EVENT_DATE]).drop(EVENT_DATE)
 
@@ -36,10 +40,11 @@ def replace_daily_table(rows: DataFrame, path: str) -> DataFrame:
 class KeyedTable:
     """A table with one current row per ``key``: the one with the highest ``version``.
 
-    Writers only ever add files, and readers pick the winners. A write therefore costs as much as
-    the rows it brings, whatever the size of the table. One that stops halfway leaves every key at
-    its old or its new row, and one that is repeated or comes out of order changes nothing.
-    Without ``version``, rows with the same key are taken to be copies.
+    It consists of a snapshot, which has each key once, and the changes added since. Readers pick
+    the winners, so a write costs as much as the rows it brings, whatever the size of the table.
+    One that stops halfway leaves every key at its old or its new row, and one that is repeated or
+    comes out of order changes nothing. Without ``version``, rows with the same key are taken to
+    be copies. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -48,46 +53,68 @@ class KeyedTable:
     key: Sequence[str]
     version: Sequence[str] = ()
 
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return any(path_exists(self.spark, folder) for folder in self._folders())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must have each key once, the whole content of the table."""
+        replace_table(self._as_declared(rows), self.path)
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at what is stored."""
-        self._as_declared(rows).write.mode("append").parquet(self._folder(self._generation()))
+        _, changes = self._folders()
+        self._as_declared(rows).write.mode("append").parquet(changes)
 
     def merge(self, rows: DataFrame) -> None:
         """Add only the winners among ``rows`` that are newer than what is stored.
 
         This reads the stored keys, which suits bulk loads: running one again writes no rows.
         """
+        winners = self._winners(self._as_declared(rows))
+        if not self.exists():
+            self.replace(winners)
+            return
         identity = (*self.key, *self.version)
-        stored = self.versions().select(F.struct(*identity).alias("_stored"))
+        stored = self.stored_rows().select(F.struct(*identity).alias("_stored"))
         outdated = [F.col(name).eqNullSafe(F.col("_stored")[name]) for name in self.key]
         outdated.append(F.struct(*identity) <= F.col("_stored"))
-        winners = latest(self._as_declared(rows), self.key, self.version)
         self.upsert(winners.join(stored, outdated, "left_anti"))
 
-    def versions(self) -> DataFrame:
-        """Every stored row, replaced ones included."""
-        return read_parquet(self.spark, self._folder(self._generation()), self.schema)
+    def stored_rows(self) -> DataFrame:
+        """The snapshot and all changes, replaced rows included."""
+        snapshot, changes = map(self._scan, self._folders())
+        return snapshot.unionByName(changes)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return latest(self.versions(), self.key, self.version)
+        """The current rows. While changes are few, the rows they leave alone are not shuffled."""
+        snapshot_folder, changes_folder = self._folders()
+        snapshot, changes = self._scan(snapshot_folder), self._scan(changes_folder)
+        if not path_exists(self.spark, changes_folder):
+            return snapshot
+        if not path_exists(self.spark, snapshot_folder) or changes.count() > MAX_BROADCAST_HASHES:
+            return self._winners(snapshot.unionByName(changes))
+        key_hash = F.xxhash64(*self.key)
+        changed = F.broadcast(changes.select(key_hash.alias("_changed")))
+        contested, untouched = (
+            snapshot.join(changed, key_hash == F.col("_changed"), kind)
+            for kind in ("left_semi", "left_anti")
+        )
+        return untouched.unionByName(self._winners(contested.unionByName(changes)))
 
     def compact(self) -> None:
-        """Copy the current rows to the table's next generation. No writer may be running.
+        """Fold the changes into a new snapshot, so that reading the table is a plain scan."""
+        self.replace(self.read())
 
-        Readers switch once the copy is complete. The earlier generation is left in place for
-        those still reading it, to be expired by the storage's retention rule.
-        """
-        self.read().write.mode("overwrite").parquet(self._folder(self._generation() + 1))
+    def _folders(self) -> tuple[str, str]:
+        snapshot = current_version(self.spark, self.path) or f"{self.path}/v0"
+        return snapshot, f"{snapshot}-changes"
 
-    def _generation(self) -> int:
-        names = (it for it in list_folder(self.spark, self.path) if it.startswith(GENERATION_PREFIX))
-        newest = max((int(name.removeprefix(GENERATION_PREFIX)) for name in names), default=0)
-        unfinished = newest > 0 and not path_exists(self.spark, f"{self._folder(newest)}/_SUCCESS")
-        return newest - 1 if unfinished else newest
+    def _scan(self, folder: str) -> DataFrame:
+        return read_parquet(self.spark, folder, self.schema)
 
-    def _folder(self, generation: int) -> str:
-        return f"{self.path}/{GENERATION_PREFIX}{generation}"
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, self.version)
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema

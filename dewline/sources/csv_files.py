@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import resolve
 from dewline.operators.sequences import Sequences, sum_before
+from dewline.runtime import spread
 from dewline.sources.tables import SAMPLE_SCHEMA, read_table
 
 
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """Read well-formed files with the declared schema; a bad line or header fails the job."""
-    return spark.read.csv(path, SAMPLE_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(resolve(spark, path), SAMPLE_SCHEMA)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,7 +21,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in several splits, so its lines are numbered by split and then by their
     order within the split.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(resolve(spark, path), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
@@ -34,4 +37,4 @@ def read_training_lines(spark: SparkSession, data_dir: str, csv_path: str | None
     """The lines of the files at ``csv_path`` or, without one, the table ``training_lines``."""
     if csv_path:
         return read_lines(spark, csv_path)
-    return read_table(spark, data_dir, "training_lines")
+    return spread(read_table(spark, data_dir, "training_lines"))

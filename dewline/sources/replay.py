@@ -1,46 +1,57 @@
-"""Replay of a stored table as a stream, for backfills and for rehearsing a live job."""
+"""Replay of a stored table as a stream, for backfills and for rehearsing a live job.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import pairwise
+A replay is a list of streams over the same files, each of which reaches further than the one
+before. A query that is run on them in turn, with one checkpoint, sees every row once.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.numbers import as_column
-from dewline.runtime import path_exists
+from dewline.folders import current_version, resolve
+from dewline.functions.numbers import indicator
+from dewline.runtime import spread
+from dewline.sinks.tables import replace_table
+from dewline.sources.tables import stream_files
 
 DELIVERIES = 3
+MAX_FILES_PER_BATCH = 10_000
+
+
+def has_files_enough(table: DataFrame) -> bool:
+    """Whether a table can give several batches as it is. Spark streams whole files only."""
+    return len(table.inputFiles()) >= DELIVERIES
+
+
+def replay_in_place(table: DataFrame, path: str) -> list[DataFrame]:
+    """Stream the table at ``path`` without copying it: one file as a trial, and then the rest."""
+    spark, files = table.sparkSession, table.inputFiles()
+    per_batch = min(math.ceil((len(files) - 1) / (DELIVERIES - 1)), MAX_FILES_PER_BATCH)
+    first_name = min(files).rpartition("/")[2]
+    return [
+        stream_files(spark, path, table.schema, per_batch, named=first_name),
+        stream_files(spark, path, table.schema, per_batch),
+    ]
+
+
+def replay_by_arrival(rows: DataFrame, arrival: Column, folder: str) -> list[DataFrame]:
+    """Stream a copy of ``rows`` in ``DELIVERIES`` parts, in order of ``arrival``."""
+    paths = stage_deliveries(rows, arrival, folder)
+    return [stream_files(rows.sparkSession, path, rows.schema) for path in paths]
+
 
+def stage_deliveries(
+    rows: DataFrame, arrival: Column, folder: str, rows_per_file: int | None = None
+) -> list[str]:
+    """Cut ``rows`` into equal ranges of the whole number ``arrival``, unless a run has done so.
 
-@dataclass(frozen=True)
-class Replay:
-    """Delivers ``rows`` to ``folder`` in a few parts, ordered by the whole number ``arrival``."""
-
-    rows: DataFrame
-    arrival: Column | str
-    folder: str
-    deliveries: int = DELIVERIES
-    rows_per_file: int | None = None
-
-    def stream(self) -> DataFrame:
-        """Everything delivered so far and from now on. Needs a first delivery."""
-        reader = self.rows.sparkSession.readStream.schema(self.rows.schema)
-        return reader.parquet(self.folder, recursiveFileLookup=True)
-
-    def __iter__(self) -> Iterator[str]:
-        """Deliver one more part at each step, unless an earlier run has delivered it already."""
-        for number, belongs in enumerate(self._parts()):
-            path = f"{self.folder}/delivery-{number}"
-            if not path_exists(self.rows.sparkSession, f"{path}/_SUCCESS"):
-                writer = self.rows.where(belongs).write.mode("overwrite")
-                writer.option("maxRecordsPerFile", self.rows_per_file or 0).parquet(path)
-            yield path
-
-    def _parts(self) -> list[Column]:
-        """Conditions that cut the arrival numbers into equal ranges; each row meets exactly one."""
-        arrival = as_column(self.arrival)
-        first, last = (end or 0 for end in self.rows.select(F.min(arrival), F.max(arrival)).first())
-        starts = (first + (last - first) * n // self.deliveries for n in range(1, self.deliveries))
-        reached = [arrival.isNotNull() & (arrival > start) for start in starts]
-        return [own & ~later for own, later in pairwise([F.lit(True), *reached, F.lit(False)])]
+    Returns a path pattern for each range, which also matches the ranges before it.
+    """
+    spark = rows.sparkSession
+    if not current_version(spark, folder):
+        first, last = (end or 0 for end in rows.select(F.min(arrival), F.max(arrival)).first())
+        starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
+        numbered = rows.withColumn("delivery", sum(indicator(arrival > start) for start in starts))
+        replace_table(spread(numbered), folder, ["delivery"], rows_per_file)
+    return [f"{resolve(spark, folder)}/delivery=[0-{number}]" for number in range(DELIVERIES)]

@@ -1,6 +1,9 @@
 """The stored tables and their declared schemas. All times are UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from dewline.folders import resolve
 
 DOCUMENT_SCHEMA = (
     "row_id string, sensor_id string, event_time timestamp_ntz, temperature double,"
@@ -42,6 +45,25 @@ SCHEMAS = {
 }
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: ``<data_dir>/<name>.parquet``, which is a file or a folder."""
+    return resolve(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    named: str = "*",
+) -> DataFrame:
+    """Stream the Parquet files that lie below ``path`` now or later, however old they are."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, recursiveFileLookup=True, pathGlobFilter=named)

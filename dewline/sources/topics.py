@@ -7,14 +7,16 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dewline.folders import current_version, resolve
 from dewline.functions.times import from_epoch_micros
-from dewline.runtime import path_exists
+from dewline.runtime import broadcast_if_small
 from dewline.sinks.tables import read_parquet, replace_table
-from dewline.sources.tables import SCHEMAS
+from dewline.sources.tables import SCHEMAS, stream_files
 
 MESSAGE_SCHEMA = SCHEMAS["sensor_messages"]
 DEFAULT_TOPIC = "sensor-data"
 DEFAULT_BATCH_MESSAGES = 1_000
+START_OFFSETS = "start_offsets"
 
 
 class Topic(Protocol):
@@ -50,10 +52,11 @@ class KafkaTopic:
         records.write.format("kafka").options(**self._connection(), topic=self.name).save()
 
     def read_options(self, starting_offsets: str, max_messages: int | None) -> dict[str, str]:
-        """Options of the streaming reader."""
+        """Options of the streaming reader. Few or uneven partitions are split over all cores."""
         limit = {"maxOffsetsPerTrigger": str(max_messages)} if max_messages else {}
         position = {"subscribe": self.name, "startingOffsets": starting_offsets}
-        return {**position, **limit, **self._connection()}
+        tasks = {"minPartitions": str(self.spark.sparkContext.defaultParallelism)}
+        return {**position, **limit, **tasks, **self._connection()}
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.settings}
@@ -83,30 +86,35 @@ class FolderTopic:
 
     def from_earliest(self, max_messages: int | None = None) -> DataFrame:
         """See ``Topic``. A batch takes as many whole files as fit within the bound."""
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA)
-        if max_messages:
-            if not self.messages_per_file or self.messages_per_file > max_messages:
-                raise ValueError(f"batches of {max_messages} need files of at most that size")
-            reader = reader.option("maxFilesPerTrigger", max_messages // self.messages_per_file)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        if max_messages and not 0 < (self.messages_per_file or 0) <= max_messages:
+            raise ValueError(f"batches of {max_messages} need files of at most that size")
+        files_per_batch = max_messages // self.messages_per_file if max_messages else None
+        return stream_files(self.spark, self.path, MESSAGE_SCHEMA, files_per_batch)
 
     def from_latest(self, checkpoint: str, max_messages: int | None = None) -> DataFrame:
-        """See ``Topic``. Old offsets stay skipped even if they are delivered again later."""
-        marks_path = f"{checkpoint}/skipped_offsets"
-        if not path_exists(self.spark, f"{marks_path}/_SUCCESS"):
-            self._skip_backlog(checkpoint, marks_path)
-        marks = read_parquet(self.spark, marks_path, "partition_id bigint, skipped bigint")
-        return (
-            self.from_earliest(max_messages)
-            .join(marks, "partition_id", "left")
-            .where(F.col("skipped").isNull() | (F.col("msg_offset") > F.col("skipped")))
-            .drop("skipped")
-        )
-
-    def _skip_backlog(self, checkpoint: str, marks_path: str) -> None:
-        """Enter the present files in the checkpoint unread, and note their highest offsets."""
-        backlog = self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
-        skipping = self.from_earliest().writeStream.foreachBatch(lambda batch, batch_id: None)
-        skipping.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
-        marks = backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("skipped"))
-        replace_table(marks, marks_path)
+        """See ``Topic``. The files present at first are entered in the checkpoint unread."""
+        reader = self.spark.read.schema(MESSAGE_SCHEMA)
+        backlog = reader.parquet(self.path, recursiveFileLookup=True)
+        if not current_version(self.spark, f"{checkpoint}/{START_OFFSETS}"):
+            skipping = self.from_earliest().writeStream.foreachBatch(lambda batch, batch_id: None)
+            query = skipping.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+            query.awaitTermination()
+        return after_backlog(self.from_earliest(max_messages), backlog, checkpoint)
+
+
+def after_backlog(messages: DataFrame, backlog: DataFrame, checkpoint: str) -> DataFrame:
+    """The stream without each partition's offsets up to its highest one in ``backlog``.
+
+    Those offsets are stored with the checkpoint at the first start and hold for all later ones.
+    An old message stays skipped even if it is delivered again.
+    """
+    spark, path = messages.sparkSession, f"{checkpoint}/{START_OFFSETS}"
+    highest = backlog.groupBy("partition_id").agg(F.max("msg_offset").alias("skipped"))
+    if not current_version(spark, path):
+        replace_table(highest, path)
+    stored = read_parquet(spark, resolve(spark, path), highest.schema)
+    return (
+        messages.join(broadcast_if_small(stored), "partition_id", "left")
+        .where(F.col("skipped").isNull() | (F.col("msg_offset") > F.col("skipped")))
+        .drop("skipped")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide
 from dewline.functions.times import HOUR, epoch_micros
-from dewline.runtime import MAX_BROADCAST_ROWS
+from dewline.runtime import MAX_BROADCAST_HASHES
 from dewline.sinks.tables import read_parquet
 
 SENSOR_HOUR = ("sensor_id", "hour_no")
@@ -38,7 +38,7 @@ class Buckets:
         sizes = rows.groupBy("hour_no").count().take(MAX_LISTED_HOURS + 1)
         if len(sizes) > MAX_LISTED_HOURS:
             return cls(rows, None)
-        few = sum(size for _, size in sizes) <= MAX_BROADCAST_ROWS
+        few = sum(size for _, size in sizes) <= MAX_BROADCAST_HASHES
         return cls(F.broadcast(rows) if few else rows, [hour for hour, _ in sizes])
 
     def narrow(self, rows: DataFrame) -> DataFrame:

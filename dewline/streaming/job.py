@@ -2,14 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dewline.sources.replay import Replay
-
 # State lives on disk and is checkpointed as a change log, unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,10 +51,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def replay(self, *replays: Replay) -> DataFrame:
-        """Catch up after every delivery, each time from the checkpoint, and return the result."""
-        for _ in zip(*replays, strict=True):
-            self.catch_up(*(replay.stream() for replay in replays))
+    def replay(self, *replays: Sequence[DataFrame]) -> DataFrame:
+        """Catch up with each stage of the replays, resuming in between, and return the result."""
+        for streams in zip(*replays, strict=True):
+            self.catch_up(*streams)
         return self.result()
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:

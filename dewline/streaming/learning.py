@@ -52,14 +52,14 @@ class OnlineLearner(StreamJob):
 
     def start_from(self, samples: DataFrame) -> None:
         """Fit the first model and fix the label's baseline, unless an earlier run has done so."""
-        if self.models.versions().isEmpty():
+        if self.models.stored_rows().isEmpty():
             baseline = TemperatureBaseline.of(samples)
             with cached(with_labels(samples, baseline)) as labelled:
                 self._save(OnlineLogistic.untrained().learn(labelled), baseline, BEFORE_FIRST_BATCH)
 
     def model_before(self, batch_id: int) -> tuple[OnlineLogistic, TemperatureBaseline]:
         """The saved model that scores batch ``batch_id``, and the baseline of its label."""
-        earlier = self.models.versions().where(F.col("batch_id") < batch_id)
+        earlier = self.models.stored_rows().where(F.col("batch_id") < batch_id)
         saved = earlier.orderBy(F.desc("batch_id")).first()
         if saved is None:
             raise RuntimeError("there is no first model; call start_from before streaming")

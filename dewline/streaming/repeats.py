@@ -1,17 +1,29 @@
 """Dropping rows that a stream has delivered before."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator, Sequence
 
-SALTS = 64
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
-def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
-    """The first row seen for each ``key``. The state holds keys only.
+def thin_out(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key`` among each few thousand that a task reads together.
 
-    Streaming deduplication has no map-side step, so a flood of copies would land on one task.
-    A first round under a salted key leaves at most ``SALTS`` of them for the second. Keys are
-    kept for good unless one of them is a watermarked column.
+    Streaming deduplication has no map-side step of its own, so without this a flood of copies
+    would be shuffled whole to the one task that holds their key.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(list(key))
+    names = list(key)
+
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            keys = pa.table(chunk.select(names)).append_column("_row", [np.arange(len(chunk))])
+            firsts = keys.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield chunk.take(firsts["_row_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)
+
+
+def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row seen for each ``key``, however long ago. The state holds keys only."""
+    return thin_out(stream, key).dropDuplicates(list(key))

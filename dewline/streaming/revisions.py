@@ -169,7 +169,7 @@ class RunTracker(StreamJob):
 
     def _stitch(self, sensors: DataFrame) -> DataFrame:
         """The sensors' runs that count and that touch the end of an hour."""
-        written = self.edges.versions()
+        written = self.edges.stored_rows()
         by_sensor = Sequences.of(written.select(F.inline("runs")), ["sensor_id"], RUN_ORDER)
         current = latest(written.join(sensors, "sensor_id", "left_semi"), SENSOR_HOUR, ["batch_id"])
         stitched = join_runs(current.select(F.inline("runs")), self.pattern, by_sensor)
@@ -177,7 +177,7 @@ class RunTracker(StreamJob):
 
     def _stored(self, touched: Buckets, sensors: DataFrame, batch_id: int) -> DataFrame:
         """The runs that this batch finds anew, as they stood before it."""
-        earlier = self.runs.versions().where(F.col("batch_id") < batch_id)
+        earlier = self.runs.stored_rows().where(F.col("batch_id") < batch_id)
         stitched = earlier.where(F.col("hour_no").isNull()).join(sensors, "sensor_id", "left_semi")
         in_scope = touched.narrow(earlier).unionByName(stitched)
         return latest(in_scope, self.runs.key, self.runs.version).where(~F.col("removed"))

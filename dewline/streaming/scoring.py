@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dewline.folders import current_version
 from dewline.ml.models import Models, ModelUnavailableError, load_models, score
 from dewline.ml.stand_ins import random_scores
 from dewline.operators.messages import MESSAGE_KEY, decode, for_quarantine, is_reading, to_readings
 from dewline.runtime import cached, small_frame
-from dewline.sinks.tables import KeyedTable
+from dewline.sinks.tables import KeyedTable, replace_table
 from dewline.sources.tables import DOCUMENT_SCHEMA
 from dewline.sources.topics import MESSAGE_SCHEMA
 from dewline.streaming.job import StreamJob
@@ -43,8 +44,14 @@ def models_if_loadable(spark: SparkSession, model_dir: str) -> Models | None:
 
 
 def folder_output(path: str) -> Output:
-    """Keeps each batch's scored rows in a folder of its own, which a repeated batch replaces."""
-    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Appends each batch's scored rows as a folder of their own, once even if it is repeated."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch-{batch_id}"
+        if not current_version(rows.sparkSession, folder):
+            replace_table(rows, folder)
+
+    return write
 
 
 def console_output(rows: DataFrame, batch_id: int) -> None:
@@ -75,7 +82,8 @@ class LiveIndexer(StreamJob):
         self.progress = KeyedTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, ["batch_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return decode(messages).writeStream.foreachBatch(self._index_batch)
+        if_rejected = {name: F.when(~is_reading(), F.col(name)) for name in ("msg_key", "payload")}
+        return decode(messages).withColumns(if_rejected).writeStream.foreachBatch(self._index_batch)
 
     def result(self) -> DataFrame:
         return self.index.read()

@@ -9,7 +9,7 @@ from dewline.operators.readings import MEASURED, placed_readings
 from dewline.runtime import cached
 from dewline.sinks.tables import KeyedTable
 from dewline.streaming.job import StreamJob
-from dewline.streaming.repeats import first_sightings
+from dewline.streaming.repeats import first_sightings, thin_out
 from dewline.streaming.upserts import upsert_updates
 
 
@@ -41,7 +41,7 @@ class SlidingWindowStats(StreamJob):
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # Watermarks need a zoned timestamp.
         instant = F.timestamp_micros(epoch_micros("event_time"))
-        readings = placed_readings(raw).withColumn("instant", instant)
+        readings = thin_out(placed_readings(raw), ["reading_id"]).withColumn("instant", instant)
         if self.max_delay:
             readings = readings.withWatermark("instant", self.max_delay)
         ends = {
@@ -49,7 +49,7 @@ class SlidingWindowStats(StreamJob):
             for end in ("start", "end")
         }
         windows = (
-            first_sightings(readings, "reading_id", "instant")
+            readings.dropDuplicates(["reading_id", "instant"])
             .groupBy("sensor_id", F.window("instant", self.length, self.slide))
             .agg(
                 F.count("*").alias("reading_count"),

@@ -6,8 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from dewline.folders import SHARED_FOLDER_SETTING
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
-from dewline.runtime import SHARED_FOLDER_SETTING, build_session
+from dewline.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.support import setting, write_tables
 
