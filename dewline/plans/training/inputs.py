@@ -8,12 +8,13 @@ from dewline.folders import output_folder
 from dewline.ml.models import Models, ModelSpec, load_models
 from dewline.ml.samples import usable
 from dewline.ml.training import train
+from dewline.runtime import spread
 from dewline.sources.tables import read_table
 
 
 def usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training samples that a model can learn from."""
-    return usable(read_table(spark, data_dir, "training_samples"))
+    return spread(usable(read_table(spark, data_dir, "training_samples")))
 
 
 def saved_models(

@@ -45,10 +45,11 @@ def spread(rows: DataFrame) -> DataFrame:
     """Share ``rows`` out before costly work on each, if they lie in fewer splits than cores.
 
     Large inputs have splits enough and are returned as they are, without a count or a shuffle.
+    Others are also sorted, so that a task which is run again meets its rows in the same order.
     """
     splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, rows.count() // MIN_TASK_ROWS) if splits < cores else splits
-    return rows.repartition(tasks) if tasks > splits else rows
+    return rows.repartition(tasks).sortWithinPartitions(*rows.columns) if tasks > splits else rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:

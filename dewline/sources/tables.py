@@ -55,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream a table that is a folder to which files keep being added."""
+    return stream_files(spark, table_path(spark, data_dir, name), SCHEMAS[name])
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

@@ -31,21 +31,28 @@ class Buckets:
 
     rows: DataFrame
     hours: list[int] | None
+    are_few: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Buckets":
-        """List the hours if they are few, and mark the buckets for broadcast if they are."""
-        sizes = rows.groupBy("hour_no").count().take(MAX_LISTED_HOURS + 1)
+        """Count the buckets, and list their hours if those are few."""
+        sizes = rows.groupBy("hour_no").count().orderBy("hour_no").take(MAX_LISTED_HOURS + 1)
         if len(sizes) > MAX_LISTED_HOURS:
-            return cls(rows, None)
-        few = sum(size for _, size in sizes) <= MAX_BROADCAST_HASHES
-        return cls(F.broadcast(rows) if few else rows, [hour for hour, _ in sizes])
+            return cls(rows, hours=None, are_few=False)
+        are_few = sum(size for _, size in sizes) <= MAX_BROADCAST_HASHES
+        return cls(rows, [hour for hour, _ in sizes], are_few)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in one of the buckets. The list of hours reaches the scan."""
+        """The rows that lie in one of the buckets. The list of hours reaches the scan.
+
+        Buckets are matched by a hash. A collision only has one more of them worked out again.
+        """
         if self.hours is not None:
             rows = rows.where(F.col("hour_no").isin(self.hours))
-        return rows.join(self.rows, self.rows.columns, "left_semi")
+        bucket = F.xxhash64(*self.rows.columns)
+        wanted = self.rows.select(bucket.alias("_wanted"))
+        wanted = F.broadcast(wanted) if self.are_few else wanted.hint("merge")
+        return rows.join(wanted, bucket == F.col("_wanted"), "left_semi")
 
 
 @dataclass(frozen=True)

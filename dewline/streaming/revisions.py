@@ -168,11 +168,13 @@ class RunTracker(StreamJob):
         self.edges.upsert(hours.withColumn("batch_id", F.lit(batch_id)))
 
     def _stitch(self, sensors: DataFrame) -> DataFrame:
-        """The sensors' runs that count and that touch the end of an hour."""
-        written = self.edges.stored_rows()
-        by_sensor = Sequences.of(written.select(F.inline("runs")), ["sensor_id"], RUN_ORDER)
-        current = latest(written.join(sensors, "sensor_id", "left_semi"), SENSOR_HOUR, ["batch_id"])
-        stitched = join_runs(current.select(F.inline("runs")), self.pattern, by_sensor)
+        """The sensors' runs that count and that touch the end of an hour.
+
+        The busiest sensor has no more than two edges an hour, so none needs to be cut into slices.
+        """
+        written = self.edges.stored_rows().join(sensors, "sensor_id", "left_semi")
+        edge_runs = latest(written, SENSOR_HOUR, ["batch_id"]).select(F.inline("runs"))
+        stitched = join_runs(edge_runs, self.pattern, Sequences(("sensor_id",), RUN_ORDER))
         return stitched.where(self.pattern.counts)
 
     def _stored(self, touched: Buckets, sensors: DataFrame, batch_id: int) -> DataFrame:

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dewline.folders import SHARED_FOLDER_SETTING
+from dewline.ml.models import FULL_MODELS
+from dewline.ml.training import train
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
+from dewline.plans.training.inputs import usable_samples
 from dewline.runtime import build_session
 from tests.awkward import awkward_tables
 from tests.support import setting, write_tables
@@ -54,3 +57,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark: SparkSession, fleet_data: str, tmp_path_factory) -> str:
+    """A folder with the three saved models."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    train(usable_samples(spark, fleet_data), FULL_MODELS, folder)
+    return folder

@@ -55,10 +55,26 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add one more file to a table that is a folder, so that a stream sees it only when whole."""
+    files = folder / f"{name}.parquet"
+    files.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), files / "_arriving")
+    (files / "_arriving").rename(files / f"part-{len(list(files.iterdir()))}.parquet")
+
+
+def message(offset: int) -> dict:
+    """The least message that makes a reading."""
+    payload = b'{"sensor_id": "a", "timestamp": 1706572800000}'
+    place = {"msg_offset": offset, "partition_id": 0}
+    return {**place, "msg_key": None, "payload": payload, "broker_time": at()}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*" if path.is_dir() else path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
