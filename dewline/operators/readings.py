@@ -70,13 +70,13 @@ def with_features(
     ``history_of`` columns, in order of ``event_time`` and ``reading_id``.
     """
     rolled = rolling_stats(
-        readings.distinct(),
+        readings,
         keys=history_of,
         tiebreak=["reading_id"],
         value="temperature",
         spans={"recent": LAST_FIVE_MINUTES},
         running={"previous": previous_values()},
-        resembling=readings,
+        drop_repeats=True,
     )
     return rolled.withColumns(
         {

@@ -1,25 +1,27 @@
 """Counts and means over a stretch of time around each row, in time linear in the rows.
 
-Spark adds up a sliding ``rangeBetween`` frame again for every row, which is quadratic in the
-rate of a busy sensor. Instead, each value leaves two marks on the time axis: where it enters the
-view of other rows and where it leaves it. With time cut into blocks as long as the span, the two
-marks lie in neighbouring blocks, so a row sees exactly the values that enter before it or leave
-after it within its own block. Both are running sums. Nothing is subtracted, so one absurd value
-cannot spoil the means that it is not part of.
+Spark adds up a sliding ``rangeBetween`` frame again for every row, which is quadratic in the rate
+of a busy sensor. Here time is divided into blocks as long as the stretch. Every stretch is then
+the end of one block plus the start of the next, and both of those are running sums. Nothing is
+subtracted, so one absurd value cannot spoil the means that it is not part of.
+
+A busy sensor is cut into slices by ``Sequences``. Each slice gets a copy of the rows beyond its
+cuts that its own rows look at.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide, indicator
 from dewline.functions.times import epoch_micros
-from dewline.operators.sequences import SLICE, Running, Sequences, sum_after, sum_before
+from dewline.operators.sequences import SLICE, Running, Sequences
 
-# Order of the entries at one and the same time, which makes both ends of a span inclusive.
-_ENTERS, _ROW, _LEAVES = range(3)
+# What an entry adds to the stretches that it lies in.
+_WEIGHTS = ("_rows", "_values", "_total")
+_BACKWARDS, _FORWARDS = -1, 1
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ class Span:
     first: int
     last: int
 
+    @property
+    def length(self) -> int:
+        """Microseconds between those two moments."""
+        return self.last - self.first
+
 
 def rolling_stats(
     rows: DataFrame,
@@ -37,74 +44,96 @@ def rolling_stats(
     value: str,
     spans: Mapping[str, Span],
     running: Mapping[str, Running],
-    resembling: DataFrame | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add a struct of ``count`` (rows) and ``mean`` (non-null values) for each named span.
 
     The spans must be equally long. ``running`` adds values along the whole sequence, ordered by
-    ``event_time`` and ``tiebreak``, in the same shuffle. ``resembling`` is a cheaper frame with
-    about the same rows, from which the slices are chosen.
+    ``event_time`` and ``tiebreak``, in the same shuffle. With ``drop_repeats``, equal rows count
+    and are returned once.
+    """
+    length, *other_lengths = {span.length for span in spans.values()}
+    if other_lengths or length <= 0:
+        raise ValueError(f"spans must have one positive length: {dict(spans)}")
+    timed = rows.withColumn("_at", epoch_micros("event_time"))
+    sequences = Sequences.of(timed, keys, ["_at", *tiebreak])
+    counted = timed.distinct() if drop_repeats else timed
+    weights = (F.lit(1), indicator(F.col(value).isNotNull()), F.col(value))
+
+    entries = _with_context(counted.withColumns(dict(zip(_WEIGHTS, weights))), sequences, spans)
+    entries = entries.repartition(*keys, SLICE)
+    entries = _sum_within_blocks(entries, keys, spans, _BACKWARDS, "_earlier")
+    entries = _sum_within_blocks(entries, keys, spans, _FORWARDS, "_later")
+    rolled = entries.where("_is_own").withColumns({name: _stats(name) for name in spans})
+
+    # Repeats change no nearest value, so the cheaper rows will do unless something is summed.
+    source = counted if any(fold.summed for fold in running.values()) else timed
+    return sequences.scan(rolled, source=source, **running).select(*rows.columns, *running, *spans)
+
+
+def _with_context(rows: DataFrame, sequences: Sequences, spans: Mapping[str, Span]) -> DataFrame:
+    """Each row in its own slice, marked ``_is_own``, and what the other slices see of it.
+
+    A row is copied to the first and the last slice that see it. Slices between those two see it
+    from all of their rows, so they only get sums, and a dense burst is not copied to each of them.
     """
-    entries = _entries(rows, keys, tiebreak, value, spans)
-    layout = entries if resembling is None else _entries(resembling, keys, tiebreak, value, spans)
-    sequences = Sequences.of(layout, keys, ["_block", "_at", "_kind", *tiebreak])
-    entries = sequences.sliced(entries)
-
-    terms = {
-        "rows": F.lit(1),
-        "values": indicator(F.col(value).isNotNull()),
-        "total": F.col(value),
-    }
-    sides = {_ENTERS: sum_before, _LEAVES: sum_after}
-    sums = {
-        f"_{name}_{term}_{kind}": side(
-            F.when((F.col("_span") == number) & (F.col("_kind") == kind), amount)
-        )
-        for kind, side in sides.items()
-        for number, name in enumerate(spans)
-        for term, amount in terms.items()
-    }
-
-    def stats(name: str) -> Column:
-        count, values, total = (
-            F.col(f"_{name}_{term}_{_ENTERS}") + F.col(f"_{name}_{term}_{_LEAVES}")
-            for term in terms
-        )
-        return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean"))
-
-    is_row = F.col("_kind") == _ROW
-    summed = sequences.scan(
-        entries.repartition(*keys, SLICE), within=["_block"], source=entries, **sums
+    if sequences.cuts is None:
+        return sequences.sliced(rows).withColumn("_is_own", F.lit(True))
+    ends, seen_by = {}, []
+    for name, span in spans.items():
+        earliest, latest = F.col("_at") - span.last, F.col("_at") - span.first
+        ends[f"_{name}_from"] = lambda cut, time=earliest: cut["_at"] < time
+        ends[f"_{name}_to"] = lambda cut, time=latest: cut["_at"] <= time
+        seen_by.append(F.sequence(f"_{name}_from", f"_{name}_to"))
+    placed = sequences.sliced(rows, **ends)
+    slices_apart = F.greatest(SLICE, *ends) - F.least(SLICE, *ends)
+    copied_to = F.when(slices_apart == 0, F.array(SLICE)).otherwise(
+        F.array_distinct(F.array(SLICE, *ends))
+    )
+    entries = placed.withColumn("_target", F.explode(copied_to)).select(
+        *rows.columns,
+        F.col("_target").alias(SLICE),
+        (F.col("_target") == F.col(SLICE)).alias("_is_own"),
     )
-    rolled = summed.where(is_row).withColumns({name: stats(name) for name in spans}).drop(*sums)
-    scanned = sequences.scan(rolled, source=entries.where(is_row), **running)
-    return scanned.select(*rows.columns, *running, *spans)
+    if not sequences.has_cuts_within("_at", max(span.length for span in spans.values())):
+        return entries
+    sums = (
+        placed.where(slices_apart > 1)
+        .groupBy(*sequences.keys, SLICE, *ends)
+        .agg(F.min("_at").alias("_at"), *(F.sum(name).alias(name) for name in _WEIGHTS))
+        .withColumn("_target", F.explode(F.array_except(F.concat(*seen_by), copied_to)))
+        .select(*sequences.keys, "_at", *_WEIGHTS, F.col("_target").alias(SLICE))
+    )
+    return entries.unionByName(sums, allowMissingColumns=True)
 
 
-def _entries(
-    rows: DataFrame,
-    keys: Sequence[str],
-    tiebreak: Sequence[str],
-    value: str,
-    spans: Mapping[str, Span],
+def _sum_within_blocks(
+    entries: DataFrame, keys: Sequence[str], spans: Mapping[str, Span], direction: int, name: str
 ) -> DataFrame:
-    """Each row and its marks. Marks carry the value and their position, but no other data."""
-    lengths = {span.last - span.first for span in spans.values()}
-    if len(lengths) != 1 or min(lengths) <= 0:
-        raise ValueError(f"spans must have one positive length: {dict(spans)}")
-    places = [(0, _ROW, 0)]
-    for number, span in enumerate(spans.values()):
-        places += [(-span.last, _ENTERS, number), (-span.first, _LEAVES, number)]
-    copies = (
-        F.struct(F.lit(shift).cast("bigint"), F.lit(kind), F.lit(number))
-        for shift, kind, number in places
-    )
-    is_row = F.col("_kind") == _ROW
-    own_data = (name for name in rows.columns if name not in (*keys, *tiebreak, value))
+    """Add, for each span, the weights of its part in the last block that ``direction`` reaches."""
+    length = max(span.length for span in spans.values())
+
+    def block(offset: int) -> Column:
+        return direction * floor_divide(F.col("_at") + offset, length)
+
+    def part(span: Span) -> Column:
+        end, sums = span.last if direction == _FORWARDS else span.first, F.col("_so_far")
+        if end != 0:
+            in_slice = Window.partitionBy(*keys, SLICE).orderBy("_along")
+            up_to_end = in_slice.rangeBetween(Window.unboundedPreceding, direction * end)
+            sums = F.last(sums).over(up_to_end)
+        return F.when(sums["_block"] == block(end), sums)
+
+    in_block = Window.partitionBy(*keys, SLICE, "_block").orderBy("_along")
+    so_far = F.struct("_block", *(F.sum(it).over(in_block).alias(it) for it in _WEIGHTS))
     return (
-        rows.withColumn("_at", epoch_micros("event_time"))
-        .select("*", F.inline(F.array(*copies)).alias("_shift", "_kind", "_span"))
-        .withColumns({name: F.when(is_row, F.col(name)) for name in own_data})
-        .withColumn("_at", F.col("_at") + F.col("_shift"))
-        .withColumn("_block", floor_divide("_at", lengths.pop()))
+        entries.withColumns({"_along": direction * F.col("_at"), "_block": block(0)})
+        .withColumn("_so_far", so_far)
+        .withColumn(name, F.struct(*(part(span).alias(it) for it, span in spans.items())))
     )
+
+
+def _stats(span_name: str) -> Column:
+    earlier, later = F.col("_earlier")[span_name], F.col("_later")[span_name]
+    count, values, total = (F.zeroifnull(earlier[it]) + F.zeroifnull(later[it]) for it in _WEIGHTS)
+    return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean"))

@@ -7,20 +7,19 @@ per slice carries the result across the cuts. The cuts may fall anywhere, also b
 the same time, and they only decide how the work is spread: no result depends on them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import as_column
-from dewline.operators.frames import with_costly_column
 from dewline.runtime import shuffle_partitions
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 150_000
+DEFAULT_MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 # Bounds the cuts that are collected and, at two rows per cut, the summaries that are broadcast.
@@ -124,76 +123,80 @@ class Sequences:
             return uncut
         return replace(uncut, cuts=spark.createDataFrame(cuts, chosen.schema), most_cuts=most_cuts)
 
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, the number of cuts at or before each row, unless it is there already."""
+    def has_cuts_within(self, column: str, distance: int) -> bool:
+        """Whether two cuts of one sequence are at most ``distance`` apart in an order column."""
+        if self.cuts is None:
+            return False
+        places = F.col("_cuts")[column]
+        gaps = F.transform(places, lambda place, number: F.get(places, number + 1) - place)
+        return not self.cuts.where(F.array_min(gaps) <= distance).isEmpty()
+
+    def sliced(self, rows: DataFrame, **others: Callable[[Column], Column]) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row, unless it is there already.
+
+        Each keyword adds the slice of some other place, given as a test that the cuts before that
+        place pass.
+        """
         if SLICE in rows.columns:
             return rows
+        tests = {SLICE: lambda cut: cut <= F.col("_own"), **others}
+        counts = dict.fromkeys(tests, F.lit(0))
         if self.cuts is None:
-            return rows.withColumn(SLICE, F.lit(0))
+            return rows.withColumns(counts)
         if self.keys:
-            searched = _lookup(rows, self.cuts, self.keys, "left")
+            searched = _lookup(rows, self.cuts, self.keys)
         else:
             searched = rows.withColumn("_cuts", self.cuts.scalar())
 
+        def advanced(name: str, stride: int) -> Column:
+            further = F.col(name) + stride
+            return F.when(tests[name](F.get("_cuts", further - 1)), further).otherwise(F.col(name))
+
         # A binary search, with one projection for each step so that it runs as generated code.
-        passed = F.col("_passed")
-        searched = searched.withColumns({"_passed": F.lit(0), "_own": F.struct(*self.order)})
+        searched = searched.withColumns({**counts, "_own": F.struct(*self.order)})
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = passed + 2**bit
-            reached = F.get("_cuts", further - 1) <= F.col("_own")
-            searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
-        found = searched.select(*rows.columns, F.col("_cuts").isNotNull().alias("_is_cut"), passed)
-        return with_costly_column(found, SLICE, passed).drop("_passed")
+            searched = searched.withColumns({name: advanced(name, 2**bit) for name in tests})
+        # The generator keeps the optimizer from copying the whole search into later filters.
+        found = F.inline(F.array(F.struct(*tests)))
+        marked = searched.withColumn("_is_cut", F.col("_cuts").isNotNull())
+        return marked.select(*rows.columns, "_is_cut", found)
 
     def scan(
-        self,
-        rows: DataFrame,
-        *,
-        within: Sequence[str] = (),
-        source: DataFrame | None = None,
-        **running: Running,
+        self, rows: DataFrame, *, source: DataFrame | None = None, **running: Running
     ) -> DataFrame:
         """Add one column per keyword. Scanning the result again needs no further shuffle.
 
-        ``within`` may name leading order columns; only rows that share them are then looked at.
         ``source`` is a cheaper frame with the same rows, from which the slices are summarised.
         """
-        if self.order[: len(within)] != tuple(within):
-            raise ValueError(f"{within} are not the first of the order columns {self.order}")
-        groups, order = (*within, *self.keys), self.order[len(within) :]
-        rows = self.sliced(rows)
+        rows, groups = self.sliced(rows), [*self.keys, SLICE]
         scanned = rows.withColumns(
-            {name: fold.over([*groups, SLICE], order) for name, fold in running.items()}
+            {name: fold.over(groups, self.order) for name, fold in running.items()}
         )
         carried = dict.fromkeys(running, F.lit(None))
         if self.cuts is not None:
-            carry = self._carry(rows if source is None else self.sliced(source), groups, running)
-            scanned = _lookup(scanned, carry, [*groups, SLICE], "left")
+            carry = self._carry(rows if source is None else self.sliced(source), running)
+            scanned = _lookup(scanned, carry, groups)
             carried = {name: F.col("_carry")[name] for name in running}
         whole = {name: fold.combine(F.col(name), carried[name]) for name, fold in running.items()}
         return scanned.withColumns(whole).drop("_carry")
 
-    def _carry(
-        self, sliced: DataFrame, groups: Sequence[str], running: Mapping[str, Running]
-    ) -> DataFrame:
-        """One row for each slice of a group that is cut, with what the other slices add."""
-        in_cut_groups = sliced.where("_is_cut")
-        if groups != self.keys:
-            each_cut = self.cuts.select(*self.keys, F.inline("_cuts")).select(*groups)
-            in_cut_groups = _lookup(in_cut_groups, each_cut, groups, "left_semi")
-        summaries = in_cut_groups.groupBy(SLICE, *groups).agg(
-            *(fold.summary(self.order).alias(name) for name, fold in running.items())
+    def _carry(self, sliced: DataFrame, running: Mapping[str, Running]) -> DataFrame:
+        """One row for each slice of a sequence that is cut, with what the other slices add."""
+        summaries = (
+            sliced.where("_is_cut")
+            .groupBy(SLICE, *self.keys)
+            .agg(*(fold.summary(self.order).alias(name) for name, fold in running.items()))
         )
         handed_on = (
-            replace(fold, value=F.col(name)).over(groups, [SLICE]).alias(name)
+            replace(fold, value=F.col(name)).over(self.keys, [SLICE]).alias(name)
             for name, fold in running.items()
         )
-        return summaries.select(*groups, SLICE, F.struct(*handed_on).alias("_carry"))
+        return summaries.select(*self.keys, SLICE, F.struct(*handed_on).alias("_carry"))
 
 
-def _lookup(rows: DataFrame, few: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Join with a frame whose size ``MAX_CUTS`` bounds, taking null as a key like any other."""
+def _lookup(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join with a frame whose size ``MAX_CUTS`` bounds. Null is a key like any other."""
     theirs = {name: f"_their{name}" for name in on}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
-    joined = rows.join(F.broadcast(few.withColumnsRenamed(theirs)), same, how)
+    joined = rows.join(F.broadcast(few.withColumnsRenamed(theirs)), same, "left")
     return joined.drop(*theirs.values())
