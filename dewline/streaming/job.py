@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dewline.folders import path_exists
+
 # State lives on disk and is checkpointed as a change log, unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -52,8 +54,13 @@ class StreamJob(ABC):
             query.stop()
 
     def replay(self, *replays: Sequence[DataFrame]) -> DataFrame:
-        """Catch up with each stage of the replays, resuming in between, and return the result."""
-        for streams in zip(*replays, strict=True):
+        """Catch up with each stage of the replays, resuming in between, and return the result.
+
+        A job that has run before goes straight to the last stage. An earlier one might not reach
+        the files of a batch that was cut short, and would commit that batch without them.
+        """
+        stages = list(zip(*replays, strict=True))
+        for streams in stages[-1:] if path_exists(self.spark, self.checkpoint) else stages:
             self.catch_up(*streams)
         return self.result()
 
