@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.thresholds import predicted_class
+from dewline.operators.frames import lookup_join
 from dewline.operators.sequences import Sequences, sum_before
-from dewline.runtime import broadcast_if_small, materialize
+from dewline.runtime import materialize
 
 CURVE_STEPS = 100
 CURVE_RANK_ERROR = 0.0005
@@ -30,15 +31,16 @@ def log_loss(label: Column, log_odds: Column) -> Column:
     return softplus - label * log_odds
 
 
-def _class_sizes() -> list[Column]:
+def _score_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sizes of both classes at each distinct score. This is the only pass over ``scored``."""
     label = F.col("label")
-    return [F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")]
+    sizes = F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")
+    return materialize(scored.groupBy(*keys, "score").agg(*sizes))
 
 
-def _by_falling_score(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Class sizes at each distinct score, and how many scores and labels lie above it."""
-    counts = scored.groupBy(*keys, "score").agg(*_class_sizes())
-    counts = materialize(counts.withColumn("falling", -F.col("score")))
+def _with_counts_above(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many distinct scores, positives and negatives lie above each score."""
+    counts = counts.withColumn("falling", -F.col("score"))
     return Sequences.of(counts, keys, ["falling"]).scan(
         counts,
         scores_above=sum_before(F.lit(1)),
@@ -49,21 +51,20 @@ def _by_falling_score(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def roc_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The exact ROC curve of each key: one point per distinct score, highest first."""
-    totals = scored.groupBy(*keys).agg(F.struct(*_class_sizes()).alias("all"))
+    counts = _score_counts(scored, keys)
+    totals = counts.groupBy(*keys).agg(
+        F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives")
+    )
     true_positives = F.col("positives_above") + F.col("positives")
     false_positives = F.col("negatives_above") + F.col("negatives")
-    return (
-        _by_falling_score(scored, keys)
-        .join(broadcast_if_small(materialize(totals)), list(keys))
-        .select(
-            *keys,
-            (F.col("scores_above") + 1).alias("point_no"),
-            F.col("score").alias("threshold"),
-            true_positives.alias("true_positives"),
-            false_positives.alias("false_positives"),
-            F.try_divide(true_positives, "all.positives").alias("true_positive_rate"),
-            F.try_divide(false_positives, "all.negatives").alias("false_positive_rate"),
-        )
+    return lookup_join(_with_counts_above(counts, keys), totals, keys, salt_by="score").select(
+        *keys,
+        (F.col("scores_above") + 1).alias("point_no"),
+        F.col("score").alias("threshold"),
+        true_positives.alias("true_positives"),
+        false_positives.alias("false_positives"),
+        F.try_divide(true_positives, "all_positives").alias("true_positive_rate"),
+        F.try_divide(false_positives, "all_negatives").alias("false_positive_rate"),
     )
 
 
@@ -75,7 +76,7 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     outranked = F.col("negatives") * (F.col("positives_above") + F.col("positives") / 2)
     positives, negatives = F.sum("positives"), F.sum("negatives")
     return (
-        _by_falling_score(scored, keys)
+        _with_counts_above(_score_counts(scored, keys), keys)
         .groupBy(*keys)
         .agg(
             positives.alias("positives"),
@@ -85,6 +86,18 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, keys: Sequence[str], bands: int) -> DataFrame:
+    """Mean score and share of positives in equal bands of [0, 1]. The outer bands are open."""
+    if bands < 1:
+        raise ValueError(f"bands must be positive: {bands}")
+    band_no = F.floor(F.least(F.greatest(F.col("score") * bands, F.lit(0)), F.lit(bands - 1)))
+    return scored.groupBy(*keys, (band_no / bands).alias("band_start")).agg(
+        F.count("*").alias("document_count"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
 def sketched_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A ROC curve of ``CURVE_STEPS + 1`` points for each key with both classes, without sorting.
 
@@ -100,11 +113,9 @@ def sketched_roc(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     first_point = F.size(F.filter("bars", lambda bar: bar <= falling))
     counted = F.sum(F.when(F.col("first_point") <= F.col("point_no"), F.col("count")).otherwise(0))
+    positives = scored.where(F.col("label") == 1).groupBy(*keys, "score").count()
     return (
-        scored.where(F.col("label") == 1)
-        .groupBy(*keys, "score")
-        .count()
-        .join(broadcast_if_small(materialize(bars)), list(keys))
+        lookup_join(positives, bars, keys, salt_by="score")
         .groupBy(*keys, first_point.alias("first_point"))
         .agg(F.sum("count").alias("count"))
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(CURVE_STEPS))))

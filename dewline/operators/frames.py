@@ -1,11 +1,11 @@
-"""Small general building blocks: newest row per key, salted join, long form, evaluating once."""
+"""Small general building blocks: newest row per key, skew-proof joins and the long form."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.runtime import shuffle_partitions
+from dewline.runtime import MAX_BROADCAST_BYTES, is_small, materialize, shuffle_partitions
 
 SALTS_PER_TASK = 4
 
@@ -24,15 +24,32 @@ def latest(
     return winners.select(*own, *winners.columns[len(key) + 1 :])
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: str) -> DataFrame:
-    """Inner join in which the ``rows`` of one key are shared out over all tasks by ``salt_by``.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], salt_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which the ``rows`` of one key are shared out by ``salt_by``.
 
     A row of ``lookup`` is copied only to the salts that ask for it, so rare keys cost nothing.
     """
     salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     copies = lookup.join(salted.select(*key, "_salt").distinct().hint("merge"), list(key))
-    return salted.join(copies.hint("merge"), [*key, "_salt"]).drop("_salt")
+    return salted.join(copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    max_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Compute and measure ``lookup``, then broadcast it if it is small and else salt the join."""
+    lookup = materialize(lookup)
+    if is_small(lookup, max_bytes):
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, salt_by, how)
 
 
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from dewline.plans.dashboard import jobs as dashboard
 from dewline.plans.features import jobs as features
+from dewline.plans.health import jobs as health
 from dewline.plans.index import jobs as index
 from dewline.plans.live import jobs as live
 from dewline.plans.panels import jobs as panels
@@ -15,9 +16,10 @@ from dewline.plans.store import jobs as store
 from dewline.plans.topic import jobs as topic
 from dewline.plans.training import jobs as training
 
+GROUPS = (topic, features, training, live, index, store, dashboard, panels, quality, health)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (topic, features, training, live, index, store, dashboard, panels, quality)
+    for module in GROUPS
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -3,10 +3,7 @@ WITH usable AS (
     SELECT status_flag,
            if(temperature > 80 OR abs(temperature - avg(temperature) OVER ())
               > 2 * nullif(stddev_samp(temperature) OVER (), 0), 1, 0) AS is_temp_anomaly
-    FROM training_samples
-    WHERE isfinite(temperature) AND isfinite(humidity) AND isfinite(temp_change_rate)
-      AND isfinite(humidity_change_rate) AND isfinite(avg_temp_last_5min)
-      AND hour_of_day IS NOT NULL AND day_of_week IS NOT NULL AND status_flag IN (0, 1)),
+    FROM {{usable_samples}}),
 labels AS (UNPIVOT usable ON status_flag, is_temp_anomaly INTO NAME label_name VALUE label_value),
 classes (label_name, label_value) AS (
     VALUES ('status_flag', 0), ('status_flag', 1), ('is_temp_anomaly', 0), ('is_temp_anomaly', 1))

@@ -1,8 +1,11 @@
-"""Quality of the deployed models, measured on the index."""
+"""Quality of the deployed models, and of the features that they are given."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dewline.ml import metrics, monitoring
+from dewline.ml import drift, metrics, monitoring
+from dewline.ml.samples import usable
+from dewline.operators.messages import decode, to_readings
 from dewline.sources.tables import read_table
 
 
@@ -43,3 +46,24 @@ def compare_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.compare_candidates(
         read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "model_outputs")
     )
+
+
+def score_calibration(spark: SparkSession, data_dir: str, *, bands: int = 10) -> DataFrame:
+    """Whether a score of 0.8 comes true eight times in ten, as alert thresholds assume.
+
+    One row per classifier and band of scores, with the mean score beside the share of positives.
+    """
+    scored = monitoring.labelled_scores(read_table(spark, data_dir, "index_docs"))
+    return metrics.calibration(scored, ["model_name"], bands)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether live messages still look like the training samples, which needs no labels.
+
+    One row per day of arrival and feature, with its population stability index. Features are
+    taken as the live job gives them to the models, so a missing one counts as 0.
+    """
+    messages = read_table(spark, data_dir, "sensor_messages").distinct()
+    dated = decode(messages).withColumn("arrival_date", F.to_date("broker_time"))
+    samples = usable(read_table(spark, data_dir, "training_samples"))
+    return drift.daily_drift(samples, to_readings(dated, "arrival_date"))

@@ -1,8 +1,9 @@
 """Session set-up, and helpers for sharing out work and reusing intermediate results."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -41,15 +42,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share ``rows`` out before costly work on each, if they lie in fewer splits than cores.
+def spread(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+    """Share ``rows`` out before costly work on each, if half the cores would else stand idle.
 
     Large inputs have splits enough and are returned as they are, without a count or a shuffle.
-    Others are also sorted, so that a task which is run again meets its rows in the same order.
+    With ``sort_by``, a task that is run again meets the shuffled rows in the same order.
     """
     splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, rows.count() // MIN_TASK_ROWS) if splits < cores else splits
-    return rows.repartition(tasks).sortWithinPartitions(*rows.columns) if tasks > splits else rows
+    tasks = min(cores, rows.count() // MIN_TASK_ROWS) if 2 * splits <= cores else splits
+    if tasks <= splits:
+        return rows
+    shared_out = rows.repartition(tasks)
+    return shared_out.sortWithinPartitions(*sort_by) if sort_by else shared_out
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,10 +72,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows it, else for a shuffled join."""
+def is_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``rows`` may be broadcast, going by their measured size and not by an estimate."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows.hint("merge")
+    return (size or 0) <= max_bytes
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``rows`` for broadcast if they are small, else for a shuffled join."""
+    return F.broadcast(rows) if is_small(rows, max_bytes) else rows.hint("merge")
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -81,10 +90,15 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)))
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that their short stages overlap."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in started]
+
+
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
-    """Run one Spark action per item side by side, so that their short stages overlap."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in started]
+    """The results of one action for each item, run ``side_by_side``."""
+    return side_by_side(spark, *(partial(action, item) for item in items))
