@@ -110,6 +110,11 @@ class TimeRange:
         """The look-back period that ends at ``now``."""
         return cls(as_utc(now) - timedelta(days=days, hours=hours), as_utc(now))
 
+    @classmethod
+    def between(cls, start: int, stop: int) -> "TimeRange":
+        """The range between two times in epoch microseconds, within the years 1 to 9999."""
+        return cls(EPOCH + timedelta(microseconds=start), EPOCH + timedelta(microseconds=stop))
+
     @property
     def length(self) -> int:
         """Duration in microseconds."""

@@ -1,0 +1,48 @@
+"""Boosting on a summary of the rows, for training sets too large to read a hundred times.
+
+Boosting makes one pass for each level of each tree. But trees tell feature values apart only by
+their bin, and under squared loss the rows that agree in every bin act like one row with their
+mean label and their number as its weight. Two passes, one to choose the bins and one to fill
+them, therefore leave a table whose size is bounded by the bins and not by the rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer, SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dewline.runtime import materialize
+
+MIN_BINNED_ROWS_SETTING = "spark.dewline.minBinnedRows"
+DEFAULT_MIN_BINNED_ROWS = 1_000_000
+
+
+def is_worth_binning(examples: DataFrame) -> bool:
+    """Whether there are rows enough for many of them to share their bins."""
+    least = examples.sparkSession.conf.get(MIN_BINNED_ROWS_SETTING, str(DEFAULT_MIN_BINNED_ROWS))
+    return examples.count() >= int(least)
+
+
+def fit_binned(examples: DataFrame, features: Sequence[str], trees: GBTRegressor) -> PipelineModel:
+    """Fit ``trees`` for the ``label`` of equally weighted rows. The model bins its own input."""
+    bins = [f"{name}_bin" for name in features]
+    ranks = [f"{name}_rank" for name in features]
+    binner = QuantileDiscretizer(
+        numBuckets=trees.getMaxBins(), inputCols=list(features), outputCols=bins
+    ).fit(examples)
+    cells = (
+        binner.transform(examples)
+        .groupBy(*bins)
+        .agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    )
+    # Trees would take a bin number for an unordered category, and they reserve a bin for zero.
+    ordered = ", ".join(f"{number} + 1 AS {rank}" for number, rank in zip(bins, ranks))
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {ordered} FROM __THIS__"),
+        VectorAssembler(inputCols=ranks, outputCol="features"),
+        trees.copy({trees.weightCol: "weight", trees.maxBins: trees.getMaxBins() + 1}),
+    ]
+    return PipelineModel([binner, *Pipeline(stages=stages).fit(materialize(cells)).stages])

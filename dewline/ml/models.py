@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from dewline.folders import new_version, path_exists, resolve
 from dewline.functions.thresholds import predicted_class
+from dewline.ml.binning import fit_binned, is_worth_binning
 from dewline.operators.documents import MODEL_NAMES
 from dewline.operators.training_lines import CALENDAR_COLUMNS, FEATURE_COLUMNS
 from dewline.runtime import concurrently
 
 SEED = 42
-# Declares both classes, so that a label with only one of them still gives a binary model.
+# Declares both classes, so that a forest gives two probabilities even if only one class occurs.
+# Logistic regression must not be told: it would then take any constant label for class 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 type Models = Mapping[str, PipelineModel]
@@ -50,15 +52,18 @@ class ModelSpec:
         return replace(self, settings={**self.settings, **settings})
 
     def examples(self, rows: DataFrame) -> DataFrame:
-        """The features and the label of ``rows``, as the learner expects them."""
-        metadata = BINARY_LABEL if self.classifies else {}
+        """The features, the label and the weight of ``rows``, as the learner expects them."""
+        metadata = BINARY_LABEL if self.learner is RandomForestClassifier else {}
         label = F.col(self.label).cast("double").alias("label", metadata=metadata)
-        return rows.select(*self.features, label)
+        return rows.select(*self.features, label, F.lit(1.0).alias("weight"))
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit on ``rows``, which must have no nulls. The saved pipeline names its own inputs."""
+        examples, learner = self.examples(rows), self.learner(**self.settings)
+        if isinstance(learner, GBTRegressor) and is_worth_binning(examples):
+            return fit_binned(examples, self.features, learner)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        return Pipeline(stages=[assembler, self.learner(**self.settings)]).fit(self.examples(rows))
+        return Pipeline(stages=[assembler, learner]).fit(examples)
 
 
 STATUS = ModelSpec(
@@ -86,9 +91,10 @@ FULL_MODELS = (STATUS, ANOMALY, HUMIDITY)
 
 # For devices that send no change rates. The anomaly label is purely statistical here.
 _BASIC_FEATURES = ("temperature", *CALENDAR_COLUMNS)
+_AVERAGED_FEATURES = (*_BASIC_FEATURES, "avg_temp_last_5min")
 COMPACT_MODELS = (
-    replace(STATUS.tuned(numTrees=20), features=(*_BASIC_FEATURES, "avg_temp_last_5min", "humidity")),
-    replace(ANOMALY, label="is_anomaly", features=(*_BASIC_FEATURES, "avg_temp_last_5min")),
+    replace(STATUS.tuned(numTrees=20), features=(*_AVERAGED_FEATURES, "humidity")),
+    replace(ANOMALY, label="is_anomaly", features=_AVERAGED_FEATURES),
     replace(HUMIDITY.tuned(maxIter=10), features=_BASIC_FEATURES),
 )
 

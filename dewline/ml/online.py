@@ -4,17 +4,17 @@ Rows that have been learned are not kept. The model remembers them as its weight
 precision, the curvature of the loss there. A new batch moves the weights to where its own loss
 plus the precision-weighted distance from the old weights is least (a recursive Laplace
 approximation). That needs no learning rate and stays close to a fit on all rows so far.
-Each step is one Spark aggregation, which returns a few dozen numbers.
+Each step is one pass of Spark over the batch, which returns a few dozen sums.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.ml.metrics import log_loss
 from dewline.ml.models import ANOMALY
 
 MAX_PASSES = 25
@@ -33,10 +33,6 @@ def log_odds(weights: Sequence[float]) -> Column:
     return sum(float(weight) * term for weight, term in zip(weights, _terms(), strict=True))
 
 
-def _probability(odds: Column) -> Column:
-    return 1 / (1 + F.exp(-odds))
-
-
 @dataclass(frozen=True)
 class OnlineLogistic:
     """Intercept and feature weights, with how firmly the rows so far have settled them."""
@@ -52,7 +48,7 @@ class OnlineLogistic:
 
     def score(self) -> Column:
         """Probability that a row is anomalous."""
-        return _probability(log_odds(self.weights))
+        return 1 / (1 + F.exp(-log_odds(self.weights)))
 
     def learn(self, labelled: DataFrame, memory: float = 1.0) -> "OnlineLogistic":
         """The model after ``labelled``, by damped Newton steps.
@@ -60,12 +56,13 @@ class OnlineLogistic:
         Earlier rows keep ``memory`` of their weight; below 1, the model follows a drifting fleet.
         """
         prior = memory * self.precision + (1 - memory) * self.untrained().precision
+        examples = labelled.select(F.col(ANOMALY.label), F.array(*_terms())).toDF("label", "terms")
         best, lowest = self, np.inf
         step = np.zeros_like(self.weights)
         for _ in range(MAX_PASSES):
             weights = best.weights - step
             shift = weights - self.weights
-            loss, gradient, curvature = _loss_and_derivatives(labelled, weights)
+            loss, gradient, curvature = _loss_and_derivatives(examples, weights)
             loss += shift @ prior @ shift / 2
             if not loss < lowest:
                 step /= 2
@@ -79,25 +76,30 @@ class OnlineLogistic:
 
 
 def _loss_and_derivatives(
-    labelled: DataFrame, weights: np.ndarray
+    examples: DataFrame, weights: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Summed loss of the rows at ``weights``, with its gradient and its Hessian."""
-    terms, label = _terms(), F.col(ANOMALY.label)
-    odds, probability = F.col("_log_odds"), F.col("_probability")
-    residual, variance = probability - label, probability * (1 - probability)
-    upper = np.triu_indices(len(terms))
-    summands = [
-        log_loss(label, odds),
-        *(residual * term for term in terms),
-        *(variance * terms[row] * terms[column] for row, column in zip(*upper)),
-    ]
-    sums = (
-        labelled.withColumn("_log_odds", log_odds(weights))
-        .withColumn("_probability", _probability(odds))
-        .select(*map(F.sum, summands))
-        .first()
-    )
-    loss, gradient, triangle = np.split(np.array([it or 0.0 for it in sums]), [1, 1 + len(terms)])
-    curvature = np.zeros((len(terms), len(terms)))
-    curvature[upper] = curvature.T[upper] = triangle
-    return float(loss[0]), gradient, curvature
+    """Summed loss of the rows at ``weights``, with its gradient and its Hessian.
+
+    The tasks use matrix products. As column expressions, each new set of weights would be compiled
+    into new code.
+    """
+
+    def chunk_sums(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            label = chunk["label"].to_numpy()
+            terms = chunk["terms"].flatten().to_numpy().reshape(-1, len(weights))
+            odds = terms @ weights
+            softplus = np.logaddexp(0, odds)
+            probability = np.exp(odds - softplus)
+            gradient = terms.T @ (probability - label)
+            curvature = (terms.T * probability * (1 - probability)) @ terms
+            sums = np.concatenate([[np.sum(softplus - label * odds)], gradient, curvature.ravel()])
+            yield pa.record_batch({"place": np.arange(len(sums)), "amount": sums})
+
+    partial_sums = examples.mapInArrow(chunk_sums, "place bigint, amount double")
+    size = len(weights)
+    totals = np.zeros(1 + size + size * size)
+    for place, amount in partial_sums.groupBy("place").sum("amount").collect():
+        totals[place] = amount
+    loss, gradient, curvature = np.split(totals, [1, 1 + size])
+    return float(loss[0]), gradient, curvature.reshape(size, size)

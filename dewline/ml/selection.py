@@ -62,10 +62,10 @@ def boosting_curve(samples: DataFrame, held_out: Column) -> DataFrame:
 
 def _rmse_by_round(model: PipelineModel, rows: DataFrame) -> list[float | None]:
     """The error after each boosting round, all from one pass over ``rows``."""
-    assembler, trees = model.stages
+    *preparation, trees = model.stages
     if rows.isEmpty():
         return [None] * trees.getNumTrees
-    examples = assembler.transform(HUMIDITY.examples(rows))
+    examples = PipelineModel(preparation).transform(HUMIDITY.examples(rows))
     return [math.sqrt(error) for error in trees.evaluateEachIteration(examples, "squared")]
 
 
@@ -105,15 +105,17 @@ class _Fold:
 
 def cross_validate(samples: DataFrame, folds: int) -> DataFrame:
     """Test error of every model, setting and fold, marking each model's best setting."""
+    if folds < 2:
+        raise ValueError(f"cross-validation needs at least two folds: {folds}")
     spark = samples.sparkSession
     model_names = (HUMIDITY.name, STATUS.name, ANOMALY.name)
     prepared = concurrently(spark, lambda number: _Fold.of(samples, folds, number), range(folds))
     trials = list(product(model_names, prepared))
-    outcomes = concurrently(spark, lambda trial: trial[1].errors(trial[0]), trials)
+    results = concurrently(spark, lambda trial: trial[1].errors(trial[0]), trials)
 
     rows = []
     for model_name in model_names:
-        own = [(fold, errors) for (name, fold), errors in zip(trials, outcomes) if name == model_name]
+        own = [(fold, found) for (name, fold), found in zip(trials, results) if name == model_name]
         settings = own[0][1]
         best = min(settings, key=lambda it: fmean(errors[it] for fold, errors in own if fold.size))
         rows += [

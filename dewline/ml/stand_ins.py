@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dewline.functions.numbers import uniform_draw
 from dewline.functions.thresholds import status_flag
 from dewline.operators.baseline import TemperatureBaseline
+from dewline.operators.frames import lookup_join
 from dewline.runtime import materialize
 
 # Width of the band around the measured humidity from which its stand-in is drawn.
@@ -15,12 +16,11 @@ HUMIDITY_NOISE = 5.0
 def rule_scores(readings: DataFrame) -> DataFrame:
     """Score by the labelling rules and each sensor's mean humidity. Repeated rows count once.
 
-    The means are joined back and not taken over a window, so that adaptive execution can
-    broadcast them or split a busy sensor's side of the join.
+    The means are joined back, because a window would put a busy sensor's rows into one task.
     """
     distinct = materialize(readings.distinct())
     means = distinct.groupBy("sensor_id").agg(F.avg("humidity").alias("humidity_prediction"))
-    return distinct.join(materialize(means), "sensor_id").select(
+    return lookup_join(distinct, means, ["sensor_id"], salt_by="reading_id").select(
         *readings.columns,
         status_flag("temperature").cast("double").alias("status_prediction"),
         TemperatureBaseline.of(distinct).is_anomaly().cast("double").alias("anomaly_prediction"),

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from dewline.ml.metrics import area_under_roc, misclassified_share, rmse
 from dewline.ml.models import Models, ModelSpec, save_model, score
 from dewline.ml.samples import class_counts, with_labels
 from dewline.operators.baseline import TemperatureBaseline
-from dewline.runtime import concurrently, materialize
+from dewline.operators.training_lines import SAMPLE_COLUMNS
+from dewline.runtime import cached, concurrently, materialize, side_by_side
 from dewline.sinks.reports import report
 
 logger = logging.getLogger(__name__)
@@ -42,18 +44,15 @@ def train(rows: DataFrame, specs: Sequence[ModelSpec], model_dir: str) -> Traine
     Class counts are reported with the models. A label with a single class draws a warning,
     because its model can only ever predict that class.
     """
-    spark = rows.sparkSession
-    baseline = fitting_baseline(rows)
-    labelled = with_labels(rows, baseline)
-    if labels := [spec.label for spec in specs if spec.classifies]:
-        report(spark, model_dir, "class_counts", _check_classes(labelled, labels))
-
-    def fit_and_save(spec: ModelSpec) -> tuple[str, PipelineModel]:
-        model = spec.fit(labelled)
-        save_model(spark, model, model_dir, spec.name)
-        return spec.name, model
-
-    return Trained(dict(concurrently(spark, fit_and_save, specs)), baseline)
+    with cached(rows.select(*SAMPLE_COLUMNS)) as samples:
+        baseline = fitting_baseline(samples)
+        labelled = with_labels(samples, baseline)
+        *models, _ = side_by_side(
+            rows.sparkSession,
+            *(partial(_fit_and_save, labelled, spec, model_dir) for spec in specs),
+            partial(_report_classes, labelled, specs, model_dir),
+        )
+    return Trained({spec.name: model for spec, model in zip(specs, models)}, baseline)
 
 
 def train_and_test(
@@ -84,10 +83,18 @@ def held_out_quality(scored: DataFrame, specs: Sequence[ModelSpec]) -> dict[str,
     return {name: value for row in rows for name, value in row.asDict().items()}
 
 
-def _check_classes(labelled: DataFrame, labels: Sequence[str]) -> dict[str, dict[int, int]]:
-    counts: dict[str, dict[int, int]] = {label: {} for label in labels}
-    for row in class_counts(labelled, labels).collect():
+def _fit_and_save(labelled: DataFrame, spec: ModelSpec, model_dir: str) -> PipelineModel:
+    model = spec.fit(labelled)
+    save_model(labelled.sparkSession, model, model_dir, spec.name)
+    return model
+
+
+def _report_classes(labelled: DataFrame, specs: Sequence[ModelSpec], model_dir: str) -> None:
+    counts: dict[str, dict[int, int]] = {spec.label: {} for spec in specs if spec.classifies}
+    if not counts:
+        return
+    for row in class_counts(labelled, list(counts)).collect():
         counts[row.label_name][row.label_value] = row.sample_count
         if row.sample_count == 0:
             logger.warning("label %s has only one class and cannot be learned", row.label_name)
-    return counts
+    report(labelled.sparkSession, model_dir, "class_counts", counts)

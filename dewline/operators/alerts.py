@@ -9,9 +9,10 @@ from dewline.functions.numbers import finite, indicator
 from dewline.functions.thresholds import is_anomalous
 from dewline.functions.times import MINUTE
 from dewline.operators.documents import placed_documents
+from dewline.operators.frames import lookup_join
 from dewline.operators.rolling import Span, rolling_stats
 from dewline.operators.sequences import SLICE, Sequences, first_after, last_before, sum_before
-from dewline.runtime import broadcast_if_small, materialize
+from dewline.runtime import materialize
 
 ALERT_METRICS = ("temperature", "humidity", "anomaly_prediction")
 COMPARISONS = {">": operator.gt, ">=": operator.ge, "<": operator.lt, "<=": operator.le}
@@ -33,20 +34,24 @@ def check_rules(rules: DataFrame) -> DataFrame:
 def _firings(documents: DataFrame, rules: DataFrame) -> DataFrame:
     """One row for each document and rule that it fires, with the ``value`` that does so.
 
-    A document looks its rules up twice, under its sensor and under null for the fleet-wide ones,
-    so this is a join on equal keys however many sensors have rules of their own.
+    A document looks its rules up twice, under its sensor and under the whole fleet, so this is a
+    join on equal keys however many sensors have rules of their own.
     """
-    limits = rules.drop("rule_name", "enabled", "problem").withColumnRenamed("sensor_id", "scope")
+    scopes = F.concat(F.lit("sensor "), "sensor_id"), F.lit("fleet")
+    limits = rules.select("rule_id", "metric", "comparison", "threshold", "sensor_id")
     value = F.coalesce(*(F.when(F.col("metric") == name, F.col(name)) for name in ALERT_METRICS))
     outcomes = (
         F.when(F.col("comparison") == sign, compare(value, F.col("threshold")))
         for sign, compare in COMPARISONS.items()
     )
-    return (
-        documents.withColumn("covered_by", F.explode(F.array("sensor_id", F.lit(None))))
-        .join(broadcast_if_small(limits), F.col("covered_by").eqNullSafe(F.col("scope")))
-        .where(F.coalesce(*outcomes))
-        .withColumns({"value": value, "upwards": F.col("comparison").startswith(">")})
+    covered = lookup_join(
+        documents.withColumn("scope", F.explode(F.array(*scopes))),
+        limits.withColumn("scope", F.coalesce(*scopes)).drop("sensor_id"),
+        ["scope"],
+        salt_by="position",
+    )
+    return covered.where(F.coalesce(*outcomes)).withColumns(
+        {"value": value, "upwards": F.col("comparison").startswith(">")}
     )
 
 

@@ -39,7 +39,8 @@ class TemperatureBaseline:
 
     def is_anomaly(self) -> Column:
         """1 for an outlier or a critical temperature, else 0."""
-        return F.greatest(self.is_outlier(), indicator(finite("temperature") > CRITICAL_TEMPERATURE))
+        is_critical = indicator(finite("temperature") > CRITICAL_TEMPERATURE)
+        return F.greatest(self.is_outlier(), is_critical)
 
     def label_columns(self) -> list[Column]:
         """The anomaly label with everything that explains it."""

@@ -18,6 +18,7 @@ def stack_sources(readings: DataFrame, documents: DataFrame, writes: DataFrame)
     """The readings of all three sources, with columns aligned by name and nothing merged."""
     fields = (*MEASURED, "anomaly_prediction", "location", *POSITION)
     store = points.select_writes(writes, measurement=points.DASHBOARD_MEASUREMENT)
+    last_write = F.max("ingest_seq").cast("string").alias("origin_id")
     sources = {
         "gateway": readings.select(
             F.col("reading_id").cast("string").alias("origin_id"),
@@ -32,7 +33,7 @@ def stack_sources(readings: DataFrame, documents: DataFrame, writes: DataFrame)
             *finite_columns(*MEASURED, "anomaly_prediction"),
             "location",
         ),
-        "points": points.pivot(store, fields, F.max("ingest_seq").cast("string").alias("origin_id")),
+        "points": points.pivot(store, fields, last_write),
     }
     marked = (rows.withColumn("origin", F.lit(origin)) for origin, rows in sources.items())
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)

@@ -106,9 +106,10 @@ def unmatched_predictions(documents: DataFrame, outputs: DataFrame) -> DataFrame
         .when(indexed & ~has_output, "no_output")
         .when(indexed & (F.col("value_count") == 0), "no_value")
     )
+    expected = outputs.where(F.col("model_name").isin(*MODEL_NAMES))
     return (
         documents.select("row_id", "sensor_id")
-        .unionByName(outputs.where(F.col("model_name").isin(*MODEL_NAMES)), allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
         .groupBy("row_id")
         .agg(
             F.max("sensor_id").alias("sensor_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import ceil_to, floor_divide, floor_to
 from dewline.functions.times import ALL_TIME, DAY, HOUR, MILLISECOND, MINUTE, SECOND, epoch_micros
-from dewline.runtime import broadcast_if_small, materialize
+from dewline.operators.frames import lookup_join
 
 # Each tile size, in microseconds, with the size of the tile that encloses it.
 TILE_SIZES = tuple(pairwise((1, MILLISECOND, SECOND, MINUTE, HOUR, DAY, ALL_TIME)))
@@ -78,7 +78,7 @@ def _tiles(
         .otherwise(cut_minutes.bitwiseAND(F.col("_minute_bit")) != 0)
     )
     timed = _with_hour(rows.withColumn("_at", epoch_micros("event_time")))
-    marked = timed.join(broadcast_if_small(materialize(cut_hours)), ["_hour", *keys], "left")
+    marked = lookup_join(timed, cut_hours, ["_hour", *keys], salt_by="_at", how="left")
     return (
         _for_each_size(marked)
         .where(needed)

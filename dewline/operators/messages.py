@@ -33,6 +33,9 @@ WIRE_FIELDS = {
     "status_flag": INTEGER,
     "location": TEXT,
 }
+FILLED_FIELDS = tuple(
+    name for name, allowed in WIRE_FIELDS.items() if allowed != TEXT and name != "timestamp"
+)
 VALID_RANGES = {
     "temperature": (0, 100),
     "humidity": (0, 100),
@@ -106,26 +109,29 @@ def is_reading() -> Column:
     return F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
 
 
-def to_readings(decoded: DataFrame, *also: str) -> DataFrame:
-    """The readings among decoded messages, with missing numbers set to 0 and counted.
+def with_defaults(decoded: DataFrame) -> DataFrame:
+    """Set missing numbers to 0, count them as ``filled_count`` and add the ``row_id``.
 
     The row id is made of the sensor and the message's place in the topic, so a message that is
-    delivered again gets the same id. The columns in ``also`` are passed on.
+    delivered again gets the same id.
     """
     numbers = {
-        name: F.col(name).try_cast("int") if allowed == INTEGER else F.col(name)
-        for name, allowed in WIRE_FIELDS.items()
-        if allowed != TEXT and name != "timestamp"
+        name: F.col(name).try_cast("int") if WIRE_FIELDS[name] == INTEGER else F.col(name)
+        for name in FILLED_FIELDS
     }
-    filled_count = reduce(add, (indicator(value.isNull()) for value in numbers.values()))
-    return decoded.where(is_reading()).select(
-        F.concat_ws("_", "sensor_id", *MESSAGE_KEY).alias("row_id"),
-        "sensor_id",
-        "event_time",
-        *(F.coalesce(value, F.lit(0)).alias(name) for name, value in numbers.items()),
-        "location",
-        filled_count.alias("filled_count"),
-        *also,
+    return decoded.withColumns(
+        {
+            "row_id": F.concat_ws("_", "sensor_id", *MESSAGE_KEY),
+            "filled_count": reduce(add, (indicator(value.isNull()) for value in numbers.values())),
+            **{name: F.coalesce(value, F.lit(0)) for name, value in numbers.items()},
+        }
+    )
+
+
+def to_readings(decoded: DataFrame, *also: str) -> DataFrame:
+    """The readings among decoded messages, ``with_defaults`` and with the columns in ``also``."""
+    return with_defaults(decoded.where(is_reading())).select(
+        "row_id", "sensor_id", "event_time", *FILLED_FIELDS, "location", "filled_count", *also
     )
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide, floor_to
 from dewline.functions.series import MAX_WINDOWS, Grid, collect_slots, dense_series
-from dewline.functions.times import DAY, HOUR, epoch_micros, resolution_length
+from dewline.functions.times import DAY, HOUR, TimeRange, epoch_micros, resolution_length
 from dewline.operators.dashboard import CHARTED_FIELDS
 from dewline.operators.frames import salted_join
 from dewline.operators.intervals import interval_means
 from dewline.operators.points import current_values, dashboard_writes, pivot
-from dewline.runtime import shuffle_partitions
+from dewline.runtime import materialize, shuffle_partitions
 
 # What a request means when it leaves a parameter out.
 DEFAULT_HOURS = 24
@@ -35,14 +35,27 @@ def _grid_columns(lookback: Column, step: Column) -> list[Column]:
     return [(stop - lookback).alias("start"), stop.alias("stop"), step.alias("step")]
 
 
+def _shared_out(asked: DataFrame) -> DataFrame:
+    """A small log fits in one split, but grows by hundreds of windows per request."""
+    tasks = shuffle_partitions(asked.sparkSession)
+    return materialize(asked.repartition(tasks, "request_id", "sensor_id"))
+
+
+def _period(asked: DataFrame) -> TimeRange | None:
+    """The times that any request covers, if the calendar holds them. No others need be read."""
+    start, stop = asked.select(F.min("start"), F.max("stop")).first()
+    try:
+        return None if start is None else TimeRange.between(start, stop)
+    except OverflowError:
+        return None
+
+
 def _window_means(
     asked: DataFrame, slots: Column, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Means per request, key and ``slot``, for those of the windows in ``slots`` that have rows."""
     grid, slot = _own_grid(), F.col("slot")
-    # A small log fits in one split, but can grow by hundreds of windows per request.
-    shared_out = asked.repartition(shuffle_partitions(asked.sparkSession), "request_id", *keys)
-    windows = shared_out.withColumn("slot", F.explode(slots)).select(
+    windows = asked.withColumn("slot", F.explode(slots)).select(
         "request_id",
         *keys,
         slot,
@@ -58,10 +71,12 @@ def _inner_hour_means(asked: DataFrame, points: DataFrame) -> DataFrame:
     Those are whole clock hours and the same for all requests. They are averaged once and handed
     out a week at a time.
     """
+    # A join key that may be null adds a filter to the scan, which the ends then cannot share.
+    week = F.zeroifnull(floor_divide("hour", WEEK))
     weeks = (
         points.groupBy(*SERIES, floor_to(epoch_micros("event_time"), HOUR).alias("hour"))
         .agg(F.avg("value").alias("value"))
-        .groupBy(*SERIES, floor_divide("hour", WEEK).alias("week"))
+        .groupBy(*SERIES, week.alias("week"))
         .agg(F.collect_list(F.struct("hour", "value")).alias("hours"))
     )
     grid = _own_grid()
@@ -81,16 +96,18 @@ def answer_trends(requests: DataFrame, writes: DataFrame) -> DataFrame:
     hours = F.coalesce("lookback_hours", F.lit(DEFAULT_HOURS)).cast("bigint")
     step = resolution_length(F.coalesce("resolution", F.lit(DEFAULT_RESOLUTION)))
     valid = F.col("sensor_ids").isNotNull() & (hours >= 1) & (hours * (HOUR / MAX_WINDOWS) <= step)
-    asked = requests.where(F.col("endpoint") == "trends").select(
+    logged = requests.where(F.col("endpoint") == "trends").select(
         "request_id",
         F.col("sensor_ids").alias("sensor_id"),
         F.coalesce(valid, F.lit(False)).alias("valid"),
         *_grid_columns(hours * HOUR, step),
     )
-    readings = pivot(dashboard_writes(writes), CHARTED_FIELDS)
+    asked = _shared_out(logged)
+    served = asked.where("valid")
+    readings = pivot(dashboard_writes(writes, _period(served)), CHARTED_FIELDS)
     grid = _own_grid()
     means = (
-        _window_means(asked.where("valid"), grid.slots, readings, ["sensor_id"], CHARTED_FIELDS)
+        _window_means(served, grid.slots, readings, ["sensor_id"], CHARTED_FIELDS)
         .groupBy("request_id")
         .agg(*(collect_slots(field).alias(field) for field in CHARTED_FIELDS))
     )
@@ -125,13 +142,14 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
     """Hourly means for each served row of ``comparison_requests`` and listed sensor with data."""
     trimmed = F.transform(F.split("sensor_ids", ","), lambda sensor_id: F.trim(sensor_id))
     listed = F.array_except(trimmed, F.lit([""]))
-    asked = comparisons.where(F.col("refusal").isNull()).select(
+    served = comparisons.where(F.col("refusal").isNull()).select(
         "request_id",
         F.explode(listed).alias("sensor_id"),
         "field_name",
         *_grid_columns(F.col("lookback_days") * DAY, F.lit(HOUR)),
     )
-    points = current_values(dashboard_writes(writes, field_name=CHARTED_FIELDS))
+    asked = _shared_out(served)
+    points = current_values(dashboard_writes(writes, _period(asked), field_name=CHARTED_FIELDS))
     grid = _own_grid()
     means = (
         _window_means(asked, F.array(F.lit(0), grid.size - 1), points, SERIES, ["value"])
@@ -139,7 +157,7 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
         .groupBy("request_id", *SERIES)
         .agg(collect_slots("value").alias("value"))
     )
-    return asked.join(means, ["request_id", *SERIES]).select(
+    return asked.join(means.hint("merge"), ["request_id", *SERIES]).select(
         "request_id",
         *SERIES,
         grid.window_ends.alias("window_ends"),

@@ -3,7 +3,8 @@ WITH requests AS (
     SELECT DISTINCT request_id, trim(listed, ' ') AS sensor_id, field, requested_at AS stop,
            requested_at - to_days(lookback) AS start
     FROM (SELECT *, unnest(string_split(sensor_ids, ',')) AS listed,
-                 coalesce(field_name, 'temperature') AS field, coalesce(lookback_days, 7) AS lookback
+                 coalesce(field_name, 'temperature') AS field,
+                 coalesce(lookback_days, 7) AS lookback
           FROM dashboard_requests)
     WHERE endpoint = 'historical' AND lookback BETWEEN 1 AND 400 AND sensor_id <> ''
       AND field IN ('temperature', 'humidity', 'anomaly_prediction')),

@@ -60,7 +60,8 @@ def load_training_csv(
     """
     folder = output_folder(spark, output_dir)
     passes = F.col("verdict") == "ok"
-    with cached(training_lines.parse_lines(read_training_lines(spark, data_dir, csv_path))) as lines:
+    lines = training_lines.parse_lines(read_training_lines(spark, data_dir, csv_path))
+    with cached(lines):
         good = lines.where(passes).select(*LINE_KEY, "verdict", *training_lines.typed_values())
         bad = lines.where(~passes).select(*LINE_KEY, "verdict", "line_text")
         return replace_table(good, f"{folder}/samples").unionByName(

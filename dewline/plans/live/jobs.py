@@ -31,7 +31,7 @@ from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic, after_ba
 from dewline.streaming.job import StreamJob
 from dewline.streaming.learning import OnlineLearner
 from dewline.streaming.revisions import FeatureStream, HourlyRollup, RunTracker
-from dewline.streaming.scoring import LiveIndexer, folder_output, models_if_loadable
+from dewline.streaming.scoring import LiveIndexer, TimedIndexer, folder_output, models_if_loadable
 from dewline.streaming.topic_copies import PayloadDeduplicator, TopicDump
 from dewline.streaming.upserts import CurrentReadings, IndexUpdater, PredictionJoiner
 from dewline.streaming.windows import MinuteWindows, SlidingWindowStats
@@ -121,9 +121,9 @@ def stream_progress_metrics(
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Throughput of each batch of the live job, and its time spent reading, scoring and indexing."""
+    """Throughput of each batch of the live job, and its time to read, score and index."""
     models = saved_models(spark, data_dir, model_dir, FULL_MODELS)
-    job = LiveIndexer(spark, output_folder(spark, output_dir), models)
+    job = TimedIndexer(spark, output_folder(spark, output_dir), models)
     _replay(job, data_dir, "sensor_messages")
     return job.progress.read()
 
@@ -206,7 +206,7 @@ def stream_sliding_window_stats(
 def stream_late_readings(
     spark: SparkSession, data_dir: str, *, wait_minutes: int = 10, output_dir: str | None = None
 ) -> DataFrame:
-    """Close one-minute windows after a wait, and account for what came later in ``late_readings``."""
+    """Close one-minute windows after a wait, and keep what came later in ``late_readings``."""
     job = MinuteWindows(spark, output_folder(spark, output_dir), wait_minutes)
     return _replay(job, data_dir, "sensor_readings")
 

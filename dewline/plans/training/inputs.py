@@ -14,7 +14,7 @@ from dewline.sources.tables import read_table
 
 def usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training samples that a model can learn from."""
-    return spread(usable(read_table(spark, data_dir, "training_samples")))
+    return spread(usable(read_table(spark, data_dir, "training_samples")), sort_by=["sample_id"])
 
 
 def saved_models(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.folders import resolve
 from dewline.operators.sequences import Sequences, sum_before
+from dewline.operators.training_lines import LINE_KEY
 from dewline.runtime import spread
 from dewline.sources.tables import SAMPLE_SCHEMA, read_table
 
@@ -37,4 +38,4 @@ def read_training_lines(spark: SparkSession, data_dir: str, csv_path: str | None
     """The lines of the files at ``csv_path`` or, without one, the table ``training_lines``."""
     if csv_path:
         return read_lines(spark, csv_path)
-    return spread(read_table(spark, data_dir, "training_lines"))
+    return spread(read_table(spark, data_dir, "training_lines"), sort_by=LINE_KEY)

@@ -5,14 +5,17 @@ sensor's history in the state store would make one state value, and one task, as
 busiest sensor. A table has no such limit, and a batch reads back only the hours that it touches.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide
 from dewline.functions.times import HOUR, epoch_micros
-from dewline.runtime import MAX_BROADCAST_HASHES
+from dewline.runtime import MAX_BROADCAST_HASHES, cached, side_by_side
 from dewline.sinks.tables import read_parquet
 
 SENSOR_HOUR = ("sensor_id", "hour_no")
@@ -74,7 +77,17 @@ class History:
 
     def lookup(self, buckets: Buckets) -> DataFrame:
         """All stored rows of the buckets."""
-        stored = read_parquet(self.spark, self.path, f"{self.schema}, hour_no bigint, day_no bigint")
+        schema = f"{self.schema}, hour_no bigint, day_no bigint"
+        stored = read_parquet(self.spark, self.path, schema)
         if buckets.hours is not None:
             stored = stored.where(F.col("day_no").isin({hour // 24 for hour in buckets.hours}))
         return buckets.narrow(stored.drop("day_no"))
+
+    @contextmanager
+    def extended_by(self, batch: DataFrame, bucket: Sequence[str]) -> Iterator[Buckets]:
+        """Append ``batch`` and give the combinations of the ``bucket`` columns that it touches."""
+        with cached(batch), cached(batch.select(*bucket).distinct()) as touched:
+            buckets, _ = side_by_side(
+                self.spark, partial(Buckets.of, touched), partial(self.append, batch)
+            )
+            yield buckets

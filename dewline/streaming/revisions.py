@@ -5,6 +5,8 @@ batch can have changed, so the tables end up equal to a batch run over all rows,
 those came.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from dewline.functions.times import HOUR, floor_time, from_epoch_micros
 from dewline.operators.dashboard import CORRELATED_FIELDS
-from dewline.operators.frames import latest
+from dewline.operators.frames import latest, lookup_join
 from dewline.operators.points import current_values, dashboard_writes
 from dewline.operators.readings import placed_readings, with_features
 from dewline.operators.runs import RUN_ORDER, RUN_SCHEMA, Pattern, join_runs, split_into_runs
 from dewline.operators.sequences import Sequences
-from dewline.runtime import cached
+from dewline.runtime import cached, side_by_side
 from dewline.sinks.tables import KeyedTable
 from dewline.streaming.history import SENSOR_HOUR, Buckets, History, with_hour
 from dewline.streaming.job import StreamJob
@@ -26,6 +28,16 @@ READING_SCHEMA = (
     "reading_id bigint, sensor_id string, event_time timestamp_ntz, temperature double,"
     " humidity double"
 )
+COMPACT_EVERY_SETTING = "spark.dewline.compactEveryBatches"
+DEFAULT_COMPACT_EVERY = 100
+
+
+def _compact_if_due(batch_id: int, *tables: KeyedTable) -> None:
+    """Now and then, drop replaced rows from the tables that every batch has to read."""
+    for table in tables:
+        every = int(table.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+        if batch_id > 0 and batch_id % every == 0:
+            table.compact()
 
 
 class HourlyRollup(StreamJob):
@@ -51,15 +63,15 @@ class HourlyRollup(StreamJob):
         return numbers.writeStream.foreachBatch(self._revise)
 
     def result(self) -> DataFrame:
-        """An hour whose values were all withdrawn is stored with a count of 0, and left out here."""
+        """Leaves out the hours whose values were all withdrawn, which are stored with count 0."""
         return self.means.read().where(F.col("value_count") > 0).drop("batch_id")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(batch.select(*SENSOR_HOUR, "field_name").distinct()) as touched:
-            self.history.append(batch)
+        hour_start = floor_time("event_time", HOUR).alias("hour_start")
+        with self.history.extended_by(batch, [*SENSOR_HOUR, "field_name"]) as touched:
             self.means.upsert(
-                current_values(self.history.lookup(Buckets.of(touched)))
-                .groupBy("sensor_id", "field_name", floor_time("event_time", HOUR).alias("hour_start"))
+                current_values(self.history.lookup(touched))
+                .groupBy("sensor_id", "field_name", hour_start)
                 .agg(F.count("value").alias("value_count"), F.avg("value").alias("mean_value"))
                 .withColumn("batch_id", F.lit(batch_id))
             )
@@ -83,7 +95,8 @@ class FeatureStream(StreamJob):
             " humidity_change_rate double, avg_temp_last_5min double, status_flag int,"
             " batch_id bigint"
         )
-        self.features = KeyedTable(spark, f"{folder}/features", schema, ["reading_id"], ["batch_id"])
+        key = ["reading_id"]
+        self.features = KeyedTable(spark, f"{folder}/features", schema, key, ["batch_id"])
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return with_hour(placed_readings(raw)).writeStream.foreachBatch(self._revise)
@@ -92,26 +105,27 @@ class FeatureStream(StreamJob):
         return self.features.read().drop("batch_id")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        _compact_if_due(batch_id, self.hours)
         this_batch = F.lit(batch_id).alias("batch_id")
+        hours = batch.groupBy(*SENSOR_HOUR).agg(F.min("event_time").alias("first_new"), this_batch)
         with cached(batch):
-            self.history.append(batch)
-            first_new = F.min("event_time").alias("first_new")
-            self.hours.upsert(batch.groupBy(*SENSOR_HOUR).agg(first_new, this_batch))
-        with cached(self._affected_hours(batch_id)) as affected:
-            readings = self.history.lookup(Buckets.of(affected.select(*SENSOR_HOUR)))
-            self.features.upsert(
-                with_features(readings)
-                .join(affected, list(SENSOR_HOUR))
-                .where(F.col("event_time") >= F.col("revise_from"))
-                .select("*", this_batch)
+            side_by_side(
+                self.spark, partial(self.history.append, batch), partial(self.hours.upsert, hours)
             )
+        with cached(self._affected_hours(batch_id)) as affected:
+            buckets = Buckets.of(affected.select(*SENSOR_HOUR))
+            features = with_features(self.history.lookup(buckets))
+            marked = lookup_join(features, affected, SENSOR_HOUR, salt_by="reading_id")
+            revised = marked.where(F.col("event_time") >= F.col("revise_from"))
+            self.features.upsert(revised.select("*", this_batch))
 
     def _affected_hours(self, batch_id: int) -> DataFrame:
         """The sensor-hours to read, with ``revise_from`` null on those that only give context."""
         by_hour = Window.partitionBy("sensor_id").orderBy("hour_no")
         touched = F.col("batch_id") == batch_id
         hour_start = from_epoch_micros(F.col("hour_no") * HOUR)
-        revise_from = F.when(F.lag(touched).over(by_hour), hour_start).when(touched, F.col("first_new"))
+        follows_touched = F.lag(touched).over(by_hour)
+        revise_from = F.when(follows_touched, hour_start).when(touched, F.col("first_new"))
         return (
             self.hours.read()
             .withColumns({"revise_from": revise_from, "is_context": F.lead(touched).over(by_hour)})
@@ -150,9 +164,9 @@ class RunTracker(StreamJob):
         return self.runs.read().where(~F.col("removed")).select(*self.run_columns)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(batch.select(*SENSOR_HOUR).distinct()) as hours:
-            self.history.append(batch)
-            touched, sensors = Buckets.of(hours), hours.select("sensor_id")
+        _compact_if_due(batch_id, self.edges, self.runs)
+        with self.history.extended_by(batch, SENSOR_HOUR) as touched:
+            sensors = touched.rows.select("sensor_id")
             hourly_runs = split_into_runs(self.history.lookup(touched), self.pattern, SENSOR_HOUR)
             at_edge = (F.col("run_no") == 1) | F.col("closed_at").isNull()
             with cached(hourly_runs.where(at_edge | self.pattern.counts)) as pieces:

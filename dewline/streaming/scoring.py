@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from dewline.folders import current_version
 from dewline.ml.models import Models, ModelUnavailableError, load_models, score
 from dewline.ml.stand_ins import random_scores
-from dewline.operators.messages import MESSAGE_KEY, decode, for_quarantine, is_reading, to_readings
-from dewline.runtime import cached, small_frame
+from dewline.operators.messages import MESSAGE_KEY, decode, is_reading, with_defaults
+from dewline.runtime import cached, side_by_side, small_frame
 from dewline.sinks.tables import KeyedTable, replace_table
 from dewline.sources.tables import DOCUMENT_SCHEMA
 from dewline.sources.topics import MESSAGE_SCHEMA
@@ -30,6 +31,7 @@ PROGRESS_SCHEMA = (
     " read_ms double, score_ms double, index_ms double, total_ms double,"
     " messages_per_second double"
 )
+RAW_COLUMNS = ("msg_key", "payload")
 
 type Output = Callable[[DataFrame, int], None]
 
@@ -63,8 +65,9 @@ def console_output(rows: DataFrame, batch_id: int) -> None:
 class LiveIndexer(StreamJob):
     """Scores readings into ``index``, sets other messages aside and records its own pace.
 
-    The topic is read once for all outputs, and no step shuffles or keeps state. Without
-    ``models``, rows get marked stand-in predictions.
+    Messages are read, decoded and scored in one pass for all outputs, without a shuffle and
+    without state. That pass is recorded as ``score_ms`` in ``progress``. Without ``models``, rows
+    get marked stand-in predictions.
     """
 
     def __init__(
@@ -82,37 +85,57 @@ class LiveIndexer(StreamJob):
         self.progress = KeyedTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, ["batch_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        if_rejected = {name: F.when(~is_reading(), F.col(name)) for name in ("msg_key", "payload")}
-        return decode(messages).withColumns(if_rejected).writeStream.foreachBatch(self._index_batch)
+        return self._score(_decode(messages)).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self.index.read()
 
-    def _score(self, decoded: DataFrame, batch_id: int) -> DataFrame:
-        readings = to_readings(decoded, *MESSAGE_KEY)
-        scored = score(readings, self.models) if self.models else random_scores(readings)
-        return scored.withColumns(
-            {"used_fallback": F.lit(not self.models), "batch_id": F.lit(batch_id)}
-        )
+    def _score(self, decoded: DataFrame) -> DataFrame:
+        filled = with_defaults(decoded)
+        scored = score(filled, self.models) if self.models else random_scores(filled)
+        return scored.withColumn("used_fallback", F.lit(not self.models))
 
-    def _index_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _store(self, scored: DataFrame, batch_id: int, read_ms: float | None = None) -> None:
         started = time.perf_counter()
-        with cached(batch) as decoded:
-            message_count = decoded.count()
-            read = time.perf_counter()
-            with cached(self._score(decoded, batch_id)) as readings:
-                scored_count = readings.count()
-                scored = time.perf_counter()
-                self.index.upsert(readings)
-                for output in self.further_outputs:
-                    output(readings, batch_id)
-            if scored_count < message_count:
-                self.quarantine.upsert(for_quarantine(decoded.where(~is_reading())))
-        done = time.perf_counter()
-
-        counts = (message_count, scored_count, message_count - scored_count)
-        seconds = (read - started, scored - read, done - scored, done - started)
-        pace = message_count / (done - started)
-        logger.info("batch %d: %d messages at %.0f per second", batch_id, message_count, pace)
-        figures = (batch_id, *counts, *(1000 * part for part in seconds), pace)
-        self.progress.upsert(small_frame(self.spark, [figures], PROGRESS_SCHEMA))
+        with cached(scored):
+            total, accepted = scored.select(F.count("*"), F.count_if(is_reading())).first()
+            score_ms = _ms_since(started)
+            readings = scored.where(is_reading()).withColumn("batch_id", F.lit(batch_id))
+            shown = readings.drop(*RAW_COLUMNS)
+            writes = [partial(self.index.upsert, readings)]
+            writes += [partial(output, shown, batch_id) for output in self.further_outputs]
+            if accepted < total:
+                writes.append(partial(self.quarantine.upsert, scored.where(~is_reading())))
+            side_by_side(scored.sparkSession, *writes)
+        index_ms = _ms_since(started) - score_ms
+
+        total_ms = (read_ms or 0) + score_ms + index_ms
+        pace = 1000 * total / total_ms
+        logger.info("batch %d: %d messages at %.0f per second", batch_id, total, pace)
+        counts, times = (total, accepted, total - accepted), (read_ms, score_ms, index_ms, total_ms)
+        figures = small_frame(self.spark, [(batch_id, *counts, *times, pace)], PROGRESS_SCHEMA)
+        self.progress.upsert(figures)
+
+
+class TimedIndexer(LiveIndexer):
+    """Finishes reading a batch before scoring it. That is slower, but tells ``read_ms`` apart."""
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return _decode(messages).writeStream.foreachBatch(self._score_and_store)
+
+    def _score_and_store(self, decoded: DataFrame, batch_id: int) -> None:
+        started = time.perf_counter()
+        with cached(decoded):
+            decoded.count()
+            read_ms = _ms_since(started)
+            self._store(self._score(decoded), batch_id, read_ms)
+
+
+def _decode(messages: DataFrame) -> DataFrame:
+    """Decoded messages, of which only those bound for quarantine keep their raw bytes."""
+    if_rejected = {name: F.when(~is_reading(), F.col(name)) for name in RAW_COLUMNS}
+    return decode(messages).withColumns(if_rejected)
+
+
+def _ms_since(started: float) -> float:
+    return 1000 * (time.perf_counter() - started)

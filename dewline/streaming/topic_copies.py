@@ -27,7 +27,10 @@ class PayloadDeduplicator(StreamJob):
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         hashed = messages.where(has_payload()).withColumns(
-            {"payload_hash": F.sha2("payload", 256), "payload_bytes": F.length("payload").cast("bigint")}
+            {
+                "payload_hash": F.sha2("payload", 256),
+                "payload_bytes": F.length("payload").cast("bigint"),
+            }
         )
         kept = first_sightings(hashed, "payload_hash")
         return kept.writeStream.format("parquet").option("path", f"{self.folder}/messages")

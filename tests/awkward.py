@@ -125,10 +125,11 @@ def _payload(dice: Dice) -> bytes:
         "location": dice.choice(LOCATIONS),
     }
     if dice.random() < 0.3:
-        fields[dice.choice(list(fields))] = dice.choice([None, "5", "", "NaN", 5, 1.5, True, [], {}])
+        stray = dice.choice([None, "5", "", "NaN", 5, 1.5, True, [], {}])
+        fields[dice.choice(list(fields))] = stray
     if dice.random() < 0.2:
         del fields[dice.choice(list(fields))]
-    layout = dice.choice([{"separators": (",", ":")}, {"separators": (",", ":")}, {}, {"indent": 1}])
+    layout = dice.choice([*[{"separators": (",", ":")}] * 2, {}, {"indent": 1}])
     return json.dumps(fields, ensure_ascii=dice.random() < 0.5, **layout).encode()
 
 
@@ -210,7 +211,9 @@ def _rule(dice: Dice) -> dict:
         "sensor_id": dice.choice([None, None, "busy", "", "unknown"]),
         "metric": metric,
         "comparison": dice.choice([*[">", ">=", "<", "<="] * 3, "=>", None]),
-        "threshold": dice.choice([*[0.8 if metric == "anomaly_prediction" else 80.0] * 8, None, NAN]),
+        "threshold": dice.choice(
+            [*[0.8 if metric == "anomaly_prediction" else 80.0] * 8, None, NAN]
+        ),
         "enabled": dice.choice([*[True] * 8, False, None]),
     }
 
@@ -228,8 +231,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all ten tables."""
     dice = Dice(seed)
     writes = [
-        {"write_seq": number, "batch_id": dice.randint(0, 5), **dice.document(dice.randint(370, 430))}
-        for number in range(150)
+        {"write_seq": n, "batch_id": dice.randint(0, 5), **dice.document(dice.randint(370, 430))}
+        for n in range(150)
     ]
     return {
         "sensor_readings": readings(dice),

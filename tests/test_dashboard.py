@@ -126,7 +126,8 @@ def test_an_episode_ends_at_a_missing_value_and_faulty_rules_are_reported(spark,
     folder = write_tables(tmp_path, index_docs=documents, alert_rules=rules)
 
     episodes = alert_history(spark, folder, output_dir=folder).orderBy("episode_no").collect()
-    assert [(it.rule_id, it.reading_count, it.peak) for it in episodes] == [(0, 2, 2.0), (0, 1, 3.0)]
+    found = [(it.rule_id, it.reading_count, it.peak) for it in episodes]
+    assert found == [(0, 2, 2.0), (0, 1, 3.0)]
     unusable = spark.read.parquet(resolve(spark, f"{folder}/unusable_rules"))
     problems = column(unusable, "problem", "rule_id")
     assert problems == ["unknown_metric", "unknown_comparison", "no_threshold"]

@@ -142,6 +142,5 @@ def test_a_grid_is_aligned_to_the_epoch_and_clipped_to_its_range(spark):
 def test_a_series_has_one_element_per_slot(spark, fill_previous, expected):
     rows = small_frame(spark, [(4, 4.0), (2, None), (1, 1.0)], "slot int, x double")
     collected = rows.agg(collect_slots("x").alias("x"))
-    assert collected.select(dense_series("x", F.lit(6), fill_previous=fill_previous)).first()[0] == (
-        expected
-    )
+    series = dense_series("x", F.lit(6), fill_previous=fill_previous)
+    assert collected.select(series).first()[0] == expected

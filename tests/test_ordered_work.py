@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY, EPOCH, HOUR, MINUTE, SECOND
-from dewline.operators.frames import salted_join
+from dewline.operators.frames import lookup_join
 from dewline.operators.intervals import interval_means
 from dewline.operators.readings import placed_readings, with_features
 from dewline.operators.rolling import Span, rolling_stats
@@ -154,8 +154,10 @@ def test_means_over_arbitrary_intervals(spark):
     assert_same_rows(means, expected)
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("max_bytes", [10, 10_000], ids=["salted", "broadcast"])
+def test_a_lookup_equals_a_plain_join(spark, how, max_bytes):
     rows = spark.range(500).withColumn("key", F.greatest(F.col("id") - 480, F.lit(0)))
-    lookup = small_frame(spark, [(0, "a"), (0, "b"), (3, "c"), (99, "d")], "key bigint, name string")
-    joined = salted_join(rows, lookup, ["key"], salt_by="id")
-    assert_same_rows(joined, rows.join(lookup, "key"))
+    names = small_frame(spark, [(0, "a"), (0, "b"), (3, "c"), (99, "d")], "key bigint, name string")
+    joined = lookup_join(rows, names, ["key"], "id", how, max_bytes)
+    assert_same_rows(joined, rows.join(names, "key", how))

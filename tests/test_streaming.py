@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from dewline.folders import resolve
+from dewline.folders import current_version, resolve
 from dewline.ml.models import load_models, score
 from dewline.operators import runs
 from dewline.operators.messages import MESSAGE_KEY, decode, to_readings
@@ -22,11 +23,11 @@ from dewline.sources.tables import read_table, stream_table
 from dewline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from dewline.streaming.job import StreamJob
 from dewline.streaming.repeats import thin_out
-from dewline.streaming.revisions import FeatureStream, RunTracker
+from dewline.streaming.revisions import COMPACT_EVERY_SETTING, FeatureStream, RunTracker
 from dewline.streaming.scoring import LiveIndexer
 from dewline.streaming.windows import MinuteWindows, SlidingWindowStats
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, at, column, message, records, run_sql
+from tests.support import add_file, assert_same_rows, at, column, message, records, run_sql, setting
 
 
 @pytest.fixture(scope="module")
@@ -93,13 +94,26 @@ def test_shuffled_input_and_a_crash_change_nothing(
     assert_same_rows(result, run_sql(result_sql(name), shuffled_files))
 
 
+@pytest.mark.parametrize(
+    ("name", "table_name"),
+    [("stream_reading_features", "hours"), ("stream_alert_episodes", "runs")],
+)
+def test_compacting_before_a_repeated_batch_changes_nothing(
+    spark, shuffled_files, tmp_path, monkeypatch, name, table_name
+):
+    run = partial(JOBS[name], spark, shuffled_files, output_dir=str(tmp_path))
+    with setting(spark, COMPACT_EVERY_SETTING, "1"):
+        result = run_through_a_crash(monkeypatch, table_name, run)
+    assert current_version(spark, f"{tmp_path}/{table_name}")
+    assert_same_rows(result, run_sql(result_sql(name), shuffled_files))
+
+
 def test_the_live_job_equals_batch_scoring_and_accounts_for_every_message(
     spark, shuffled_files, model_dir, tmp_path, monkeypatch
 ):
     options = {"model_dir": model_dir, "output_dir": str(tmp_path)}
-    index = run_through_a_crash(
-        monkeypatch, "progress", lambda: jobs.stream_score_and_index(spark, shuffled_files, **options)
-    )
+    run = partial(jobs.stream_score_and_index, spark, shuffled_files, **options)
+    index = run_through_a_crash(monkeypatch, "progress", run)
     expected = score(batch_readings(spark, shuffled_files), load_models(spark, model_dir))
     assert_same_rows(index, expected.select(*index.columns))
 
@@ -110,9 +124,16 @@ def test_the_live_job_equals_batch_scoring_and_accounts_for_every_message(
 
     batches = [resolve(spark, str(folder)) for folder in (tmp_path / "debug").iterdir()]
     assert_same_rows(spark.read.parquet(*batches).select(*index.columns).distinct(), index)
-    progress = records(jobs.stream_progress_metrics(spark, shuffled_files, **options))
+    progress = records(LiveIndexer(spark, str(tmp_path), models=None).progress.read())
     assert len(progress) == len(batches) == 3
     assert sum(batch["message_count"] for batch in progress) == messages.count()
+
+
+def test_the_stages_of_each_batch_add_up_to_its_time(spark, shuffled_files, model_dir):
+    progress = records(jobs.stream_progress_metrics(spark, shuffled_files, model_dir=model_dir))
+    messages = read_table(spark, shuffled_files, "sensor_messages")
+    assert len(progress) == 3
+    assert sum(batch["message_count"] for batch in progress) == messages.count()
     for batch in progress:
         stages = (batch[f"{stage}_ms"] for stage in ("read", "score", "index"))
         assert sum(stages) == pytest.approx(batch["total_ms"])
