@@ -22,7 +22,11 @@ DEFAULT_LIMIT = 100
 def sensor_stats(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, hours: int = DEFAULT_HOURS
 ) -> DataFrame:
-    """Reading count, averages, last reading time and location of every sensor."""
+    """Reading count, averages, last reading time and location of every sensor.
+
+    Covers the ``hours`` before ``now``, with one row per sensor that reported in them. Averages are
+    taken over hourly means, so a burst weighs no more than a quiet hour.
+    """
     writes = read_table(spark, data_dir, "sensor_points")
     return dashboard.sensor_overview(writes, TimeRange.before(now, hours=hours))
 
@@ -36,7 +40,11 @@ def sensor_trends(
     resolution: str = DEFAULT_RESOLUTION,
     sensor_id: str | None = None,
 ) -> DataFrame:
-    """Trend lines of one or all sensors, with gaps filled by the previous value."""
+    """Trend lines of one or all sensors, with gaps filled by the previous value.
+
+    Every sensor that reported in the period gets a row for each window of length ``resolution``,
+    such as ``30s``, ``15m``, ``1h`` or ``1d``. A line is null until its first value.
+    """
     writes = read_table(spark, data_dir, "sensor_points")
     return dashboard.trends(writes, TimeRange.before(now, hours=hours), resolution, sensor_id)
 
@@ -50,7 +58,11 @@ def recent_anomalies(
     threshold: float = ANOMALY_THRESHOLD,
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """The fleet's newest readings whose anomaly score reaches the threshold."""
+    """The fleet's newest readings whose anomaly score reaches the threshold.
+
+    Returns at most ``limit`` readings with their values and location. ``rank_no`` 1 is the newest,
+    and the sensor id decides between equal times.
+    """
     writes = read_table(spark, data_dir, "sensor_points")
     return dashboard.newest_anomalies(writes, TimeRange.before(now, hours=hours), threshold, limit)
 
@@ -73,7 +85,11 @@ def recent_anomalies_per_sensor(
 def sensor_locations(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME, days: int = DEFAULT_DAYS
 ) -> DataFrame:
-    """A map pin for each sensor, with the position and values of its latest reading."""
+    """A map pin for each sensor, with the position and values of its latest reading.
+
+    A sensor whose latest reading has no readable location gets no pin, since an older position may
+    no longer be true.
+    """
     writes = read_table(spark, data_dir, "sensor_points")
     return dashboard.map_pins(writes, TimeRange.before(now, days=days))
 
@@ -104,13 +120,21 @@ def metric_correlation(
     days: int = DEFAULT_DAYS,
     sensor_id: str | None = None,
 ) -> DataFrame:
-    """How temperature, humidity and the predictions of one or all sensors moved together."""
+    """How temperature, humidity and the predictions of one or all sensors moved together.
+
+    One row per sensor, with Pearson correlations between its hourly means. A correlation is null
+    where too few hours have both fields or where one of them does not vary.
+    """
     writes = read_table(spark, data_dir, "sensor_points")
     return dashboard.hourly_correlations(writes, TimeRange.before(now, days=days), sensor_id)
 
 
 def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every logged trend request, each with its own sensor, range and resolution."""
+    """Answer every logged trend request, each with its own sensor, range and resolution.
+
+    One row per request. Its ``outcome`` is ``invalid``, ``not_found`` or ``ok``, and only the last
+    comes with arrays of window ends and gap-filled means. The store is read once for all.
+    """
     logged = read_table(spark, data_dir, "dashboard_requests")
     return requests.answer_trends(logged, read_table(spark, data_dir, "sensor_points"))
 
@@ -118,7 +142,11 @@ def answer_trend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_comparison_requests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Answer every logged comparison request, and list those refused in ``refused_requests``."""
+    """Answer every logged comparison request, and list those refused in ``refused_requests``.
+
+    One row per request and listed sensor that has points in the request's range, with arrays of
+    window ends and hourly means. Empty hours are null.
+    """
     comparisons = requests.comparison_requests(read_table(spark, data_dir, "dashboard_requests"))
     refused = comparisons.where(F.col("refusal").isNotNull())
     set_aside(refused, output_folder(spark, output_dir), "refused_requests")
@@ -132,7 +160,10 @@ def multi_resolution_rollups(
     resolutions: str | Sequence[str] = dashboard.RESOLUTIONS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Precompute window means of the whole history into ``rollups``, one folder per resolution."""
+    """Precompute window means of the whole history into ``rollups``, one folder per resolution.
+
+    Charts can then read one row per sensor, field and non-empty window instead of raw points.
+    """
     rollups = dashboard.rollups(read_table(spark, data_dir, "sensor_points"), _listed(resolutions))
     return replace_table(rollups, f"{output_folder(spark, output_dir)}/rollups", ["resolution"])
 

@@ -20,25 +20,40 @@ from dewline.sources.tables import read_table
 def reading_features(
     spark: SparkSession, data_dir: str, *, flag_above: float = WARNING_TEMPERATURE
 ) -> DataFrame:
-    """Calendar fields, change rates, five-minute average and status flag of every reading."""
+    """Calendar fields, change rates, five-minute average and status flag of every reading.
+
+    These are the inputs of the models. A change rate is the difference to the sensor's previous
+    reading, however old, and 0 if a value is missing. Readings need a sensor and a time.
+    """
     placed = readings.placed_readings(read_table(spark, data_dir, "sensor_readings"))
     return readings.with_features(placed, flag_above=flag_above)
 
 
 def fleet_reading_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features that a sender gives which keeps one history for all of its sensors."""
+    """The features that a sender gives which keeps one history for all of its sensors.
+
+    All readings with a time form a single sequence. Comparing the result with ``reading_features``
+    shows how much such a sender mixes its sensors up.
+    """
     return readings.fleet_features(read_table(spark, data_dir, "sensor_readings"))
 
 
 def sensor_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable row id for every reading, from its sensor and a serial number without gaps."""
+    """A repeatable row id for every reading, from its sensor and a serial number without gaps.
+
+    Serials start at 1 and follow event time, so the same readings always get the same ids.
+    """
     return readings.serial_ids(read_table(spark, data_dir, "sensor_readings"))
 
 
 def export_training_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write real readings with their features to ``training_csv``, and read the files back."""
+    """Write real readings with their features to ``training_csv``, and read the files back.
+
+    Models trained on these files see the same features as the live job. Readings that lack a
+    temperature or a humidity count as history, but are not exported.
+    """
     path = f"{output_folder(spark, output_dir)}/training_csv"
     complete = reading_features(spark, data_dir).dropna(subset=readings.MEASURED)
     with new_version(spark, path) as folder:
@@ -70,13 +85,20 @@ def load_training_csv(
 
 
 def label_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the samples whose temperature is critical or far from the overall mean."""
+    """Label the samples whose temperature is critical or far from the overall mean.
+
+    This is the label of the anomaly model. Each sample comes back with the mean, the standard
+    deviation and the z-score that explain it.
+    """
     rows = read_table(spark, data_dir, "training_samples")
     return rows.select("sample_id", *TemperatureBaseline.of(rows).label_columns())
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the classes of both labels, to catch one that cannot be learned before training."""
+    """Count the classes of both labels, to catch one that cannot be learned before training.
+
+    One row per label and class among the usable samples, also for a class that never occurs.
+    """
     rows = samples.usable(read_table(spark, data_dir, "training_samples"))
     labelled = samples.with_labels(rows, TemperatureBaseline.of(rows))
     return samples.class_counts(labelled, ["status_flag", "is_temp_anomaly"])

@@ -11,7 +11,11 @@ from dewline.sources.tables import DOCUMENT_SCHEMA, read_table
 
 
 def upsert_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge the waiting writes into the table ``index``, and tell what became of each document."""
+    """Merge the waiting writes into the table ``index``, and tell what became of each document.
+
+    The write from the newest batch replaces the whole document. A document's ``outcome`` is
+    ``inserted``, ``replaced`` or ``kept``. The merge can be repeated, also after it was cut short.
+    """
     schema = (
         f"{DOCUMENT_SCHEMA}, outcome string, batch_id bigint, write_seq bigint, write_count bigint"
     )
@@ -25,7 +29,10 @@ def upsert_index(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find row ids shared by different readings, where an upsert would silently lose data."""
+    """Find row ids shared by different readings, where an upsert would silently lose data.
+
+    Readings differ by sensor, time, temperature or humidity. A new prediction is no collision.
+    """
     return documents.reused_row_ids(
         read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "index_writes")
     )
@@ -38,32 +45,51 @@ def export_index_documents(
     bulk_size: int = search_index.BULK_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Export the documents to ``bulks`` as files of JSON lines, sized for a search engine."""
+    """Export the documents to ``bulks`` as files of JSON lines, sized for a search engine.
+
+    Returns each exported line with its row id and its bulk. Values that JSON cannot spell are left
+    out of a document.
+    """
     path = f"{output_folder(spark, output_dir)}/bulks"
     search_index.write_bulks(read_table(spark, data_dir, "index_docs"), path, bulk_size)
     return search_index.read_bulks(spark, path)
 
 
 def join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the three models' separately made predictions to their documents."""
+    """Attach the three models' separately made predictions to their documents.
+
+    Each model's latest finite output replaces the document's own prediction. Documents that lack
+    one of the three are left out; ``missing_predictions`` lists them.
+    """
     return documents.attach_predictions(
         read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "model_outputs")
     )
 
 
 def missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List documents that a model has not scored, and predictions that match no document."""
+    """List documents that a model has not scored, and predictions that match no document.
+
+    One row per row id and model, with the ``problem``: ``no_output``, ``no_value`` or
+    ``no_document``.
+    """
     return documents.unmatched_predictions(
         read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "model_outputs")
     )
 
 
 def parse_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each document's location text into coordinates, or tell why it cannot be used."""
+    """Turn each document's location text into coordinates, or tell why it cannot be used.
+
+    The ``verdict`` is ``missing``, ``malformed``, ``out_of_range`` or ``ok``.
+    """
     located = panels.with_coordinates(read_table(spark, data_dir, "index_docs"))
     return located.select("row_id", "sensor_id", "verdict", "latitude", "longitude")
 
 
 def approx_index_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of the delay from measurement to index, and the share within the goal."""
+    """Hourly percentiles of the delay from measurement to index, and the share within the goal.
+
+    Hours are those in which documents were indexed, and the goal is 300 ms. Only the percentiles
+    are estimates.
+    """
     return sketches.index_latency(read_table(spark, data_dir, "index_docs"))

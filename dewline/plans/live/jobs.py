@@ -74,7 +74,10 @@ def stream_score_without_models(
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Keep indexing messages with marked stand-in predictions if the models cannot be loaded."""
+    """Keep indexing messages with marked stand-in predictions if the models cannot be loaded.
+
+    Stand-ins are random draws, and ``used_fallback`` marks their rows for scoring again later.
+    """
     folder = output_folder(spark, output_dir)
     job = LiveIndexer(spark, folder, models_if_loadable(spark, model_dir or f"{folder}/models"))
     return _replay(job, data_dir, "sensor_messages").select(*DOCUMENT_COLUMNS, "used_fallback")
@@ -121,7 +124,10 @@ def stream_progress_metrics(
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Throughput of each batch of the live job, and its time to read, score and index."""
+    """Throughput of each batch of the live job, and its time to read, score and index.
+
+    One row per batch. The stages run one after another here, so that each can be timed.
+    """
     models = saved_models(spark, data_dir, model_dir, FULL_MODELS)
     job = TimedIndexer(spark, output_folder(spark, output_dir), models)
     _replay(job, data_dir, "sensor_messages")
@@ -152,7 +158,11 @@ def dump_topic_messages(
 def stream_dedupe_messages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Pass each payload on to ``messages`` once, despite redeliveries and senders' retries."""
+    """Pass each payload on to ``messages`` once, despite redeliveries and senders' retries.
+
+    Payloads are compared by the SHA-256 of their bytes, whatever their offsets. Empty ones are
+    dropped.
+    """
     job = PayloadDeduplicator(spark, output_folder(spark, output_dir))
     kept = _replay(job, data_dir, "sensor_messages")
     return kept.select("payload_hash", "payload_bytes", *MESSAGE_KEY, "broker_time")
@@ -161,14 +171,20 @@ def stream_dedupe_messages(
 def stream_upsert_restart(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply a stream of writes to ``index``, unharmed by restarts and by replayed batches."""
+    """Apply a stream of writes to ``index``, unharmed by restarts and by replayed batches.
+
+    A row id keeps the write with the highest batch and write number, whenever that arrived.
+    """
     return _replay(IndexUpdater(spark, output_folder(spark, output_dir)), data_dir, "index_writes")
 
 
 def stream_join_predictions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Join streams of documents and predictions into ``joined``, whichever arrives first."""
+    """Join streams of documents and predictions into ``joined``, whichever arrives first.
+
+    A document appears once all three models have scored it, and follows their later retries.
+    """
     job = PredictionJoiner(spark, output_folder(spark, output_dir))
     return _replay(job, data_dir, "index_docs", "model_outputs")
 
@@ -176,14 +192,20 @@ def stream_join_predictions(
 def stream_hourly_rollup(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``hourly_means`` current from a stream of points with late writes and corrections."""
+    """Keep ``hourly_means`` current from a stream of points with late writes and corrections.
+
+    One row per sensor, field and hour. A rewritten point replaces its earlier value in the mean.
+    """
     return _replay(HourlyRollup(spark, output_folder(spark, output_dir)), data_dir, "sensor_points")
 
 
 def stream_reading_features(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Derive model features on a stream into ``features``, correcting them for late readings."""
+    """Derive model features on a stream into ``features``, correcting them for late readings.
+
+    After every batch the table equals ``reading_features`` over all readings so far.
+    """
     job = FeatureStream(spark, output_folder(spark, output_dir))
     return _replay(job, data_dir, "sensor_readings")
 
@@ -206,7 +228,11 @@ def stream_sliding_window_stats(
 def stream_late_readings(
     spark: SparkSession, data_dir: str, *, wait_minutes: int = 10, output_dir: str | None = None
 ) -> DataFrame:
-    """Close one-minute windows after a wait, and keep what came later in ``late_readings``."""
+    """Close one-minute windows after a wait, and keep what came later in ``late_readings``.
+
+    A reading is late if the gateway got it over ``wait_minutes`` after its minute ended. It is then
+    counted, but does not change the minute's averages.
+    """
     job = MinuteWindows(spark, output_folder(spark, output_dir), wait_minutes)
     return _replay(job, data_dir, "sensor_readings")
 
@@ -214,7 +240,10 @@ def stream_late_readings(
 def stream_current_readings(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every sensor's newest reading and its temperature band in ``current``."""
+    """Keep every sensor's newest reading and its temperature band in ``current``.
+
+    Newest means by event time, so a delayed reading never replaces a more recent one.
+    """
     job = CurrentReadings(spark, output_folder(spark, output_dir))
     return _replay(job, data_dir, "sensor_readings")
 
@@ -226,7 +255,11 @@ def stream_alert_episodes(
     above: float = CRITICAL_TEMPERATURE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Open an alert when a sensor overheats, and close it at its next other reading."""
+    """Open an alert when a sensor overheats, and close it at its next other reading.
+
+    The table ``runs`` has one row per alert. ``closed_at`` is null while the alert is open, and a
+    late reading may still split or extend an alert.
+    """
     job = RunTracker(spark, output_folder(spark, output_dir), runs.overheating(above))
     return _replay(job, data_dir, "sensor_readings").select(
         "first_reading_id",
@@ -247,7 +280,11 @@ def stream_rising_runs(
     max_pause_minutes: int = 5,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Spot temperatures that climb over several readings in a row, an early sign of trouble."""
+    """Spot temperatures that climb over several readings in a row, an early sign of trouble.
+
+    The table ``runs`` has one row per climb of ``min_readings`` or more, none of them over
+    ``max_pause_minutes`` after the one before. Climbs that are still going are included.
+    """
     pattern = runs.rising(min_readings, max_pause_minutes)
     job = RunTracker(spark, output_folder(spark, output_dir), pattern)
     return _replay(job, data_dir, "sensor_readings").select(

@@ -15,51 +15,83 @@ from dewline.sources.tables import read_table
 def current_readings_banded(
     spark: SparkSession, data_dir: str, *, now: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
-    """Each sensor's latest indexed reading, with its temperature band and its age."""
+    """Each sensor's latest indexed reading, with its temperature band and its age.
+
+    Readings from ``now`` on are ignored, so a fast clock cannot show a value from the future.
+    """
     return panels.latest_banded(read_table(spark, data_dir, "index_docs"), now)
 
 
 def geo_heatmap(spark: SparkSession, data_dir: str, *, cell_degrees: int = 10) -> DataFrame:
-    """Readings, sensors, averages and anomalies for each cell of a world map."""
+    """Readings, sensors, averages and anomalies for each cell of a world map.
+
+    A cell is named by its south-west corner. Documents without a usable location are left out, and
+    a sensor that moved counts in every cell that it has been in.
+    """
     return panels.heat_map(read_table(spark, data_dir, "index_docs"), cell_degrees)
 
 
 def anomaly_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade unusual temperatures as warning, high or critical by their z-score."""
+    """Grade unusual temperatures as warning, high or critical by their z-score.
+
+    The levels begin at two, three and four standard deviations from the mean of the whole index.
+    """
     return panels.graded_anomalies(read_table(spark, data_dir, "index_docs"))
 
 
 def trend_vs_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measured against predicted humidity, for every sensor and hour."""
+    """Measured against predicted humidity, for every sensor and hour.
+
+    Both means rest on the documents that have both values. A positive ``residual`` says that the
+    model predicted too little.
+    """
     return panels.humidity_against_prediction(read_table(spark, data_dir, "index_docs"))
 
 
 def timeseries_with_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's hourly temperatures, with a marker for each anomalous reading."""
+    """Every sensor's hourly temperatures, with a marker for each anomalous reading.
+
+    One row per sensor and hour with documents. ``anomaly_times`` lists where the markers go.
+    """
     return panels.hourly_temperatures(read_table(spark, data_dir, "index_docs"))
 
 
 def reading_distribution(
     spark: SparkSession, data_dir: str, *, bin_width: float = 10.0
 ) -> DataFrame:
-    """Histograms of temperature and humidity, with the anomalies in each bin."""
+    """Histograms of temperature and humidity, with the anomalies in each bin.
+
+    One row per metric and non-empty bin, with its share of the readings and the share up to it.
+    """
     return panels.histogram(read_table(spark, data_dir, "index_docs"), bin_width)
 
 
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each sensor's temperature and humidity, for box plots and alert limits."""
+    """Percentiles of each sensor's temperature and humidity, for box plots and alert limits.
+
+    The percentiles come from a sketch and are always values that occur. Counts and extremes are
+    exact.
+    """
     return sketches.reading_quantiles(read_table(spark, data_dir, "sensor_readings"))
 
 
 def correlation_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which environmental factors move with the anomaly score across the fleet."""
+    """Which environmental factors move with the anomaly score across the fleet.
+
+    One row each for temperature, humidity and their change rates, correlated with the score over
+    the hourly means of all sensors.
+    """
     return panels.anomaly_factors(read_table(spark, data_dir, "index_docs"))
 
 
 def alert_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Every episode in which an alert rule fired. Faulty rules are listed in ``unusable_rules``."""
+    """Every episode in which an alert rule fired. Faulty rules are listed in ``unusable_rules``.
+
+    An episode lasts as long as a sensor's consecutive documents meet the rule, whatever the pauses
+    between them. It comes with its number, its first and last time, its length and its peak.
+    """
     rules = alerts.check_rules(read_table(spark, data_dir, "alert_rules"))
     faulty = F.col("problem").isNotNull()
     set_aside(rules.where(faulty), output_folder(spark, output_dir), "unusable_rules")
@@ -67,5 +99,9 @@ def alert_history(
 
 
 def alert_investigation(spark: SparkSession, data_dir: str, *, minutes: int = 5) -> DataFrame:
-    """What a sensor measured around each anomalous reading, and when it was normal again."""
+    """What a sensor measured around each anomalous reading, and when it was normal again.
+
+    Counts and mean temperatures cover the ``minutes`` on either side, without the reading's own
+    moment. ``recovered_at`` is the next time at which the anomaly score is below the threshold.
+    """
     return alerts.anomaly_context(read_table(spark, data_dir, "index_docs"), minutes)

@@ -10,39 +10,64 @@ from dewline.sources.tables import read_table
 
 
 def classifier_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts and accuracy of the status and anomaly classifiers."""
+    """Confusion counts and accuracy of the status and anomaly classifiers.
+
+    The truth is the device's own flag for the status, and the labelling rule for anomalies.
+    Documents without a truth or a score are skipped.
+    """
     return monitoring.confusion(read_table(spark, data_dir, "index_docs"))
 
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact ROC curves of both classifiers, for choosing a threshold."""
+    """Exact ROC curves of both classifiers, for choosing a threshold.
+
+    Every distinct score is a threshold and gives a point, so the result grows with the index.
+    """
     scored = monitoring.labelled_scores(read_table(spark, data_dir, "index_docs"))
     return metrics.roc_points(scored, ["model_name"])
 
 
 def approx_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC curves of 101 points each, small enough to plot however large the index is."""
+    """ROC curves of 101 points each, small enough to plot however large the index is.
+
+    The points lie at false positive rates 0, 0.01 and so on. A model needs both classes.
+    """
     scored = monitoring.labelled_scores(read_table(spark, data_dir, "index_docs"))
     return metrics.sketched_roc(scored, ["model_name"])
 
 
 def classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact area under the ROC curve for each sensor and the fleet, to find where models fail."""
+    """Exact area under the ROC curve for each sensor and the fleet, to find where models fail.
+
+    One row per classifier and sensor. The area is null for a sensor that has only one class.
+    """
     return monitoring.auc_by_sensor(read_table(spark, data_dir, "index_docs"))
 
 
 def humidity_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far predicted humidity lies from the measured one, for each sensor and the fleet."""
+    """How far predicted humidity lies from the measured one, for each sensor and the fleet.
+
+    Gives the root mean squared error, the mean absolute error and the bias, which is positive where
+    the model predicts too much.
+    """
     return monitoring.humidity_errors(read_table(spark, data_dir, "index_docs"))
 
 
 def daily_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models' accuracy and error day by day, to see when they need retraining."""
+    """The models' accuracy and error day by day, to see when they need retraining.
+
+    One row per UTC day, with status accuracy, the share of anomalous scores, and the humidity error
+    beside that of the day before.
+    """
     return monitoring.daily_quality(read_table(spark, data_dir, "index_docs"))
 
 
 def compare_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each candidate model beats the deployed one on the same readings."""
+    """Whether each candidate model beats the deployed one on the same readings.
+
+    The candidates' predictions come from ``model_outputs``. The error is the share of wrong
+    classes, or the RMSE for humidity.
+    """
     return monitoring.compare_candidates(
         read_table(spark, data_dir, "index_docs"), read_table(spark, data_dir, "model_outputs")
     )

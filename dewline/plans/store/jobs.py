@@ -22,7 +22,10 @@ def write_sensor_points(
     measurement: str = WRITER_MEASUREMENT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge readings into the table ``points``, one point per field; the later reading wins."""
+    """Merge readings into the table ``points``, one point per field; the later reading wins.
+
+    Missing values are not written. Returns the stored points, which a second run leaves unchanged.
+    """
     readings = placed_readings(read_table(spark, data_dir, "sensor_readings"))
     written = points.unpivot(readings, measurement, MEASURED, "reading_id").drop("value_str")
     path = f"{output_folder(spark, output_dir)}/points"
@@ -71,14 +74,21 @@ def scan_points(
 
 
 def pivot_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the store's one row per field into one wide row per reading."""
+    """Turn the store's one row per field into one wide row per reading.
+
+    Each column holds the field's last write. ``field_count`` includes fields without a column.
+    """
     return points.wide_readings(read_table(spark, data_dir, "sensor_points"))
 
 
 def index_to_points(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge indexed documents into ``dashboard_points``, so that dashboards see live results."""
+    """Merge indexed documents into ``dashboard_points``, so that dashboards see live results.
+
+    A document's value replaces the stored point of the same sensor, time and field. ``origin``
+    tells whether a point came from the ``index`` or the ``store``.
+    """
     stored = consolidation.stored_points(read_table(spark, data_dir, "sensor_points"))
     indexed = consolidation.document_points(read_table(spark, data_dir, "index_docs"))
     path = f"{output_folder(spark, output_dir)}/dashboard_points"
@@ -90,7 +100,10 @@ def index_to_points(
 
 
 def unify_reading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the readings of the gateway, the index and the time-series store into one table."""
+    """Stack the readings of the gateway, the index and the time-series store into one table.
+
+    ``origin`` and ``origin_id`` lead back to the source. Columns that a source lacks are null.
+    """
     return consolidation.stack_sources(
         read_table(spark, data_dir, "sensor_readings"),
         read_table(spark, data_dir, "index_docs"),
@@ -99,5 +112,8 @@ def unify_reading_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many sensors reported in each hour and in the day up to its end."""
+    """Estimate how many sensors reported in each hour and in the day up to its end.
+
+    A drop shows that part of the fleet has gone silent. The number of writes is exact.
+    """
     return sketches.active_sensors(read_table(spark, data_dir, "sensor_points"))

@@ -39,7 +39,11 @@ def publish_reading_messages(
 def parse_messages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill the topic into the typed table ``readings``; other messages go to ``quarantine``."""
+    """Backfill the topic into the typed table ``readings``; other messages go to ``quarantine``.
+
+    A reading is a JSON object that names a sensor and a time. Its missing or mistyped numbers
+    become 0 and are counted in ``filled_count``. A message that was delivered again counts once.
+    """
     folder = output_folder(spark, output_dir)
     with cached(_decode_once_each(spark, data_dir)) as decoded:
         rejected = decoded.where(~messages.is_reading())
@@ -50,7 +54,11 @@ def parse_messages(
 def validate_messages(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Check types and ranges of every message, sorting them into ``valid`` and ``quarantine``."""
+    """Check types and ranges of every message, sorting them into ``valid`` and ``quarantine``.
+
+    Returns each message's ``verdict``: ``empty``, ``corrupt``, ``no_sensor``, ``no_time``,
+    ``wrong_type``, ``out_of_range`` or ``ok``.
+    """
     folder = output_folder(spark, output_dir)
     passes = F.col("verdict") == "ok"
     with cached(_decode_once_each(spark, data_dir)) as decoded:
@@ -61,22 +69,35 @@ def validate_messages(
 
 
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types occur in the topic and since when, to reveal schema drift."""
+    """Which fields and JSON types occur in the topic and since when, to reveal schema drift.
+
+    One row per top-level name and type. Declared fields also get a row for being ``absent``.
+    """
     return topic_audits.field_profile(read_table(spark, data_dir, "sensor_messages"))
 
 
 def message_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices that report local time or raise the status flag at another temperature."""
+    """Find devices that report local time or raise the status flag at another temperature.
+
+    Counts, per sensor, the messages whose hour or weekday is not that of their timestamp in UTC,
+    and those whose flag disagrees with a limit of 70 and of 80.
+    """
     return topic_audits.rule_mismatches(read_table(spark, data_dir, "sensor_messages"))
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look for lost offsets, repeated deliveries and uneven load among the partitions."""
+    """Look for lost offsets, repeated deliveries and uneven load among the partitions.
+
+    One row per partition. Only offsets between its lowest and its highest can be seen to be lost.
+    """
     return topic_audits.offset_gaps(read_table(spark, data_dir, "sensor_messages"))
 
 
 def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly volume of the topic, its busiest second and the delay from device to topic."""
+    """Hourly volume of the topic, its busiest second and the delay from device to topic.
+
+    Every message counts towards the volume. The delay is known for those with a valid timestamp.
+    """
     return topic_audits.hourly_throughput(read_table(spark, data_dir, "sensor_messages"))
 
 

@@ -59,7 +59,10 @@ def train_and_save_models(
 def train_compact_models(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None
 ) -> DataFrame:
-    """Fit, save and test three leaner models, for devices that send no change rates."""
+    """Fit, save and test three leaner models, for devices that send no change rates.
+
+    Every fifth sample is held out. Returns all usable samples with their labels and predictions.
+    """
     samples, folder = usable_samples(spark, data_dir), output_folder(spark, model_dir)
     scored = train_and_test(samples, every_fifth_sample(), COMPACT_MODELS, folder)
     labels = (spec.label for spec in COMPACT_MODELS)
@@ -73,7 +76,11 @@ def retrain_from_readings(
     test_from: datetime = SNAPSHOT_TIME - timedelta(days=1),
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save all three models on raw readings, and test them on the newest ones."""
+    """Fit and save all three models on raw readings, and test them on the newest ones.
+
+    Readings from ``test_from`` on are kept out of fitting and returned with their predictions,
+    which shows how the models would do on days that they have not seen.
+    """
     features = materialize(complete_features(read_table(spark, data_dir, "sensor_readings")))
     newest = F.col("event_time") >= time_literal(test_from)
     scored = train_and_test(features, newest, FULL_MODELS, output_folder(spark, model_dir))
@@ -103,13 +110,20 @@ def humidity_model_holdout(
 
 
 def anomaly_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each feature weighs in the anomaly model when it is fitted on all samples."""
+    """How each feature weighs in the anomaly model when it is fitted on all samples.
+
+    One row per feature and one for the intercept, in the features' own units, with the log loss.
+    There are no rows if the label has only one class.
+    """
     with cached(usable_samples(spark, data_dir)) as samples:
         return selection.coefficients(samples)
 
 
 def humidity_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The humidity model's error after each boosting round, to see how many rounds pay off."""
+    """The humidity model's error after each boosting round, to see how many rounds pay off.
+
+    One model is fitted and cut off after each round. ``is_best`` marks the least held-out error.
+    """
     with cached(usable_samples(spark, data_dir)) as samples:
         return selection.boosting_curve(samples, every_fifth_sample())
 
@@ -117,7 +131,11 @@ def humidity_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_model_settings(
     spark: SparkSession, data_dir: str, *, folds: int = 3
 ) -> DataFrame:
-    """Choose between two settings of each model by cross-validation."""
+    """Choose between two settings of each model by cross-validation.
+
+    Compares 10 with 20 trees, no penalty with a ridge penalty, and 10 with 20 boosting rounds. One
+    row per model, setting and fold; ``chosen`` marks the lower mean error.
+    """
     with cached(usable_samples(spark, data_dir)) as samples:
         return selection.cross_validate(samples, folds)
 
@@ -166,7 +184,10 @@ def backfill_reading_scores(
 
 
 def rule_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score readings by fixed rules: the baseline that a trained model has to beat."""
+    """Score readings by fixed rules: the baseline that a trained model has to beat.
+
+    Status and anomaly follow the labelling rules, and humidity is the sensor's own mean.
+    """
     return stand_ins.rule_scores(placed_readings(read_table(spark, data_dir, "sensor_readings")))
 
 
