@@ -6,7 +6,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +31,13 @@ from dewline.streaming.scoring import (
     models_if_loadable,
 )
 
-OPTION_PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
+
+def moment(text: str) -> datetime:
+    """A time in ISO 8601, or the present one for the word ``now``."""
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
+OPTION_PARSERS = {str: str, int: int, float: float, datetime: moment}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dewline.folders import shared_folder
@@ -15,7 +15,7 @@ from dewline.ml.models import Models, ModelSpec, save_model, score
 from dewline.ml.samples import class_counts, with_labels
 from dewline.operators.baseline import TemperatureBaseline
 from dewline.operators.training_lines import SAMPLE_COLUMNS
-from dewline.runtime import cached, concurrently, materialize, side_by_side
+from dewline.runtime import cached, side_by_side
 from dewline.sinks.reports import report
 
 logger = logging.getLogger(__name__)
@@ -61,25 +61,28 @@ def train_and_test(
     """Train without the ``held_out`` rows, report quality on them, and return all rows scored."""
     trained = train(rows.where(~held_out), specs, model_dir)
     labelled = with_labels(rows, trained.baseline).withColumn("held_out", held_out)
-    scored = materialize(score(labelled, trained.models))
-    quality = held_out_quality(scored.where("held_out"), specs)
-    report(rows.sparkSession, model_dir, "held_out_quality", quality)
+    scored = score(labelled, trained.models)
+    with cached(scored.where("held_out")) as tested:
+        report(rows.sparkSession, model_dir, "held_out_quality", held_out_quality(tested, specs))
     return scored
 
 
 def held_out_quality(scored: DataFrame, specs: Sequence[ModelSpec]) -> dict[str, float | None]:
     """Accuracy and area under the ROC curve of each classifier, and RMSE of each regressor."""
-    aggregates, areas = [F.count("*").alias("row_count")], []
-    for spec in specs:
+
+    def error_figure(spec: ModelSpec) -> Column:
         label, prediction = F.col(spec.label), F.col(f"{spec.name}_prediction")
         if spec.classifies:
-            accuracy = 1 - misclassified_share(label, prediction)
-            aggregates.append(accuracy.alias(f"{spec.name}_accuracy"))
-            ranked = scored.select(label.alias("label"), F.col(f"{spec.name}_score").alias("score"))
-            areas.append(area_under_roc(ranked, []).select(F.col("auc").alias(f"{spec.name}_auc")))
-        else:
-            aggregates.append(rmse(label, prediction).alias(f"{spec.name}_rmse"))
-    rows = concurrently(scored.sparkSession, DataFrame.first, [scored.agg(*aggregates), *areas])
+            return (1 - misclassified_share(label, prediction)).alias(f"{spec.name}_accuracy")
+        return rmse(label, prediction).alias(f"{spec.name}_rmse")
+
+    def area(spec: ModelSpec) -> Row:
+        ranked = scored.select(spec.label, f"{spec.name}_score").toDF("label", "score")
+        return area_under_roc(ranked, []).select(F.col("auc").alias(f"{spec.name}_auc")).first()
+
+    errors = scored.select(F.count("*").alias("row_count"), *map(error_figure, specs))
+    areas = (partial(area, spec) for spec in specs if spec.classifies)
+    rows = side_by_side(scored.sparkSession, errors.first, *areas)
     return {name: value for row in rows for name, value in row.asDict().items()}
 
 

@@ -54,7 +54,7 @@ def stored_points(writes: DataFrame) -> DataFrame:
 def document_points(documents: DataFrame) -> DataFrame:
     """One dashboard point for each value of each document, with the document's version."""
     return points.unpivot(
-        placed_documents(documents).withColumn("ingest_seq", F.lit(None).cast("bigint")),
+        placed_documents(documents).withColumn("ingest_seq", F.lit(0).cast("bigint")),
         points.DASHBOARD_MEASUREMENT,
         points.READING_FIELDS,
         *MERGED_POINT_VERSION,

@@ -12,6 +12,7 @@ from dewline.functions.times import from_epoch_millis
 from dewline.operators.frames import with_costly_column
 
 MESSAGE_KEY = ("partition_id", "msg_offset")
+RAW_COLUMNS = ("msg_key", "payload")
 
 # The JSON types that a declared field may be written as.
 TEXT = ("string",)
@@ -109,6 +110,11 @@ def is_reading() -> Column:
     return F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()
 
 
+def slimmed(decoded: DataFrame) -> DataFrame:
+    """Blank the raw bytes of readings before caching. Only messages in quarantine need them."""
+    return decoded.withColumns({name: F.when(~is_reading(), F.col(name)) for name in RAW_COLUMNS})
+
+
 def with_defaults(decoded: DataFrame) -> DataFrame:
     """Set missing numbers to 0, count them as ``filled_count`` and add the ``row_id``.
 
@@ -137,7 +143,7 @@ def to_readings(decoded: DataFrame, *also: str) -> DataFrame:
 
 def for_quarantine(decoded: DataFrame) -> DataFrame:
     """What is needed to examine a bad message and send it again: place, verdict and raw bytes."""
-    return decoded.select(*MESSAGE_KEY, "broker_time", "verdict", "sensor_id", "msg_key", "payload")
+    return decoded.select(*MESSAGE_KEY, "broker_time", "verdict", "sensor_id", *RAW_COLUMNS)
 
 
 def as_text(messages: DataFrame) -> DataFrame:

@@ -116,8 +116,8 @@ def serial_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def to_messages(features: DataFrame) -> DataFrame:
-    """Encode readings that have features and a position as JSON messages keyed by sensor."""
+def with_message(features: DataFrame) -> DataFrame:
+    """Add a JSON ``payload`` and its ``msg_key`` to readings that have features and a position."""
     fields = F.struct(
         "sensor_id",
         *MEASURED,
@@ -128,13 +128,7 @@ def to_messages(features: DataFrame) -> DataFrame:
         "status_flag",
         "location",
     )
-    return features.withColumns(
-        {"epoch_ms": epoch_millis("event_time"), "location": format_location(*POSITION)}
-    ).select(
-        "reading_id",
-        F.col("sensor_id").alias("msg_key"),
-        F.to_json(fields, {"ignoreNullFields": "false"}).alias("payload"),
-        "epoch_ms",
-        "status_flag",
-        "location",
+    on_the_wire = {"epoch_ms": epoch_millis("event_time"), "location": format_location(*POSITION)}
+    return features.withColumns(on_the_wire).withColumns(
+        {"msg_key": F.col("sensor_id"), "payload": F.to_json(fields, {"ignoreNullFields": "false"})}
     )

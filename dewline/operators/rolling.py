@@ -61,9 +61,9 @@ def rolling_stats(
     weights = (F.lit(1), indicator(F.col(value).isNotNull()), F.col(value))
 
     entries = _with_context(counted.withColumns(dict(zip(_WEIGHTS, weights))), sequences, spans)
-    entries = entries.repartition(*keys, SLICE)
-    entries = _sum_within_blocks(entries, keys, spans, _BACKWARDS, "_earlier")
-    entries = _sum_within_blocks(entries, keys, spans, _FORWARDS, "_later")
+    entries = entries.repartition(*sequences.groups)
+    entries = _sum_within_blocks(entries, sequences.groups, spans, _BACKWARDS, "_earlier")
+    entries = _sum_within_blocks(entries, sequences.groups, spans, _FORWARDS, "_later")
     rolled = entries.where("_is_own").withColumns({name: _stats(name) for name in spans})
 
     # Repeats change no nearest value, so the cheaper rows will do unless something is summed.
@@ -108,7 +108,7 @@ def _with_context(rows: DataFrame, sequences: Sequences, spans: Mapping[str, Spa
 
 
 def _sum_within_blocks(
-    entries: DataFrame, keys: Sequence[str], spans: Mapping[str, Span], direction: int, name: str
+    entries: DataFrame, groups: Sequence[str], spans: Mapping[str, Span], direction: int, name: str
 ) -> DataFrame:
     """Add, for each span, the weights of its part in the last block that ``direction`` reaches."""
     length = max(span.length for span in spans.values())
@@ -119,12 +119,12 @@ def _sum_within_blocks(
     def part(span: Span) -> Column:
         end, sums = span.last if direction == _FORWARDS else span.first, F.col("_so_far")
         if end != 0:
-            in_slice = Window.partitionBy(*keys, SLICE).orderBy("_along")
+            in_slice = Window.partitionBy(*groups).orderBy("_along")
             up_to_end = in_slice.rangeBetween(Window.unboundedPreceding, direction * end)
             sums = F.last(sums).over(up_to_end)
         return F.when(sums["_block"] == block(end), sums)
 
-    in_block = Window.partitionBy(*keys, SLICE, "_block").orderBy("_along")
+    in_block = Window.partitionBy(*groups, "_block").orderBy("_along")
     so_far = F.struct("_block", *(F.sum(it).over(in_block).alias(it) for it in _WEIGHTS))
     return (
         entries.withColumns({"_along": direction * F.col("_at"), "_block": block(0)})

@@ -19,7 +19,7 @@ from dewline.runtime import shuffle_partitions
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 32
 # Bounds the cuts that are collected and, at two rows per cut, the summaries that are broadcast.
@@ -123,6 +123,11 @@ class Sequences:
             return uncut
         return replace(uncut, cuts=spark.createDataFrame(cuts, chosen.schema), most_cuts=most_cuts)
 
+    @property
+    def groups(self) -> tuple[str, ...]:
+        """What tells one slice from another. Without cuts, later steps can reuse the shuffle."""
+        return self.keys if self.keys and self.cuts is None else (*self.keys, SLICE)
+
     def has_cuts_within(self, column: str, distance: int) -> bool:
         """Whether two cuts of one sequence are at most ``distance`` apart in an order column."""
         if self.cuts is None:
@@ -168,14 +173,14 @@ class Sequences:
 
         ``source`` is a cheaper frame with the same rows, from which the slices are summarised.
         """
-        rows, groups = self.sliced(rows), [*self.keys, SLICE]
+        rows = self.sliced(rows)
         scanned = rows.withColumns(
-            {name: fold.over(groups, self.order) for name, fold in running.items()}
+            {name: fold.over(self.groups, self.order) for name, fold in running.items()}
         )
         carried = dict.fromkeys(running, F.lit(None))
         if self.cuts is not None:
             carry = self._carry(rows if source is None else self.sliced(source), running)
-            scanned = _lookup(scanned, carry, groups)
+            scanned = _lookup(scanned, carry, self.groups)
             carried = {name: F.col("_carry")[name] for name in running}
         whole = {name: fold.combine(F.col(name), carried[name]) for name, fold in running.items()}
         return scanned.withColumns(whole).drop("_carry")

@@ -47,7 +47,7 @@ def stream_score_and_index(
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score every message with the saved models and upsert it into ``index``.
+    """Score every message with the saved models and upsert it into the table ``index_docs``.
 
     Rejected messages go to ``quarantine``, and each batch's rows also to ``debug``. Without
     ``model_dir``, models are first trained on the table ``training_samples``. The command

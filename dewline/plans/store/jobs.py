@@ -12,7 +12,7 @@ from dewline.operators.points import POINT_KEY, WRITER_MEASUREMENT
 from dewline.operators.readings import MEASURED, placed_readings
 from dewline.plans import SNAPSHOT_TIME
 from dewline.sinks.tables import KeyedTable, replace_daily_table
-from dewline.sources.tables import read_table
+from dewline.sources.tables import keyed_table, read_table
 
 
 def write_sensor_points(
@@ -82,17 +82,21 @@ def pivot_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_to_points(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge indexed documents into ``dashboard_points``, so that dashboards see live results.
+    """Merge indexed documents into the time-series store, so that dashboards see live results.
 
-    A document's value replaces the stored point of the same sensor, time and field. ``origin``
-    tells whether a point came from the ``index`` or the ``store``.
+    The documents come from ``index_dir``, such as the live job's folder, or else from the data
+    folder. A document's value replaces the point of the same sensor, time and field, and
+    ``origin`` tells which won. ``output_dir`` can then serve as the dashboards' data folder.
     """
     stored = consolidation.stored_points(read_table(spark, data_dir, "sensor_points"))
-    indexed = consolidation.document_points(read_table(spark, data_dir, "index_docs"))
-    path = f"{output_folder(spark, output_dir)}/dashboard_points"
-    store = KeyedTable(spark, path, stored.schema, POINT_KEY, consolidation.MERGED_POINT_VERSION)
+    indexed = consolidation.document_points(read_table(spark, index_dir or data_dir, "index_docs"))
+    store = keyed_table(spark, output_folder(spark, output_dir), "sensor_points")
     store.merge(stored.unionByName(indexed))
     origin = F.when(F.col("row_id").isNull(), "store").otherwise("index").alias("origin")
     values = ("sensor_id", "event_time", "field_name", "value_num", "value_str")

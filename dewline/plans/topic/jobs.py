@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.folders import output_folder
 from dewline.operators import messages, readings, topic_audits
-from dewline.operators.messages import MESSAGE_KEY
+from dewline.operators.messages import MESSAGE_KEY, RAW_COLUMNS
 from dewline.runtime import cached
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_daily_table, replace_table
@@ -23,17 +23,25 @@ def publish_reading_messages(
 ) -> DataFrame:
     """Derive each reading's features and publish it as a JSON message keyed by its sensor.
 
-    Messages go to the folder ``topic`` and, if servers are given, to Kafka as well. Readings
-    without a sensor or a time are listed in ``dropped_readings``.
+    Messages go to the folder ``topic``, which the live job can read, and to Kafka as well if
+    servers are given. Readings without a sensor or a time are listed in ``dropped_readings``.
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "sensor_readings")
     set_aside(readings.unplaced_readings(raw), folder, "dropped_readings")
-    features = readings.with_features(readings.placed_readings(raw, *readings.POSITION))
-    published = replace_table(readings.to_messages(features), f"{folder}/topic")
+    placed = readings.placed_readings(raw, *readings.POSITION, "received_at")
+    # A folder has no broker to number its messages, so the gateway's numbers and times stand in.
+    in_topic = {
+        "partition_id": F.lit(0).cast("bigint"),
+        "msg_offset": F.col("reading_id"),
+        "broker_time": F.col("received_at"),
+    }
+    encoded = readings.with_message(readings.with_features(placed)).withColumns(in_topic)
+    returned = ("reading_id", *RAW_COLUMNS, "epoch_ms", "status_flag", "location")
+    published = replace_table(encoded.select(*returned, *in_topic), f"{folder}/topic")
     if kafka_servers:
         KafkaTopic(spark, kafka_servers, topic).publish(published)
-    return published
+    return published.select(*returned)
 
 
 def parse_messages(
@@ -45,7 +53,7 @@ def parse_messages(
     become 0 and are counted in ``filled_count``. A message that was delivered again counts once.
     """
     folder = output_folder(spark, output_dir)
-    with cached(_decode_once_each(spark, data_dir)) as decoded:
+    with cached(messages.slimmed(_decode_once_each(spark, data_dir))) as decoded:
         rejected = decoded.where(~messages.is_reading())
         set_aside(messages.for_quarantine(rejected), folder, "quarantine")
         return replace_daily_table(messages.to_readings(decoded), f"{folder}/readings")

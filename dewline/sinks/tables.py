@@ -57,6 +57,11 @@ class KeyedTable:
         """Whether anything has been written."""
         return any(path_exists(self.spark, folder) for folder in self._folders())
 
+    def has_changes(self) -> bool:
+        """Whether rows have been added since the snapshot."""
+        _, changes = self._folders()
+        return path_exists(self.spark, changes)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have each key once, the whole content of the table."""
         replace_table(self._as_declared(rows), self.path)

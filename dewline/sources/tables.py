@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dewline.folders import resolve
+from dewline.operators.consolidation import MERGED_POINT_VERSION
+from dewline.operators.points import POINT_KEY
+from dewline.sinks.tables import KeyedTable
 
 DOCUMENT_SCHEMA = (
     "row_id string, sensor_id string, event_time timestamp_ntz, temperature double,"
@@ -43,6 +46,23 @@ SCHEMAS = {
         " threshold double, enabled boolean"
     ),
 }
+# The tables that jobs keep up by upserts, each with its stored columns, its key and its version.
+UPSERTED = {
+    "index_docs": (SCHEMAS["index_docs"], ("row_id",), ("indexed_at",)),
+    "sensor_points": (
+        f"{SCHEMAS['sensor_points']}, indexed_at timestamp_ntz, row_id string",
+        POINT_KEY,
+        MERGED_POINT_VERSION,
+    ),
+}
+
+
+def keyed_table(
+    spark: SparkSession, data_dir: str, name: str, wider_schema: str | None = None
+) -> KeyedTable:
+    """One of the ``UPSERTED`` tables, in the place where ``read_table`` finds it."""
+    schema, key, version = UPSERTED[name]
+    return KeyedTable(spark, f"{data_dir}/{name}.parquet", wider_schema or schema, key, version)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -51,7 +71,9 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema. Of one with upserts, only the current rows."""
+    if name in UPSERTED and (table := keyed_table(spark, data_dir, name)).has_changes():
+        return table.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 

@@ -89,12 +89,13 @@ class FolderTopic:
         if max_messages and not 0 < (self.messages_per_file or 0) <= max_messages:
             raise ValueError(f"batches of {max_messages} need files of at most that size")
         files_per_batch = max_messages // self.messages_per_file if max_messages else None
-        return stream_files(self.spark, self.path, MESSAGE_SCHEMA, files_per_batch)
+        folder = resolve(self.spark, self.path)
+        return stream_files(self.spark, folder, MESSAGE_SCHEMA, files_per_batch)
 
     def from_latest(self, checkpoint: str, max_messages: int | None = None) -> DataFrame:
         """See ``Topic``. The files present at first are entered in the checkpoint unread."""
         reader = self.spark.read.schema(MESSAGE_SCHEMA)
-        backlog = reader.parquet(self.path, recursiveFileLookup=True)
+        backlog = reader.parquet(resolve(self.spark, self.path), recursiveFileLookup=True)
         if not current_version(self.spark, f"{checkpoint}/{START_OFFSETS}"):
             skipping = self.from_earliest().writeStream.foreachBatch(lambda batch, batch_id: None)
             query = skipping.trigger(availableNow=True).start(checkpointLocation=checkpoint)

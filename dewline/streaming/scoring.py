@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewline.folders import current_version
+from dewline.functions.times import from_epoch_micros
 from dewline.ml.models import Models, ModelUnavailableError, load_models, score
 from dewline.ml.stand_ins import random_scores
-from dewline.operators.messages import MESSAGE_KEY, decode, is_reading, with_defaults
+from dewline.operators.messages import (
+    MESSAGE_KEY,
+    RAW_COLUMNS,
+    decode,
+    is_reading,
+    slimmed,
+    with_defaults,
+)
 from dewline.runtime import cached, side_by_side, small_frame
 from dewline.sinks.tables import KeyedTable, replace_table
-from dewline.sources.tables import DOCUMENT_SCHEMA
+from dewline.sources.tables import DOCUMENT_SCHEMA, keyed_table
 from dewline.sources.topics import MESSAGE_SCHEMA
 from dewline.streaming.job import StreamJob
 
@@ -23,7 +31,7 @@ logger = logging.getLogger(__name__)
 
 INDEX_SCHEMA = (
     f"{DOCUMENT_SCHEMA}, anomaly_score double, filled_count int, used_fallback boolean,"
-    " partition_id bigint, msg_offset bigint, batch_id bigint"
+    " partition_id bigint, msg_offset bigint, batch_id bigint, indexed_at timestamp_ntz"
 )
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, verdict string, sensor_id string"
 PROGRESS_SCHEMA = (
@@ -31,7 +39,6 @@ PROGRESS_SCHEMA = (
     " read_ms double, score_ms double, index_ms double, total_ms double,"
     " messages_per_second double"
 )
-RAW_COLUMNS = ("msg_key", "payload")
 
 type Output = Callable[[DataFrame, int], None]
 
@@ -63,7 +70,9 @@ def console_output(rows: DataFrame, batch_id: int) -> None:
 
 
 class LiveIndexer(StreamJob):
-    """Scores readings into ``index``, sets other messages aside and records its own pace.
+    """Scores readings into the index, sets other messages aside and records its own pace.
+
+    The index is the table ``index_docs``, so ``folder`` can serve as the panels' data folder.
 
     Messages are read, decoded and scored in one pass for all outputs, without a shuffle and
     without state. That pass is recorded as ``score_ms`` in ``progress``. Without ``models``, rows
@@ -80,12 +89,12 @@ class LiveIndexer(StreamJob):
         super().__init__(spark, folder)
         self.models = models
         self.further_outputs = further_outputs
-        self.index = KeyedTable(spark, f"{folder}/index", INDEX_SCHEMA, ["row_id"], ["batch_id"])
+        self.index = keyed_table(spark, folder, "index_docs", INDEX_SCHEMA)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, MESSAGE_KEY)
         self.progress = KeyedTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, ["batch_id"])
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._score(_decode(messages)).writeStream.foreachBatch(self._store)
+        return self._score(slimmed(decode(messages))).writeStream.foreachBatch(self._store)
 
     def result(self) -> DataFrame:
         return self.index.read()
@@ -93,7 +102,8 @@ class LiveIndexer(StreamJob):
     def _score(self, decoded: DataFrame) -> DataFrame:
         filled = with_defaults(decoded)
         scored = score(filled, self.models) if self.models else random_scores(filled)
-        return scored.withColumn("used_fallback", F.lit(not self.models))
+        now = from_epoch_micros(F.unix_micros(F.current_timestamp()))
+        return scored.withColumns({"used_fallback": F.lit(not self.models), "indexed_at": now})
 
     def _store(self, scored: DataFrame, batch_id: int, read_ms: float | None = None) -> None:
         started = time.perf_counter()
@@ -121,7 +131,7 @@ class TimedIndexer(LiveIndexer):
     """Finishes reading a batch before scoring it. That is slower, but tells ``read_ms`` apart."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _decode(messages).writeStream.foreachBatch(self._score_and_store)
+        return slimmed(decode(messages)).writeStream.foreachBatch(self._score_and_store)
 
     def _score_and_store(self, decoded: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
@@ -131,11 +141,5 @@ class TimedIndexer(LiveIndexer):
             self._store(self._score(decoded), batch_id, read_ms)
 
 
-def _decode(messages: DataFrame) -> DataFrame:
-    """Decoded messages, of which only those bound for quarantine keep their raw bytes."""
-    if_rejected = {name: F.when(~is_reading(), F.col(name)) for name in RAW_COLUMNS}
-    return decode(messages).withColumns(if_rejected)
-
-
 def _ms_since(started: float) -> float:
     return 1000 * (time.perf_counter() - started)

@@ -67,6 +67,12 @@ def test_three_models_predictions_are_attached_in_one_shuffle(spark, small_data)
     assert steps(JOBS["join_predictions"](spark, small_data)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("name", "count"), [("reading_features", 2), ("alert_investigation", 1)])
+def test_all_windows_along_a_history_share_one_shuffle(spark, small_data, name, count):
+    """Raw readings need one more, to drop their repeats."""
+    assert steps(JOBS[name](spark, small_data)).count("Exchange") == count
+
+
 def test_rows_that_are_too_large_are_not_broadcast(spark):
     for max_bytes, join in ((10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")):
         lookup = broadcast_if_small(spark.range(50), max_bytes)
