@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.numbers import floor_divide, indicator
+from dewline.functions.numbers import floor_divide
 from dewline.functions.times import (
     MILLISECOND,
     MINUTE,
@@ -16,7 +16,7 @@ from dewline.functions.times import (
     time_literal,
 )
 from dewline.operators.readings import measured_values, placed_readings
-from dewline.operators.sequences import Sequences, last_before, sum_before
+from dewline.operators.runs import find_runs, flat
 
 
 def silences(raw: DataFrame, now: datetime, min_minutes: int) -> DataFrame:
@@ -47,24 +47,18 @@ def flat_stretches(raw: DataFrame, min_readings: int) -> DataFrame:
 
     Readings in which the probe gave no value are passed over. Repeated rows count once.
     """
-    readings, order = placed_readings(raw), ("event_time", "reading_id")
-    by_probe = Sequences.of(
-        measured_values(readings, "sensor_id", *order), ["sensor_id", "metric"], order
-    )
-    values = measured_values(readings.distinct(), "sensor_id", *order)
-    linked = by_probe.scan(values, previous=last_before("value"))
-    changes = indicator(F.col("value") != F.col("previous"))
+    values = measured_values(placed_readings(raw), "sensor_id", "event_time", "reading_id")
+    probe, pattern = ("sensor_id", "metric"), flat(min_readings)
     return (
-        by_probe.scan(linked, earlier=sum_before(changes))
-        .groupBy(*by_probe.keys, (F.col("earlier") + changes).alias("stretch_no"))
-        .agg(
-            F.min("event_time").alias("stuck_from"),
-            F.max("event_time").alias("last_seen_at"),
-            F.count("*").alias("reading_count"),
-            F.max("value").alias("stuck_value"),
+        find_runs(values, "value", pattern, probe)
+        .where(pattern.counts)
+        .select(
+            *probe,
+            F.col("started_at").alias("stuck_from"),
+            F.col("ended_at").alias("last_seen_at"),
+            "reading_count",
+            F.col("peak").alias("stuck_value"),
         )
-        .where(F.col("reading_count") >= min_readings)
-        .drop("stretch_no")
     )
 
 

@@ -46,7 +46,7 @@ def lookup_join(
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Compute and measure ``lookup``, then broadcast it if it is small and else salt the join."""
-    lookup = materialize(lookup)
+    lookup = lookup if lookup.is_cached else materialize(lookup)
     if is_small(lookup, max_bytes):
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, salt_by, how)

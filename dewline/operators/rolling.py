@@ -20,7 +20,7 @@ from dewline.functions.times import epoch_micros
 from dewline.operators.sequences import SLICE, Running, Sequences
 
 # What an entry adds to the stretches that it lies in.
-_WEIGHTS = ("_rows", "_values", "_total")
+WEIGHTS = ("_rows", "_values", "_total")
 _BACKWARDS, _FORWARDS = -1, 1
 
 
@@ -56,11 +56,11 @@ def rolling_stats(
     if other_lengths or length <= 0:
         raise ValueError(f"spans must have one positive length: {dict(spans)}")
     timed = rows.withColumn("_at", epoch_micros("event_time"))
-    sequences = Sequences.of(timed, keys, ["_at", *tiebreak])
+    sequences = choose_slices(timed, keys, tiebreak, spans)
     counted = timed.distinct() if drop_repeats else timed
     weights = (F.lit(1), indicator(F.col(value).isNotNull()), F.col(value))
 
-    entries = _with_context(counted.withColumns(dict(zip(_WEIGHTS, weights))), sequences, spans)
+    entries = with_context(counted.withColumns(dict(zip(WEIGHTS, weights))), sequences, spans)
     entries = entries.repartition(*sequences.groups)
     entries = _sum_within_blocks(entries, sequences.groups, spans, _BACKWARDS, "_earlier")
     entries = _sum_within_blocks(entries, sequences.groups, spans, _FORWARDS, "_later")
@@ -71,40 +71,52 @@ def rolling_stats(
     return sequences.scan(rolled, source=source, **running).select(*rows.columns, *running, *spans)
 
 
-def _with_context(rows: DataFrame, sequences: Sequences, spans: Mapping[str, Span]) -> DataFrame:
+def choose_slices(
+    rows: DataFrame, keys: Sequence[str], tiebreak: Sequence[str], spans: Mapping[str, Span]
+) -> Sequences:
+    """Cuts along ``_at``, the time in microseconds, that balance the rows and also their copies.
+
+    Each row counts either at its own time or at one where it enters or leaves a span.
+    """
+    offsets = sorted({0}.union(*((span.first, span.last) for span in spans.values())))
+    any_offset = F.get(F.lit(offsets), F.pmod(F.hash(*tiebreak), F.lit(len(offsets))))
+    return Sequences.of(rows.withColumn("_at", F.col("_at") - any_offset), keys, ["_at", *tiebreak])
+
+
+def with_context(rows: DataFrame, sequences: Sequences, spans: Mapping[str, Span]) -> DataFrame:
     """Each row in its own slice, marked ``_is_own``, and what the other slices see of it.
 
-    A row is copied to the first and the last slice that see it. Slices between those two see it
-    from all of their rows, so they only get sums, and a dense burst is not copied to each of them.
+    A row is copied to the first and the last slice that see it. In a burst that fills several
+    slices within one span, the rows of a moment are added up before that. The slices in between
+    see them from all of their rows, and so need only one sum per slice.
     """
     if sequences.cuts is None:
         return sequences.sliced(rows).withColumn("_is_own", F.lit(True))
-    ends, seen_by = {}, []
+    ends = {}
     for name, span in spans.items():
         earliest, latest = F.col("_at") - span.last, F.col("_at") - span.first
         ends[f"_{name}_from"] = lambda cut, time=earliest: cut["_at"] < time
         ends[f"_{name}_to"] = lambda cut, time=latest: cut["_at"] <= time
-        seen_by.append(F.sequence(f"_{name}_from", f"_{name}_to"))
     placed = sequences.sliced(rows, **ends)
-    slices_apart = F.greatest(SLICE, *ends) - F.least(SLICE, *ends)
-    copied_to = F.when(slices_apart == 0, F.array(SLICE)).otherwise(
-        F.array_distinct(F.array(SLICE, *ends))
-    )
-    entries = placed.withColumn("_target", F.explode(copied_to)).select(
-        *rows.columns,
-        F.col("_target").alias(SLICE),
-        (F.col("_target") == F.col(SLICE)).alias("_is_own"),
-    )
+    stays = F.least(SLICE, *ends) == F.greatest(SLICE, *ends)
+    own, own_and_ends = F.array(SLICE), F.array_distinct(F.array(SLICE, *ends))
     if not sequences.has_cuts_within("_at", max(span.length for span in spans.values())):
-        return entries
-    sums = (
-        placed.where(slices_apart > 1)
-        .groupBy(*sequences.keys, SLICE, *ends)
-        .agg(F.min("_at").alias("_at"), *(F.sum(name).alias(name) for name in _WEIGHTS))
-        .withColumn("_target", F.explode(F.array_except(F.concat(*seen_by), copied_to)))
-        .select(*sequences.keys, "_at", *_WEIGHTS, F.col("_target").alias(SLICE))
+        return _sent_to(placed, F.when(stays, own).otherwise(own_and_ends))
+
+    origin, sums = (*sequences.keys, SLICE, *ends), [F.sum(it).alias(it) for it in WEIGHTS]
+    moments = placed.where(~stays).groupBy(*origin, "_at").agg(*sums)
+    totals = moments.groupBy(*origin).agg(F.min("_at").alias("_at"), *sums)
+    seen_by = F.concat(*(F.sequence(f"_{name}_from", f"_{name}_to") for name in spans))
+    context = _sent_to(moments, F.array_except(own_and_ends, own)).unionByName(
+        _sent_to(totals, F.array_except(seen_by, own_and_ends))
     )
-    return entries.unionByName(sums, allowMissingColumns=True)
+    return _sent_to(placed, own).unionByName(context, allowMissingColumns=True)
+
+
+def _sent_to(entries: DataFrame, slices: Column) -> DataFrame:
+    target = F.col("_target")
+    copies = entries.withColumn("_target", F.explode(slices))
+    return copies.withColumns({"_is_own": target == F.col(SLICE), SLICE: target})
 
 
 def _sum_within_blocks(
@@ -125,7 +137,7 @@ def _sum_within_blocks(
         return F.when(sums["_block"] == block(end), sums)
 
     in_block = Window.partitionBy(*groups, "_block").orderBy("_along")
-    so_far = F.struct("_block", *(F.sum(it).over(in_block).alias(it) for it in _WEIGHTS))
+    so_far = F.struct("_block", *(F.sum(it).over(in_block).alias(it) for it in WEIGHTS))
     return (
         entries.withColumns({"_along": direction * F.col("_at"), "_block": block(0)})
         .withColumn("_so_far", so_far)
@@ -135,5 +147,5 @@ def _sum_within_blocks(
 
 def _stats(span_name: str) -> Column:
     earlier, later = F.col("_earlier")[span_name], F.col("_later")[span_name]
-    count, values, total = (F.zeroifnull(earlier[it]) + F.zeroifnull(later[it]) for it in _WEIGHTS)
+    count, values, total = (F.zeroifnull(earlier[it]) + F.zeroifnull(later[it]) for it in WEIGHTS)
     return F.struct(count.alias("count"), F.try_divide(total, values).alias("mean"))

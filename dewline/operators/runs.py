@@ -8,18 +8,18 @@ stretches of time can therefore be stitched together without reading their rows
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.thresholds import CRITICAL_TEMPERATURE
 from dewline.functions.times import MINUTE, epoch_micros
-from dewline.operators.sequences import Sequences, first_after, last_before, sum_before
+from dewline.operators.sequences import Sequences
 
 # ``closed_at`` is the time of the reading after the run, or null if none has been seen.
 RUN_SCHEMA = (
-    "sensor_id string, first_reading_id bigint, started_at timestamp_ntz,"
-    " start_temperature double, ended_at timestamp_ntz, end_temperature double,"
-    " closed_at timestamp_ntz, reading_count bigint, peak double"
+    "sensor_id string, first_reading_id bigint, started_at timestamp_ntz, start_value double,"
+    " ended_at timestamp_ntz, end_value double, closed_at timestamp_ntz, reading_count bigint,"
+    " peak double"
 )
 RUN_ORDER = ("started_at", "first_reading_id")
 
@@ -33,74 +33,97 @@ class Pattern:
 
 
 def overheating(limit: float = CRITICAL_TEMPERATURE) -> Pattern:
-    """Temperatures above ``limit``, however long the pauses between them."""
+    """Values above ``limit``, however long the pauses between them."""
 
     def continues(previous: Column) -> Column:
-        return (previous["end_temperature"] > limit) & (F.col("start_temperature") > limit)
+        return (previous["end_value"] > limit) & (F.col("start_value") > limit)
 
     return Pattern(continues, counts=F.col("peak") > limit)
 
 
 def rising(min_readings: int = 5, max_pause_minutes: int = 5) -> Pattern:
-    """Strictly climbing temperatures, each soon after the one before."""
+    """Strictly climbing values, each soon after the one before."""
 
     def continues(previous: Column) -> Column:
         pause = epoch_micros("started_at") - epoch_micros(previous["ended_at"])
-        climbs = F.col("start_temperature") > previous["end_temperature"]
+        climbs = F.col("start_value") > previous["end_value"]
         return climbs & (pause <= max_pause_minutes * MINUTE)
 
-    measured = F.col("peak").isNotNull()
-    return Pattern(continues, counts=measured & (F.col("reading_count") >= min_readings))
+    return Pattern(continues, counts=_has_values(min_readings))
 
 
-def split_into_runs(readings: DataFrame, pattern: Pattern, keys: Sequence[str]) -> DataFrame:
-    """Divide the readings of each key into runs, counting or not. Repeated rows count once."""
+def flat(min_readings: int) -> Pattern:
+    """The very same value again and again."""
+
+    def continues(previous: Column) -> Column:
+        return F.col("start_value") == previous["end_value"]
+
+    return Pattern(continues, counts=_has_values(min_readings))
+
+
+def _has_values(min_readings: int) -> Column:
+    return F.col("peak").isNotNull() & (F.col("reading_count") >= min_readings)
+
+
+def find_runs(readings: DataFrame, value: str, pattern: Pattern, keys: Sequence[str]) -> DataFrame:
+    """The runs of ``value`` that count, and each key's first and last, marked ``at_edge``.
+
+    Repeated rows count once. A busy key is searched slice by slice, and only the first and the
+    last run of each slice meet in one task to be stitched.
+    """
     singles = readings.select(
         *keys,
         F.col("reading_id").alias("first_reading_id"),
         F.col("event_time").alias("started_at"),
-        F.col("temperature").alias("start_temperature"),
+        F.col(value).alias("start_value"),
     )
     pieces = singles.distinct().withColumns(
         {
             "ended_at": F.col("started_at"),
-            "end_temperature": F.col("start_temperature"),
+            "end_value": F.col("start_value"),
             "closed_at": F.lit(None).cast("timestamp_ntz"),
             "reading_count": F.lit(1),
-            "peak": F.col("start_temperature"),
+            "peak": F.col("start_value"),
         }
     )
-    return join_runs(pieces, pattern, Sequences.of(singles, keys, RUN_ORDER))
+    sequences, at_edge = Sequences.of(singles, keys, RUN_ORDER), F.col("at_edge")
+    wanted = at_edge | pattern.counts
+    runs = join_runs(sequences.sliced(pieces), pattern, sequences.groups).where(wanted)
+    if sequences.cuts is None:
+        return runs
+    inner_ones_apart = runs.withColumn("_inner", F.when(~at_edge, F.col("first_reading_id")))
+    return (
+        join_runs(inner_ones_apart, pattern, [*keys, "_inner"])
+        .withColumn("at_edge", at_edge & F.col("_inner").isNull())
+        .where(wanted)
+        .drop("_inner")
+    )
 
 
-def join_runs(pieces: DataFrame, pattern: Pattern, sequences: Sequences) -> DataFrame:
-    """Join neighbouring runs wherever the pattern goes on, and number the results as ``run_no``.
+def join_runs(pieces: DataFrame, pattern: Pattern, keys: Sequence[str]) -> DataFrame:
+    """Join each key's neighbouring runs where the pattern goes on. A key must fit in one task.
 
-    A closed run is never continued, so runs that lie between two closed ones may be left out.
+    The first and the last result are marked ``at_edge``. A closed run is never continued, so runs
+    that lie between two closed ones may be left out.
     """
-    previous = F.col("previous")
+    in_order, previous = Window.partitionBy(*keys).orderBy(*RUN_ORDER), F.col("previous")
+    start, end = (*RUN_ORDER, "start_value"), ("ended_at", "end_value", "closed_at")
     opens = F.when(previous["closed_at"].isNull() & pattern.continues(previous), 0).otherwise(1)
-    linked = sequences.scan(
-        pieces, previous=last_before(F.struct("ended_at", "end_temperature", "closed_at"))
-    )
-    numbered = sequences.scan(linked, earlier=sum_before(opens), next_at=first_after("started_at"))
-    closed_at = F.coalesce("closed_at", "next_at").alias("closed_at")
+    neighbours = {
+        "place": F.row_number().over(in_order),
+        "previous": F.lag(F.struct(*end)).over(in_order),
+        "closed_at": F.coalesce("closed_at", F.lead("started_at").over(in_order)),
+    }
     return (
-        numbered.groupBy(*sequences.keys, (F.col("earlier") + opens).alias("run_no"))
+        pieces.withColumns(neighbours)
+        .withColumn("run_no", F.sum(opens).over(in_order))
+        .groupBy(*keys, "run_no")
         .agg(
-            F.min(F.struct(*RUN_ORDER, "start_temperature")).alias("first"),
-            F.max(F.struct(*RUN_ORDER, "ended_at", "end_temperature", closed_at)).alias("last"),
+            *(F.min_by(name, "place").alias(name) for name in start),
+            *(F.max_by(name, "place").alias(name) for name in end),
             F.sum("reading_count").alias("reading_count"),
             F.max("peak").alias("peak"),
         )
-        .select(
-            *sequences.keys,
-            "run_no",
-            "first.*",
-            "last.ended_at",
-            "last.end_temperature",
-            "last.closed_at",
-            "reading_count",
-            "peak",
-        )
+        .withColumn("at_edge", (F.col("run_no") == 1) | F.col("closed_at").isNull())
+        .drop("run_no")
     )

@@ -293,8 +293,8 @@ def stream_rising_runs(
         "started_at",
         "ended_at",
         "reading_count",
-        "start_temperature",
-        "end_temperature",
+        F.col("start_value").alias("start_temperature"),
+        F.col("end_value").alias("end_temperature"),
     )
 
 

@@ -17,8 +17,7 @@ from dewline.operators.dashboard import CORRELATED_FIELDS
 from dewline.operators.frames import latest, lookup_join
 from dewline.operators.points import current_values, dashboard_writes
 from dewline.operators.readings import placed_readings, with_features
-from dewline.operators.runs import RUN_ORDER, RUN_SCHEMA, Pattern, join_runs, split_into_runs
-from dewline.operators.sequences import Sequences
+from dewline.operators.runs import RUN_SCHEMA, Pattern, find_runs, join_runs
 from dewline.runtime import cached, side_by_side
 from dewline.sinks.tables import KeyedTable
 from dewline.streaming.history import SENSOR_HOUR, Buckets, History, with_hour
@@ -167,9 +166,8 @@ class RunTracker(StreamJob):
         _compact_if_due(batch_id, self.edges, self.runs)
         with self.history.extended_by(batch, SENSOR_HOUR) as touched:
             sensors = touched.rows.select("sensor_id")
-            hourly_runs = split_into_runs(self.history.lookup(touched), self.pattern, SENSOR_HOUR)
-            at_edge = (F.col("run_no") == 1) | F.col("closed_at").isNull()
-            with cached(hourly_runs.where(at_edge | self.pattern.counts)) as pieces:
+            readings, at_edge = self.history.lookup(touched), F.col("at_edge")
+            with cached(find_runs(readings, "temperature", self.pattern, SENSOR_HOUR)) as pieces:
                 self._store_edges(pieces.where(at_edge), batch_id)
                 found = pieces.where(~at_edge).unionByName(
                     self._stitch(sensors), allowMissingColumns=True
@@ -188,8 +186,7 @@ class RunTracker(StreamJob):
         """
         written = self.edges.stored_rows().join(sensors, "sensor_id", "left_semi")
         edge_runs = latest(written, SENSOR_HOUR, ["batch_id"]).select(F.inline("runs"))
-        stitched = join_runs(edge_runs, self.pattern, Sequences(("sensor_id",), RUN_ORDER))
-        return stitched.where(self.pattern.counts)
+        return join_runs(edge_runs, self.pattern, ["sensor_id"]).where(self.pattern.counts)
 
     def _stored(self, touched: Buckets, sensors: DataFrame, batch_id: int) -> DataFrame:
         """The runs that this batch finds anew, as they stood before it."""

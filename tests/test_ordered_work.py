@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY, EPOCH, HOUR, MINUTE, SECOND
+from dewline.operators import rolling
 from dewline.operators.frames import lookup_join
 from dewline.operators.intervals import interval_means
 from dewline.operators.readings import placed_readings, with_features
@@ -109,6 +110,17 @@ def test_rolling_counts_and_means(spark, either_layout, keys, spans):
             assert results[n][name] == {"count": len(seen), "mean": average}
 
 
+@pytest.mark.parametrize("step", [0, 1], ids=["at one moment", "a microsecond apart"])
+def test_a_burst_within_one_span_is_not_copied_whole_to_any_slice(spark, tiny_slices, step):
+    in_burst, n = F.col("id") % 3 == 0, F.col("id")
+    at_us = F.when(in_burst, 30_000 * MINUTE + step * n).otherwise(n * MINUTE)
+    weights = dict.fromkeys(rolling.WEIGHTS, F.lit(1))
+    rows = spark.range(60_000).withColumns({"_at": at_us, **weights})
+    spans = {"recent": Span(-5 * MINUTE, 0)}
+    entries = rolling.with_context(rows, rolling.choose_slices(rows, [], ["id"], spans), spans)
+    assert max(column(entries.groupBy(SLICE).count(), "count")) < 60_000 / 12
+
+
 def test_features_of_a_short_history(spark):
     history = [
         (1, at(), 60.0),

@@ -250,7 +250,7 @@ def test_late_readings_complete_and_then_erase_a_rising_run(spark, tmp_path, sta
     assert job.result().isEmpty()
     deliver(job, (10, start + 6, 3.0))
     [run] = job.result().collect()
-    assert (run.first_reading_id, run.reading_count, run.end_temperature) == (1, 5, 5.0)
+    assert (run.first_reading_id, run.reading_count, run.end_value) == (1, 5, 5.0)
     deliver(job, (11, start + 7, None))
     assert job.result().isEmpty()
 
