@@ -26,6 +26,7 @@ from dewline.sources.topics import (
 from dewline.streaming.scoring import (
     LiveIndexer,
     Output,
+    TimedIndexer,
     console_output,
     folder_output,
     models_if_loadable,
@@ -123,6 +124,7 @@ def _add_live_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--allow-fallback", action="store_true", help="go on without models")
     command.add_argument("--console", action="store_true", help="print each batch's first rows")
     command.add_argument("--debug", action="store_true", help="keep each batch's rows in debug/")
+    command.add_argument("--time-stages", action="store_true", help="time reading on its own")
     command.add_argument("--search-nodes", help="also upsert into the search engine on these nodes")
     command.add_argument("--search-index", default="sensor-index", help="default: %(default)s")
 
@@ -130,7 +132,8 @@ def _add_live_options(command: argparse.ArgumentParser) -> None:
 def run_live(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a running topic into the index until SIGINT or SIGTERM; a restart resumes."""
     load = models_if_loadable if options.allow_fallback else load_models
-    job = LiveIndexer(spark, options.output_dir, load(spark, options.model_dir), _outputs(options))
+    indexer = TimedIndexer if options.time_stages else LiveIndexer
+    job = indexer(spark, options.output_dir, load(spark, options.model_dir), _outputs(options))
     topic = _topic(spark, options)
     if options.from_latest:
         messages = topic.from_latest(job.checkpoint, options.max_messages or DEFAULT_BATCH_MESSAGES)

@@ -42,7 +42,8 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_plain_object(payload: Column, field_types: Mapping[str, str]) -> Column:
     """The bytes as a struct if they are surely a flat JSON object with fields of these types.
 
-    Null says nothing about a payload but that it needs ``parse_fields``.
+    The struct ends with the parser's fault marker, which is then null. A null struct says nothing
+    about a payload but that it needs ``parse_fields``.
     """
     text = payload.cast("string")
     closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.length(payload) - 1

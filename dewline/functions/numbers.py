@@ -17,8 +17,7 @@ def as_column(column: Column | str) -> Column:
 
 def is_finite(column: Column | str) -> Column:
     """True for an ordinary number, false for NaN and infinities, null for null."""
-    value = as_column(column)
-    return (value > -math.inf) & (value < math.inf)
+    return F.abs(column) < math.inf
 
 
 def finite(column: Column | str) -> Column:

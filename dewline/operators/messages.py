@@ -56,7 +56,7 @@ def decode(messages: DataFrame) -> DataFrame:
     payload = F.col("payload")
     declared = {name: SPARK_TYPES[allowed] for name, allowed in WIRE_FIELDS.items()}
     fields = F.coalesce(
-        json_values.let(json_values.parse_plain_object(payload, declared), _plain_fields),
+        _plain_fields(json_values.parse_plain_object(payload, declared)),
         json_values.let(json_values.parse_fields(payload, WIRE_FIELDS), _checked_fields),
     )
     return (
@@ -69,11 +69,9 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def _plain_fields(parsed: Column) -> Column:
-    values = (
-        parsed[name].cast("string" if allowed == TEXT else "double").alias(name)
-        for name, allowed in WIRE_FIELDS.items()
-    )
-    return F.when(parsed.isNotNull(), F.struct(*values, F.lit(False).alias("mistyped")))
+    """In the shape of ``_checked_fields``. The parser's null fault marker becomes ``mistyped``."""
+    types = (f"{name} {'string' if it == TEXT else 'double'}" for name, it in WIRE_FIELDS.items())
+    return parsed.cast(f"struct<{', '.join(types)}, mistyped boolean>")
 
 
 def _checked_fields(tokens: Column) -> Column:

@@ -1,8 +1,9 @@
 """The streaming jobs, each run to the end of a replayed table.
 
-A table of many files is streamed where it lies. One of a single file is first cut into parts in
-order of arrival. Either way the query stops on the way and resumes from its checkpoint. To run a
-job on live input, see ``dewline.streaming``.
+A table of three files or more is streamed where it lies, and a later run with the same
+``output_dir`` takes the files that were added since. A smaller one is first cut into parts in order
+of arrival. Either way the query stops on the way and resumes from its checkpoint. To keep a job
+running on live input, see ``dewline.streaming``.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.folders import output_folder
+from dewline.folders import output_folder, path_exists
 from dewline.functions.thresholds import CRITICAL_TEMPERATURE
 from dewline.functions.times import epoch_micros, time_literal
 from dewline.ml.models import COMPACT_MODELS, FULL_MODELS
@@ -26,7 +27,7 @@ from dewline.sources.replay import (
     replay_in_place,
     stage_deliveries,
 )
-from dewline.sources.tables import read_table, table_path
+from dewline.sources.tables import has_upserts, read_table, table_path
 from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic, after_backlog
 from dewline.streaming.job import StreamJob
 from dewline.streaming.learning import OnlineLearner
@@ -299,9 +300,11 @@ def stream_rising_runs(
 
 
 def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    tables = {name: read_table(job.spark, data_dir, name) for name in names}
-    if all(map(has_files_enough, tables.values())):
-        paths = (table_path(job.spark, data_dir, name) for name in names)
+    spark, copies = job.spark, f"{job.folder}/input"
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    must_copy = path_exists(spark, copies) or any(has_upserts(spark, data_dir, it) for it in names)
+    if not must_copy and all(map(has_files_enough, tables.values())):
+        paths = (table_path(spark, data_dir, name) for name in names)
         return job.replay(*map(replay_in_place, tables.values(), paths))
     # A replayed write keeps its old numbers, so only its place in the file tells when it came.
     arrival = {
@@ -313,5 +316,5 @@ def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
         "model_outputs": epoch_micros("scored_at"),
     }
     return job.replay(
-        *(replay_by_arrival(tables[it], arrival[it], f"{job.folder}/input/{it}") for it in names)
+        *(replay_by_arrival(tables[it], arrival[it], f"{copies}/{it}") for it in names)
     )

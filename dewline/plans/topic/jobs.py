@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dewline.folders import output_folder
 from dewline.operators import messages, readings, topic_audits
 from dewline.operators.messages import MESSAGE_KEY, RAW_COLUMNS
-from dewline.runtime import cached
+from dewline.runtime import cached, spread
 from dewline.sinks.reports import set_aside
 from dewline.sinks.tables import replace_daily_table, replace_table
 from dewline.sources.tables import read_table
@@ -81,7 +81,7 @@ def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per top-level name and type. Declared fields also get a row for being ``absent``.
     """
-    return topic_audits.field_profile(read_table(spark, data_dir, "sensor_messages"))
+    return topic_audits.field_profile(spread(read_table(spark, data_dir, "sensor_messages")))
 
 
 def message_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def message_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts, per sensor, the messages whose hour or weekday is not that of their timestamp in UTC,
     and those whose flag disagrees with a limit of 70 and of 80.
     """
-    return topic_audits.rule_mismatches(read_table(spark, data_dir, "sensor_messages"))
+    return topic_audits.rule_mismatches(spread(read_table(spark, data_dir, "sensor_messages")))
 
 
 def partition_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def ingest_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every message counts towards the volume. The delay is known for those with a valid timestamp.
     """
-    return topic_audits.hourly_throughput(read_table(spark, data_dir, "sensor_messages"))
+    return topic_audits.hourly_throughput(spread(read_table(spark, data_dir, "sensor_messages")))
 
 
 def _decode_once_each(spark: SparkSession, data_dir: str) -> DataFrame:

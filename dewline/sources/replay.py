@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dewline.folders import current_version, resolve
 from dewline.functions.numbers import indicator
 from dewline.runtime import spread
-from dewline.sinks.tables import replace_table
+from dewline.sinks.tables import read_parquet, replace_table
 from dewline.sources.tables import stream_files
 
 DELIVERIES = 3
@@ -54,4 +54,6 @@ def stage_deliveries(
         starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
         numbered = rows.withColumn("delivery", sum(indicator(arrival > start) for start in starts))
         replace_table(spread(numbered), folder, ["delivery"], rows_per_file)
+    elif read_parquet(spark, resolve(spark, folder), rows.schema).count() != rows.count():
+        raise ValueError(f"the input has changed since it was copied to {folder}; use a new folder")
     return [f"{resolve(spark, folder)}/delivery=[0-{number}]" for number in range(DELIVERIES)]

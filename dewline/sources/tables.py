@@ -65,6 +65,11 @@ def keyed_table(
     return KeyedTable(spark, f"{data_dir}/{name}.parquet", wider_schema or schema, key, version)
 
 
+def has_upserts(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether some of a table's rows may have been replaced by others in later files."""
+    return name in UPSERTED and keyed_table(spark, data_dir, name).has_changes()
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: ``<data_dir>/<name>.parquet``, which is a file or a folder."""
     return resolve(spark, f"{data_dir}/{name}.parquet")
@@ -72,8 +77,9 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Of one with upserts, only the current rows."""
-    if name in UPSERTED and (table := keyed_table(spark, data_dir, name)).has_changes():
-        return table.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+    if has_upserts(spark, data_dir, name):
+        current = keyed_table(spark, data_dir, name).read()
+        return current.select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 

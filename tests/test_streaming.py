@@ -199,6 +199,24 @@ def test_the_dump_lists_every_delivery_once_however_often_it_is_run(spark, awkwa
     assert_same_rows(dump, expected)
 
 
+def test_a_later_run_takes_the_files_that_were_added_since(spark, tmp_path):
+    run = partial(jobs.dump_topic_messages, spark, str(tmp_path), output_dir=f"{tmp_path}/job")
+    for offsets in ([1, 2, 3], [4]):
+        for offset in offsets:
+            add_file(tmp_path, "sensor_messages", [message(offset)])
+        assert column(run(), "msg_offset") == list(range(1, offsets[-1] + 1))
+
+
+def test_a_later_run_refuses_an_outdated_copy_of_its_input(spark, tmp_path):
+    run = partial(jobs.dump_topic_messages, spark, str(tmp_path), output_dir=f"{tmp_path}/job")
+    add_file(tmp_path, "sensor_messages", [message(1)])
+    run()
+    for offset in (2, 3):
+        add_file(tmp_path, "sensor_messages", [message(offset)])
+    with pytest.raises(ValueError, match="input has changed"):
+        run()
+
+
 def test_each_payload_is_passed_on_once(spark, shuffled_files):
     kept = [tuple(row) for row in jobs.stream_dedupe_messages(spark, shuffled_files).collect()]
     candidates = {
