@@ -108,26 +108,38 @@ class FeatureStream(StreamJob):
         this_batch = F.lit(batch_id).alias("batch_id")
         hours = batch.groupBy(*SENSOR_HOUR).agg(F.min("event_time").alias("first_new"), this_batch)
         with cached(batch):
-            side_by_side(
-                self.spark, partial(self.history.append, batch), partial(self.hours.upsert, hours)
+            [first_hour], *_ = side_by_side(
+                self.spark,
+                batch.select(F.min("hour_no")).first,
+                partial(self.history.append, batch),
+                partial(self.hours.upsert, hours),
             )
-        with cached(self._affected_hours(batch_id)) as affected:
+        if first_hour is None:
+            return
+        with cached(self._affected_hours(batch_id, first_hour)) as affected:
             buckets = Buckets.of(affected.select(*SENSOR_HOUR))
             features = with_features(self.history.lookup(buckets))
             marked = lookup_join(features, affected, SENSOR_HOUR, salt_by="reading_id")
             revised = marked.where(F.col("event_time") >= F.col("revise_from"))
             self.features.upsert(revised.select("*", this_batch))
 
-    def _affected_hours(self, batch_id: int) -> DataFrame:
-        """The sensor-hours to read, with ``revise_from`` null on those that only give context."""
-        by_hour = Window.partitionBy("sensor_id").orderBy("hour_no")
-        touched = F.col("batch_id") == batch_id
+    def _affected_hours(self, batch_id: int, first_hour: int) -> DataFrame:
+        """The sensor-hours to read, with ``revise_from`` null on those that only give context.
+
+        Of the hours before the batch's ``first_hour``, only each sensor's last one is shuffled.
+        """
+        by_hour, first_new = Window.partitionBy("sensor_id").orderBy("hour_no"), F.col("first_new")
         hour_start = from_epoch_micros(F.col("hour_no") * HOUR)
-        follows_touched = F.lag(touched).over(by_hour)
-        revise_from = F.when(follows_touched, hour_start).when(touched, F.col("first_new"))
+        follows_new_rows = F.lag(first_new).over(by_hour).isNotNull()
         return (
-            self.hours.read()
-            .withColumns({"revise_from": revise_from, "is_context": F.lead(touched).over(by_hour)})
+            self.hours.stored_rows()
+            .groupBy("sensor_id", F.greatest("hour_no", F.lit(first_hour - 1)))
+            .agg(
+                F.max("hour_no").alias("hour_no"),
+                F.min(F.when(F.col("batch_id") == batch_id, first_new)).alias("first_new"),
+            )
+            .withColumn("revise_from", F.when(follows_new_rows, hour_start).otherwise(first_new))
+            .withColumn("is_context", F.lead(first_new).over(by_hour).isNotNull())
             .where(F.col("revise_from").isNotNull() | F.col("is_context"))
             .select(*SENSOR_HOUR, "revise_from")
         )

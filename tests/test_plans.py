@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from dewline.plans.catalog import JOBS
 from dewline.plans.sql import has_sql
 from dewline.runtime import broadcast_if_small, spread
+from tests.support import setting
 
 
 def plan(rows: DataFrame) -> str:
@@ -46,6 +47,14 @@ def test_dashboards_scan_the_store_once_with_their_filters_pushed_down(spark, sm
         assert wanted in pushed
 
 
+@pytest.mark.parametrize("name", ["answer_trend_requests", "answer_comparison_requests"])
+def test_logged_requests_share_one_scan_of_the_times_they_cover(spark, small_data, name):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        scans = re.findall("PushedFilters: (.*measurement.*)", plan(JOBS[name](spark, small_data)))
+    [pushed] = scans
+    assert "GreaterThanOrEqual(event_time" in pushed and "LessThan(event_time" in pushed
+
+
 def test_unused_columns_are_not_read(spark, small_data):
     [columns] = re.findall("ReadSchema: (.*)", plan(JOBS["sensor_trends"](spark, small_data)))
     assert "value_str" not in columns
