@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide, indicator
 from dewline.functions.times import epoch_micros
-from dewline.operators.sequences import SLICE, Running, Sequences
+from dewline.operators.frames import one_row_each
+from dewline.operators.sequences import LOWER_CUT, SLICE, UPPER_CUT, Running, Sequences
 
 # What an entry adds to the stretches that it lies in.
 WEIGHTS = ("_rows", "_values", "_total")
@@ -86,31 +87,50 @@ def choose_slices(
 def with_context(rows: DataFrame, sequences: Sequences, spans: Mapping[str, Span]) -> DataFrame:
     """Each row in its own slice, marked ``_is_own``, and what the other slices see of it.
 
-    A row is copied to the first and the last slice that see it. In a burst that fills several
-    slices within one span, the rows of a moment are added up before that. The slices in between
-    see them from all of their rows, and so need only one sum per slice.
+    While all slices are longer than the spans reach, a row near a cut is simply copied across it.
     """
+    placed = sequences.sliced(rows)
     if sequences.cuts is None:
-        return sequences.sliced(rows).withColumn("_is_own", F.lit(True))
-    ends = {}
+        return placed.withColumn("_is_own", F.lit(True))
+    ahead = max(span.last for span in spans.values())
+    back = -min(span.first for span in spans.values())
+    seen_earlier = F.col(LOWER_CUT)["_at"] >= F.col("_at") - ahead
+    seen_later = F.col(UPPER_CUT)["_at"] <= F.col("_at") + back
+    if sequences.has_cuts_within("_at", max(ahead, back)):
+        context = _burst_context(placed.where(seen_earlier | seen_later), sequences, spans)
+        return _sent_to(placed, F.array(SLICE)).unionByName(context, allowMissingColumns=True)
+    own = F.col(SLICE)
+    return _sent_to(placed, F.sequence(own - indicator(seen_earlier), own + indicator(seen_later)))
+
+
+def _burst_context(placed: DataFrame, sequences: Sequences, spans: Mapping[str, Span]) -> DataFrame:
+    """Context for the case that one span covers several slices.
+
+    The rows of each moment are added up and go to the first and the last slice that see them. The
+    slices in between see them from all of their rows, and so need only a total for each slice.
+    """
+    end_times = {}
     for name, span in spans.items():
-        earliest, latest = F.col("_at") - span.last, F.col("_at") - span.first
-        ends[f"_{name}_from"] = lambda cut, time=earliest: cut["_at"] < time
-        ends[f"_{name}_to"] = lambda cut, time=latest: cut["_at"] <= time
-    placed = sequences.sliced(rows, **ends)
-    stays = F.least(SLICE, *ends) == F.greatest(SLICE, *ends)
-    own, own_and_ends = F.array(SLICE), F.array_distinct(F.array(SLICE, *ends))
-    if not sequences.has_cuts_within("_at", max(span.length for span in spans.values())):
-        return _sent_to(placed, F.when(stays, own).otherwise(own_and_ends))
-
-    origin, sums = (*sequences.keys, SLICE, *ends), [F.sum(it).alias(it) for it in WEIGHTS]
-    moments = placed.where(~stays).groupBy(*origin, "_at").agg(*sums)
-    totals = moments.groupBy(*origin).agg(F.min("_at").alias("_at"), *sums)
+        end_times[f"_{name}_from"] = {"_until": F.col("_at") - span.last - 1}
+        end_times[f"_{name}_to"] = {"_until": F.col("_at") - span.first}
+    ends, origin = list(end_times), (*sequences.keys, SLICE)
+    sums = [F.sum(name).alias(name) for name in WEIGHTS]
+    summed = placed.groupBy(*origin, "_at").agg(*sums)
+    each_end = summed.select("*", one_row_each("_end", end_times))
+    moments = (
+        sequences.count_cuts(each_end, "_found", lambda cut: cut["_at"] <= F.col("_until"))
+        .groupBy(*origin, "_at")
+        .agg(
+            *(F.max(name).alias(name) for name in WEIGHTS),
+            *(F.max(F.when(F.col("_end") == end, F.col("_found"))).alias(end) for end in ends),
+        )
+    )
+    totals = moments.groupBy(*origin, *ends).agg(F.min("_at").alias("_at"), *sums)
+    own_and_ends = F.array(SLICE, *ends)
     seen_by = F.concat(*(F.sequence(f"_{name}_from", f"_{name}_to") for name in spans))
-    context = _sent_to(moments, F.array_except(own_and_ends, own)).unionByName(
+    return _sent_to(moments, F.array_except(own_and_ends, F.array(SLICE))).unionByName(
         _sent_to(totals, F.array_except(seen_by, own_and_ends))
     )
-    return _sent_to(placed, own).unionByName(context, allowMissingColumns=True)
 
 
 def _sent_to(entries: DataFrame, slices: Column) -> DataFrame:

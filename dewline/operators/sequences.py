@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dewline.functions.numbers import as_column
 from dewline.runtime import shuffle_partitions
 
-SLICE = "_slice"
+SLICE, LOWER_CUT, UPPER_CUT = "_slice", "_lower_cut", "_upper_cut"
 
 MIN_SLICE_ROWS_SETTING = "spark.dewline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
@@ -132,39 +132,39 @@ class Sequences:
         """Whether two cuts of one sequence are at most ``distance`` apart in an order column."""
         if self.cuts is None:
             return False
-        places = F.col("_cuts")[column]
-        gaps = F.transform(places, lambda place, number: F.get(places, number + 1) - place)
+        gaps = F.transform("_cuts", lambda cut, n: F.get("_cuts", n + 1)[column] - cut[column])
         return not self.cuts.where(F.array_min(gaps) <= distance).isEmpty()
 
-    def sliced(self, rows: DataFrame, **others: Callable[[Column], Column]) -> DataFrame:
-        """Add ``SLICE``, the number of cuts at or before each row, unless it is there already.
-
-        Each keyword adds the slice of some other place, given as a test that the cuts before that
-        place pass.
-        """
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``SLICE``, the number of cuts at or before each row, unless it is there already."""
         if SLICE in rows.columns:
             return rows
-        tests = {SLICE: lambda cut: cut <= F.col("_own"), **others}
-        counts = dict.fromkeys(tests, F.lit(0))
         if self.cuts is None:
-            return rows.withColumns(counts)
+            return rows.withColumn(SLICE, F.lit(0))
+        placed = rows.withColumn("_own", F.struct(*self.order))
+        return self.count_cuts(placed, SLICE, lambda cut: cut <= F.col("_own")).drop("_own")
+
+    def count_cuts(
+        self, rows: DataFrame, name: str, is_before: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add how many cuts lie before some place, and the ``LOWER_CUT`` and ``UPPER_CUT`` of it.
+
+        This is a binary search with one projection for each step, so that it runs as generated
+        code. Keep to one per stage: more make a method that is too long for the JVM to compile.
+        """
         if self.keys:
             searched = _lookup(rows, self.cuts, self.keys)
         else:
             searched = rows.withColumn("_cuts", self.cuts.scalar())
-
-        def advanced(name: str, stride: int) -> Column:
-            further = F.col(name) + stride
-            return F.when(tests[name](F.get("_cuts", further - 1)), further).otherwise(F.col(name))
-
-        # A binary search, with one projection for each step so that it runs as generated code.
-        searched = searched.withColumns({**counts, "_own": F.struct(*self.order)})
+        cuts, passed = F.col("_cuts"), F.col("_passed")
+        searched = searched.withColumns({"_passed": F.lit(0), "_is_cut": cuts.isNotNull()})
         for bit in reversed(range(self.most_cuts.bit_length())):
-            searched = searched.withColumns({name: advanced(name, 2**bit) for name in tests})
+            further = passed + 2**bit
+            reached = is_before(F.get(cuts, further - 1))
+            searched = searched.withColumn("_passed", F.when(reached, further).otherwise(passed))
         # The generator keeps the optimizer from copying the whole search into later filters.
-        found = F.inline(F.array(F.struct(*tests)))
-        marked = searched.withColumn("_is_cut", F.col("_cuts").isNotNull())
-        return marked.select(*rows.columns, "_is_cut", found)
+        found = F.inline(F.array(F.struct(passed, F.get(cuts, passed - 1), F.get(cuts, passed))))
+        return searched.select(*rows.columns, "_is_cut", found.alias(name, LOWER_CUT, UPPER_CUT))
 
     def scan(
         self, rows: DataFrame, *, source: DataFrame | None = None, **running: Running

@@ -6,16 +6,22 @@ from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from dewline.operators.rolling import WEIGHTS, Span, with_context
+from dewline.operators.sequences import MAX_CUTS, Sequences
 from dewline.plans.catalog import JOBS
 from dewline.plans.sql import has_sql
 from dewline.runtime import broadcast_if_small, spread
 from tests.support import setting
 
+# In bytes of bytecode. HotSpot only ever interprets longer methods.
+LONGEST_COMPILED_METHOD = 8_000
 
-def plan(rows: DataFrame) -> str:
+
+def plan(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 
@@ -82,6 +88,23 @@ def test_all_windows_along_a_history_share_one_shuffle(spark, small_data, name,
     assert steps(JOBS[name](spark, small_data)).count("Exchange") == count
 
 
+@pytest.mark.parametrize("spacing", [1, 1_000], ids=["in a burst", "far apart"])
+def test_the_most_cuts_still_give_methods_that_the_jvm_compiles(spark, spacing):
+    places = F.transform(
+        F.sequence(F.lit(1), F.lit(MAX_CUTS)),
+        lambda n: F.struct((n * spacing).alias("_at"), n.alias("id")),
+    ).cast("array<struct<_at bigint, id bigint>>")
+    cuts = spark.createDataFrame(spark.range(1).select(F.lit("a"), places).toArrow())
+    sequences = Sequences(("key",), ("_at", "id"), cuts.toDF("key", "_cuts"), MAX_CUTS)
+    rows = spark.range(9).withColumns(
+        {"key": F.col("id").cast("string"), **dict.fromkeys(("_at", *WEIGHTS), F.col("id"))}
+    )
+    entries = with_context(rows, sequences, {"before": Span(-20, -1), "after": Span(1, 20)})
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(entries, "codegen"))
+    assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
 def test_rows_that_are_too_large_are_not_broadcast(spark):
     for max_bytes, join in ((10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")):
         lookup = broadcast_if_small(spark.range(50), max_bytes)
