@@ -28,10 +28,11 @@ LINE_KEY = ("file_name", "line_no")
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the eight values and a ``verdict`` to every line that is neither blank nor a header.
 
-    A value is a double, or null if its cell is not a finite decimal. The verdict is the first of
-    cell_count, missing, not_a_number and bad_label that applies, or else ok.
+    A value is a double, or null unless it is a finite decimal in a line of eight cells. The verdict
+    is the first of cell_count, missing, not_a_number and bad_label that applies, or else ok.
     """
     cells = F.col("cells")
+    has_all_cells = F.size(cells) == len(SAMPLE_COLUMNS)
     texts = {name: cell_text(cells, position) for position, name in enumerate(SAMPLE_COLUMNS)}
     numbers = F.struct(*(decimal_value(text).alias(name) for name, text in texts.items()))
     filled = lines.where(F.col("line_text").rlike(r"\S"))
@@ -42,14 +43,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     not_numbers = [F.col(name).isNull() for name in SAMPLE_COLUMNS]
     not_whole = [~F.col(name).eqNullSafe(F.col(name).try_cast("int")) for name in CALENDAR_COLUMNS]
     verdict = (
-        F.when(F.size(cells) != len(SAMPLE_COLUMNS), "cell_count")
+        F.when(~has_all_cells, "cell_count")
         .when(reduce(or_, (text == "" for text in texts.values())), "missing")
         .when(reduce(or_, not_numbers + not_whole), "not_a_number")
         .when(binary_flag("status_flag").isNull(), "bad_label")
         .otherwise("ok")
     )
     return (
-        with_costly_column(records, "numbers", numbers)
+        with_costly_column(records, "numbers", F.when(has_all_cells, numbers))
         .withColumns({name: finite(F.col("numbers")[name]) for name in SAMPLE_COLUMNS})
         .select(*lines.columns, verdict.alias("verdict"), *SAMPLE_COLUMNS)
     )
@@ -63,8 +64,7 @@ def typed_values() -> list[Column]:
 
 def has_features() -> Column:
     """Whether a parsed line can be scored: eight cells, the first seven of them numbers."""
-    lacks_one = reduce(or_, (F.col(name).isNull() for name in FEATURE_COLUMNS))
-    return (F.col("verdict") != "cell_count") & ~lacks_one
+    return ~reduce(or_, (F.col(name).isNull() for name in FEATURE_COLUMNS))
 
 
 def has_features_and_label() -> Column:
