@@ -39,6 +39,21 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/dewline/{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new shared folder for intermediate results, to be removed when the application ends."""
+    folder = output_folder(spark, None)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from its root, so that it means the same everywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whichever file system it names."""
     file_system, location = _locate(spark, path)
