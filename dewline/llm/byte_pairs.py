@@ -1,28 +1,35 @@
 """Token ids of whole documents, exactly as the ``tokenizers`` library gives them.
 
-A byte-level tokenizer first splits text into words by a fixed pattern. Texts are therefore cut at
-places where that pattern always splits, and the library sees each distinct chunk once per task,
-which is about five times as fast. Other kinds of tokenizer get the texts uncut.
+A byte-level tokenizer first splits text into words by a fixed pattern, which takes most of its time.
+Texts are therefore cut at places where that pattern always splits, and the library sees each
+distinct chunk once per task. Chunks that are plainly one word skip the pattern too. Other kinds of
+tokenizer get the texts uncut.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
-from string import ascii_letters
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from dewline.llm.chunks import ChunkTable, cut, id_type
 from dewline.llm.ragged import Ragged, text_batches
 
 BATCH_BYTES = 4 * 2**20
-IS_LETTER = np.isin(np.arange(256), [*ascii_letters.encode()])
-IS_PUNCTUATION = np.isin(np.arange(256), [*b".,;:!?"])
+PUNCTUATION = b".,;:!?"
 # The last byte but one of each white-space character beyond ASCII, in UTF-8.
-IS_IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
+# Latin, Greek and Cyrillic letters after at most one space.
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+\z"
+# Plain words are merged many at a time, kept apart by the byte 0, which vocabularies spell like this.
+SEPARATOR_TOKEN = "Ā"
+WORDS_PER_CALL = 32
 
 
 @dataclass(frozen=True)
@@ -35,49 +42,85 @@ class DocumentEncoder:
 
     definition: str
     end_id: int
-    special_as_text: bool = False
+    special_as_text: bool
+    by_words: bool
 
     @classmethod
     def from_file(cls, path: str, end_id: int, special_as_text: bool = False) -> Self:
         """Read a ``tokenizer.json`` where the job is submitted. Executors need no copy of it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, special_as_text)
+        definition = Path(path).read_text(encoding="utf-8")
+        return cls(definition, end_id, special_as_text, _goes_by_words(Tokenizer.from_str(definition)))
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
         """Inside a task: for batches of ``doc_id`` and ``text``, the documents and their ids."""
+        # A task has one core. A pool of threads would only spin, and hoard memory while it does.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = self.special_as_text
-
-        def segment(chunks: list[str]) -> list[list[int]]:
-            return [it.ids for it in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-        table = ChunkTable(segment, id_type(max(tokenizer.get_vocab_size(), self.end_id + 1)))
-        by_words = _splits_at_word_ends(tokenizer)
+        dtype = id_type(max(tokenizer.get_vocab_size(), self.end_id + 1))
+        segment = _encode_chunks if self.by_words else _encode_each
+        table = ChunkTable(partial(segment, tokenizer, dtype), dtype)
         for batch in text_batches(batches, BATCH_BYTES):
             texts = Ragged.of_bytes(batch["text"])
-            chunks, bounds = cut(texts, _after_word(texts.values) & by_words)
-            ids, offsets = table.ids_of(chunks).joined(bounds)
-            ended = np.insert(ids, offsets[1:], self.end_id)
-            yield batch["doc_id"], Ragged(ended, offsets + np.arange(len(offsets)))
+            chunks, bounds = cut(texts, _sure_splits(texts.values) & self.by_words)
+            yield batch["doc_id"], table.ids_of(chunks).joined(bounds).ended_by(self.end_id)
+
 
+def _encode_each(tokenizer: Tokenizer, dtype: type, texts: pa.Array) -> Ragged:
+    listed = texts.to_numpy(zero_copy_only=False).tolist()
+    encodings = tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+    return Ragged.of_lists([encoding.ids for encoding in encodings], dtype)
 
-def _after_word(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed after a visible character, and punctuation after a letter."""
-    before = np.roll(data, 1)
-    may_be_wide_space = (before >= 0x80) & IS_IN_WIDE_SPACE.take(np.roll(data, 2))
-    spaced = ((data == 0x20) | (data == 0x0A)) & (before > 0x20) & ~may_be_wide_space
-    return spaced | (IS_PUNCTUATION.take(data) & IS_LETTER.take(before))
 
+def _encode_chunks(tokenizer: Tokenizer, dtype: type, chunks: pa.Array) -> Ragged:
+    is_plain = pc.match_substring_regex(chunks, PLAIN_WORD).to_numpy(zero_copy_only=False)
+    words, others = chunks.filter(is_plain), chunks.filter(~is_plain)
+    merger = Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    calls = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
+    runs = Ragged.of_bytes(words).ended_by(0).joined(calls).as_bytes(pa.string())
+    ids = _encode_each(merger, dtype, runs).values
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(SEPARATOR_TOKEN))
+    merged = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+    places = np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1
+    return Ragged.stack([merged, _encode_each(tokenizer, dtype, others)]).take(places)
 
-def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer is not None or not isinstance(splitter, pre_tokenizers.ByteLevel):
+
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes before which the pattern splits, whatever lies further away.
+
+    These are a space or line feed after a visible character, a letter after such a line feed, and
+    punctuation after a letter.
+    """
+
+    def any_of(wanted: bytes) -> np.ndarray:
+        return np.logical_or.reduce([data == byte for byte in wanted])
+
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_visible = (data > 0x20) & ~((data >= 0x80) & np.roll(any_of(IN_WIDE_SPACE), 1))
+    spaced = any_of(b" \n") & np.roll(is_visible, 1)
+    starts_line = is_letter & np.roll(spaced & any_of(b"\n"), 1)
+    return spaced | starts_line | (any_of(PUNCTUATION) & np.roll(is_letter, 1))
+
+
+def _goes_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether this is plain byte-level BPE, in which nothing spans a cut or merges a separator."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if not (isinstance(splitter, pre_tokenizers.ByteLevel) and isinstance(model, models.BPE)):
         return False
-    added_token_spans_a_cut = any(
-        token.rstrip
+    alterations = (
+        tokenizer.normalizer is not None,
+        splitter.add_prefix_space or not splitter.use_regex,
+        model.dropout or model.ignore_merges,
+        model.continuing_subword_prefix or model.end_of_word_suffix,
+        [it for it in tokenizer.get_vocab() if SEPARATOR_TOKEN in it] != [SEPARATOR_TOKEN],
+    )
+    return not any(alterations) and not any(
+        token.lstrip
+        or token.rstrip
         or token.single_word
-        or _after_word(np.frombuffer(token.content.encode(), np.uint8)).any()
+        or _sure_splits(np.frombuffer(token.content.encode(), np.uint8)).any()
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return splitter.use_regex and not splitter.add_prefix_space and not added_token_spans_a_cut

@@ -1,15 +1,15 @@
 """A table of text chunks and their token ids, which segments each distinct chunk once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dewline.llm.ragged import Ragged
+from dewline.llm.ragged import Ragged, slices_of
 
 MAX_TABLE_BYTES = 32 * 2**20
-CHUNKS_PER_CALL = 1024
+BYTES_PER_CALL = 2**16
 
 
 def id_type(vocabulary_size: int) -> type:
@@ -28,7 +28,7 @@ def cut(texts: Ragged, starts_chunk: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 class ChunkTable:
     """Remembers what ``segment`` returned. A full table starts afresh, which only costs time."""
 
-    def __init__(self, segment: Callable[[list[str]], Sequence[list[int]]], dtype: type) -> None:
+    def __init__(self, segment: Callable[[pa.Array], Ragged], dtype: type) -> None:
         self._segment, self._dtype = segment, dtype
         self._clear()
 
@@ -39,10 +39,9 @@ class ChunkTable:
         known = len(self._chunks)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._chunks, chunks]))
         self._chunks = numbered.dictionary
-        calls = range(known, len(self._chunks), CHUNKS_PER_CALL)
-        new = (self._chunks.slice(start, CHUNKS_PER_CALL).to_pylist() for start in calls)
-        segmented = (Ragged.of_lists(self._segment(part), self._dtype) for part in new)
-        self._ids = Ragged.stack([self._ids, *segmented])
+        new = self._chunks[known:]
+        calls = slices_of(pc.binary_length(new).to_numpy(), BYTES_PER_CALL)
+        self._ids = Ragged.stack([self._ids, *(self._segment(new[rows]) for rows in calls)])
         return self._ids.take(numbered.indices.to_numpy()[known:])
 
     def _clear(self) -> None:

@@ -81,6 +81,11 @@ class Ragged(NamedTuple):
         """One row for each run of rows from one of the ``bounds`` to the next."""
         return type(self)(self.values, self.offsets[bounds])
 
+    def ended_by(self, value: int) -> Self:
+        """Each row with one more value at its end."""
+        values = np.insert(self.values, self.offsets[1:], value)
+        return type(self)(values, self.offsets + np.arange(len(self.offsets)))
+
     def sums(self) -> np.ndarray:
         sums, filled = np.zeros(len(self.offsets) - 1), self.lengths > 0
         sums[filled] = np.add.reduceat(self.values, self.offsets[:-1][filled], dtype=np.float64)

@@ -143,11 +143,9 @@ class _Block(NamedTuple):
     def words_by_cell(self) -> pa.RecordBatch:
         """A row for each cell, with its words run together; a space keeps them apart."""
         cells, starts = np.unique(self.word_cells, return_index=True)
-        data, offsets = self.words
-        spaced = Ragged(np.insert(data, offsets[1:], ord(" ")), offsets + np.arange(len(offsets)))
-        words = spaced.joined(np.append(starts, len(self.word_cells))).as_bytes()
+        words = self.words.ended_by(ord(" ")).joined(np.append(starts, len(self.word_cells)))
         keys = pa.repeat(self.key, len(cells))
-        return pa.record_batch({"block": keys, "cell": cells, "words": words})
+        return pa.record_batch({"block": keys, "cell": cells, "words": words.as_bytes()})
 
 
 def _words(marked: Ragged) -> tuple[pa.Array, np.ndarray]:
@@ -161,9 +159,11 @@ def _segmented(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator
     processor = model.processor()
     lone_marker = [processor.piece_to_id(MARKER)]
 
-    def segment(words: list[str]) -> list[list[int]]:
+    def segment(words: pa.Array) -> Ragged:
         # The library puts the first marker back, unless nothing follows it.
-        return [ids or lone_marker for ids in processor.encode([word[1:] for word in words])]
+        unmarked = pc.utf8_slice_codeunits(words, 1).to_numpy(zero_copy_only=False).tolist()
+        rows = [ids or lone_marker for ids in processor.encode(unmarked)]
+        return Ragged.of_lists(rows, model.id_type)
 
     table = ChunkTable(segment, model.id_type)
     for batch in batches:
