@@ -11,7 +11,7 @@ gives four uniform numbers, and from these
 
 The sample is the term and level ``t`` with the least ``a``. As ``a`` is a random function of just
 these two, it serves as their name, and a fingerprint is one ``min`` per sample. These are reduced
-in the task that reads the text, so one row per document is all that is shuffled.
+in the task that reads the text, so one number per sample is all that is shuffled.
 """
 
 from collections.abc import Sequence
@@ -24,8 +24,10 @@ from dewline.llm.tables import whole_text
 SAMPLES = 64
 SAMPLE_DIGITS = 4
 # The least ``a`` of a document is exponential with its total weight as the rate. It exceeds this
-# many times its mean once in 500 million samples, so greater values need not be worked out.
-REACH = 20
+# many times its mean more rarely than four digits agree by chance, so no greater one is worked out.
+REACH = 12
+# Where in a 64-bit hash each uniform number lies, as its lowest bit and its number of bits.
+UNIFORM_BITS = {"u1": (0, 20), "u2": (20, 20), "u3": (40, 12), "u4": (52, 12)}
 
 
 def word_weights(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -51,23 +53,38 @@ def word_weights(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame
 def weighted_fingerprints(weights: DataFrame, samples: int = SAMPLES) -> DataFrame:
     """The fields of each ``key`` and its ``fingerprint``, four hexadecimal digits per sample.
 
-    A row of ``weights`` has the struct ``key``, a ``term``, its positive ``weight``, which may be a
-    fraction, and the ``total`` weight of the key's terms. A repeated term counts with its greatest.
+    A row of ``weights`` has the struct ``key``, a ``term``, its ``weight``, which may be a fraction,
+    and the ``total`` weight of the key's terms. A term counts once, and only if its weight is above 0.
     """
-    terms = weights.selectExpr(
-        "key",
-        "xxhash64(term) AS seed",
-        "double(weight) AS weight",
-        f"try_divide({REACH}D, total) AS reach",
-    )
     names = weights.schema["key"].dataType.names
-    fields = [F.col("key")[name].alias(f"key{number}") for number, name in enumerate(names)]
-    named = (
-        f"substr(hex(xxhash64(min({_draw(sample)})) | -65536), -{SAMPLE_DIGITS})"
-        for sample in range(samples)
+    key = [f"key{number}" for number in range(len(names))]
+    uniforms = (
+        f"((shiftright(bits, {shift}) & {2**width - 1}) + 0.5D) * {2.0**-width!r}D AS {name}"
+        for name, (shift, width) in UNIFORM_BITS.items()
+    )
+    # With beta put in, a = c u2 exp(-r t). Since c >= 1 - u3 u4, this bound needs no logarithm.
+    at_least = "(1 - u3 * u4) * u2 * if(weight * u2 < 1, 1D, u1 / weight)"
+    level = "floor(ln(u1 / weight) / ln(u1 * u2))"
+    discount = f"if(weight >= 1 AND weight * u2 < 1, 1D, exp(ln(u1 * u2) * {level}))"
+    least = (
+        weights.where("weight > 0")
+        .selectExpr("key.*", "xxhash64(term)", "double(weight)", f"try_divide({REACH}D, total)")
+        .toDF(*key, "seed", "weight", "reach")
+        .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
+        .withColumn("bits", F.expr("xxhash64(seed ^ sample)"))
+        .selectExpr("*", *uniforms)
+        .where(f"{at_least} < reach")
+        .groupBy(*key, "sample")
+        .agg(F.expr(f"min(-ln(u3 * u4) * u2 * {discount}) AS a"))
     )
-    fingerprint = F.expr(f"lower(concat({', '.join(named)}))")
-    return terms.groupBy(*fields).agg(fingerprint).toDF(*names, "fingerprint")
+    by_sample = F.map_from_entries(F.collect_list(F.struct("sample", F.hash("a"))))
+
+    def digits(sample: Column) -> Column:
+        return F.right(F.hex(F.xxhash64(F.col("drawn")[sample])), F.lit(SAMPLE_DIGITS))
+
+    fingerprint = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(samples)), digits), "")
+    drawn = least.groupBy(*key).agg(by_sample.alias("drawn"))
+    return drawn.select(*key, F.lower(fingerprint)).toDF(*names, "fingerprint")
 
 
 def fingerprints(
@@ -90,17 +107,3 @@ def likeness(one: Column | str, other: Column | str) -> Column:
         lambda at: F.substring(one, at, SAMPLE_DIGITS) == F.substring(other, at, SAMPLE_DIGITS),
     )
     return F.when(F.isnotnull(other), F.array_size(agreeing) / F.array_size(starts))
-
-
-def _draw(sample: int) -> str:
-    """SQL for a term's ``a``, or null where a bound without logarithms puts it out of reach."""
-    bits = f"xxhash64(seed ^ {sample}L)"
-    u1, u2, u3, u4 = (
-        f"(((shiftright({bits}, {shift}) & {2**width - 1}) + 0.5D) * {2.0**-width!r}D)"
-        for shift, width in ((0, 20), (20, 20), (40, 12), (52, 12))
-    )
-    at_least = f"(1 - {u3} * {u4}) * {u2} * if(weight * {u2} < 1, 1D, {u1} / weight)"
-    level = f"floor(ln({u1} / weight) / ln({u1} * {u2}))"
-    at_level_zero = f"weight >= 1 AND weight * {u2} < 1"
-    a = f"-ln({u3} * {u4}) * {u2} * if({at_level_zero}, 1D, pow({u1} * {u2}, {level}))"
-    return f"if({at_least} < reach, {a}, NULL)"
