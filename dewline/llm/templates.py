@@ -180,7 +180,7 @@ def _article(page: Node, slots: dict[Node, Slot], constant_from: float) -> set[B
                 yield from content(child)
 
     blocks = set(content(root))
-    if blocks and not any(node.tag == "h1" for node in root.walk()):
+    if blocks and not _has_headline(root):
         titles = (it for it in page.walk() if it.tag == "h1" and not _is_template(slots[it], True))
         first = min(blocks)
         blocks.update(sorted(it for title in titles for it in content(title) if it < first)[-1:])
@@ -198,16 +198,27 @@ def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
     def weight(node: Node) -> float:
         return slots[node].weight()
 
+    def is_part(node: Node, siblings: Sequence[Node]) -> bool:
+        """Unnamed boxes side by side are columns of the layout, if they are at the top or titled."""
+        is_column = node.tag in ("div", "td") and not node.names
+        is_column &= node in page.children or _has_headline(node)
+        alike = any((it.tag, it.names) == (node.tag, node.names) for it in siblings)
+        return (alike and not is_column) or any(it.tag == TEXT for it in siblings)
+
     declared = [node for node in page.walk() if node.tag in ("article", "main")]
-    titled = [node for node in declared if any(below.tag == "h1" for below in node.walk())]
+    titled = [it for it in declared if it.tag == "article" and _has_headline(it)]
     node = max(titled or [it for it in declared if it.tag == "main"] or [page], key=weight)
     while node.children and node.tag != "article":
         heaviest = max(node.children, key=weight)
         others = [it for it in node.children if it is not heaviest]
-        others = [it for it in others if not _is_template(slots[it], True)]
-        parts = (it.tag == TEXT or (it.tag, it.names) == (heaviest.tag, heaviest.names) for it in others)
-        is_part = any(parts) and (node is not page or heaviest.tag != "div" or bool(heaviest.names))
-        if heaviest.tag in (TEXT, "h1") or is_part or weight(heaviest) < sum(map(weight, others)):
+        others = [it for it in others if not _is_template(slots[it], compare=True)]
+        if heaviest.tag in (TEXT, "h1") or weight(heaviest) < sum(map(weight, others)):
+            break
+        if heaviest.tag != "article" and is_part(heaviest, others):
             break
         node = heaviest
     return node
+
+
+def _has_headline(node: Node) -> bool:
+    return any(below.tag == "h1" for below in node.walk())
