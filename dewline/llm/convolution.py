@@ -17,10 +17,9 @@ from dewline.llm.labelled import Sample, probability, visiting_order
 from dewline.llm.ragged import Ragged
 
 WIDTHS = (1, 2, 3)
-FILTERS_PER_WIDTH = 8
-DIMENSIONS = 8
+DIMENSIONS = FILTERS_PER_WIDTH = 8
 BUCKET_BITS = 19
-STEM_LENGTH = 5
+STEM_LENGTH = 4
 GAP = max(WIDTHS) - 1
 # The bucket of the gaps between texts. Its embedding stays zero.
 NO_WORD = 2**BUCKET_BITS
@@ -29,9 +28,11 @@ WINDOW_WORDS = 2**13
 PASSES = 3
 MIN_STEPS = 3_000
 LEARNING_RATE = 0.05
-EMBEDDING_LEARNING_RATE = 0.01
+EMBEDDING_LEARNING_RATE = 0.03
 # How many standard errors a word's association with label 1 must exceed to count from the start.
 CONFIDENCE = 3.0
+# Buckets in this many documents start with a little noise, so that phrases of them can be found.
+COMMON_FROM = 20
 
 # Letters, marks and digits. Beyond the blocks of punctuation, every character counts as a letter.
 IN_WORD = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in range(0x3042)])
@@ -45,15 +46,13 @@ class ConvolutionalModel:
 
     embeddings: np.ndarray
     filters: np.ndarray
-    filter_bias: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
         pooled = np.vstack([self._pooled(_buckets(batch)) for batch in in_batches(texts)])
-        active = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
-        return probability((active * self.output).sum(axis=1) + self.bias)
+        return probability((pooled.astype(np.float64) * self.output).sum(axis=1) + self.bias)
 
     def windows(self, buckets: np.ndarray) -> np.ndarray:
         """For each word, its embedding and those of the words after it, side by side."""
@@ -80,17 +79,18 @@ def fit_convolution(sample: Sample, seed: int = 0) -> ConvolutionalModel:
     """Stochastic gradient descent on the cross-entropy, one document per step.
 
     Pooling passes a gradient to a few words only, so from a random start the network learns its
-    sample by heart before it meets the words that matter. The first dimension of the embeddings
-    therefore starts at each bucket's association with label 1. Without examples, scores are low.
+    sample by heart before it meets the words that matter. Each bucket's embedding therefore starts
+    with its association with label 1 in one dimension, and each narrow filter on one dimension, so
+    that the evidence of different words adds up. Without examples, all scores are low.
     """
     random = np.random.default_rng(seed)
     texts = [text for batch in in_batches(sample.texts) for text in _buckets(batch).rows()]
-    embeddings = np.zeros((NO_WORD + 1, DIMENSIONS), np.float32)
-    embeddings[:NO_WORD, 0] = _association(texts, sample.labels)[:NO_WORD]
-    filters = (random.normal(0, 0.1, REACH.shape) * REACH).astype(np.float32)
-    filters[::2, 0] += 0.5
-    output = np.resize(np.float32([0.3, -0.1]), len(filters))
-    model = ConvolutionalModel(embeddings, filters, np.zeros_like(output), output, np.float32([-3]))
+    filters = (random.normal(0, 0.3, REACH.shape) * REACH).astype(np.float32)
+    filters[:DIMENSIONS, :DIMENSIONS] += 2 * np.eye(DIMENSIONS)
+    output = np.resize(np.float32([0.5, -0.5]), len(filters))
+    output[:DIMENSIONS] = 1.5
+    embeddings = _first_embeddings(texts, sample.labels, random)
+    model = ConvolutionalModel(embeddings, filters, output, bias=np.float32([-3]))
     steps = max(MIN_STEPS, PASSES * len(texts))
     for step, example in enumerate(visiting_order(len(texts), steps, random)):
         _descend(model, texts[example], int(sample.labels[example]), 1 - step / steps)
@@ -101,7 +101,7 @@ def _descend(model: ConvolutionalModel, buckets: np.ndarray, label: int, pace: f
     windows = model.windows(buckets)
     responses = model.filters @ windows.T
     places = responses.argmax(axis=1)
-    active = np.maximum(responses.max(axis=1) + model.filter_bias, 0)
+    active = np.maximum(responses.max(axis=1), 0)
     error = pace * (probability(active @ model.output + model.bias) - label)
     by_filter = (error * model.output * (active > 0))[:, None]
 
@@ -110,13 +110,14 @@ def _descend(model: ConvolutionalModel, buckets: np.ndarray, label: int, pace: f
     np.subtract.at(model.embeddings, seen, EMBEDDING_LEARNING_RATE * by_word)
     model.embeddings[NO_WORD] = 0
     model.filters[:] -= LEARNING_RATE * by_filter * windows[places] * REACH
-    model.filter_bias[:] -= LEARNING_RATE * by_filter[:, 0]
     model.output[:] -= LEARNING_RATE * error * active
     model.bias[:] -= LEARNING_RATE * error
 
 
-def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """By bucket, how far the Wilson lower bound on its share of label 1 exceeds the overall one."""
+def _first_embeddings(
+    texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Association is how far the Wilson lower bound on the share of label 1 exceeds its overall one."""
     counts = np.zeros((2, NO_WORD + 1))
     for buckets, label in zip(texts, labels):
         counts[label, buckets] += 1
@@ -124,7 +125,12 @@ def _association(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     spread = CONFIDENCE * np.sqrt(hits * counts[0] / np.maximum(total, 1) + CONFIDENCE**2 / 4)
     at_least = (hits + CONFIDENCE**2 / 2 - spread) / (total + CONFIDENCE**2)
     overall = (labels.sum() + 1) / (len(labels) + 2)
-    return np.maximum(at_least - overall, 0) / (1 - overall)
+    embeddings, buckets = np.zeros((NO_WORD + 1, DIMENSIONS), np.float32), np.arange(NO_WORD + 1)
+    common = np.flatnonzero(total >= COMMON_FROM)
+    embeddings[common] = random.normal(0, 0.03, (len(common), DIMENSIONS))
+    embeddings[buckets, buckets % DIMENSIONS] += np.maximum(at_least - overall, 0) / (1 - overall)
+    embeddings[NO_WORD] = 0
+    return embeddings
 
 
 def _buckets(texts: Sequence[str]) -> Ragged:
