@@ -7,6 +7,7 @@ logarithm of how much likelier the random chain finds it. Training and scoring a
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +31,7 @@ class RandomnessModel:
 
     def score(self, token: Column) -> Column:
         """The token's log-likelihood ratio in nats: above 0 it is likelier random than ordinary."""
-        listed = ",".join(f"{ratio:.2f}" for ratio in self.log_ratios)
-        ratios = F.split(F.lit(listed), ",").cast("array<double>")
+        ratios = F.lit(np.round(self.log_ratios, 2))
 
         def terms(characters: Column) -> Column:
             return F.transform(characters, lambda _, at: ratios[_transition(characters, at)])

@@ -58,15 +58,12 @@ def replaced(text: Column, spans: Column, replacement: str) -> Column:
     """
 
     def kept(characters: Column, found: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            own = F.transform(F.sequence(start, stop - 1), lambda at: characters[at])
+            return F.when(start < stop, F.array_join(own, "")).otherwise("")
+
         resumes = F.array_prepend(running(found["end"], F.greatest), 0)
-        stops = F.array_append(found["start"], F.size(characters))
-        gaps = F.zip_with(
-            resumes,
-            stops,
-            lambda start, stop: F.array_join(
-                F.slice(characters, start + 1, F.greatest(stop - start, F.lit(0))), ""
-            ),
-        )
+        gaps = F.zip_with(resumes, F.array_append(found["start"], F.size(characters)), between)
         return F.filter(gaps, lambda gap, at: (gap != "") | (at == 0) | (at == F.size(found)))
 
     def rewritten(found: Column) -> Column:
