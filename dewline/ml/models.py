@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from dewline.folders import new_version, path_exists, resolve
 from dewline.functions.thresholds import predicted_class
-from dewline.ml.binning import fit_binned, is_worth_binning
 from dewline.operators.documents import MODEL_NAMES
 from dewline.operators.training_lines import CALENDAR_COLUMNS, FEATURE_COLUMNS
 from dewline.runtime import concurrently
@@ -24,6 +23,9 @@ SEED = 42
 # Declares both classes, so that a forest gives two probabilities even if only one class occurs.
 # Logistic regression must not be told: it would then take any constant label for class 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Boosting passes over all rows for each level of each tree. Rows remember their node in between, and
+# checkpoints in the shared folder keep a lost executor from sending the fit back to its start.
+MANY_PASSES = {"cacheNodeIds": True, "checkpointInterval": 10}
 
 type Models = Mapping[str, PipelineModel]
 
@@ -52,18 +54,15 @@ class ModelSpec:
         return replace(self, settings={**self.settings, **settings})
 
     def examples(self, rows: DataFrame) -> DataFrame:
-        """The features, the label and the weight of ``rows``, as the learner expects them."""
+        """The features and the label of ``rows``, as the learner expects them."""
         metadata = BINARY_LABEL if self.learner is RandomForestClassifier else {}
         label = F.col(self.label).cast("double").alias("label", metadata=metadata)
-        return rows.select(*self.features, label, F.lit(1.0).alias("weight"))
+        return rows.select(*self.features, label)
 
     def fit(self, rows: DataFrame) -> PipelineModel:
         """Fit on ``rows``, which must have no nulls. The saved pipeline names its own inputs."""
-        examples, learner = self.examples(rows), self.learner(**self.settings)
-        if isinstance(learner, GBTRegressor) and is_worth_binning(examples):
-            return fit_binned(examples, self.features, learner)
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        return Pipeline(stages=[assembler, learner]).fit(examples)
+        return Pipeline(stages=[assembler, self.learner(**self.settings)]).fit(self.examples(rows))
 
 
 STATUS = ModelSpec(
@@ -85,7 +84,7 @@ HUMIDITY = ModelSpec(
     label="humidity",
     features=("temperature", *CALENDAR_COLUMNS, "humidity_change_rate", "avg_temp_last_5min"),
     learner=GBTRegressor,
-    settings={"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "seed": SEED},
+    settings={"maxIter": 20, "maxDepth": 5, "stepSize": 0.1, "seed": SEED, **MANY_PASSES},
 )
 FULL_MODELS = (STATUS, ANOMALY, HUMIDITY)
 

@@ -6,12 +6,12 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.folders import resolve
-from dewline.ml.binning import MIN_BINNED_ROWS_SETTING
 from dewline.ml.models import ANOMALY, STATUS, ModelUnavailableError, load_models, score
 from dewline.ml.online import OnlineLogistic
 from dewline.ml.samples import with_labels
@@ -22,7 +22,7 @@ from dewline.plans.features.jobs import train_test_split
 from dewline.plans.sql import result_sql
 from dewline.plans.training import jobs
 from dewline.plans.training.inputs import usable_samples
-from tests.support import assert_same_rows, column, run_sql, setting, table, write_tables
+from tests.support import assert_same_rows, column, run_sql, table, write_tables
 
 
 def frame(rows: DataFrame) -> pd.DataFrame:
@@ -117,16 +117,12 @@ def test_the_humidity_model_beats_a_line_and_ends_its_boosting_curve(spark, flee
     assert list(curve.index[curve.is_best]) == [curve.test_rmse.idxmin()]
 
 
-def test_boosting_on_binned_rows_is_as_good_as_on_all_rows(spark, fleet_data, tmp_path):
-    on_rows = frame(jobs.humidity_boosting_curve(spark, fleet_data))
-    with setting(spark, MIN_BINNED_ROWS_SETTING, "1"):
-        on_bins = frame(jobs.humidity_boosting_curve(spark, fleet_data))
-        scored = jobs.humidity_model_holdout(spark, fleet_data, model_dir=str(tmp_path))
-    assert on_bins.train_rmse.is_monotonic_decreasing
-    assert list(on_bins.test_rmse) == pytest.approx(list(on_rows.test_rmse), rel=0.01)
-
+def test_the_saved_humidity_model_is_boosted_trees_on_the_plain_rows(spark, fleet_data, tmp_path):
+    scored = jobs.humidity_model_holdout(spark, fleet_data, model_dir=str(tmp_path))
     saved = load_models(spark, str(tmp_path), ["humidity"])
-    assert isinstance(saved["humidity"].stages[0], Bucketizer)
+    assembler, trees = saved["humidity"].stages
+    assert isinstance(assembler, VectorAssembler) and isinstance(trees, GBTRegressionModel)
+    assert trees.getNumTrees == 20 and not trees.isSet(trees.weightCol)
     again = frame(score(usable_samples(spark, fleet_data), saved))
     assert again.humidity_prediction.equals(frame(scored).prediction)
 
