@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from dewline.functions.numbers import as_column, floor_divide
 from dewline.functions.times import TimeRange, epoch_micros, from_epoch_micros, time_literal
 
-# Longest range of a series, in windows. It bounds the size of every array built here.
-MAX_WINDOWS = 10_000
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -25,9 +22,7 @@ class Grid:
 
     @classmethod
     def over(cls, period: TimeRange, step: int) -> "Grid":
-        """The same grid for every row. Refuses a range of more than ``MAX_WINDOWS`` steps."""
-        if period.length > MAX_WINDOWS * step:
-            raise ValueError(f"the range spans over {MAX_WINDOWS} windows; use longer ones")
+        """The same grid for every row."""
         start, stop = (epoch_micros(time_literal(end)) for end in (period.start, period.stop))
         return cls(start, stop, F.lit(step))
 

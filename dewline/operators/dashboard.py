@@ -27,6 +27,7 @@ from dewline.operators.points import current_values, dashboard_writes, field_val
 
 CHARTED_FIELDS = ("temperature", "humidity", "anomaly_prediction")
 RESOLUTIONS = ("1m", "5m", "15m", "1h")
+CHUNK_WINDOWS = 4_096
 ANOMALY_DETAILS = (*CHARTED_FIELDS, "location", "status_flag")
 CORRELATED_FIELDS = (*CHARTED_FIELDS, "humidity_prediction")
 CORRELATIONS = {
@@ -69,21 +70,31 @@ def sensor_overview(writes: DataFrame, period: TimeRange) -> DataFrame:
 def trends(
     writes: DataFrame, period: TimeRange, resolution: str, sensor_id: str | None = None
 ) -> DataFrame:
-    """One row per sensor and window; a window without a value repeats the previous mean."""
+    """One row per sensor and window; a window without a value repeats the previous mean.
+
+    Only windows with points are shuffled. Each then emits the empty ones that follow it, and a
+    sensor's first one also those before, a chunk at a time, so the range may be of any length.
+    """
     grid = Grid.over(period, parse_resolution(resolution))
-    lines = (dense_series(it, grid.size, fill_previous=True).alias(it) for it in CHARTED_FIELDS)
+    filled, chunk, slot = F.col("filled"), F.col("chunk"), F.col("slot")
+    in_order = Window.partitionBy("sensor_id").orderBy(filled)
+    reach = {
+        "first": F.when(F.row_number().over(in_order) > 1, filled).otherwise(0),
+        "last": F.coalesce(F.lead(filled).over(in_order), grid.size) - 1,
+    }
+    carried = {field: F.last(field, ignorenulls=True).over(in_order) for field in CHARTED_FIELDS}
     return (
         pivot(dashboard_writes(writes, period, sensor_id=sensor_id), CHARTED_FIELDS)
-        .groupBy("sensor_id", grid.slot_of(epoch_micros("event_time")).alias("slot"))
+        .groupBy("sensor_id", grid.slot_of(epoch_micros("event_time")).alias("filled"))
         .agg(*_means(CHARTED_FIELDS))
-        .groupBy("sensor_id")
-        .agg(*(collect_slots(field).alias(field) for field in CHARTED_FIELDS))
-        .select("sensor_id", grid.slots.alias("slot"), *lines)
-        .select("sensor_id", F.inline(F.arrays_zip("slot", *CHARTED_FIELDS)))
+        .withColumns({**reach, **carried})
+        .withColumn("chunk", F.explode(F.sequence("first", "last", F.lit(CHUNK_WINDOWS))))
+        .withColumn("slot", F.explode(F.sequence(chunk, F.least(chunk + CHUNK_WINDOWS - 1, "last"))))
+        .withColumns({field: F.when(slot >= filled, F.col(field)) for field in CHARTED_FIELDS})
         .select(
             "sensor_id",
-            from_epoch_micros(grid.start_of(F.col("slot"))).alias("window_start"),
-            from_epoch_micros(grid.stop_of(F.col("slot"))).alias("window_end"),
+            from_epoch_micros(grid.start_of(slot)).alias("window_start"),
+            from_epoch_micros(grid.stop_of(slot)).alias("window_end"),
             "temperature",
             "humidity",
             F.col("anomaly_prediction").alias("anomaly_score"),

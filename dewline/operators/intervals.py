@@ -15,29 +15,27 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import ceil_to, floor_divide, floor_to
 from dewline.functions.times import ALL_TIME, DAY, HOUR, MILLISECOND, MINUTE, SECOND, epoch_micros
-from dewline.operators.frames import lookup_join
+from dewline.operators.frames import lookup_join, salted_join
 
 # Each tile size, in microseconds, with the size of the tile that encloses it.
 TILE_SIZES = tuple(pairwise((1, MILLISECOND, SECOND, MINUTE, HOUR, DAY, ALL_TIME)))
 
 
 def interval_means(
-    intervals: DataFrame, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
+    intervals: DataFrame, rows: DataFrame, keys: Sequence[str], values: Sequence[str], salt_by: str
 ) -> DataFrame:
     """Mean of each of ``values`` over the rows of an interval's key that lie in the interval.
 
     ``intervals`` has ``keys`` and the epoch microseconds ``from_us`` (included) and ``to_us``
     (excluded); its other columns identify the interval and are returned. ``rows`` has ``keys``,
     ``event_time`` and ``values``. An interval without rows is left out, and one whose rows hold
-    only nulls has null means.
+    only nulls has null means. Intervals that want the same tiles are shared out by ``salt_by``.
     """
     identity = [name for name in intervals.columns if name not in ("from_us", "to_us")]
-    # Spark does not count exploded rows in its size estimates, and would broadcast a large side.
-    tiles = _tiles(rows, _cut_hours(intervals, keys), keys, values).hint("merge")
+    tiles = _tiles(rows, _cut_hours(intervals, keys), keys, values)
     means = (F.try_divide(F.sum(f"_sum_{it}"), F.sum(f"_count_{it}")).alias(it) for it in values)
     return (
-        _stretches(intervals)
-        .join(tiles, ["_outer", "_outer_size", *keys])
+        salted_join(_stretches(intervals), tiles, ["_outer", "_outer_size", *keys], salt_by)
         .where((F.col("_tile") >= F.col("_from")) & (F.col("_tile") < F.col("_to")))
         .groupBy(*identity)
         .agg(*means)

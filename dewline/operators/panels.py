@@ -98,17 +98,31 @@ def humidity_against_prediction(documents: DataFrame) -> DataFrame:
 
 
 def hourly_temperatures(documents: DataFrame) -> DataFrame:
-    """Hourly temperature of each sensor, with the times of that hour's anomalous readings."""
-    anomaly_times = F.sort_array(F.collect_list(F.when(is_anomalous(), F.col("event_time"))))
+    """Hourly temperature of each sensor, with the times of that hour's anomalous readings.
+
+    Readings are counted by moment first, so a burst is a single entry until the array is written.
+    """
+    moments = F.collect_list(F.when(F.col("anomalies") > 0, F.struct("event_time", "anomalies")))
+    repeated = F.transform(
+        F.sort_array(moments), lambda it: F.array_repeat(it.event_time, it.anomalies.cast("int"))
+    )
     return (
         placed_documents(documents)
+        .groupBy("sensor_id", "event_time")
+        .agg(
+            F.count("*").alias("readings"),
+            F.count("temperature").alias("measured"),
+            F.sum("temperature").alias("total"),
+            F.max("temperature").alias("highest"),
+            F.count_if(is_anomalous()).alias("anomalies"),
+        )
         .groupBy("sensor_id", floor_time("event_time", HOUR).alias("hour_start"))
         .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.max("temperature").alias("max_temperature"),
-            F.count_if(is_anomalous()).alias("anomaly_count"),
-            anomaly_times.alias("anomaly_times"),
+            F.sum("readings").alias("reading_count"),
+            F.try_divide(F.sum("total"), F.sum("measured")).alias("avg_temperature"),
+            F.max("highest").alias("max_temperature"),
+            F.sum("anomalies").alias("anomaly_count"),
+            F.flatten(repeated).alias("anomaly_times"),
         )
     )
 

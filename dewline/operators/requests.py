@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide, floor_to
-from dewline.functions.series import MAX_WINDOWS, Grid, collect_slots, dense_series
+from dewline.functions.series import Grid, collect_slots, dense_series
 from dewline.functions.times import DAY, HOUR, TimeRange, epoch_micros, resolution_length
 from dewline.operators.dashboard import CHARTED_FIELDS
 from dewline.operators.frames import salted_join
 from dewline.operators.intervals import interval_means
 from dewline.operators.points import current_values, dashboard_writes, pivot
-from dewline.runtime import materialize, shuffle_partitions
+from dewline.runtime import MAX_BROADCAST_HASHES, materialize, shuffle_partitions
 
 # What a request means when it leaves a parameter out.
 DEFAULT_HOURS = 24
@@ -20,6 +20,8 @@ DEFAULT_DAYS = 7
 DEFAULT_RESOLUTION = "15m"
 DEFAULT_FIELD = "temperature"
 
+# Logged requests that ask for more than this are answered as invalid or refused.
+MAX_WINDOWS = 10_000
 MAX_COMPARISON_DAYS = 400
 WEEK = 7 * DAY
 SERIES = ("sensor_id", "field_name")
@@ -50,6 +52,16 @@ def _period(asked: DataFrame) -> TimeRange | None:
         return None
 
 
+def _wanted_writes(asked: DataFrame, writes: DataFrame, **equal_to: Sequence[str]) -> DataFrame:
+    """The writes in the requests' period and, if few sensors are asked for, only theirs."""
+    in_period = dashboard_writes(writes, _period(asked), **equal_to)
+    sensors = asked.select(F.xxhash64("sensor_id").alias("_wanted")).distinct()
+    if sensors.count() > MAX_BROADCAST_HASHES:
+        return in_period
+    is_wanted = F.xxhash64("sensor_id") == F.col("_wanted")
+    return in_period.join(F.broadcast(sensors), is_wanted, "left_semi")
+
+
 def _window_means(
     asked: DataFrame, slots: Column, rows: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -62,7 +74,7 @@ def _window_means(
         grid.start_of(slot).alias("from_us"),
         grid.stop_of(slot).alias("to_us"),
     )
-    return interval_means(windows, rows, keys, values)
+    return interval_means(windows, rows, keys, values, salt_by="request_id")
 
 
 def _inner_hour_means(asked: DataFrame, points: DataFrame) -> DataFrame:
@@ -104,7 +116,7 @@ def answer_trends(requests: DataFrame, writes: DataFrame) -> DataFrame:
     )
     asked = _shared_out(logged)
     served = asked.where("valid")
-    readings = pivot(dashboard_writes(writes, _period(served)), CHARTED_FIELDS)
+    readings = pivot(_wanted_writes(served, writes), CHARTED_FIELDS)
     grid = _own_grid()
     means = (
         _window_means(served, grid.slots, readings, ["sensor_id"], CHARTED_FIELDS)
@@ -149,7 +161,7 @@ def answer_comparisons(comparisons: DataFrame, writes: DataFrame) -> DataFrame:
         *_grid_columns(F.col("lookback_days") * DAY, F.lit(HOUR)),
     )
     asked = _shared_out(served)
-    points = current_values(dashboard_writes(writes, _period(asked), field_name=CHARTED_FIELDS))
+    points = current_values(_wanted_writes(asked, writes, field_name=CHARTED_FIELDS))
     grid = _own_grid()
     means = (
         _window_means(asked, F.array(F.lit(0), grid.size - 1), points, SERIES, ["value"])

@@ -59,10 +59,17 @@ def test_trend_windows_are_clipped_and_gaps_repeat_the_last_mean(spark, data):
     assert lines["temperature"] == [None, 15.0, 15.0, 45.0]
 
 
-@pytest.mark.parametrize(("resolution", "complaint"), [("15", "resolution"), ("1s", "windows")])
-def test_a_malformed_or_too_fine_resolution_is_refused(spark, data, resolution, complaint):
-    with pytest.raises(ValueError, match=complaint):
-        jobs.sensor_trends(spark, data, resolution=resolution)
+def test_a_malformed_resolution_is_refused(spark, data):
+    with pytest.raises(ValueError, match="resolution"):
+        jobs.sensor_trends(spark, data, resolution="15")
+
+
+def test_no_range_is_too_long_for_its_resolution(spark, data):
+    week = jobs.sensor_trends(spark, data, now=at(days=4), hours=168, resolution="1m", sensor_id="a")
+    line = [None] * 4_320 + [10.0] + [20.0] * 129 + [45.0] * 50 + [500.0] * 5_580
+    assert column(week, "temperature", "window_start") == line
+    series = jobs.historical_comparison(spark, data, days=420, fields="temperature").collect()
+    assert [len(row.means) for row in series] == [10_080] * 2
 
 
 def test_the_anomaly_threshold_is_inclusive_and_the_limit_keeps_the_newest(spark, data):

@@ -157,6 +157,7 @@ def test_means_over_arbitrary_intervals(spark):
         small_frame(spark, timed, "key string, event_time timestamp_ntz, value double"),
         ["key"],
         ["value"],
+        salt_by="n",
     )
     expected = [
         {"n": n, "key": key, "value": mean(inside)}
