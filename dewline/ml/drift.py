@@ -2,57 +2,87 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dewline.functions.numbers import is_finite
 from dewline.operators.frames import one_row_each
 
-# Width of each feature's bins. Calendar features are left out: on any one day they always differ.
-BIN_WIDTHS = {
-    "temperature": 4.0,
-    "humidity": 4.0,
-    "temp_change_rate": 0.25,
-    "humidity_change_rate": 0.25,
-    "avg_temp_last_5min": 4.0,
-}
-# The outermost bin on each side takes all values beyond it, which bounds a histogram's size.
-OUTERMOST_BIN = 32
+# Calendar features are left out: on any one day they always differ.
+FEATURES = (
+    "temperature",
+    "humidity",
+    "temp_change_rate",
+    "humidity_change_rate",
+    "avg_temp_last_5min",
+)
+BINS = 10
+# Values are counted in hundredths, as devices send them. The outermost count takes all beyond it,
+# which bounds the table of counts; the outer bins are open anyway.
+TICKS_PER_UNIT = 100
+OUTERMOST_TICK = 100_000
 # The least share that a bin is taken to have, so that an empty one gives a finite index.
 LEAST_SHARE = 1e-4
 # The customary readings of the population stability index, with the value from which each applies.
-DRIFT_LEVELS = {"major": 0.25, "moderate": 0.1}
+DRIFT_LEVELS = {"major": 0.25, "moderate": 0.1, "none": 0.0}
 
 
 def daily_drift(samples: DataFrame, readings: DataFrame) -> DataFrame:
-    """Population stability index of each feature of ``readings`` on each ``arrival_date``."""
-    shifts = F.map_values(F.map_zip_with("shares", "learned", _shift))
-    stability_index = F.aggregate(shifts, F.lit(0.0), lambda total, shift: total + shift)
+    """Population stability index of each feature of ``readings`` on each ``arrival_date``.
+
+    The bins are the deciles of ``samples``. Only finite values are binned, and the others make up
+    the ``missing_share``. Without any on either side, the index and its level are null.
+    """
+    bin_no = F.size(F.filter("edges", lambda edge: edge < F.col("tick")))
+    counts = (F.sum(F.when(F.col("bin_no") == number, F.col("n"))) for number in range(BINS))
+    sent = F.sum(F.when(F.isnotnull("tick"), F.col("n")))
+    shifts = F.zip_with("shares", "learned", _shift)
+    index = F.aggregate(shifts, F.lit(0.0), lambda total, shift: total + shift)
     levels = (F.when(F.col("stability_index") >= least, it) for it, least in DRIFT_LEVELS.items())
-    one_row_per_feature = _histograms(samples, []).selectExpr("feature", "shares AS learned")
     return (
-        _histograms(readings, ["arrival_date"])
-        .join(F.broadcast(one_row_per_feature), "feature")
-        .withColumn("stability_index", stability_index)
-        .withColumn("drift", F.coalesce(*levels, F.lit("none")))
-        .select("arrival_date", "feature", "reading_count", "stability_index", "drift")
+        _ticks(readings, ["arrival_date"])
+        .join(F.broadcast(_deciles(samples)), "feature", "left")
+        .withColumn("bin_no", F.when(F.isnotnull("tick"), bin_no))
+        .groupBy("arrival_date", "feature", "learned")
+        .agg(
+            F.sum("n").alias("reading_count"),
+            (1 - F.zeroifnull(sent) / F.sum("n")).alias("missing_share"),
+            F.array(*(count / sent for count in counts)).alias("shares"),
+        )
+        .withColumn("stability_index", F.when(F.col("missing_share") < 1, index))
+        .withColumn("drift", F.coalesce(*levels))
+        .drop("learned", "shares")
     )
 
 
-def _shift(bin_no: Column, share: Column, learned: Column) -> Column:
+def _shift(share: Column, learned: Column) -> Column:
     share, learned = (F.greatest(it, F.lit(LEAST_SHARE)) for it in (share, learned))
     return (share - learned) * F.log(share / learned)
 
 
-def _histograms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and feature, with ``shares``, a map from each bin to its share of rows."""
-    in_widths = {name: {"place": F.col(name) / width} for name, width in BIN_WIDTHS.items()}
-    bin_no = F.floor(F.greatest(F.least("place", F.lit(OUTERMOST_BIN)), F.lit(-OUTERMOST_BIN)))
-    counts = F.map_from_entries(F.collect_list(F.struct("bin_no", "count")))
+def _ticks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How often each feature has each ``tick``, which is null for a value that is missing."""
+    values = {name: {"value": F.col(name)} for name in FEATURES}
+    ticks = F.least(F.col("value") * TICKS_PER_UNIT + 0.5, F.lit(OUTERMOST_TICK))
+    tick = F.when(is_finite("value"), F.floor(F.greatest(ticks, F.lit(-OUTERMOST_TICK))))
+    long_form = rows.select(*keys, one_row_each("feature", values))
+    return long_form.groupBy(*keys, "feature", tick.alias("tick")).agg(F.count("*").alias("n"))
+
+
+def _deciles(samples: DataFrame) -> DataFrame:
+    """One row per feature, with its bins' upper ``edges`` but the last, and their ``learned`` shares.
+
+    Equal values stay in one bin, so a feature with many ties has fewer bins.
+    """
+    feature = Window.partitionBy("feature")
+    below, total = F.sum("n").over(feature.orderBy("tick")) - F.col("n"), F.sum("n").over(feature)
     return (
-        rows.select(*keys, one_row_each("feature", in_widths))
-        .groupBy(*keys, "feature", bin_no.alias("bin_no"))
-        .count()
-        .groupBy(*keys, "feature")
-        .agg(F.sum("count").alias("reading_count"), counts.alias("counts"))
-        .withColumn("shares", F.transform_values("counts", lambda _, n: n / F.col("reading_count")))
+        _ticks(samples, [])
+        .dropna()
+        .withColumns({"decile": F.floor(BINS * below / total), "total": total})
+        .groupBy("feature", "decile")
+        .agg(F.max("tick").alias("edge"), (F.sum("n") / F.max("total")).alias("share"))
+        .groupBy("feature")
+        .agg(F.sort_array(F.collect_list(F.struct("edge", "share"))).alias("bins"))
+        .selectExpr("feature", "slice(bins.edge, 1, size(bins) - 1) AS edges", "bins.share AS learned")
     )

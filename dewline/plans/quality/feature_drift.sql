@@ -1,28 +1,34 @@
--- Population stability index of each live feature, day by day, against the training samples.
-WITH widths (feature, width) AS (
-    VALUES ('temperature', 4), ('humidity', 4), ('temp_change_rate', 0.25),
-           ('humidity_change_rate', 0.25), ('avg_temp_last_5min', 4)),
-pooled AS (
+-- Population stability index of each live feature, day by day, over the deciles of the samples.
+WITH pooled AS (
     SELECT broker_time::DATE AS arrival_date, * FROM {{decoded_messages}}
     WHERE sensor_id IS NOT NULL AND event_time IS NOT NULL
     UNION ALL BY NAME
     SELECT * FROM {{usable_samples}}),
-binned AS (
+ticks AS (
     SELECT arrival_date, feature,
-           floor(greatest(least(coalesce(amount, 0) / width, 32), -32)) AS bin_no
+           if(isfinite(amount), floor(greatest(least(amount * 100 + 0.5, 1e5), -1e5)), NULL) AS tick
     FROM pooled
     UNPIVOT INCLUDE NULLS (amount FOR feature IN (
-        temperature, humidity, temp_change_rate, humidity_change_rate, avg_temp_last_5min))
-    JOIN widths USING (feature)),
+        temperature, humidity, temp_change_rate, humidity_change_rate, avg_temp_last_5min))),
+ranked AS (
+    SELECT feature, tick, count(*) OVER (PARTITION BY feature) AS total,
+           10 * (rank() OVER (PARTITION BY feature ORDER BY tick) - 1) // total AS decile
+    FROM ticks WHERE arrival_date IS NULL),
+bins AS (
+    SELECT feature, greatest(count(*) / total, 0.0001) AS learned,
+           coalesce(lag(max(tick)) OVER in_order, '-inf') AS above,
+           if(lead(decile) OVER in_order IS NULL, 'inf', max(tick)) AS up_to
+    FROM ranked GROUP BY feature, decile, total
+    WINDOW in_order AS (PARTITION BY feature ORDER BY decile)),
 shares AS (
-    SELECT arrival_date, feature, each_bin, count(*) AS reading_count,
-           greatest(avg((bin_no = each_bin)::INT), 0.0001) AS share
-    FROM binned, generate_series(-32, 32) bins (each_bin)
+    SELECT arrival_date, feature, above, learned, count(*) AS reading_count, count(tick) AS sent,
+           greatest(avg((tick > above AND tick <= up_to)::INT), 0.0001) AS share
+    FROM ticks LEFT JOIN bins USING (feature)
+    WHERE arrival_date IS NOT NULL
     GROUP BY ALL)
-SELECT live.arrival_date, feature, live.reading_count,
-       sum((live.share - learned.share) * ln(live.share / learned.share)) AS stability_index,
+SELECT arrival_date, feature, reading_count, 1 - sent / reading_count AS missing_share,
+       sum((share - learned) * ln(share / learned)) FILTER (sent > 0) AS stability_index,
        CASE WHEN stability_index >= 0.25 THEN 'major' WHEN stability_index >= 0.1 THEN 'moderate'
-            ELSE 'none' END AS drift
-FROM shares live JOIN shares learned USING (feature, each_bin)
-WHERE live.arrival_date IS NOT NULL AND learned.arrival_date IS NULL
-GROUP BY live.arrival_date, feature, live.reading_count
+            WHEN stability_index >= 0 THEN 'none' END AS drift
+FROM shares
+GROUP BY arrival_date, feature, reading_count, sent

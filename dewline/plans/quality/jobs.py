@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.ml import drift, metrics, monitoring
 from dewline.ml.samples import usable
-from dewline.operators.messages import decode, to_readings
+from dewline.operators.messages import decode, is_reading
 from dewline.sources.tables import read_table
 
 
@@ -85,10 +85,10 @@ def score_calibration(spark: SparkSession, data_dir: str, *, bands: int = 10) ->
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether live messages still look like the training samples, which needs no labels.
 
-    One row per day of arrival and feature, with its population stability index. Features are
-    taken as the live job gives them to the models, so a missing one counts as 0.
+    One row per day of arrival and feature, with its population stability index over the deciles
+    of the samples. Only values that were sent count; ``missing_share`` tells how many were not.
     """
     messages = read_table(spark, data_dir, "sensor_messages").distinct()
     dated = decode(messages).withColumn("arrival_date", F.to_date("broker_time"))
     samples = usable(read_table(spark, data_dir, "training_samples"))
-    return drift.daily_drift(samples, to_readings(dated, "arrival_date"))
+    return drift.daily_drift(samples, dated.where(is_reading()))

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.ml.drift import BIN_WIDTHS, daily_drift
+from dewline.ml.drift import FEATURES, daily_drift
 from dewline.operators.device_health import arrival_delays, flat_stretches, silences
 from tests.support import NAN, at, table
 
@@ -42,13 +42,19 @@ def test_a_clock_is_fast_if_most_readings_come_early(spark, delays, fast):
     assert (sensor.reading_count, sensor.late_count, sensor.fast_clock) == (len(delays), 1, fast)
 
 
-def test_only_the_feature_that_moved_drifts(spark):
-    def samples(*temperatures: float):
-        rows = [{**dict.fromkeys(BIN_WIDTHS, 1.0), "temperature": it} for it in temperatures]
+def test_only_the_feature_that_moved_drifts_however_many_devices_omit_the_others(spark):
+    def samples(rows):
         return table(spark, "training_samples", rows)
 
-    live = samples(50, 1e9, 1e9, math.inf).withColumn("arrival_date", F.lit(at().date()))
-    drifts = {row.feature: row for row in daily_drift(samples(50, 500), live).collect()}
-    moved = drifts.pop("temperature")
-    assert (moved.stability_index, moved.drift) == (pytest.approx(math.log(3) / 4), "major")
-    assert {(row.stability_index, row.drift) for row in drifts.values()} == {(0, "none")}
+    learned = [dict.fromkeys(FEATURES, float(n % 20)) for n in range(2_000)]
+    live = [{**row, "temperature": row["temperature"] + 10, "humidity": NAN} for row in learned]
+    older_devices = [{"temperature": row["temperature"]} for row in live[:260]]
+    dated = samples(older_devices + live[260:]).withColumn("arrival_date", F.lit(at().date()))
+    drifts = {row.feature: row for row in daily_drift(samples(learned), dated).collect()}
+    moved, absent = drifts.pop("temperature"), drifts.pop("humidity")
+    by_hand = 5 * (1e-4 - 0.1) * math.log(1e-3) + 0.5 * math.log(6)
+    assert (moved.stability_index, moved.drift) == (pytest.approx(by_hand), "major")
+    assert (absent.missing_share, absent.stability_index, absent.drift) == (1, None, None)
+    for row in drifts.values():
+        assert (row.missing_share, row.stability_index) == pytest.approx((0.13, 0))
+        assert row.drift == "none"
