@@ -8,7 +8,7 @@ earlier output in force, and a reader that is still on it is not disturbed.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -60,6 +60,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, to which files can be added, and not a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a few lines as one file, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What ``write_text`` wrote, if the file exists."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest complete version of ``path``, if it has one."""
     folders = (f"{path}/v{number}" for number in sorted(_version_numbers(spark, path))[::-1])
@@ -81,8 +109,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def _version_numbers(spark: SparkSession, path: str) -> list[int]:
-    file_system, pattern = _locate(spark, f"{path}/v[0-9]*")
-    numbers = (entry.getPath().getName()[1:] for entry in file_system.globStatus(pattern) or [])
+    numbers = (it.rpartition("/v")[2] for it in matching_paths(spark, f"{path}/v*[0-9]"))
     return [int(number) for number in numbers if number.isdecimal()]
 
 

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,20 @@ class OnlineLogistic:
         """Probability that a row is anomalous."""
         return 1 / (1 + F.exp(-log_odds(self.weights)))
 
+    def as_pipeline(self) -> PipelineModel:
+        """The same scores from a pipeline that can be saved and applied like any fitted model."""
+        terms = zip(self.weights.tolist(), ("1", *ANOMALY.features))
+        odds = " + ".join(f"{weight!r}D * {name}" for weight, name in terms)
+        classes = f"1 / (1 + exp({odds})) AS normal, 1 / (1 + exp(-({odds}))) AS anomalous"
+        return PipelineModel(
+            [
+                SQLTransformer(statement=f"SELECT *, {classes} FROM __THIS__"),
+                VectorAssembler(
+                    inputCols=["normal", "anomalous"], outputCol="probability", handleInvalid="keep"
+                ),
+            ]
+        )
+
     def learn(self, labelled: DataFrame, memory: float = 1.0) -> "OnlineLogistic":
         """The model after ``labelled``, by damped Newton steps.
 

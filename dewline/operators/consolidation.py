@@ -12,6 +12,7 @@ from dewline.operators.readings import MEASURED, POSITION
 
 # Points from documents outrank those of the write log, in which the first two of these are null.
 MERGED_POINT_VERSION = ("indexed_at", "row_id", "ingest_seq")
+FIRST_DOCUMENT_WRITE = 2**62
 
 
 def stack_sources(readings: DataFrame, documents: DataFrame, writes: DataFrame) -> DataFrame:
@@ -52,10 +53,17 @@ def stored_points(writes: DataFrame) -> DataFrame:
 
 
 def document_points(documents: DataFrame) -> DataFrame:
-    """One dashboard point for each value of each document, with the document's version."""
-    return points.unpivot(
-        placed_documents(documents).withColumn("ingest_seq", F.lit(0).cast("bigint")),
+    """One dashboard point for each value of each document, with the document's version.
+
+    A point's write number is 62 bits hashed from that version and its field, above all numbers of
+    the log. It is therefore the same in every run, and as good as certainly its own.
+    """
+    values = points.unpivot(
+        placed_documents(documents),
         points.DASHBOARD_MEASUREMENT,
         points.READING_FIELDS,
-        *MERGED_POINT_VERSION,
+        "indexed_at",
+        "row_id",
     )
+    hashed = F.shiftrightunsigned(F.xxhash64("row_id", "indexed_at", "field_name"), 2)
+    return values.withColumn("ingest_seq", hashed + FIRST_DOCUMENT_WRITE)

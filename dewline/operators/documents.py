@@ -21,17 +21,26 @@ def placed_documents(documents: DataFrame) -> DataFrame:
 
 
 def untouched(documents: DataFrame) -> DataFrame:
-    """Existing documents in the shape of ``winning_writes``. Any write outranks their version."""
-    no_version = dict.fromkeys(WRITE_VERSION, F.lit(None))
-    return documents.withColumns({**no_version, "write_count": F.lit(0), "outcome": F.lit("kept")})
+    """Existing documents with a ``WRITE_VERSION`` that any write outranks."""
+    return documents.withColumns(dict.fromkeys(WRITE_VERSION, F.lit(None)))
 
 
-def winning_writes(writes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The newest write to each row id, with its ``outcome`` and the id's ``write_count``."""
-    once_each = latest(writes, ["write_seq"], [])
-    winners = latest(once_each, ["row_id"], WRITE_VERSION, F.count("*").alias("write_count"))
-    replaced = documents.select("row_id", F.lit("replaced").alias("outcome"))
-    return winners.join(replaced, "row_id", "left").fillna({"outcome": "inserted"})
+def with_outcomes(merged: DataFrame, documents: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add each merged document's ``outcome`` and ``write_count``, as the inputs now give them."""
+    tallies = (
+        writes.select("row_id", "write_seq")
+        .distinct()
+        .unionByName(documents.select("row_id"), allowMissingColumns=True)
+        .groupBy("row_id")
+        .agg(F.count("write_seq").alias("writes"), F.bool_or(F.isnull("write_seq")).alias("existed"))
+    )
+    outcome = F.when(F.isnull("write_seq"), "kept").when(F.col("existed"), "replaced")
+    return merged.join(tallies, "row_id", "left").select(
+        *DOCUMENT_COLUMNS,
+        outcome.otherwise("inserted").alias("outcome"),
+        "batch_id",
+        F.zeroifnull("writes").alias("write_count"),
+    )
 
 
 def reused_row_ids(documents: DataFrame, writes: DataFrame) -> DataFrame:
@@ -76,8 +85,9 @@ def attach_predictions(documents: DataFrame, outputs: DataFrame) -> DataFrame:
 
     Both sides meet in one aggregation by row id. That takes a single shuffle, retries cannot
     multiply rows, and two streams need only one row of state per id, whichever arrives first.
+    Of a document that a stream delivers in several versions, the last one indexed counts.
     """
-    reading = F.struct(*READING_COLUMNS, "location").alias("reading")
+    reading = F.struct("indexed_at", *READING_COLUMNS, "location").alias("reading")
     return (
         documents.select("row_id", reading)
         .unionByName(_usable_outputs(outputs), allowMissingColumns=True)

@@ -7,4 +7,5 @@ Without one they use a new folder under ``spark.checkpoint.dir``.
 from datetime import datetime
 
 # Jobs that look back from "now" use this moment unless given another, so that runs repeat.
+# The command line gives them the real time.
 SNAPSHOT_TIME = datetime(2024, 1, 31)

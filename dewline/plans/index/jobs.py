@@ -1,31 +1,31 @@
 """Maintaining, checking and exporting the search index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline.folders import output_folder
 from dewline.operators import documents, panels, sketches
 from dewline.operators.documents import WRITE_VERSION
 from dewline.sinks import search_index
 from dewline.sinks.tables import KeyedTable
-from dewline.sources.tables import DOCUMENT_SCHEMA, read_table
+from dewline.sources.tables import SCHEMAS, read_table
 
 
 def upsert_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the waiting writes into the table ``index``, and tell what became of each document.
 
     The write from the newest batch replaces the whole document. A document's ``outcome`` is
-    ``inserted``, ``replaced`` or ``kept``. The merge can be repeated, also after it was cut short.
+    ``inserted``, ``replaced`` or ``kept``. The merge can be repeated, also after it was cut short
+    and when either table has grown since.
     """
-    schema = (
-        f"{DOCUMENT_SCHEMA}, outcome string, batch_id bigint, write_seq bigint, write_count bigint"
-    )
+    schema = f"{SCHEMAS['index_docs']}, batch_id bigint, write_seq bigint"
     path = f"{output_folder(spark, output_dir)}/index"
-    index = KeyedTable(spark, path, schema, ["row_id"], WRITE_VERSION)
-    existing = read_table(spark, data_dir, "index_docs")
-    if not index.exists():
-        index.replace(documents.untouched(existing))
-    index.merge(documents.winning_writes(read_table(spark, data_dir, "index_writes"), existing))
-    return index.read().drop("write_seq")
+    index = KeyedTable(spark, path, schema, ["row_id"], [*WRITE_VERSION, "indexed_at"])
+    existing, writes = (read_table(spark, data_dir, it) for it in ("index_docs", "index_writes"))
+    store = index.merge if index.exists() else index.replace
+    store(documents.untouched(existing))
+    index.merge(writes.withColumn("indexed_at", F.lit(None)))
+    return documents.with_outcomes(index.read(), existing, writes)
 
 
 def row_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The streaming jobs, each run to the end of a replayed table.
 
-A table of three files or more is streamed where it lies, and a later run with the same
-``output_dir`` takes the files that were added since. A smaller one is first cut into parts in order
-of arrival. Either way the query stops on the way and resumes from its checkpoint. To keep a job
+The query stops on the way and resumes from its checkpoint. A later run with the same ``output_dir``
+takes the files that were added since, and refuses files that were changed. To keep a job
 running on live input, see ``dewline.streaming``.
 """
 
@@ -17,18 +16,13 @@ from dewline.functions.times import epoch_micros, time_literal
 from dewline.ml.models import COMPACT_MODELS, FULL_MODELS
 from dewline.operators import runs
 from dewline.operators.documents import DOCUMENT_COLUMNS, READING_COLUMNS
+from dewline.operators.frames import latest
 from dewline.operators.messages import MESSAGE_KEY
 from dewline.plans import SNAPSHOT_TIME
 from dewline.plans.training.inputs import saved_models, usable_samples
-from dewline.sources.replay import (
-    DELIVERIES,
-    has_files_enough,
-    replay_by_arrival,
-    replay_in_place,
-    stage_deliveries,
-)
-from dewline.sources.tables import has_upserts, read_table, table_path
-from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic, after_backlog
+from dewline.sources.replay import replay
+from dewline.sources.tables import SCHEMAS, read_table, table_path
+from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic
 from dewline.streaming.job import StreamJob
 from dewline.streaming.learning import OnlineLearner
 from dewline.streaming.revisions import FeatureStream, HourlyRollup, RunTracker
@@ -37,9 +31,6 @@ from dewline.streaming.topic_copies import PayloadDeduplicator, TopicDump
 from dewline.streaming.upserts import CurrentReadings, IndexUpdater, PredictionJoiner
 from dewline.streaming.windows import MinuteWindows, SlidingWindowStats
 
-# A bounded batch is made up of whole files, so none may be much smaller than the largest.
-MAX_FILE_MESSAGES = 250_000
-
 
 def stream_score_and_index(
     spark: SparkSession,
@@ -89,26 +80,27 @@ def stream_score_from_latest(
     data_dir: str,
     *,
     joined_at: datetime = SNAPSHOT_TIME - timedelta(days=1),
-    max_messages: int | None = None,
+    max_messages: int = DEFAULT_BATCH_MESSAGES,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Join the topic at ``joined_at`` and score only what follows, with the compact models.
 
-    A batch holds at most ``max_messages``. By default that is 1,000, or more where the replay
-    would otherwise take many batches.
+    A batch holds at most ``max_messages``, however large the input is; raise it for big runs. The
+    messages go through the folder ``topic``, which the job joins as ``live --from-latest`` does.
     """
     folder = output_folder(spark, output_dir)
     job = LiveIndexer(spark, folder, saved_models(spark, data_dir, model_dir, COMPACT_MODELS))
     messages = read_table(spark, data_dir, "sensor_messages")
     is_new = F.col("broker_time") >= time_literal(joined_at)
-    backlog, new = messages.where(~is_new), messages.where(is_new)
-    bound = max_messages or max(DEFAULT_BATCH_MESSAGES, 2 * new.count() // DELIVERIES)
-    per_file = min(max(bound // spark.sparkContext.defaultParallelism, 1), MAX_FILE_MESSAGES)
-
-    for path in stage_deliveries(new, epoch_micros("broker_time"), f"{folder}/input", per_file):
-        arriving = FolderTopic(spark, path, per_file).from_earliest(bound)
-        job.catch_up(after_backlog(arriving, backlog, job.checkpoint))
+    per_core = max(max_messages // spark.sparkContext.defaultParallelism, DEFAULT_BATCH_MESSAGES)
+    topic = FolderTopic(spark, f"{folder}/topic", min(per_core, max_messages))
+    if not path_exists(spark, job.checkpoint):
+        # The backlog is skipped unread, so each partition's last message can stand for it.
+        topic.publish(latest(messages.where(~is_new), ["partition_id"], ["msg_offset"]))
+    arriving = topic.from_latest(job.checkpoint, max_messages)
+    topic.publish(topic.unpublished(messages.where(is_new)))
+    job.catch_up(arriving)
     return job.result().select(
         *MESSAGE_KEY,
         *READING_COLUMNS,
@@ -136,14 +128,21 @@ def stream_progress_metrics(
 
 
 def stream_online_learning(
-    spark: SparkSession, data_dir: str, *, memory: float = 1.0, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    memory: float = 1.0,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep improving the anomaly model from the stream, and return its learning curve.
 
     The first model is fitted on the table ``training_samples``. After each batch, earlier rows
-    keep ``memory`` of their weight. Scores and the saved models are in ``scores`` and ``models``.
+    keep ``memory`` of their weight. Scores and each batch's weights are in ``scores`` and
+    ``weights``. The newest model is saved as ``anomaly`` in ``model_dir``, where the live job takes
+    it at its next start, or else in the output folder.
     """
-    job = OnlineLearner(spark, output_folder(spark, output_dir), memory)
+    job = OnlineLearner(spark, output_folder(spark, output_dir), memory, model_dir)
     job.start_from(usable_samples(spark, data_dir))
     return _replay(job, data_dir, "sensor_messages")
 
@@ -300,12 +299,6 @@ def stream_rising_runs(
 
 
 def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    spark, copies = job.spark, f"{job.folder}/input"
-    tables = {name: read_table(spark, data_dir, name) for name in names}
-    must_copy = path_exists(spark, copies) or any(has_upserts(spark, data_dir, it) for it in names)
-    if not must_copy and all(map(has_files_enough, tables.values())):
-        paths = (table_path(spark, data_dir, name) for name in names)
-        return job.replay(*map(replay_in_place, tables.values(), paths))
     # A replayed write keeps its old numbers, so only its place in the file tells when it came.
     arrival = {
         "sensor_readings": epoch_micros("received_at"),
@@ -315,6 +308,9 @@ def _replay(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
         "index_writes": F.col("_metadata.row_index"),
         "model_outputs": epoch_micros("scored_at"),
     }
-    return job.replay(
-        *(replay_by_arrival(tables[it], arrival[it], f"{copies}/{it}") for it in names)
-    )
+
+    def streams(name: str) -> list[DataFrame]:
+        path = table_path(job.spark, data_dir, name)
+        return replay(job.spark, path, SCHEMAS[name], arrival[name], f"{job.folder}/input/{name}")
+
+    return job.replay(*map(streams, names))

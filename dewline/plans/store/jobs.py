@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from dewline.folders import output_folder
 from dewline.functions.times import TimeRange
 from dewline.operators import consolidation, points, sketches
-from dewline.operators.points import POINT_KEY, WRITER_MEASUREMENT
+from dewline.operators.points import POINT_COLUMNS, WRITER_MEASUREMENT
 from dewline.operators.readings import MEASURED, placed_readings
 from dewline.plans import SNAPSHOT_TIME
-from dewline.sinks.tables import KeyedTable, replace_daily_table
+from dewline.sinks.tables import replace_daily_table
 from dewline.sources.tables import keyed_table, read_table
 
 
@@ -22,16 +22,20 @@ def write_sensor_points(
     measurement: str = WRITER_MEASUREMENT,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge readings into the table ``points``, one point per field; the later reading wins.
+    """Merge readings into ``sensor_points``, one point per field; the later reading wins.
 
     Missing values are not written. Returns the stored points, which a second run leaves unchanged.
+    ``output_dir`` can then serve as the data folder of ``scan_points``.
     """
     readings = placed_readings(read_table(spark, data_dir, "sensor_readings"))
-    written = points.unpivot(readings, measurement, MEASURED, "reading_id").drop("value_str")
-    path = f"{output_folder(spark, output_dir)}/points"
-    store = KeyedTable(spark, path, written.schema, POINT_KEY, ["reading_id"])
-    store.merge(written)
-    return store.read().drop("reading_id")
+    field_no = F.array_position(F.lit(list(MEASURED)), F.col("field_name")) - 1
+    version = {
+        **dict.fromkeys(consolidation.MERGED_POINT_VERSION, F.lit(None)),
+        "ingest_seq": F.col("reading_id") * len(MEASURED) + field_no,
+    }
+    store = keyed_table(spark, output_folder(spark, output_dir), "sensor_points")
+    store.merge(points.unpivot(readings, measurement, MEASURED, "reading_id").withColumns(version))
+    return store.read().select(*POINT_COLUMNS).drop("value_str")
 
 
 def compact_points(

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from dewline.folders import output_folder
 from dewline.operators import messages, readings, topic_audits
 from dewline.operators.messages import MESSAGE_KEY, RAW_COLUMNS
-from dewline.runtime import cached, spread
+from dewline.runtime import cached, materialize, spread
 from dewline.sinks.reports import set_aside
-from dewline.sinks.tables import replace_daily_table, replace_table
+from dewline.sinks.tables import read_parquet, replace_daily_table, replace_table
 from dewline.sources.tables import read_table
-from dewline.sources.topics import DEFAULT_TOPIC, KafkaTopic
+from dewline.sources.topics import (
+    DEFAULT_BATCH_MESSAGES,
+    DEFAULT_TOPIC,
+    FOLDER_PARTITIONS,
+    FolderTopic,
+    KafkaTopic,
+)
 
 
 def publish_reading_messages(
@@ -20,11 +26,13 @@ def publish_reading_messages(
     output_dir: str | None = None,
     kafka_servers: str | None = None,
     topic: str = DEFAULT_TOPIC,
+    messages_per_file: int = DEFAULT_BATCH_MESSAGES,
 ) -> DataFrame:
     """Derive each reading's features and publish it as a JSON message keyed by its sensor.
 
     Messages go to the folder ``topic``, which the live job can read, and to Kafka as well if
-    servers are given. Readings without a sensor or a time are listed in ``dropped_readings``.
+    servers are given. A later run adds only the readings that are not in the folder yet, and all
+    that are there are returned. Those without a sensor or a time are listed in ``dropped_readings``.
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "sensor_readings")
@@ -32,16 +40,20 @@ def publish_reading_messages(
     placed = readings.placed_readings(raw, *readings.POSITION, "received_at")
     # A folder has no broker to number its messages, so the gateway's numbers and times stand in.
     in_topic = {
-        "partition_id": F.lit(0).cast("bigint"),
+        "partition_id": F.crc32("msg_key") % FOLDER_PARTITIONS,
         "msg_offset": F.col("reading_id"),
         "broker_time": F.col("received_at"),
     }
     encoded = readings.with_message(readings.with_features(placed)).withColumns(in_topic)
     returned = ("reading_id", *RAW_COLUMNS, "epoch_ms", "status_flag", "location")
-    published = replace_table(encoded.select(*returned, *in_topic), f"{folder}/topic")
+    stored = FolderTopic(spark, f"{folder}/topic", messages_per_file)
+    new = stored.unpublished(encoded.select(*returned, *in_topic))
     if kafka_servers:
-        KafkaTopic(spark, kafka_servers, topic).publish(published)
-    return published.select(*returned)
+        # The broker goes first: after a failure, a message may be sent twice but is never lost.
+        new = materialize(new)
+        KafkaTopic(spark, kafka_servers, topic).publish(new)
+    stored.publish(new)
+    return read_parquet(spark, stored.path, new.schema).select(*returned)
 
 
 def parse_messages(

@@ -1,17 +1,30 @@
 """Parquet tables that a job can write again after a failure without doubling anything."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dewline.folders import current_version, new_version, path_exists
+from dewline.folders import (
+    current_version,
+    matching_paths,
+    new_version,
+    path_exists,
+    read_text,
+    write_text,
+)
 from dewline.operators.frames import latest
 from dewline.runtime import MAX_BROADCAST_HASHES
 
 EVENT_DATE = "event_date"
+# What Spark calls the folder of the rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+DAY_LIST = "_days"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -33,7 +46,18 @@ def replace_table(
 def replace_daily_table(rows: DataFrame, path: str) -> DataFrame:
     """``replace_table`` with one folder per day of ``event_time``, so readers can skip days."""
     dated = rows.withColumn(EVENT_DATE, F.to_date("event_time"))
-    return replace_table(dated, path, [EVENT_DATE]).drop(EVENT_DATE)
+    return replace_table(_by_day(dated, "event_time"), path, [EVENT_DATE]).drop(EVENT_DATE)
+
+
+def _by_day(dated: DataFrame, time: str) -> DataFrame:
+    """Gather each day's rows into as few tasks, and so files, as its size allows, in time order."""
+    return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, time)
+
+
+def _on_days(days: Collection[str]) -> Column:
+    dates = (F.lit(day).cast("date") for day in days if day != NO_DATE)
+    listed, undated = F.col(EVENT_DATE).isin(*dates), F.col(EVENT_DATE).isNull()
+    return undated | listed if NO_DATE in days else ~undated & listed
 
 
 @dataclass(frozen=True)
@@ -45,6 +69,10 @@ class KeyedTable:
     One that stops halfway leaves every key at its old or its new row, and one that is repeated or
     comes out of order changes nothing. Without ``version``, rows with the same key are taken to
     be copies. A table has one writer at a time.
+
+    ``day_of`` may name a time that is the same in all rows of a key. The snapshot then has a folder
+    per day. Readers skip the days they do not need, and compaction rewrites only those that changed:
+    it writes a new generation of them, and a new version of the table lists which ones are in force.
     """
 
     spark: SparkSession
@@ -52,19 +80,23 @@ class KeyedTable:
     schema: StructType | str
     key: Sequence[str]
     version: Sequence[str] = ()
+    day_of: str | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written."""
         return any(path_exists(self.spark, folder) for folder in self._folders())
 
-    def has_changes(self) -> bool:
-        """Whether rows have been added since the snapshot."""
-        _, changes = self._folders()
-        return path_exists(self.spark, changes)
+    def is_plain(self) -> bool:
+        """Whether the files of the current version are the whole table, as any reader takes them."""
+        snapshot, changes = self._folders()
+        return not path_exists(self.spark, changes) and self._generations(snapshot) is None
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which must have each key once, the whole content of the table."""
-        replace_table(self._as_declared(rows), self.path)
+        if self.day_of:
+            self._replace_days(self._as_declared(rows), kept={})
+        else:
+            replace_table(self._as_declared(rows), self.path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at what is stored."""
@@ -86,41 +118,92 @@ class KeyedTable:
         outdated.append(F.struct(*identity) <= F.col("_stored"))
         self.upsert(winners.join(stored, outdated, "left_anti"))
 
-    def stored_rows(self) -> DataFrame:
-        """The snapshot and all changes, replaced rows included."""
+    def stored_rows(self, dated: bool = False) -> DataFrame:
+        """The snapshot and all changes, replaced rows included. See ``read`` for ``dated``."""
         snapshot, changes = map(self._scan, self._folders())
-        return snapshot.unionByName(changes)
+        rows = snapshot.unionByName(changes)
+        return rows if dated else rows.drop(EVENT_DATE)
 
-    def read(self) -> DataFrame:
-        """The current rows. While changes are few, the rows they leave alone are not shuffled."""
+    def read(self, dated: bool = False) -> DataFrame:
+        """The current rows; if ``dated``, with the ``event_date`` by which days can be skipped."""
+        rows = self._current()
+        return rows if dated else rows.drop(EVENT_DATE)
+
+    def compact(self) -> None:
+        """Fold the changes into a new snapshot, so that reading the table is a plain scan."""
+        snapshot, changes = self._folders()
+        generations = self._generations(snapshot)
+        if self.day_of and generations is not None:
+            touched = _on_days(self._rows_by_day(self._scan(changes)))
+            stored = self.stored_rows(dated=True).where(touched)
+            self._replace_days(self._winners(stored), kept=generations)
+        else:
+            self.replace(self.read())
+
+    def _current(self) -> DataFrame:
+        """Days without changes are never shuffled, nor, while changes are few, the other keys."""
         snapshot_folder, changes_folder = self._folders()
         snapshot, changes = self._scan(snapshot_folder), self._scan(changes_folder)
         if not path_exists(self.spark, changes_folder):
             return snapshot
-        if not path_exists(self.spark, snapshot_folder) or changes.count() > MAX_BROADCAST_HASHES:
-            return self._winners(snapshot.unionByName(changes))
-        key_hash = F.xxhash64(*self.key)
-        changed = F.broadcast(changes.select(key_hash.alias("_changed")))
-        contested, untouched = (
-            snapshot.join(changed, key_hash == F.col("_changed"), kind)
-            for kind in ("left_semi", "left_anti")
-        )
+        if not path_exists(self.spark, snapshot_folder):
+            return self._winners(changes)
+        sizes = self._rows_by_day(changes) if self.day_of else {NO_DATE: changes.count()}
+        touched = _on_days(sizes) if self.day_of else F.lit(True)
+        contested, untouched = snapshot.where(touched), snapshot.where(~touched)
+        if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
+            key_hash = F.xxhash64(*self.key)
+            changed = F.broadcast(changes.select(key_hash.alias("_changed")))
+            contested = contested.join(changed, key_hash == F.col("_changed"), "left_semi")
+            untouched = snapshot.join(changed, key_hash == F.col("_changed"), "left_anti")
         return untouched.unionByName(self._winners(contested.unionByName(changes)))
 
-    def compact(self) -> None:
-        """Fold the changes into a new snapshot, so that reading the table is a plain scan."""
-        self.replace(self.read())
+    def _replace_days(self, rows: DataFrame, kept: Mapping[str, str]) -> None:
+        generation = uuid4().hex
+        dated = _by_day(rows.withColumn(EVENT_DATE, F.to_date(self.day_of)), self.day_of)
+        with new_version(self.spark, self.path) as folder:
+            days = f"{self.path}/days/generation={generation}"
+            dated.write.partitionBy(EVENT_DATE).parquet(days)
+            written = matching_paths(self.spark, f"{days}/{EVENT_DATE}=*")
+            listed = {**kept, **{path.rpartition("=")[2]: generation for path in written}}
+            write_text(self.spark, f"{folder}/{DAY_LIST}", json.dumps(listed))
 
     def _folders(self) -> tuple[str, str]:
         snapshot = current_version(self.spark, self.path) or f"{self.path}/v0"
         return snapshot, f"{snapshot}-changes"
 
+    def _generations(self, folder: str) -> dict[str, str] | None:
+        listed = read_text(self.spark, f"{folder}/{DAY_LIST}")
+        return None if listed is None else json.loads(listed)
+
     def _scan(self, folder: str) -> DataFrame:
-        return read_parquet(self.spark, folder, self.schema)
+        if generations := self._generations(folder):
+            base = f"{self.path}/days"
+            days = (f"{base}/generation={it}/{EVENT_DATE}={day}" for day, it in generations.items())
+            schema = StructType([*self._struct]).add("generation", "string").add(EVENT_DATE, "date")
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*days)
+        else:
+            rows = read_parquet(self.spark, folder, self.schema)
+        if not self.day_of:
+            return rows.select(*self._struct.names)
+        day = F.col(EVENT_DATE) if EVENT_DATE in rows.columns else F.to_date(self.day_of)
+        return rows.select(*self._struct.names, day.alias(EVENT_DATE))
+
+    @staticmethod
+    def _rows_by_day(rows: DataFrame) -> dict[str, int]:
+        day = F.coalesce(F.col(EVENT_DATE).cast("string"), F.lit(NO_DATE))
+        return dict(rows.groupBy(day).count().collect())
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, self.version)
+        """Grouping by the time too changes nothing, but lets filters on it pass to the scan."""
+        fixed = [it for it in (self.day_of, EVENT_DATE) if it in rows.columns and it not in self.key]
+        return latest(rows, [*self.key, *fixed], self.version)
+
+    @cached_property
+    def _struct(self) -> StructType:
+        return StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
-        schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        return rows.selectExpr(
+            *(f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in self._struct)
+        )

@@ -1,59 +1,73 @@
 """Replay of a stored table as a stream, for backfills and for rehearsing a live job.
 
-A replay is a list of streams over the same files, each of which reaches further than the one
-before. A query that is run on them in turn, with one checkpoint, sees every row once.
-"""
+A replay is a list of streams, each of which reaches further than the one before. A query that is
+run on them in turn, with one checkpoint, sees every row once. Spark streams whole files only, so
+the table's first file is cut into a few deliveries in order of arrival, and even a table of one
+file gives several batches. All other files are streamed where they lie.
 
-import math
+A later replay into the same folder takes the files that were added since. It refuses to go on if a
+file that it knows has another size or time, because the stream would not read that file again.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.folders import current_version, resolve
+from dewline.folders import current_version, is_folder, new_version, read_text, resolve, write_text
 from dewline.functions.numbers import indicator
-from dewline.runtime import spread
+from dewline.runtime import side_by_side, spread
 from dewline.sinks.tables import read_parquet, replace_table
 from dewline.sources.tables import stream_files
 
 DELIVERIES = 3
 MAX_FILES_PER_BATCH = 10_000
+CUT_FROM = "_cut_from"
 
 
-def has_files_enough(table: DataFrame) -> bool:
-    """Whether a table can give several batches as it is. Spark streams whole files only."""
-    return len(table.inputFiles()) >= DELIVERIES
-
-
-def replay_in_place(table: DataFrame, path: str) -> list[DataFrame]:
-    """Stream the table at ``path`` without copying it: one file as a trial, and then the rest."""
-    spark, files = table.sparkSession, table.inputFiles()
-    per_batch = min(math.ceil((len(files) - 1) / (DELIVERIES - 1)), MAX_FILES_PER_BATCH)
-    first_name = min(files).rpartition("/")[2]
+def replay(
+    spark: SparkSession, path: str, schema: str, arrival: Column, folder: str
+) -> list[DataFrame]:
+    """Replay the table at ``path``. ``arrival`` is a whole number that orders a file's rows."""
+    table = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    deliveries, _ = side_by_side(
+        spark,
+        lambda: _cut_first_file(table, arrival, f"{folder}/deliveries"),
+        lambda: _record_files(spark, path, f"{folder}/files"),
+    )
+    streams = [
+        stream_files(spark, f"{deliveries}/delivery=[0-{last}]", schema) for last in range(DELIVERIES)
+    ]
+    if not is_folder(spark, path):
+        return streams
+    is_uncut = F.col("_metadata.file_path") != read_text(spark, f"{deliveries}/{CUT_FROM}")
+    names = [file.rpartition("/")[2] for file in sorted(table.inputFiles())[:DELIVERIES]]
+    patterns = [*("{" + ",".join(names[:count]) + "}" for count in range(1, DELIVERIES)), "*"]
     return [
-        stream_files(spark, path, table.schema, per_batch, named=first_name),
-        stream_files(spark, path, table.schema, per_batch),
+        cut.union(stream_files(spark, path, schema, MAX_FILES_PER_BATCH, named).where(is_uncut))
+        for cut, named in zip(streams, patterns)
     ]
 
 
-def replay_by_arrival(rows: DataFrame, arrival: Column, folder: str) -> list[DataFrame]:
-    """Stream a copy of ``rows`` in ``DELIVERIES`` parts, in order of ``arrival``."""
-    paths = stage_deliveries(rows, arrival, folder)
-    return [stream_files(rows.sparkSession, path, rows.schema) for path in paths]
-
+def _cut_first_file(table: DataFrame, arrival: Column, folder: str) -> str:
+    """Copy the first file into equal ranges of ``arrival``, unless an earlier run has done so."""
+    spark, file = table.sparkSession, F.col("_metadata.file_path")
+    if not current_version(spark, folder):
+        with new_version(spark, folder) as version:
+            # Spark lists a local file with three slashes, and names it with one in its rows.
+            first_file = min(table.inputFiles(), default="").replace(":///", ":/", 1)
+            rows = table.where(file == first_file)
+            first, last = (end or 0 for end in rows.select(F.min(arrival), F.max(arrival)).first())
+            starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
+            delivery = sum(indicator(arrival > start) for start in starts)
+            spread(rows.withColumn("delivery", delivery)).write.parquet(version, partitionBy="delivery")
+            write_text(spark, f"{version}/{CUT_FROM}", first_file)
+    return resolve(spark, folder)
 
-def stage_deliveries(
-    rows: DataFrame, arrival: Column, folder: str, rows_per_file: int | None = None
-) -> list[str]:
-    """Cut ``rows`` into equal ranges of the whole number ``arrival``, unless a run has done so.
 
-    Returns a path pattern for each range, which also matches the ranges before it.
-    """
-    spark = rows.sparkSession
-    if not current_version(spark, folder):
-        first, last = (end or 0 for end in rows.select(F.min(arrival), F.max(arrival)).first())
-        starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
-        numbered = rows.withColumn("delivery", sum(indicator(arrival > start) for start in starts))
-        replace_table(spread(numbered), folder, ["delivery"], rows_per_file)
-    elif read_parquet(spark, resolve(spark, folder), rows.schema).count() != rows.count():
-        raise ValueError(f"the input has changed since it was copied to {folder}; use a new folder")
-    return [f"{resolve(spark, folder)}/delivery=[0-{number}]" for number in range(DELIVERIES)]
+def _record_files(spark: SparkSession, path: str, folder: str) -> None:
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    files = listing.select("path", F.struct("length", "modificationTime").alias("state"))
+    if recorded := current_version(spark, folder):
+        files = files.union(read_parquet(spark, recorded, files.schema)).distinct()
+        if changed := files.groupBy("path").count().where("count > 1").first():
+            raise ValueError(f"the input has changed in {changed.path}; replay it to a new folder")
+    replace_table(files, folder)

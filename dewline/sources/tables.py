@@ -1,12 +1,14 @@
 """The stored tables and their declared schemas. All times are UTC."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.folders import resolve
 from dewline.operators.consolidation import MERGED_POINT_VERSION
+from dewline.operators.documents import PREDICTIONS
 from dewline.operators.points import POINT_KEY
-from dewline.sinks.tables import KeyedTable
+from dewline.sinks.tables import EVENT_DATE, KeyedTable
 
 DOCUMENT_SCHEMA = (
     "row_id string, sensor_id string, event_time timestamp_ntz, temperature double,"
@@ -55,6 +57,11 @@ UPSERTED = {
         MERGED_POINT_VERSION,
     ),
 }
+# What the live job adds to a document, and the settings by which other jobs make use of it.
+LIVE_COLUMNS = "anomaly_score double, used_fallback boolean"
+ANOMALY_COLUMN_SETTING = "spark.dewline.anomalyColumn"
+ANOMALY_COLUMNS = ("anomaly_prediction", "anomaly_score")
+IGNORE_STAND_INS_SETTING = "spark.dewline.ignoreStandIns"
 
 
 def keyed_table(
@@ -62,25 +69,54 @@ def keyed_table(
 ) -> KeyedTable:
     """One of the ``UPSERTED`` tables, in the place where ``read_table`` finds it."""
     schema, key, version = UPSERTED[name]
-    return KeyedTable(spark, f"{data_dir}/{name}.parquet", wider_schema or schema, key, version)
-
-
-def has_upserts(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether some of a table's rows may have been replaced by others in later files."""
-    return name in UPSERTED and keyed_table(spark, data_dir, name).has_changes()
+    path = f"{data_dir}/{name}.parquet"
+    return KeyedTable(spark, path, wider_schema or schema, key, version, day_of="event_time")
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table lies: ``<data_dir>/<name>.parquet``, which is a file or a folder."""
-    return resolve(spark, f"{data_dir}/{name}.parquet")
+    """Where a table's files lie: at or below ``<data_dir>/<name>.parquet``."""
+    path = f"{data_dir}/{name}.parquet"
+    return path if _is_upserted(spark, data_dir, name) else resolve(spark, path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. Of one with upserts, only the current rows."""
-    if has_upserts(spark, data_dir, name):
-        current = keyed_table(spark, data_dir, name).read()
-        return current.select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    """Read a table with its declared schema. Of one with upserts, only the current rows.
+
+    A table with a folder per day also has the column ``event_date``.
+    """
+    return _documents(spark, data_dir) if name == "index_docs" else _current(spark, data_dir, name)
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index, with the predictions that the session's settings ask for.
+
+    The live job stores a class in ``anomaly_prediction`` and its probability in ``anomaly_score``.
+    Thresholds and curves need the latter. Documents without it keep their prediction.
+    """
+    chosen = spark.conf.get(ANOMALY_COLUMN_SETTING, ANOMALY_COLUMNS[0])
+    if chosen not in ANOMALY_COLUMNS:
+        raise ValueError(f"{ANOMALY_COLUMN_SETTING} must be one of {ANOMALY_COLUMNS}")
+    documents = _current(spark, data_dir, "index_docs", f"{SCHEMAS['index_docs']}, {LIVE_COLUMNS}")
+    if chosen != "anomaly_prediction":
+        documents = documents.withColumn("anomaly_prediction", F.coalesce(*ANOMALY_COLUMNS[::-1]))
+    if spark.conf.get(IGNORE_STAND_INS_SETTING, "false").lower() == "true":
+        by_model = ~F.col("used_fallback").eqNullSafe(True)
+        documents = documents.withColumns({it: F.when(by_model, F.col(it)) for it in PREDICTIONS})
+    return documents.drop("anomaly_score", "used_fallback")
+
+
+def _current(
+    spark: SparkSession, data_dir: str, name: str, wider_schema: str | None = None
+) -> DataFrame:
+    schema = wider_schema or SCHEMAS[name]
+    if _is_upserted(spark, data_dir, name):
+        current = keyed_table(spark, data_dir, name, wider_schema).read(dated=True)
+        return current.select(*StructType.fromDDL(schema).names, EVENT_DATE)
+    return spark.read.schema(schema).parquet(resolve(spark, f"{data_dir}/{name}.parquet"))
+
+
+def _is_upserted(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return name in UPSERTED and not keyed_table(spark, data_dir, name).is_plain()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

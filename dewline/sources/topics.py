@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dewline.folders import current_version, resolve
 from dewline.functions.times import from_epoch_micros
+from dewline.operators.messages import MESSAGE_KEY
 from dewline.runtime import broadcast_if_small
 from dewline.sinks.tables import read_parquet, replace_table
 from dewline.sources.tables import SCHEMAS, stream_files
@@ -16,6 +17,7 @@ from dewline.sources.tables import SCHEMAS, stream_files
 MESSAGE_SCHEMA = SCHEMAS["sensor_messages"]
 DEFAULT_TOPIC = "sensor-data"
 DEFAULT_BATCH_MESSAGES = 1_000
+FOLDER_PARTITIONS = 3
 START_OFFSETS = "start_offsets"
 
 
@@ -82,28 +84,47 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
-    messages_per_file: int | None = None
+    messages_per_file: int = DEFAULT_BATCH_MESSAGES
+
+    def unpublished(self, messages: DataFrame) -> DataFrame:
+        """The ``messages`` whose partition and offset are not in the folder yet."""
+        present = read_parquet(self.spark, self.path, MESSAGE_SCHEMA).select(*MESSAGE_KEY)
+        return messages.join(present, list(MESSAGE_KEY), "left_anti")
+
+    def publish(self, messages: DataFrame) -> None:
+        """Add ``messages``, with all their columns, where running readers will find them."""
+        writer = messages.write.option("maxRecordsPerFile", self.messages_per_file)
+        writer.mode("append").parquet(self.path)
 
     def from_earliest(self, max_messages: int | None = None) -> DataFrame:
-        """See ``Topic``. A batch takes as many whole files as fit within the bound."""
-        if max_messages and not 0 < (self.messages_per_file or 0) <= max_messages:
+        """See ``Topic``. A batch takes as many whole files as fit within the bound.
+
+        A file that is larger than declared would break the bound, and stops the query instead.
+        """
+        if not max_messages:
+            return stream_files(self.spark, self.path, MESSAGE_SCHEMA)
+        if not 0 < self.messages_per_file <= max_messages:
             raise ValueError(f"batches of {max_messages} need files of at most that size")
-        files_per_batch = max_messages // self.messages_per_file if max_messages else None
-        folder = resolve(self.spark, self.path)
-        return stream_files(self.spark, folder, MESSAGE_SCHEMA, files_per_batch)
+        files_per_batch = max_messages // self.messages_per_file
+        fits = F.col("_metadata.row_index") < self.messages_per_file
+        complaint = F.format_string(
+            f"%s has over {self.messages_per_file} messages", "_metadata.file_path"
+        )
+        messages = stream_files(self.spark, self.path, MESSAGE_SCHEMA, files_per_batch)
+        return messages.where(F.isnull(F.assert_true(fits, complaint)))
 
     def from_latest(self, checkpoint: str, max_messages: int | None = None) -> DataFrame:
         """See ``Topic``. The files present at first are entered in the checkpoint unread."""
         reader = self.spark.read.schema(MESSAGE_SCHEMA)
-        backlog = reader.parquet(resolve(self.spark, self.path), recursiveFileLookup=True)
+        backlog = reader.parquet(self.path, recursiveFileLookup=True)
         if not current_version(self.spark, f"{checkpoint}/{START_OFFSETS}"):
             skipping = self.from_earliest().writeStream.foreachBatch(lambda batch, batch_id: None)
             query = skipping.trigger(availableNow=True).start(checkpointLocation=checkpoint)
             query.awaitTermination()
-        return after_backlog(self.from_earliest(max_messages), backlog, checkpoint)
+        return _after_backlog(self.from_earliest(max_messages), backlog, checkpoint)
 
 
-def after_backlog(messages: DataFrame, backlog: DataFrame, checkpoint: str) -> DataFrame:
+def _after_backlog(messages: DataFrame, backlog: DataFrame, checkpoint: str) -> DataFrame:
     """The stream without each partition's offsets up to its highest one in ``backlog``.
 
     Those offsets are stored with the checkpoint at the first start and hold for all later ones.

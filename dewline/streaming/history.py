@@ -10,17 +10,21 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_divide
 from dewline.functions.times import HOUR, epoch_micros
+from dewline.operators.frames import latest
 from dewline.runtime import MAX_BROADCAST_HASHES, cached, side_by_side
-from dewline.sinks.tables import read_parquet
+from dewline.sinks.tables import KeyedTable, read_parquet
 
 SENSOR_HOUR = ("sensor_id", "hour_no")
 # A batch that touches more hours than this reads the whole history instead of listing them.
 MAX_LISTED_HOURS = 2_000
+SENSOR_GROUPS = 256
+# Three days of landmarks cover ordinary delays. An even later row only makes its batch read more.
+KEPT_LANDMARKS = 72
 
 
 def with_hour(rows: DataFrame) -> DataFrame:
@@ -28,22 +32,29 @@ def with_hour(rows: DataFrame) -> DataFrame:
     return rows.withColumn("hour_no", floor_divide(epoch_micros("event_time"), HOUR))
 
 
+def _sensor_group() -> Column:
+    return F.pmod(F.xxhash64("sensor_id"), F.lit(SENSOR_GROUPS))
+
+
 @dataclass(frozen=True)
 class Buckets:
-    """Distinct combinations of ``hour_no`` and other columns, to which rows can be narrowed."""
+    """Distinct sensor-hours, or finer parts of them, to which rows can be narrowed."""
 
     rows: DataFrame
     hours: list[int] | None
+    sensor_groups: set[int] | None
     are_few: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Buckets":
-        """Count the buckets, and list their hours if those are few."""
-        sizes = rows.groupBy("hour_no").count().orderBy("hour_no").take(MAX_LISTED_HOURS + 1)
-        if len(sizes) > MAX_LISTED_HOURS:
-            return cls(rows, hours=None, are_few=False)
-        are_few = sum(size for _, size in sizes) <= MAX_BROADCAST_HASHES
-        return cls(rows, [hour for hour, _ in sizes], are_few)
+        """Count the buckets and, if their hours are few, list those and their sensors' groups."""
+        by_hour = rows.groupBy("hour_no").agg(F.count("*"), F.collect_set(_sensor_group()))
+        hours = by_hour.orderBy("hour_no").take(MAX_LISTED_HOURS + 1)
+        if len(hours) > MAX_LISTED_HOURS:
+            return cls(rows, hours=None, sensor_groups=None, are_few=False)
+        groups = {group for *_, own in hours for group in own}
+        are_few = sum(size for _, size, _ in hours) <= MAX_BROADCAST_HASHES
+        return cls(rows, [hour for hour, *_ in hours], groups, are_few)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in one of the buckets. The list of hours reaches the scan.
@@ -70,18 +81,20 @@ class History:
     schema: str
 
     def append(self, rows: DataFrame) -> None:
-        """Store ``rows`` sorted by hour, which lets readers skip the other hours' row groups."""
-        dated = rows.withColumn("day_no", floor_divide("hour_no", 24))
-        in_order = dated.sortWithinPartitions("day_no", "hour_no")
+        """Store ``rows`` sorted by hour and group of sensors, so readers can skip all others."""
+        places = {"day_no": floor_divide("hour_no", 24), "sensor_group": _sensor_group()}
+        in_order = rows.withColumns(places).sortWithinPartitions("day_no", "hour_no", "sensor_group")
         in_order.write.mode("append").partitionBy("day_no").parquet(self.path)
 
     def lookup(self, buckets: Buckets) -> DataFrame:
         """All stored rows of the buckets."""
-        schema = f"{self.schema}, hour_no bigint, day_no bigint"
+        schema = f"{self.schema}, hour_no bigint, sensor_group bigint, day_no bigint"
         stored = read_parquet(self.spark, self.path, schema)
         if buckets.hours is not None:
             stored = stored.where(F.col("day_no").isin({hour // 24 for hour in buckets.hours}))
-        return buckets.narrow(stored.drop("day_no"))
+        if buckets.sensor_groups:
+            stored = stored.where(f"sensor_group IN ({', '.join(map(str, buckets.sensor_groups))})")
+        return buckets.narrow(stored.drop("day_no", "sensor_group"))
 
     @contextmanager
     def extended_by(self, batch: DataFrame, bucket: Sequence[str]) -> Iterator[Buckets]:
@@ -91,3 +104,43 @@ class History:
                 self.spark, partial(Buckets.of, touched), partial(self.append, batch)
             )
             yield buckets
+
+
+class Landmarks:
+    """For each sensor, a few recent hours behind which no later row can change anything.
+
+    A revision need go back only to the last landmark before the rows that caused it. This table has
+    one short row per sensor, so what a batch reads does not grow with the length of the history.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "sensor_id string, first_hour bigint, hours array<bigint>, batch_id bigint"
+        self.table = KeyedTable(spark, path, schema, ["sensor_id"], ["batch_id"])
+
+    @contextmanager
+    def moved_by(self, touched: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, int | None]]:
+        """Record whether each ``touched`` sensor-hour ``is_landmark`` now.
+
+        Gives the hour ``since`` which each of these sensors must be revised, and the earliest.
+        """
+        news = touched.groupBy("sensor_id").agg(
+            F.min("hour_no").alias("first_touched"),
+            F.collect_list("hour_no").alias("touched"),
+            F.collect_list(F.when(F.col("is_landmark"), F.col("hour_no"))).alias("found"),
+        )
+        known = latest(self.table.stored_rows(), self.table.key, self.table.version)
+        moved = news.join(known, "sensor_id", "left").selectExpr(
+            "sensor_id",
+            "least(first_hour, first_touched) AS earliest",
+            "array_except(coalesce(hours, array()), touched) || found AS landmarks",
+            "coalesce(array_max(filter(landmarks, it -> it < first_touched)), earliest - 1) AS since",
+        )
+        with cached(moved):
+            kept = moved.selectExpr(
+                "sensor_id",
+                "earliest AS first_hour",
+                f"slice(sort_array(landmarks, false), 1, {KEPT_LANDMARKS}) AS hours",
+                f"{batch_id} AS batch_id",
+            )
+            yield moved.select("sensor_id", "since"), moved.agg(F.min("since")).first()[0]
+            self.table.upsert(kept)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.folders import path_exists
+from dewline.sinks.tables import KeyedTable
 
 # State lives on disk and is checkpointed as a change log, unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
@@ -18,6 +19,16 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 STOP_POLL_SECONDS = 0.2
+COMPACT_EVERY_SETTING = "spark.dewline.compactEveryBatches"
+DEFAULT_COMPACT_EVERY = 100
+
+
+def compact_if_due(batch_id: int, *tables: KeyedTable) -> None:
+    """Now and then, fold a job's changes into its tables, so that readers have few to settle."""
+    for table in tables:
+        every = int(table.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
+        if batch_id > 0 and batch_id % every == 0:
+            table.compact()
 
 
 class StreamJob(ABC):
@@ -40,9 +51,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process all input that is there now, then stop."""
-        self._start(self.writer(*streams).trigger(availableNow=True)).awaitTermination()
+    def finish(self) -> None:
+        """Complete what the batches left running in the background. Called when a query ends."""
+
+    def catch_up(self, *streams: DataFrame) -> StreamingQuery:
+        """Process all input that is there now, and return the stopped query."""
+        query = self._start(self.writer(*streams).trigger(availableNow=True))
+        try:
+            query.awaitTermination()
+        finally:
+            self.finish()
+        return query
 
     def run_until(self, stop: threading.Event, *streams: DataFrame, interval: str) -> None:
         """Start a batch every ``interval``, such as ``5 seconds``, until ``stop`` is set."""
@@ -52,6 +71,7 @@ class StreamJob(ABC):
                 pass
         finally:
             query.stop()
+            self.finish()
 
     def replay(self, *replays: Sequence[DataFrame]) -> DataFrame:
         """Catch up with each stage of the replays, resuming in between, and return the result.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dewline.ml.metrics import log_loss, misclassified_share
-from dewline.ml.models import ANOMALY
+from dewline.ml.models import ANOMALY, save_model
 from dewline.ml.online import OnlineLogistic, log_odds
 from dewline.ml.samples import with_labels
 from dewline.operators.baseline import TemperatureBaseline
@@ -36,17 +36,20 @@ CURVE_SCHEMA = (
 
 
 class OnlineLearner(StreamJob):
-    """Keeps ``scores``, one saved model per batch in ``models``, and a learning ``curve``.
+    """Keeps ``scores``, the model after each batch in ``weights``, and a learning ``curve``.
 
     A batch is scored before it is learned from, so the curve measures the model on unseen rows.
     Only valid messages that needed no filling are learned from, each of them once. A repeated
-    batch starts again from the model before it.
+    batch starts again from the model before it. The newest model is also saved in ``model_dir``, in
+    the form that ``load_models`` reads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory: float = 1.0) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, memory: float = 1.0, model_dir: str | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self.memory = memory
-        self.models = KeyedTable(spark, f"{folder}/models", MODEL_SCHEMA, ["batch_id"])
+        self.memory, self.model_dir = memory, model_dir or folder
+        self.models = KeyedTable(spark, f"{folder}/weights", MODEL_SCHEMA, ["batch_id"])
         self.scores = KeyedTable(spark, f"{folder}/scores", SCORE_SCHEMA, ["row_id"])
         self.curve = KeyedTable(spark, f"{folder}/curve", CURVE_SCHEMA, ["batch_id"])
 
@@ -97,5 +100,6 @@ class OnlineLearner(StreamJob):
         self._save(after, baseline, batch_id)
 
     def _save(self, model: OnlineLogistic, baseline: TemperatureBaseline, batch_id: int) -> None:
+        save_model(self.spark, model.as_pipeline(), self.model_dir, ANOMALY.name)
         row = (batch_id, model.weights.tolist(), model.precision.tolist(), *astuple(baseline))
         self.models.upsert(small_frame(self.spark, [row], MODEL_SCHEMA))

@@ -5,13 +5,15 @@ batch can have changed, so the tables end up equal to a batch run over all rows,
 those came.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from dewline.functions.numbers import as_column
 from dewline.functions.times import HOUR, floor_time, from_epoch_micros
 from dewline.operators.dashboard import CORRELATED_FIELDS
 from dewline.operators.frames import latest, lookup_join
@@ -19,24 +21,32 @@ from dewline.operators.points import current_values, dashboard_writes
 from dewline.operators.readings import placed_readings, with_features
 from dewline.operators.runs import RUN_SCHEMA, Pattern, find_runs, join_runs
 from dewline.runtime import cached, side_by_side
-from dewline.sinks.tables import KeyedTable
-from dewline.streaming.history import SENSOR_HOUR, Buckets, History, with_hour
-from dewline.streaming.job import StreamJob
+from dewline.sinks.tables import EVENT_DATE, KeyedTable
+from dewline.streaming.history import SENSOR_HOUR, Buckets, History, Landmarks, with_hour
+from dewline.streaming.job import StreamJob, compact_if_due
 
+HOUR_SCHEMA = "sensor_id string, hour_no bigint, hour_start timestamp_ntz, batch_id bigint"
 READING_SCHEMA = (
     "reading_id bigint, sensor_id string, event_time timestamp_ntz, temperature double,"
     " humidity double"
 )
-COMPACT_EVERY_SETTING = "spark.dewline.compactEveryBatches"
-DEFAULT_COMPACT_EVERY = 100
 
 
-def _compact_if_due(batch_id: int, *tables: KeyedTable) -> None:
-    """Now and then, drop replaced rows from the tables that every batch has to read."""
-    for table in tables:
-        every = int(table.spark.conf.get(COMPACT_EVERY_SETTING, str(DEFAULT_COMPACT_EVERY)))
-        if batch_id > 0 and batch_id % every == 0:
-            table.compact()
+def _revised_table(
+    job: StreamJob, name: str, schema: str, key: Sequence[str], day_of: str
+) -> KeyedTable:
+    return KeyedTable(job.spark, f"{job.folder}/{name}", schema, key, ["batch_id"], day_of)
+
+
+def _hour_start(hour_no: Column | str = "hour_no") -> Column:
+    return from_epoch_micros(as_column(hour_no).cast("bigint") * HOUR)
+
+
+def _summaries_since(summaries: KeyedTable, hour_no: int) -> DataFrame:
+    """What a table of sensor-hours has stored for that hour and later. Earlier days are not read."""
+    first_day = F.to_date(_hour_start(F.lit(hour_no)))
+    recent = (F.col(EVENT_DATE) >= first_day) & (F.col("hour_no") >= hour_no)
+    return summaries.stored_rows(dated=True).where(recent).drop(EVENT_DATE)
 
 
 class HourlyRollup(StreamJob):
@@ -54,7 +64,7 @@ class HourlyRollup(StreamJob):
             " mean_value double, batch_id bigint"
         )
         key = ["sensor_id", "field_name", "hour_start"]
-        self.means = KeyedTable(spark, f"{folder}/hourly_means", schema, key, ["batch_id"])
+        self.means = _revised_table(self, "hourly_means", schema, key, "hour_start")
 
     def writer(self, writes: DataFrame) -> DataStreamWriter:
         wanted = dashboard_writes(writes, field_name=CORRELATED_FIELDS)
@@ -66,6 +76,7 @@ class HourlyRollup(StreamJob):
         return self.means.read().where(F.col("value_count") > 0).drop("batch_id")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        compact_if_due(batch_id, self.means)
         hour_start = floor_time("event_time", HOUR).alias("hour_start")
         with self.history.extended_by(batch, [*SENSOR_HOUR, "field_name"]) as touched:
             self.means.upsert(
@@ -81,21 +92,22 @@ class FeatureStream(StreamJob):
 
     A new reading changes what comes after it in its own hour and in the sensor's next hour with
     readings, and it depends on the sensor's previous such hour. ``hours`` lists the hours that
-    each sensor has, so those neighbours are found without reading the history.
+    each sensor has, so those neighbours are found without reading the history. Each of them is a
+    landmark, so that list is read only from the batch's earliest neighbour on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.history = History(spark, f"{folder}/history", READING_SCHEMA)
-        hour_schema = "sensor_id string, hour_no bigint, batch_id bigint, first_new timestamp_ntz"
-        self.hours = KeyedTable(spark, f"{folder}/hours", hour_schema, SENSOR_HOUR, ["batch_id"])
+        self.landmarks = Landmarks(spark, f"{folder}/landmarks")
+        hour_schema = f"{HOUR_SCHEMA}, first_new timestamp_ntz"
+        self.hours = _revised_table(self, "hours", hour_schema, SENSOR_HOUR, "hour_start")
         schema = (
             f"{READING_SCHEMA}, hour_of_day int, day_of_week int, temp_change_rate double,"
             " humidity_change_rate double, avg_temp_last_5min double, status_flag int,"
             " batch_id bigint"
         )
-        key = ["reading_id"]
-        self.features = KeyedTable(spark, f"{folder}/features", schema, key, ["batch_id"])
+        self.features = _revised_table(self, "features", schema, ["reading_id"], "event_time")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return with_hour(placed_readings(raw)).writeStream.foreachBatch(self._revise)
@@ -104,41 +116,39 @@ class FeatureStream(StreamJob):
         return self.features.read().drop("batch_id")
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        _compact_if_due(batch_id, self.hours)
+        compact_if_due(batch_id, self.hours, self.features, self.landmarks.table)
         this_batch = F.lit(batch_id).alias("batch_id")
         hours = batch.groupBy(*SENSOR_HOUR).agg(F.min("event_time").alias("first_new"), this_batch)
-        with cached(batch):
-            [first_hour], *_ = side_by_side(
+        with cached(batch), cached(hours):
+            side_by_side(
                 self.spark,
-                batch.select(F.min("hour_no")).first,
                 partial(self.history.append, batch),
-                partial(self.hours.upsert, hours),
+                partial(self.hours.upsert, hours.withColumn("hour_start", _hour_start())),
             )
-        if first_hour is None:
-            return
-        with cached(self._affected_hours(batch_id, first_hour)) as affected:
+            touched = hours.withColumn("is_landmark", F.lit(True))
+            with self.landmarks.moved_by(touched, batch_id) as (sensors, since):
+                if since is not None:
+                    self._rewrite(self._affected_hours(sensors, since, batch_id), this_batch)
+
+    def _rewrite(self, affected: DataFrame, this_batch: Column) -> None:
+        with cached(affected):
             buckets = Buckets.of(affected.select(*SENSOR_HOUR))
             features = with_features(self.history.lookup(buckets))
             marked = lookup_join(features, affected, SENSOR_HOUR, salt_by="reading_id")
             revised = marked.where(F.col("event_time") >= F.col("revise_from"))
             self.features.upsert(revised.select("*", this_batch))
 
-    def _affected_hours(self, batch_id: int, first_hour: int) -> DataFrame:
-        """The sensor-hours to read, with ``revise_from`` null on those that only give context.
-
-        Of the hours before the batch's ``first_hour``, only each sensor's last one is shuffled.
-        """
+    def _affected_hours(self, sensors: DataFrame, since: int, batch_id: int) -> DataFrame:
+        """The sensor-hours to read, with ``revise_from`` null on those that only give context."""
         by_hour, first_new = Window.partitionBy("sensor_id").orderBy("hour_no"), F.col("first_new")
-        hour_start = from_epoch_micros(F.col("hour_no") * HOUR)
         follows_new_rows = F.lag(first_new).over(by_hour).isNotNull()
         return (
-            self.hours.stored_rows()
-            .groupBy("sensor_id", F.greatest("hour_no", F.lit(first_hour - 1)))
-            .agg(
-                F.max("hour_no").alias("hour_no"),
-                F.min(F.when(F.col("batch_id") == batch_id, first_new)).alias("first_new"),
-            )
-            .withColumn("revise_from", F.when(follows_new_rows, hour_start).otherwise(first_new))
+            _summaries_since(self.hours, since)
+            .join(sensors, "sensor_id")
+            .where(F.col("hour_no") >= F.col("since"))
+            .groupBy(*SENSOR_HOUR)
+            .agg(F.min(F.when(F.col("batch_id") == batch_id, first_new)).alias("first_new"))
+            .withColumn("revise_from", F.when(follows_new_rows, _hour_start()).otherwise(first_new))
             .withColumn("is_context", F.lead(first_new).over(by_hour).isNotNull())
             .where(F.col("revise_from").isNotNull() | F.col("is_context"))
             .select(*SENSOR_HOUR, "revise_from")
@@ -152,6 +162,7 @@ class RunTracker(StreamJob):
     then final. The first and the last run of each hour may go on across its ends: they are kept
     in ``edges`` and stitched per sensor, so even a run of months costs two rows an hour. A late
     reading can split, join or erase runs; those that no longer exist are stored as removed.
+    An hour with two edges is a landmark, since no run crosses it, and stitching starts there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pattern: Pattern) -> None:
@@ -159,14 +170,13 @@ class RunTracker(StreamJob):
         self.pattern = pattern
         self.run_columns = StructType.fromDDL(RUN_SCHEMA).names
         self.history = History(spark, f"{folder}/history", READING_SCHEMA)
-        edge_schema = (
-            f"sensor_id string, hour_no bigint, batch_id bigint, runs array<struct<{RUN_SCHEMA}>>"
-        )
-        self.edges = KeyedTable(spark, f"{folder}/edges", edge_schema, SENSOR_HOUR, ["batch_id"])
+        self.landmarks = Landmarks(spark, f"{folder}/landmarks")
+        edge_schema = f"{HOUR_SCHEMA}, runs array<struct<{RUN_SCHEMA}>>"
+        self.edges = _revised_table(self, "edges", edge_schema, SENSOR_HOUR, "hour_start")
         # ``hour_no`` is null on stitched runs.
         schema = f"{RUN_SCHEMA}, hour_no bigint, removed boolean, batch_id bigint"
         key = ["first_reading_id", "hour_no"]
-        self.runs = KeyedTable(spark, f"{folder}/runs", schema, key, ["batch_id"])
+        self.runs = _revised_table(self, "runs", schema, key, "started_at")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return with_hour(placed_readings(raw)).writeStream.foreachBatch(self._revise)
@@ -175,36 +185,47 @@ class RunTracker(StreamJob):
         return self.runs.read().where(~F.col("removed")).select(*self.run_columns)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        _compact_if_due(batch_id, self.edges, self.runs)
+        compact_if_due(batch_id, self.edges, self.runs, self.landmarks.table)
         with self.history.extended_by(batch, SENSOR_HOUR) as touched:
-            sensors = touched.rows.select("sensor_id")
-            readings, at_edge = self.history.lookup(touched), F.col("at_edge")
-            with cached(find_runs(readings, "temperature", self.pattern, SENSOR_HOUR)) as pieces:
-                self._store_edges(pieces.where(at_edge), batch_id)
-                found = pieces.where(~at_edge).unionByName(
-                    self._stitch(sensors), allowMissingColumns=True
-                )
-                self._store_changes(self._stored(touched, sensors, batch_id), found, batch_id)
-
-    def _store_edges(self, edge_runs: DataFrame, batch_id: int) -> None:
-        at_most_two = F.collect_list(F.struct(*self.run_columns)).alias("runs")
-        hours = edge_runs.groupBy(*SENSOR_HOUR).agg(at_most_two)
-        self.edges.upsert(hours.withColumn("batch_id", F.lit(batch_id)))
-
-    def _stitch(self, sensors: DataFrame) -> DataFrame:
-        """The sensors' runs that count and that touch the end of an hour.
+            pieces = find_runs(self.history.lookup(touched), "temperature", self.pattern, SENSOR_HOUR)
+            at_most_two = F.collect_list(F.struct(*self.run_columns)).alias("runs")
+            hours = pieces.where("at_edge").groupBy(*SENSOR_HOUR).agg(at_most_two)
+            stamps = {"hour_start": _hour_start(), "batch_id": F.lit(batch_id)}
+            marked = hours.withColumn("is_landmark", F.size("runs") > 1)
+            with cached(pieces), self.landmarks.moved_by(marked, batch_id) as (sensors, since):
+                if since is not None:
+                    self.edges.upsert(hours.withColumns(stamps))
+                    stitched = self._stitch(sensors, since)
+                    found = pieces.where("NOT at_edge").unionByName(stitched, allowMissingColumns=True)
+                    stored = self._stored(touched, sensors, since, batch_id)
+                    self._store_changes(stored, found, batch_id)
+
+    def _stitch(self, sensors: DataFrame, since: int) -> DataFrame:
+        """The runs that count, touch the end of an hour and reach past their sensor's landmark.
 
         The busiest sensor has no more than two edges an hour, so none needs to be cut into slices.
         """
-        written = self.edges.stored_rows().join(sensors, "sensor_id", "left_semi")
-        edge_runs = latest(written, SENSOR_HOUR, ["batch_id"]).select(F.inline("runs"))
+        written = _summaries_since(self.edges, since).join(sensors, "sensor_id")
+        edge_runs = (
+            latest(written.where("hour_no >= since"), SENSOR_HOUR, ["batch_id"])
+            .selectExpr("hour_no > since AS is_later", "inline(runs)")
+            .where("is_later OR closed_at IS NULL")
+        )
         return join_runs(edge_runs, self.pattern, ["sensor_id"]).where(self.pattern.counts)
 
-    def _stored(self, touched: Buckets, sensors: DataFrame, batch_id: int) -> DataFrame:
+    def _stored(self, touched: Buckets, sensors: DataFrame, since: int, batch_id: int) -> DataFrame:
         """The runs that this batch finds anew, as they stood before it."""
+
+        def reaches_past(hour_no: Column) -> Column:
+            return F.col("closed_at").isNull() | (F.col("closed_at") >= _hour_start(hour_no + 1))
+
         earlier = self.runs.stored_rows().where(F.col("batch_id") < batch_id)
-        stitched = earlier.where(F.col("hour_no").isNull()).join(sensors, "sensor_id", "left_semi")
-        in_scope = touched.narrow(earlier).unionByName(stitched)
+        stitched = (
+            earlier.where(F.col("hour_no").isNull() & reaches_past(F.lit(since)))
+            .join(sensors, "sensor_id")
+            .where(reaches_past(F.col("since")))
+        )
+        in_scope = touched.narrow(earlier).unionByName(stitched.drop("since"))
         return latest(in_scope, self.runs.key, self.runs.version).where(~F.col("removed"))
 
     def _store_changes(self, stored: DataFrame, found: DataFrame, batch_id: int) -> None:

@@ -3,9 +3,10 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +26,7 @@ from dewline.runtime import cached, side_by_side, small_frame
 from dewline.sinks.tables import KeyedTable, replace_table
 from dewline.sources.tables import DOCUMENT_SCHEMA, keyed_table
 from dewline.sources.topics import MESSAGE_SCHEMA
-from dewline.streaming.job import StreamJob
+from dewline.streaming.job import StreamJob, compact_if_due
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +54,10 @@ def models_if_loadable(spark: SparkSession, model_dir: str) -> Models | None:
 
 
 def folder_output(path: str) -> Output:
-    """Appends each batch's scored rows as a folder of their own, once even if it is repeated."""
+    """Appends each batch's scored rows as a folder of their own, once even if it is repeated.
+
+    This is a log of deliveries: a message that the topic delivers twice is in it twice.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch-{batch_id}"
@@ -75,8 +79,8 @@ class LiveIndexer(StreamJob):
     The index is the table ``index_docs``, so ``folder`` can serve as the panels' data folder.
 
     Messages are read, decoded and scored in one pass for all outputs, without a shuffle and
-    without state. That pass is recorded as ``score_ms`` in ``progress``. Without ``models``, rows
-    get marked stand-in predictions.
+    without state. They are counted on the way into the index, and ``progress`` is written behind
+    the batch's back. Without ``models``, rows get marked stand-in predictions.
     """
 
     def __init__(
@@ -92,6 +96,8 @@ class LiveIndexer(StreamJob):
         self.index = keyed_table(spark, folder, "index_docs", INDEX_SCHEMA)
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, MESSAGE_KEY)
         self.progress = KeyedTable(spark, f"{folder}/progress", PROGRESS_SCHEMA, ["batch_id"])
+        self._recorder = ThreadPoolExecutor(1)
+        self._recording: Future | None = None
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._score(slimmed(decode(messages))).writeStream.foreachBatch(self._store)
@@ -99,36 +105,54 @@ class LiveIndexer(StreamJob):
     def result(self) -> DataFrame:
         return self.index.read()
 
+    def finish(self) -> None:
+        recording, self._recording = self._recording, None
+        if recording:
+            recording.result()
+
     def _score(self, decoded: DataFrame) -> DataFrame:
         filled = with_defaults(decoded)
         scored = score(filled, self.models) if self.models else random_scores(filled)
-        now = from_epoch_micros(F.unix_micros(F.current_timestamp()))
-        return scored.withColumns({"used_fallback": F.lit(not self.models), "indexed_at": now})
+        return scored.withColumn("used_fallback", F.lit(not self.models))
 
-    def _store(self, scored: DataFrame, batch_id: int, read_ms: float | None = None) -> None:
-        started = time.perf_counter()
+    def _store(
+        self,
+        scored: DataFrame,
+        batch_id: int,
+        read_ms: float | None = None,
+        score_ms: float | None = None,
+    ) -> None:
+        compact_if_due(batch_id, self.index, self.quarantine)
+        started, counts = time.perf_counter(), Observation()
+        # Numbers would be compiled into new code for every batch. An array is only referred to.
+        stamp = F.expr(f"array(named_struct('batch', {batch_id}L, 'at', {time.time_ns() // 1000}L))")
         with cached(scored):
-            total, accepted = scored.select(F.count("*"), F.count_if(is_reading())).first()
-            score_ms = _ms_since(started)
-            readings = scored.where(is_reading()).withColumn("batch_id", F.lit(batch_id))
-            shown = readings.drop(*RAW_COLUMNS)
-            writes = [partial(self.index.upsert, readings)]
-            writes += [partial(output, shown, batch_id) for output in self.further_outputs]
-            if accepted < total:
-                writes.append(partial(self.quarantine.upsert, scored.where(~is_reading())))
+            counted = scored.observe(
+                counts, F.expr("count(*) AS total"), F.count_if(is_reading()).alias("accepted")
+            )
+            writes = [partial(self.index.upsert, _stamped_readings(counted, stamp))]
+            writes.append(lambda: self.quarantine.upsert(scored.where(~is_reading())))
+            for output in self.further_outputs:
+                writes.append(partial(output, _stamped_readings(scored, stamp), batch_id))
             side_by_side(scored.sparkSession, *writes)
-        index_ms = _ms_since(started) - score_ms
+        index_ms = _ms_since(started)
 
-        total_ms = (read_ms or 0) + score_ms + index_ms
+        total, accepted = counts.get["total"], counts.get["accepted"]
+        total_ms = (read_ms or 0) + (score_ms or 0) + index_ms
         pace = 1000 * total / total_ms
         logger.info("batch %d: %d messages at %.0f per second", batch_id, total, pace)
-        counts, times = (total, accepted, total - accepted), (read_ms, score_ms, index_ms, total_ms)
-        figures = small_frame(self.spark, [(batch_id, *counts, *times, pace)], PROGRESS_SCHEMA)
-        self.progress.upsert(figures)
+        times = (read_ms, score_ms, index_ms, total_ms)
+        self.finish()
+        figures = (batch_id, total, accepted, total - accepted, *times, pace)
+        self._recording = self._recorder.submit(self._record, batch_id, figures)
+
+    def _record(self, batch_id: int, figures: tuple) -> None:
+        compact_if_due(batch_id, self.progress)
+        self.progress.upsert(small_frame(self.spark, [figures], PROGRESS_SCHEMA))
 
 
 class TimedIndexer(LiveIndexer):
-    """Finishes reading a batch before scoring it. That is slower, but tells ``read_ms`` apart."""
+    """Reads, scores and stores a batch in turn. That is slower, but tells their times apart."""
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return slimmed(decode(messages)).writeStream.foreachBatch(self._score_and_store)
@@ -138,7 +162,14 @@ class TimedIndexer(LiveIndexer):
         with cached(decoded):
             decoded.count()
             read_ms = _ms_since(started)
-            self._store(self._score(decoded), batch_id, read_ms)
+            with cached(self._score(decoded)) as scored:
+                scored.count()
+                self._store(scored, batch_id, read_ms, _ms_since(started) - read_ms)
+
+
+def _stamped_readings(scored: DataFrame, stamp: Column) -> DataFrame:
+    stamped = scored.where(is_reading()).select("*", F.inline(stamp).alias("batch_id", "indexed_at"))
+    return stamped.withColumn("indexed_at", from_epoch_micros("indexed_at")).drop(*RAW_COLUMNS)
 
 
 def _ms_since(started: float) -> float:

@@ -10,20 +10,25 @@ from dewline.operators.frames import latest
 from dewline.operators.readings import POSITION, placed_readings
 from dewline.sinks.tables import KeyedTable
 from dewline.sources.tables import DOCUMENT_SCHEMA
-from dewline.streaming.job import StreamJob
+from dewline.streaming.job import StreamJob, compact_if_due
+
+
+def _upsert(rows: DataFrame, table: KeyedTable, batch_id: int) -> None:
+    compact_if_due(batch_id, table)
+    table.upsert(rows)
 
 
 def _upsert_winners(stream: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write each batch's newest row per key. The table settles the rest, so there is no state."""
     return stream.writeStream.foreachBatch(
-        lambda batch, _: table.upsert(latest(batch, table.key, table.version))
+        lambda batch, number: _upsert(latest(batch, table.key, table.version), table, number)
     )
 
 
 def upsert_updates(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the groups that a batch has changed to a table whose version is ``batch_id``."""
     return aggregated.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: table.upsert(batch.withColumn("batch_id", F.lit(batch_id)))
+        lambda batch, number: _upsert(batch.withColumn("batch_id", F.lit(number)), table, number)
     )
 
 

@@ -8,7 +8,7 @@ from dewline.functions.times import MINUTE, epoch_micros, floor_time, from_epoch
 from dewline.operators.readings import MEASURED, placed_readings
 from dewline.runtime import cached
 from dewline.sinks.tables import KeyedTable
-from dewline.streaming.job import StreamJob
+from dewline.streaming.job import StreamJob, compact_if_due
 from dewline.streaming.repeats import first_sightings, thin_out
 from dewline.streaming.upserts import upsert_updates
 
@@ -36,7 +36,9 @@ class SlidingWindowStats(StreamJob):
             " max_temperature double, avg_humidity double, batch_id bigint"
         )
         key = ["sensor_id", "window_start"]
-        self.windows = KeyedTable(spark, f"{folder}/windows", schema, key, ["batch_id"])
+        self.windows = KeyedTable(
+            spark, f"{folder}/windows", schema, key, ["batch_id"], day_of="window_start"
+        )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         # Watermarks need a zoned timestamp.
@@ -80,14 +82,18 @@ class MinuteWindows(StreamJob):
             "reading_id bigint, sensor_id string, event_time timestamp_ntz, temperature double,"
             " humidity double, received_at timestamp_ntz, window_start timestamp_ntz"
         )
-        self.late = KeyedTable(spark, f"{folder}/late_readings", late_schema, ["reading_id"])
+        self.late = KeyedTable(
+            spark, f"{folder}/late_readings", late_schema, ["reading_id"], day_of="event_time"
+        )
         parts_schema = (
             "sensor_id string, window_start timestamp_ntz, batch_id bigint, on_time bigint,"
             " late bigint, sum_temperature double, sum_humidity double,"
             " count_temperature bigint, count_humidity bigint"
         )
         parts_key = ["sensor_id", "window_start", "batch_id"]
-        self.parts = KeyedTable(spark, f"{folder}/window_parts", parts_schema, parts_key)
+        self.parts = KeyedTable(
+            spark, f"{folder}/window_parts", parts_schema, parts_key, day_of="window_start"
+        )
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         waited = epoch_micros("received_at") - epoch_micros("window_start") - MINUTE
@@ -110,6 +116,7 @@ class MinuteWindows(StreamJob):
         )
 
     def _count_batch(self, batch: DataFrame, batch_id: int) -> None:
+        compact_if_due(batch_id, self.parts, self.late)
         late = F.col("is_late")
         on_time = {name: F.when(~late, F.col(name)) for name in MEASURED}
         with cached(batch) as readings:

@@ -11,9 +11,9 @@ from dewline.ml.models import FULL_MODELS
 from dewline.ml.training import train
 from dewline.operators.sequences import MIN_SLICE_ROWS_SETTING
 from dewline.plans.training.inputs import usable_samples
-from dewline.runtime import build_session
+from dewline.runtime import build_session, setting
 from tests.awkward import awkward_tables
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a time zone far from UTC, on which no result may depend."""
     settings = {
         "spark.driver.memory": "4g",
+        # Tables this small never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

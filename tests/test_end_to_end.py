@@ -3,9 +3,11 @@
 from dewline.ml.models import load_models
 from dewline.plans.catalog import JOBS
 from dewline.plans.sql import result_sql
+from dewline.runtime import setting
+from dewline.sources.tables import ANOMALY_COLUMN_SETTING, IGNORE_STAND_INS_SETTING, read_table
 from dewline.sources.topics import FolderTopic
 from dewline.streaming.scoring import LiveIndexer
-from tests.support import add_file, assert_same_rows, at, column, run_sql, write_tables
+from tests.support import add_file, assert_same_rows, at, column, message, run_sql, write_tables
 
 
 def test_readings_reach_the_dashboards_through_the_topic_and_the_index(spark, small_data, tmp_path):
@@ -16,7 +18,8 @@ def test_readings_reach_the_dashboards_through_the_topic_and_the_index(spark, sm
     indexer = LiveIndexer(spark, live, load_models(spark, models))
     indexer.catch_up(FolderTopic(spark, f"{sent}/topic").from_earliest())
     no_points = write_tables(tmp_path / "empty")
-    JOBS["index_to_points"](spark, no_points, index_dir=live, output_dir=store)
+    with setting(spark, ANOMALY_COLUMN_SETTING, "anomaly_score"):
+        JOBS["index_to_points"](spark, no_points, index_dir=live, output_dir=store)
 
     readings = f"({result_sql('placed_readings')})"
     per_day = f"""
@@ -32,6 +35,22 @@ def test_readings_reach_the_dashboards_through_the_topic_and_the_index(spark, sm
     assert_same_rows(overview.select("sensor_id", "reading_count"), run_sql(last_day, small_data))
     assert None not in column(overview, "avg_anomaly_score")
 
+    numbers = column(read_table(spark, store, "sensor_points"), "ingest_seq")
+    assert len(numbers) == len(set(numbers))
+    lenient, strict = (
+        JOBS["recent_anomalies"](spark, store, hours=240, threshold=it).count() for it in (0.6, 0.9)
+    )
+    assert lenient > strict > 0
+
+
+def test_stand_in_predictions_can_be_left_out_of_the_panels(spark, tmp_path):
+    add_file(tmp_path, "sensor_messages", map(message, range(50)))
+    JOBS["stream_score_without_models"](spark, str(tmp_path), output_dir=f"{tmp_path}/live")
+    [shown] = JOBS["timeseries_with_anomalies"](spark, f"{tmp_path}/live").collect()
+    with setting(spark, IGNORE_STAND_INS_SETTING, "true"):
+        [without] = JOBS["timeseries_with_anomalies"](spark, f"{tmp_path}/live").collect()
+    assert shown.anomaly_count > without.anomaly_count == 0 and without.reading_count == 50
+
 
 def test_the_dashboards_follow_a_document_that_is_indexed_again(spark, empty_data, tmp_path):
     document = {"row_id": "a_1", "sensor_id": "a", "event_time": at()}

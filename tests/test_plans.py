@@ -1,8 +1,6 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,19 +10,13 @@ from dewline.operators.rolling import WEIGHTS, Span, with_context
 from dewline.operators.sequences import MAX_CUTS, Sequences
 from dewline.plans.catalog import JOBS
 from dewline.plans.sql import has_sql
-from dewline.runtime import broadcast_if_small, spread
-from tests.support import setting
+from dewline.runtime import broadcast_if_small, setting, spread
+from tests.support import plan
 
 # In bytes of bytecode. HotSpot only ever interprets longer methods.
 LONGEST_COMPILED_METHOD = 8_000
 
 
-def plan(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def steps(rows: DataFrame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan(rows), re.MULTILINE)
 
@@ -61,6 +53,12 @@ def test_logged_requests_share_one_scan_of_the_times_they_cover(spark, small_dat
     assert "GreaterThanOrEqual(event_time" in pushed and "LessThan(event_time" in pushed
 
 
+@pytest.mark.parametrize("name", ["answer_trend_requests", "answer_comparison_requests"])
+def test_requests_for_one_sensor_and_moment_are_salted_apart(spark, small_data, name):
+    joins = re.findall(r"Left keys .*_outer_size.*", plan(JOBS[name](spark, small_data)))
+    assert "_salt" in joins[-1]
+
+
 def test_unused_columns_are_not_read(spark, small_data):
     [columns] = re.findall("ReadSchema: (.*)", plan(JOBS["sensor_trends"](spark, small_data)))
     assert "value_str" not in columns

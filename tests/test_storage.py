@@ -13,14 +13,19 @@ from dewline.folders import current_version, new_version, resolve, shared_folder
 from dewline.plans.dashboard.jobs import sensor_stats
 from dewline.plans.features.jobs import export_training_csv, load_training_csv
 from dewline.plans.index.jobs import export_index_documents, upsert_index
-from dewline.plans.store.jobs import compact_points, index_to_points, write_sensor_points
-from dewline.runtime import small_frame
+from dewline.plans.store.jobs import (
+    compact_points,
+    index_to_points,
+    scan_points,
+    write_sensor_points,
+)
+from dewline.runtime import setting, small_frame
 from dewline.sinks import tables
 from dewline.sinks.search_index import ConnectorIndex
-from dewline.sinks.tables import KeyedTable, replace_table
+from dewline.sinks.tables import KeyedTable, replace_daily_table, replace_table
 from dewline.sources.csv_files import read_lines
 from dewline.sources.tables import read_table
-from tests.support import assert_same_rows, column, records, setting
+from tests.support import add_file, assert_same_rows, at, column, records
 
 SCHEMA = "key string, version int, value double"
 
@@ -90,6 +95,61 @@ def test_compacting_keeps_the_content_and_later_changes_apply(
     assert content(keyed) == [(None, 1, 5.0), ("a", 2, 1.0), ("b", 3, 5.0), ("c", 2, 1.0)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_compaction_rewrites_only_touched_days_and_survives_a_crash(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_HASHES", broadcast_limit)
+    schema = "key string, version int, time timestamp_ntz"
+    daily = KeyedTable(spark, f"{tmp_path}/table", schema, ["key"], ["version"], day_of="time")
+    daily.merge(small_frame(spark, [("a", 1, at()), ("b", 1, at(days=1)), ("c", 1, None)], schema))
+    daily.upsert(small_frame(spark, [("b", 2, at(days=1)), ("d", 1, at(days=2))], schema))
+    expected = [("a", 1, at()), ("b", 2, at(days=1)), ("c", 1, None), ("d", 1, at(days=2))]
+    before = set(daily.read().inputFiles())
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables, "write_text", lambda *_: 1 / 0)
+        daily.compact()
+    assert content(daily) == expected
+    daily.compact()
+    after = set(daily.read().inputFiles())
+    assert content(daily) == expected and (len(after), len(after & before)) == (4, 2)
+
+    daily.upsert(small_frame(spark, [("c", 2, None)], schema))
+    daily.compact()
+    assert content(daily) == [*expected[:2], ("c", 2, None), expected[3]]
+
+
+def test_a_daily_table_gets_a_file_per_day_and_not_per_task(spark, tmp_path):
+    time = F.expr("TIMESTAMP_NTZ '2024-01-01' + id % 3 * INTERVAL 1 DAY")
+    rows = spark.range(900, numPartitions=16).withColumn("event_time", time)
+    assert len(replace_daily_table(rows, str(tmp_path)).inputFiles()) == 3
+
+
+def test_upserting_grown_tables_equals_a_fresh_run(spark, tmp_path):
+    data, folder = str(tmp_path), f"{tmp_path}/out"
+    add_file(tmp_path, "index_docs", [{"row_id": "z", "indexed_at": at()}])
+    add_file(tmp_path, "index_writes", [{"row_id": "a", "batch_id": 5, "write_seq": 1}] * 2)
+    assert column(upsert_index(spark, data, output_dir=folder), "outcome") == ["inserted", "kept"]
+    add_file(tmp_path, "index_docs", [{"row_id": it, "indexed_at": at()} for it in "ab"])
+    add_file(tmp_path, "index_writes", [{"row_id": "a", "batch_id": 4, "write_seq": 2}])
+    again = upsert_index(spark, data, output_dir=folder)
+    assert sorted(again.select("row_id", "outcome", "batch_id", "write_count").collect()) == [
+        ("a", "replaced", 5, 2),
+        ("b", "kept", None, 0),
+        ("z", "kept", None, 0),
+    ]
+    assert_same_rows(again, upsert_index(spark, data))
+
+
+def test_written_points_can_be_scanned(spark, awkward_data, tmp_path):
+    written = write_sensor_points(spark, awkward_data, output_dir=str(tmp_path))
+    scanned = scan_points(spark, str(tmp_path), start=at(), now=at(hours=2), field_name=None)
+    expected = written.where("event_time >= '2024-01-30' AND event_time < '2024-01-30 02:00'")
+    assert_same_rows(scanned.select(*written.columns[1:]), expected.drop("measurement"))
+    assert 0 < scanned.count() == scanned.select("ingest_seq").distinct().count()
+
+
 @pytest.mark.parametrize(
     "job", [upsert_index, write_sensor_points, index_to_points, compact_points, export_training_csv]
 )

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 from functools import partial
 from pathlib import Path
 
@@ -17,17 +18,19 @@ from dewline.operators.messages import MESSAGE_KEY, decode, to_readings
 from dewline.plans.catalog import JOBS
 from dewline.plans.live import jobs
 from dewline.plans.sql import result_sql
-from dewline.runtime import small_frame
+from dewline.runtime import setting, small_frame
 from dewline.sinks.tables import KeyedTable
 from dewline.sources.tables import read_table, stream_table
 from dewline.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from dewline.streaming.job import StreamJob
+from dewline.streaming import revisions
+from dewline.streaming.job import COMPACT_EVERY_SETTING, StreamJob
+from dewline.streaming.learning import OnlineLearner
 from dewline.streaming.repeats import thin_out
-from dewline.streaming.revisions import COMPACT_EVERY_SETTING, FeatureStream, RunTracker
+from dewline.streaming.revisions import FeatureStream, RunTracker
 from dewline.streaming.scoring import LiveIndexer
 from dewline.streaming.windows import MinuteWindows, SlidingWindowStats
 from tests.awkward import awkward_tables
-from tests.support import add_file, assert_same_rows, at, column, message, records, run_sql, setting
+from tests.support import add_file, assert_same_rows, at, column, message, plan, records, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +116,7 @@ def test_the_live_job_equals_batch_scoring_and_accounts_for_every_message(
 ):
     options = {"model_dir": model_dir, "output_dir": str(tmp_path)}
     run = partial(jobs.stream_score_and_index, spark, shuffled_files, **options)
-    index = run_through_a_crash(monkeypatch, "progress", run)
+    index = run_through_a_crash(monkeypatch, "index_docs.parquet", run)
     expected = score(batch_readings(spark, shuffled_files), load_models(spark, model_dir))
     assert_same_rows(index, expected.select(*index.columns))
 
@@ -123,7 +126,9 @@ def test_the_live_job_equals_batch_scoring_and_accounts_for_every_message(
     assert set(column(quarantine, "verdict")) == {"empty", "corrupt", "no_sensor", "no_time"}
 
     batches = [resolve(spark, str(folder)) for folder in (tmp_path / "debug").iterdir()]
-    assert_same_rows(spark.read.parquet(*batches).select(*index.columns).distinct(), index)
+    deliveries = score(to_readings(decode(messages)), load_models(spark, model_dir))
+    debug = spark.read.parquet(*batches)
+    assert_same_rows(debug.select(*index.columns), deliveries.select(*index.columns))
     progress = records(LiveIndexer(spark, str(tmp_path), models=None).progress.read())
     assert len(progress) == len(batches) == 3
     assert sum(batch["message_count"] for batch in progress) == messages.count()
@@ -199,24 +204,97 @@ def test_the_dump_lists_every_delivery_once_however_often_it_is_run(spark, awkwa
     assert_same_rows(dump, expected)
 
 
-def test_a_later_run_takes_the_files_that_were_added_since(spark, tmp_path):
-    run = partial(jobs.dump_topic_messages, spark, str(tmp_path), output_dir=f"{tmp_path}/job")
-    for offsets in ([1, 2, 3], [4]):
+@pytest.mark.parametrize("at_first", [1, 4])
+def test_a_later_run_takes_added_files_and_refuses_changed_ones(spark, tmp_path, at_first):
+    data = tmp_path / "a table"
+    run = partial(jobs.dump_topic_messages, spark, str(data), output_dir=f"{tmp_path}/job")
+    for offsets in (range(at_first), [at_first]):
         for offset in offsets:
-            add_file(tmp_path, "sensor_messages", [message(offset)])
-        assert column(run(), "msg_offset") == list(range(1, offsets[-1] + 1))
-
-
-def test_a_later_run_refuses_an_outdated_copy_of_its_input(spark, tmp_path):
-    run = partial(jobs.dump_topic_messages, spark, str(tmp_path), output_dir=f"{tmp_path}/job")
-    add_file(tmp_path, "sensor_messages", [message(1)])
-    run()
-    for offset in (2, 3):
-        add_file(tmp_path, "sensor_messages", [message(offset)])
+            add_file(data, "sensor_messages", [message(offset)])
+        assert column(run(), "msg_offset") == list(range(offsets[-1] + 1))
+    *_, changed, newest = sorted((data / "sensor_messages.parquet").iterdir())
+    changed.write_bytes(newest.read_bytes())
     with pytest.raises(ValueError, match="input has changed"):
         run()
 
 
+def test_a_second_publish_reaches_a_running_job_once_and_in_bounded_batches(spark, tmp_path):
+    def publish(numbers: range) -> None:
+        rows = ({"reading_id": n, "sensor_id": f"s{n}", "event_time": at()} for n in numbers)
+        add_file(tmp_path, "sensor_readings", rows)
+        options = {"output_dir": str(tmp_path), "messages_per_file": 4}
+        JOBS["publish_reading_messages"](spark, str(tmp_path), **options)
+
+    publish(range(6))
+    job = LiveIndexer(spark, f"{tmp_path}/job", models=None)
+    messages = FolderTopic(spark, f"{tmp_path}/topic", messages_per_file=4).from_earliest(4)
+    query = job.writer(messages).start(checkpointLocation=job.checkpoint)
+    try:
+        publish(range(6, 9))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        job.finish()
+    assert column(job.index.stored_rows(), "msg_offset") == list(range(9))
+    assert column(job.progress.read(), "message_count") == [2, 3, 4]
+    assert set(column(job.result(), "partition_id")) == {0, 1, 2}
+
+
+def test_a_file_that_would_break_the_bound_stops_the_job(spark, tmp_path):
+    add_file(tmp_path, "sensor_messages", map(message, range(3)))
+    topic = FolderTopic(spark, f"{tmp_path}/sensor_messages.parquet", messages_per_file=2)
+    with pytest.raises(StreamingQueryException, match="has over 2 messages"):
+        LiveIndexer(spark, f"{tmp_path}/job", models=None).catch_up(topic.from_earliest(2))
+
+
+def test_filters_reach_the_snapshot_that_the_live_job_keeps(spark, shuffled_files, tmp_path):
+    with setting(spark, COMPACT_EVERY_SETTING, "1"):
+        index = jobs.stream_score_without_models(spark, shuffled_files, output_dir=str(tmp_path))
+    assert_same_rows(index.select("row_id"), batch_readings(spark, shuffled_files).select("row_id"))
+    panel = plan(JOBS["current_readings_banded"](spark, str(tmp_path)))
+    snapshot_scans = re.findall(r"Location: .*/days/.*\n(?:Part.*\n)?PushedFilters: (.*)", panel)
+    assert len(snapshot_scans) == 2 and all("LessThan(event_time" in it for it in snapshot_scans)
+
+
+def test_online_learning_resumes_after_a_crash_and_can_be_deployed(
+    spark, shuffled_files, tmp_path, monkeypatch
+):
+    broken, unbroken = f"{tmp_path}/broken", f"{tmp_path}/unbroken"
+    run = partial(jobs.stream_online_learning, spark, shuffled_files)
+    curve = run_through_a_crash(monkeypatch, "curve", partial(run, output_dir=broken))
+    assert_same_rows(curve, run(output_dir=unbroken))
+    (resumed, _), (learned, _) = (OnlineLearner(spark, it).model_before(3) for it in (broken, unbroken))
+    assert curve.count() == 3 and resumed.weights == pytest.approx(learned.weights)
+
+    stream = to_readings(decode(stream_table(spark, shuffled_files, "sensor_messages")))
+    scored = score(stream, load_models(spark, broken, ["anomaly"]))
+    errors = scored.select(F.abs(F.col("anomaly_score") - learned.score()).alias("error"))
+    writer = errors.writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/errors", checkpointLocation=f"{tmp_path}/scorer").awaitTermination()
+    assert max(column(spark.read.parquet(f"{tmp_path}/errors").dropna(), "error")) < 1e-12
+
+
+@pytest.mark.parametrize("tracks_runs", [False, True])
+def test_a_batch_reads_as_many_summaries_after_a_month_as_after_three_days(
+    spark, tmp_path, monkeypatch, tracks_runs
+):
+    summaries_since, read = revisions._summaries_since, {}
+
+    def counted(*arguments):
+        summaries = summaries_since(*arguments)
+        read[days] = (summaries.count(), re.findall(r"PartitionFilters: .*>= (.*)\)", plan(summaries)))
+        return summaries
+
+    monkeypatch.setattr(revisions, "_summaries_since", counted)
+    for days in (3, 30):
+        place = (spark, f"{tmp_path}/{days}")
+        job = RunTracker(*place, runs.overheating()) if tracks_runs else FeatureStream(*place)
+        deliver(job, *((n, -20 * n, 70.0 + n % 4 * 5) for n in range(72 * days)))
+        with setting(spark, COMPACT_EVERY_SETTING, "1"):
+            deliver(job, (-1, 5, 90.0), (-2, -130, 90.0))
+    assert read[30] == read[3] == (7, ["2024-01-29"])
+
+
 def test_each_payload_is_passed_on_once(spark, shuffled_files):
     kept = [tuple(row) for row in jobs.stream_dedupe_messages(spark, shuffled_files).collect()]
     candidates = {
