@@ -12,6 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.ml.models import ModelUnavailableError, load_models
+from dewline.plans import SNAPSHOT_TIME
 from dewline.plans.catalog import JOBS
 from dewline.runtime import build_session
 from dewline.sinks.search_index import ConnectorIndex
@@ -38,6 +39,12 @@ def moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """A setting written as ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTION_PARSERS = {str: str, int: int, float: float, datetime: moment}
 
 
@@ -48,7 +55,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dewline").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        options.run(build_session(options.master, dict(options.conf)), options)
     except (ValueError, ModelUnavailableError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
 
@@ -57,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. A job's options are its keyword parameters."""
     parser = argparse.ArgumentParser(prog="dewline", description="Sensor analytics on Spark.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    _add_settings(parser, "--conf", "a setting of Spark or of dewline")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add_command(name: str, documented_by: Callable, run: Callable) -> argparse.ArgumentParser:
@@ -72,6 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
+    command.add_argument(
+        flag, type=assignment, action="append", default=[], metavar="NAME=VALUE", help=purpose
+    )
+
+
 def _keyword_parameters(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
@@ -84,11 +98,14 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for parameter in _keyword_parameters(job):
         flag = parameter.name.replace("_", "-")
         types = get_args(parameter.annotation) or (parameter.annotation,)
-        has_default = parameter.default is not None
+        default, has_default = parameter.default, parameter.default is not None
+        if isinstance(default, datetime):
+            # Commands go by the real clock, where functions default to a fixed moment.
+            default = datetime.now(UTC) + (default - SNAPSHOT_TIME)
         command.add_argument(
             f"--{flag}",
             type=OPTION_PARSERS[types[0]],
-            default=parameter.default,
+            default=default,
             help="default: %(default)s" if has_default else None,
         )
         if has_default and type(None) in types:
@@ -127,6 +144,8 @@ def _add_live_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--time-stages", action="store_true", help="time reading on its own")
     command.add_argument("--search-nodes", help="also upsert into the search engine on these nodes")
     command.add_argument("--search-index", default="sensor-index", help="default: %(default)s")
+    _add_settings(command, "--search-setting", "an option of the search engine's connector")
+    _add_settings(command, "--kafka-setting", "an option of the Kafka connector")
 
 
 def run_live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -148,7 +167,7 @@ def run_live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
     if options.kafka_servers:
-        return KafkaTopic(spark, options.kafka_servers, options.topic)
+        return KafkaTopic(spark, options.kafka_servers, options.topic, dict(options.kafka_setting))
     return FolderTopic(spark, options.topic_dir, options.messages_per_file)
 
 
@@ -157,7 +176,8 @@ def _outputs(options: argparse.Namespace) -> list[Output]:
     if options.debug:
         outputs.append(folder_output(f"{options.output_dir}/debug"))
     if options.search_nodes:
-        index = ConnectorIndex(options.search_nodes, options.search_index)
+        settings = dict(options.search_setting)
+        index = ConnectorIndex(options.search_nodes, options.search_index, settings)
         outputs.append(lambda rows, _: index.upsert(rows))
     return outputs
 
@@ -166,9 +186,10 @@ def _add_compact_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("table", help="folder of the table")
     command.add_argument("--key", nargs="+", required=True, help="columns that identify a row")
     command.add_argument("--version", nargs="*", required=True, help="columns that rank its writes")
+    command.add_argument("--day-of", help="time column by whose day the table is kept in folders")
 
 
 def run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite an upserted table with only its current rows, while its job is stopped."""
     schema = spark.read.parquet(options.table, recursiveFileLookup=True).schema
-    KeyedTable(spark, options.table, schema, options.key, options.version).compact()
+    KeyedTable(spark, options.table, schema, options.key, options.version, options.day_of).compact()

@@ -3,6 +3,7 @@
 import signal
 import threading
 import time
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -16,7 +17,7 @@ from tests.support import add_file, assert_same_rows, at, column, message
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda line: cli.main(line.split())
 
 
@@ -37,6 +38,19 @@ def test_options_reach_the_job(spark, run, awkward_data, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
 
 
+def test_commands_go_by_the_real_clock():
+    options = cli.build_parser().parse_args(["sensor_stats"])
+    assert abs(options.now - datetime.now(UTC)) < timedelta(minutes=1)
+
+
+def test_settings_reach_the_search_connector(monkeypatch):
+    line = "live --topic-dir t --model-dir m --output-dir o --search-nodes search.invalid"
+    options = cli.build_parser().parse_args(f"{line} --search-setting es.nodes.wan.only=true".split())
+    monkeypatch.setattr(cli.ConnectorIndex, "upsert", lambda index, rows: index.options())
+    [output] = cli._outputs(options)
+    assert output(None, 0)["es.nodes.wan.only"] == "true"
+
+
 def test_a_bad_option_ends_with_a_message(run, awkward_data, capsys):
     with pytest.raises(SystemExit, match="2"):
         run(f"sensor_trends --data {awkward_data} --resolution soon")
