@@ -29,6 +29,8 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
+# Words by which a class such as ``has-sidebar`` describes an element without saying what it is.
+MODIFIERS = {"has", "with", "without", "no", "enabled", "layout"}
 TEXT = "#text"
 # As in browsers, elements nested deeper than a limit become siblings. Their text is kept.
 MAX_DEPTH = 100
@@ -39,6 +41,8 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+SERIAL = re.compile(r"(?<=[-_])\d{3,}\b")
+WORD_BREAK = re.compile(r"[\W_]+|(?<=[a-z])(?=[A-Z]|\d\b)")
 END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in INVISIBLE}
 OVERLONG_REFERENCE = re.compile(r"&#0*+\d{8,};?|&#0{99,};?")
 
@@ -104,7 +108,7 @@ class _Tree:
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text))
         self._pieces.append(text)
         self._linked += self._in_link * len(text)
         self._after_break &= text.isspace()
@@ -170,11 +174,15 @@ class _Tree:
 
 
 def _element(tag: str, attributes: str) -> Node:
-    """A node with its classes, and with the words of its classes, id and role as ``names``."""
+    """A node with its classes, and with the words of its classes, id and role as ``names``.
+
+    Serial numbers, as in ``post-1234``, are left out, since they differ from page to page.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    classes, *others = (
-        re.findall("[A-Z]?[a-z]+|[A-Z]+", values.get(name, "")) for name in ("class", "id", "role")
-    )
-    names = [*classes, *others[0], *others[1], *["hidden"] * hidden]
-    return Node(tag, " ".join(classes).lower(), " ".join(names).lower())
+    classes, *others = (SERIAL.sub("", values.get(name, "")) for name in ("class", "id", "role"))
+    names = ["hidden"] * hidden
+    for label in " ".join([classes, *others]).split():
+        words = WORD_BREAK.sub(" ", label).lower().split()
+        names += words if MODIFIERS.isdisjoint(words) else ["".join(words)]
+    return Node(tag, " ".join(classes.split()), " ".join(names))

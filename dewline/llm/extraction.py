@@ -10,11 +10,12 @@ from dewline.llm.templates import main_texts
 from dewline.operators.frames import lookup_join
 
 GROUP_PAGES = 64
+HOST = r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]*)"
 
 
 def host_of(url: Column | str) -> Column:
     """The host of a URL in lower case, without user and port. It is empty if there is none."""
-    return F.lower(F.regexp_extract(whole_text(url), r"^\s*(?:[\w+.-]+:)?//(?:[^/?#]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(whole_text(url), HOST, 1))
 
 
 def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataFrame:
@@ -35,7 +36,7 @@ def extract_main_text(pages: DataFrame, group_pages: int = GROUP_PAGES) -> DataF
         host_of("url").alias("host"),
     )
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / group_pages).alias("groups"))
-    group = F.pmod(F.xxhash64("page_id", "url"), F.col("groups"))
+    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("groups"))
     dealt = lookup_join(rows, sizes, ["host"], salt_by="page_id").withColumn("group", group)
     return dealt.groupBy("host", "group").applyInArrow(
         _extract, "page_id bigint, url string, text string"

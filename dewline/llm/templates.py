@@ -5,7 +5,7 @@ Differences Between Two Programs", 1991), and what finds no partner is added to
 node then knows its text in all pages. Text that stays the same is template. Of the slots whose text
 varies, the one that holds most of it is the article.
 
-Adverts, teasers and comments vary as well, and a lone page has nothing to be compared with. Elements
+Adverts, teasers and comments vary as well, and a lone page cannot be compared at all. Elements
 that declare themselves as such, by their tag, class, id or role, are therefore set aside first.
 """
 
@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from dewline.llm.dom import TEXT, Block, Node
+from dewline.llm.dom import PROSE, TEXT, Block, Node
 
 # Tags, and words in classes, ids and roles, that sites use for what surrounds an article.
 FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
@@ -34,6 +34,8 @@ COPY_SHARE = 0.85
 # An element is a menu if this share of its text is links, and rotates if this share recurs.
 LINK_SHARE = 0.7
 ROTATING_SHARE = 0.8
+# Text that shares an element with the headline outweighs this many times as much elsewhere.
+HEADLINE_BONUS = 5
 # More siblings in a row with the same label are the records of a list, and share one slot.
 MAX_DISTINCT_SIBLINGS = 6
 # Children are aligned in stretches of this many, which keeps the time linear on very wide pages.
@@ -129,7 +131,7 @@ def _simplify(node: Node, in_article: bool) -> None:
 
 
 def _is_furniture(node: Node, in_article: bool) -> bool:
-    """A wrapper such as ``<div class="with-sidebar">`` around the article itself is none."""
+    """A wrapper such as ``<div id="text-and-sidebar">`` around the article itself is none."""
     if node.tag in FURNITURE_TAGS:
         spared_by = {"main", "h1", "h2"} if in_article and node.tag == "header" else {"main"}
     elif node.tag == "form" or not FURNITURE_NAMES.isdisjoint(node.names.split()):
@@ -181,7 +183,7 @@ def _article(page: Node, slots: dict[Node, Slot], constant_from: float) -> set[B
 
     blocks = set(content(root))
     if blocks and not _has_headline(root):
-        titles = (it for it in page.walk() if it.tag == "h1" and not _is_template(slots[it], True))
+        titles = (it for it in page.walk() if _is_headline(it, slots))
         first = min(blocks)
         blocks.update(sorted(it for title in titles for it in content(title) if it < first)[-1:])
     return blocks
@@ -193,13 +195,15 @@ def _is_template(slot: Slot, compare: bool) -> bool:
 
 
 def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
-    """Go down while one element holds most of the varying text and is no mere part of an article."""
+    """Go down while one element holds most of the varying text and is not part of an article."""
 
     def weight(node: Node) -> float:
-        return slots[node].weight()
+        titles = sum(slots[it].weight() for it in node.walk() if _is_headline(it, slots))
+        text = slots[node].weight()
+        return max(text, HEADLINE_BONUS * (text - titles)) if titles else text
 
     def is_part(node: Node, siblings: Sequence[Node]) -> bool:
-        """Unnamed boxes side by side are columns of the layout, if they are at the top or titled."""
+        """Unnamed boxes side by side are columns of the layout, if at the top or titled."""
         is_column = node.tag in ("div", "td") and not node.names
         is_column &= node in page.children or _has_headline(node)
         alike = any((it.tag, it.names) == (node.tag, node.names) for it in siblings)
@@ -212,7 +216,7 @@ def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
         heaviest = max(node.children, key=weight)
         others = [it for it in node.children if it is not heaviest]
         others = [it for it in others if not _is_template(slots[it], compare=True)]
-        if heaviest.tag in (TEXT, "h1") or weight(heaviest) < sum(map(weight, others)):
+        if heaviest.tag in (TEXT, "h1", *PROSE) or weight(heaviest) < sum(map(weight, others)):
             break
         if heaviest.tag != "article" and is_part(heaviest, others):
             break
@@ -220,5 +224,10 @@ def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
     return node
 
 
+def _is_headline(node: Node, slots: dict[Node, Slot]) -> bool:
+    """Whether this is the title of the page, and not the name of the site."""
+    return node.tag == "h1" and not _is_template(slots[node], compare=True)
+
+
 def _has_headline(node: Node) -> bool:
     return any(below.tag == "h1" for below in node.walk())

@@ -10,19 +10,27 @@ from dewline.llm.templates import main_texts, tree_matching
 from tests.llm.support import frame, prose
 
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "World", "Sport"))
+SCRAPS = [*"<>/=\"' a&#;!-", *"<p> </p> <div> </div> <li> <td> <h1> <svg>".split()]
 SITES = {
-    "semantic": """<!DOCTYPE html><html><head><title>{title}</title><style>p{{}}</style></head><body>
+    "semantic": """<!DOCTYPE html><html>
+        <head><title>{title}</title><style>p{{}}</style></head><body>
         <header><h1>The Site</h1><nav><ul>{menu}</ul></nav></header><!-- <p>old</p> -->
-        <div class="cookieNotice">We use cookies.</div><main><article><header><h1>{title}</h1></header>
+        <div class="cookieNotice">We use cookies.</div>
+        <main><article><header><h1>{title}</h1></header>
         <script>let a = "</p><p>";</script><div class="ad-slot">{advert}</div>{paragraphs}
-        <section id="comments"><article>{comment}</article></section></article><aside>{teaser}</aside>
+        <section id="comments"><article>{comment}</article></section></article>
+        <aside>{teaser}</aside>
         </main><form><label>Mail</label><input value="a>b"></form><footer>{advert}</footer>""",
-    "unnamed": """<div><ul>{menu}</ul></div><div>{advert}</div><div><div><h1>{title}</h1>{paragraphs}
+    "unnamed": """<div><ul>{menu}</ul></div><div>{advert}</div>
+        <div><div><h1>{title}</h1>{paragraphs}
         <p>Tell your friends about this page.</p><div><a href="/n">{teaser}</a></div></div>
         <div>{teaser}</div></div><div>All rights reserved, and a long line to say so.</div>""",
     "opaque": """<div class="x1">{menu}</div><div class="with-sidebar"><h1>{title}</h1>
-        <div class="qa">{teaser}</div><div class="qb">{paragraphs}<div class="qc">{advert}</div></div>
-        <div class="qd"><h3>What readers say</h3>{comments}</div></div><p>Printed on recycled bits.""",
+        <div class="qa">{teaser}</div>
+        <div class="qb">{paragraphs}<div class="qc">{advert}</div></div>
+        <div class="qd"><h3>What readers say</h3>{comments}</div></div><p>Set in recycled bits.""",
+    "talkative": """<div class="c1"><h1>{title}</h1><div class="f3ad9 no-ads">{paragraphs}</div>
+        </div><div class="c2"><p>{comment}</div>""",
     "table": """<table><tr><td>{menu}<td class="m"><h1>{title}</h1>{divisions}<td class="r">{advert}
         <tr><td>Imprint and terms of use</table>""",
     "sections": """<div class="t">{menu}</div><div class="c"><h1>{title}</h1>{sections}</div>""",
@@ -39,7 +47,10 @@ def article(seed: int) -> list[str]:
 
 def page(site: str, seed: int) -> str:
     title, *blocks = article(seed)
-    remarks = (f'<div class="qe"><b>reader{n}</b><p>{line(seed + 99 * n + 700, 25)}</div>' for n in range(seed % 4))
+    remarks = (
+        f'<div class="qe"><b>reader{n}</b><p>{line(seed + 99 * n + 700, 25)}</div>'
+        for n in range(seed % 4)
+    )
     return SITES[site].format(
         title=title,
         menu=MENU,
@@ -76,7 +87,8 @@ def test_a_page_with_nothing_but_copies_to_compare_keeps_its_article(copies):
         ("<p> a\n\t b&nbsp;&amp;lt; <b>c</b>d&#233;&#x1F600; &am</p>", "a b &lt; cdé😀 &am"),
         ("<p><b>one<br><p>two<br>three<br> <br>four<hr>five", "one\ntwo three\nfour\nfive"),
         ("<article>a<ul><li>b<li>c<ul><li>d</ul></ul>e<p>e</p></article>", "a\nb\nc\nd\ne\ne"),
-        ("<P>1 < 2 <SCRIPT>x</SCRIPT> > 0</div></P><p hidden>no</p><p title='>'>cut<a hr", "1 < 2 > 0\ncut"),
+        ("<P>1 < 2 <SCRIPT>x</SCRIPT> > 0</div></P>", "1 < 2 > 0"),
+        ("<p hidden>no</p><p title='>'>cut<a hr", "cut"),
         ("<div>x" * 3_000, "\n".join("x" * 3_000)),
         ("<nav>only a menu</nav><!-- open comment <p>no", ""),
     ],
@@ -86,7 +98,7 @@ def test_blocks_references_and_broken_markup(html, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"<>/=\"' a&#;!-", *"<p> </p> <div> </div> <li> <td> <h1> <svg>".split()]))))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS))))
 def test_no_markup_makes_it_fail(pages):
     assert len(main_texts([parse("".join(parts)) for parts in pages])) == len(pages)
 
