@@ -5,8 +5,9 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,9 +49,11 @@ def assignment(text: str) -> tuple[str, str]:
 OPTION_PARSERS = {str: str, int: int, float: float, datetime: moment}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None
+) -> None:
     """Run the command that ``arguments``, or else the process's own arguments, name."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dewline").setLevel(logging.INFO)
@@ -61,8 +64,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands. A job's options are its keyword parameters."""
-    parser = argparse.ArgumentParser(prog="dewline", description="Sensor analytics on Spark.")
+    """The parser for all commands."""
+    parser, add_command = job_parser("dewline", "Sensor analytics on Spark.", JOBS)
+    _add_live_options(add_command("live", run_live, run_live))
+    _add_compact_options(add_command("compact", run_compact, run_compact))
+    return parser
+
+
+def job_parser(
+    program: str, description: str, jobs: Mapping[str, Callable[..., DataFrame]]
+) -> tuple[argparse.ArgumentParser, Callable[..., argparse.ArgumentParser]]:
+    """A parser with a command per job, and a way to add others. Options are keyword parameters."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, if spark-submit does not give one")
     _add_settings(parser, "--conf", "a setting of Spark or of dewline")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -73,11 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    _add_live_options(add_command("live", run_live, run_live))
-    _add_compact_options(add_command("compact", run_compact, run_compact))
-    for name, job in JOBS.items():
-        _add_job_options(add_command(name, job, run_job), job)
-    return parser
+    for name, job in jobs.items():
+        _add_job_options(add_command(name, job, partial(run_job, job)), job)
+    return parser, add_command
 
 
 def _add_settings(command: argparse.ArgumentParser, flag: str, purpose: str) -> None:
@@ -112,9 +123,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(f"--any-{flag}", dest=parameter.name, action="store_const")
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
+def run_job(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job, and save or print its result."""
-    job = JOBS[options.command]
     keywords = {it.name: getattr(options, it.name) for it in _keyword_parameters(job)}
     result = job(spark, options.data, **keywords)
     if options.save:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,15 @@ from dewline.plans.store import jobs as store
 from dewline.plans.topic import jobs as topic
 from dewline.plans.training import jobs as training
 
-GROUPS = (topic, features, training, live, index, store, dashboard, panels, quality, health)
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in GROUPS
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(topic, features, training, live, index, store, dashboard, panels, quality, health)
