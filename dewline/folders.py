@@ -40,7 +40,7 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder for intermediate results, to be removed when the application ends."""
+    """Make a new shared folder for intermediate results, which ends with the application."""
     folder = output_folder(spark, None)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

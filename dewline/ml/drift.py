@@ -70,7 +70,7 @@ def _ticks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _deciles(samples: DataFrame) -> DataFrame:
-    """One row per feature, with its bins' upper ``edges`` but the last, and their ``learned`` shares.
+    """One row per feature, with the ``edges`` between its bins and their ``learned`` shares.
 
     Equal values stay in one bin, so a feature with many ties has fewer bins.
     """
@@ -84,5 +84,7 @@ def _deciles(samples: DataFrame) -> DataFrame:
         .agg(F.max("tick").alias("edge"), (F.sum("n") / F.max("total")).alias("share"))
         .groupBy("feature")
         .agg(F.sort_array(F.collect_list(F.struct("edge", "share"))).alias("bins"))
-        .selectExpr("feature", "slice(bins.edge, 1, size(bins) - 1) AS edges", "bins.share AS learned")
+        .selectExpr(
+            "feature", "slice(bins.edge, 1, size(bins) - 1) AS edges", "bins.share AS learned"
+        )
     )

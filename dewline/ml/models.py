@@ -23,7 +23,7 @@ SEED = 42
 # Declares both classes, so that a forest gives two probabilities even if only one class occurs.
 # Logistic regression must not be told: it would then take any constant label for class 1.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-# Boosting passes over all rows for each level of each tree. Rows remember their node in between, and
+# Boosting passes over all rows for each level of each tree. Rows keep their node in between, and
 # checkpoints in the shared folder keep a lost executor from sending the fit back to its start.
 MANY_PASSES = {"cacheNodeIds": True, "checkpointInterval": 10}
 

@@ -89,7 +89,8 @@ def trends(
         .agg(*_means(CHARTED_FIELDS))
         .withColumns({**reach, **carried})
         .withColumn("chunk", F.explode(F.sequence("first", "last", F.lit(CHUNK_WINDOWS))))
-        .withColumn("slot", F.explode(F.sequence(chunk, F.least(chunk + CHUNK_WINDOWS - 1, "last"))))
+        .withColumn("last", F.least(chunk + CHUNK_WINDOWS - 1, "last"))
+        .withColumn("slot", F.explode(F.sequence(chunk, "last")))
         .withColumns({field: F.when(slot >= filled, F.col(field)) for field in CHARTED_FIELDS})
         .select(
             "sensor_id",

@@ -32,7 +32,7 @@ def with_outcomes(merged: DataFrame, documents: DataFrame, writes: DataFrame) ->
         .distinct()
         .unionByName(documents.select("row_id"), allowMissingColumns=True)
         .groupBy("row_id")
-        .agg(F.count("write_seq").alias("writes"), F.bool_or(F.isnull("write_seq")).alias("existed"))
+        .agg(F.count("write_seq").alias("writes"), F.expr("any(write_seq IS NULL) AS existed"))
     )
     outcome = F.when(F.isnull("write_seq"), "kept").when(F.col("existed"), "replaced")
     return merged.join(tallies, "row_id", "left").select(

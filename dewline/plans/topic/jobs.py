@@ -32,7 +32,7 @@ def publish_reading_messages(
 
     Messages go to the folder ``topic``, which the live job can read, and to Kafka as well if
     servers are given. A later run adds only the readings that are not in the folder yet, and all
-    that are there are returned. Those without a sensor or a time are listed in ``dropped_readings``.
+    that are there are returned. Those without a sensor or a time go to ``dropped_readings``.
     """
     folder = output_folder(spark, output_dir)
     raw = read_table(spark, data_dir, "sensor_readings")

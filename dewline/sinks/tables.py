@@ -71,8 +71,8 @@ class KeyedTable:
     be copies. A table has one writer at a time.
 
     ``day_of`` may name a time that is the same in all rows of a key. The snapshot then has a folder
-    per day. Readers skip the days they do not need, and compaction rewrites only those that changed:
-    it writes a new generation of them, and a new version of the table lists which ones are in force.
+    per day. Readers skip the days they do not need, and compaction rewrites only the changed ones:
+    it writes a new generation of them, and a new version of the table lists those in force.
     """
 
     spark: SparkSession
@@ -87,7 +87,7 @@ class KeyedTable:
         return any(path_exists(self.spark, folder) for folder in self._folders())
 
     def is_plain(self) -> bool:
-        """Whether the files of the current version are the whole table, as any reader takes them."""
+        """Whether the current version's own files are the whole table, fit for any reader."""
         snapshot, changes = self._folders()
         return not path_exists(self.spark, changes) and self._generations(snapshot) is None
 
@@ -196,7 +196,7 @@ class KeyedTable:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """Grouping by the time too changes nothing, but lets filters on it pass to the scan."""
-        fixed = [it for it in (self.day_of, EVENT_DATE) if it in rows.columns and it not in self.key]
+        fixed = sorted({self.day_of, EVENT_DATE}.intersection(rows.columns).difference(self.key))
         return latest(rows, [*self.key, *fixed], self.version)
 
     @cached_property
@@ -205,5 +205,5 @@ class KeyedTable:
 
     def _as_declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(
-            *(f"CAST({it.name} AS {it.dataType.simpleString()}) AS {it.name}" for it in self._struct)
+            *(f"CAST({it.name} AS {it.dataType.simpleString()}) {it.name}" for it in self._struct)
         )

@@ -34,7 +34,8 @@ def replay(
         lambda: _record_files(spark, path, f"{folder}/files"),
     )
     streams = [
-        stream_files(spark, f"{deliveries}/delivery=[0-{last}]", schema) for last in range(DELIVERIES)
+        stream_files(spark, f"{deliveries}/delivery=[0-{last}]", schema)
+        for last in range(DELIVERIES)
     ]
     if not is_folder(spark, path):
         return streams
@@ -58,7 +59,8 @@ def _cut_first_file(table: DataFrame, arrival: Column, folder: str) -> str:
             first, last = (end or 0 for end in rows.select(F.min(arrival), F.max(arrival)).first())
             starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
             delivery = sum(indicator(arrival > start) for start in starts)
-            spread(rows.withColumn("delivery", delivery)).write.parquet(version, partitionBy="delivery")
+            numbered = spread(rows.withColumn("delivery", delivery))
+            numbered.write.partitionBy("delivery").parquet(version)
             write_text(spark, f"{version}/{CUT_FROM}", first_file)
     return resolve(spark, folder)
 

@@ -83,7 +83,8 @@ class History:
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` sorted by hour and group of sensors, so readers can skip all others."""
         places = {"day_no": floor_divide("hour_no", 24), "sensor_group": _sensor_group()}
-        in_order = rows.withColumns(places).sortWithinPartitions("day_no", "hour_no", "sensor_group")
+        order = ("day_no", "hour_no", "sensor_group")
+        in_order = rows.withColumns(places).sortWithinPartitions(*order)
         in_order.write.mode("append").partitionBy("day_no").parquet(self.path)
 
     def lookup(self, buckets: Buckets) -> DataFrame:
@@ -133,7 +134,7 @@ class Landmarks:
             "sensor_id",
             "least(first_hour, first_touched) AS earliest",
             "array_except(coalesce(hours, array()), touched) || found AS landmarks",
-            "coalesce(array_max(filter(landmarks, it -> it < first_touched)), earliest - 1) AS since",
+            "nvl(array_max(filter(landmarks, it -> it < first_touched)), earliest - 1) AS since",
         )
         with cached(moved):
             kept = moved.selectExpr(

@@ -43,7 +43,7 @@ def _hour_start(hour_no: Column | str = "hour_no") -> Column:
 
 
 def _summaries_since(summaries: KeyedTable, hour_no: int) -> DataFrame:
-    """What a table of sensor-hours has stored for that hour and later. Earlier days are not read."""
+    """What a table of sensor-hours holds for that hour and later. Earlier days are not read."""
     first_day = F.to_date(_hour_start(F.lit(hour_no)))
     recent = (F.col(EVENT_DATE) >= first_day) & (F.col("hour_no") >= hour_no)
     return summaries.stored_rows(dated=True).where(recent).drop(EVENT_DATE)
@@ -187,7 +187,8 @@ class RunTracker(StreamJob):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         compact_if_due(batch_id, self.edges, self.runs, self.landmarks.table)
         with self.history.extended_by(batch, SENSOR_HOUR) as touched:
-            pieces = find_runs(self.history.lookup(touched), "temperature", self.pattern, SENSOR_HOUR)
+            readings = self.history.lookup(touched)
+            pieces = find_runs(readings, "temperature", self.pattern, SENSOR_HOUR)
             at_most_two = F.collect_list(F.struct(*self.run_columns)).alias("runs")
             hours = pieces.where("at_edge").groupBy(*SENSOR_HOUR).agg(at_most_two)
             stamps = {"hour_start": _hour_start(), "batch_id": F.lit(batch_id)}
@@ -196,7 +197,8 @@ class RunTracker(StreamJob):
                 if since is not None:
                     self.edges.upsert(hours.withColumns(stamps))
                     stitched = self._stitch(sensors, since)
-                    found = pieces.where("NOT at_edge").unionByName(stitched, allowMissingColumns=True)
+                    inner = pieces.where("NOT at_edge")
+                    found = inner.unionByName(stitched, allowMissingColumns=True)
                     stored = self._stored(touched, sensors, since, batch_id)
                     self._store_changes(stored, found, batch_id)
 

@@ -125,7 +125,7 @@ class LiveIndexer(StreamJob):
         compact_if_due(batch_id, self.index, self.quarantine)
         started, counts = time.perf_counter(), Observation()
         # Numbers would be compiled into new code for every batch. An array is only referred to.
-        stamp = F.expr(f"array(named_struct('batch', {batch_id}L, 'at', {time.time_ns() // 1000}L))")
+        stamp = F.expr(f"array(struct({batch_id}L, {time.time_ns() // 1000}L))")
         with cached(scored):
             counted = scored.observe(
                 counts, F.expr("count(*) AS total"), F.count_if(is_reading()).alias("accepted")
@@ -168,7 +168,8 @@ class TimedIndexer(LiveIndexer):
 
 
 def _stamped_readings(scored: DataFrame, stamp: Column) -> DataFrame:
-    stamped = scored.where(is_reading()).select("*", F.inline(stamp).alias("batch_id", "indexed_at"))
+    readings = scored.where(is_reading())
+    stamped = readings.select("*", F.inline(stamp).alias("batch_id", "indexed_at"))
     return stamped.withColumn("indexed_at", from_epoch_micros("indexed_at")).drop(*RAW_COLUMNS)
 
 

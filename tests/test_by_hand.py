@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from dewline.operators.training_lines import FEATURE_COLUMNS
 from dewline.plans.catalog import JOBS
 from tests.support import INF, NAN, assert_same_rows, at, write_tables
 
@@ -244,7 +245,7 @@ def test_severity_begins_at_whole_deviations(spark, tmp_path):
 
 def test_anomaly_labels_need_more_than_the_limit(spark, tmp_path):
     """The mean is 80 and the deviation 1. The flag 2 makes its sample unusable for training."""
-    others = "humidity hour_of_day day_of_week temp_change_rate humidity_change_rate avg_temp_last_5min"
+    others = " ".join(name for name in FEATURE_COLUMNS if name != "temperature")
     flagged = [(79, 0), (79, 0), (80, 0), (81, 0), (81, 2), (NAN, 1)]
     samples = rows_of(
         f"sample_id temperature status_flag {others}",

@@ -45,7 +45,8 @@ def test_commands_go_by_the_real_clock():
 
 def test_settings_reach_the_search_connector(monkeypatch):
     line = "live --topic-dir t --model-dir m --output-dir o --search-nodes search.invalid"
-    options = cli.build_parser().parse_args(f"{line} --search-setting es.nodes.wan.only=true".split())
+    line += " --search-setting es.nodes.wan.only=true"
+    options = cli.build_parser().parse_args(line.split())
     monkeypatch.setattr(cli.ConnectorIndex, "upsert", lambda index, rows: index.options())
     [output] = cli._outputs(options)
     assert output(None, 0)["es.nodes.wan.only"] == "true"

@@ -65,7 +65,8 @@ def test_a_malformed_resolution_is_refused(spark, data):
 
 
 def test_no_range_is_too_long_for_its_resolution(spark, data):
-    week = jobs.sensor_trends(spark, data, now=at(days=4), hours=168, resolution="1m", sensor_id="a")
+    options = {"hours": 168, "resolution": "1m", "sensor_id": "a"}
+    week = jobs.sensor_trends(spark, data, now=at(days=4), **options)
     line = [None] * 4_320 + [10.0] + [20.0] * 129 + [45.0] * 50 + [500.0] * 5_580
     assert column(week, "temperature", "window_start") == line
     series = jobs.historical_comparison(spark, data, days=420, fields="temperature").collect()

@@ -263,7 +263,7 @@ def test_online_learning_resumes_after_a_crash_and_can_be_deployed(
     run = partial(jobs.stream_online_learning, spark, shuffled_files)
     curve = run_through_a_crash(monkeypatch, "curve", partial(run, output_dir=broken))
     assert_same_rows(curve, run(output_dir=unbroken))
-    (resumed, _), (learned, _) = (OnlineLearner(spark, it).model_before(3) for it in (broken, unbroken))
+    resumed, learned = (OnlineLearner(spark, it).model_before(3)[0] for it in (broken, unbroken))
     assert curve.count() == 3 and resumed.weights == pytest.approx(learned.weights)
 
     stream = to_readings(decode(stream_table(spark, shuffled_files, "sensor_messages")))
@@ -282,7 +282,8 @@ def test_a_batch_reads_as_many_summaries_after_a_month_as_after_three_days(
 
     def counted(*arguments):
         summaries = summaries_since(*arguments)
-        read[days] = (summaries.count(), re.findall(r"PartitionFilters: .*>= (.*)\)", plan(summaries)))
+        first_days = re.findall(r"PartitionFilters: .*>= (.*)\)", plan(summaries))
+        read[days] = (summaries.count(), first_days)
         return summaries
 
     monkeypatch.setattr(revisions, "_summaries_since", counted)
