@@ -56,10 +56,12 @@ def _wanted_writes(asked: DataFrame, writes: DataFrame, **equal_to: Sequence[str
     """The writes in the requests' period and, if few sensors are asked for, only theirs."""
     in_period = dashboard_writes(writes, _period(asked), **equal_to)
     sensors = asked.select(F.xxhash64("sensor_id").alias("_wanted")).distinct()
-    if sensors.count() > MAX_BROADCAST_HASHES:
+    hashes = sensors.limit(MAX_BROADCAST_HASHES + 1).toArrow()
+    if len(hashes) > MAX_BROADCAST_HASHES:
         return in_period
     is_wanted = F.xxhash64("sensor_id") == F.col("_wanted")
-    return in_period.join(F.broadcast(sensors), is_wanted, "left_semi")
+    wanted = F.broadcast(asked.sparkSession.createDataFrame(hashes))
+    return in_period.join(wanted, is_wanted, "left_semi")
 
 
 def _window_means(
