@@ -46,7 +46,9 @@ def train_and_save_models(
     that cannot be used are listed in ``bad_lines`` beside the models.
     """
     folder = output_folder(spark, model_dir)
-    lines = materialize(parse_lines(read_training_lines(spark, data_dir, csv_path)))
+    parsed = parse_lines(read_training_lines(spark, data_dir, csv_path))
+    text_if_bad = F.when(~has_features_and_label(), F.col("line_text"))
+    lines = materialize(parsed.withColumn("line_text", text_if_bad))
     bad = lines.where(~has_features_and_label()).select(*LINE_KEY, "verdict", "line_text")
     set_aside(bad, folder, "bad_lines")
     good = lines.where(has_features_and_label())
