@@ -1,6 +1,6 @@
 """Token ids of whole documents, exactly as the ``tokenizers`` library gives them.
 
-A byte-level tokenizer first splits text into words by a fixed pattern, which takes most of its time.
+A byte-level tokenizer spends most of its time on splitting text into words by a fixed pattern.
 Texts are therefore cut at places where that pattern always splits, and the library sees each
 distinct chunk once per task. Chunks that are plainly one word skip the pattern too. Other kinds of
 tokenizer get the texts uncut.
@@ -27,7 +27,7 @@ PUNCTUATION = b".,;:!?"
 IN_WIDE_SPACE = b"\x80\x81\x9a\xa0\xc2"
 # Latin, Greek and Cyrillic letters after at most one space.
 PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏά-ώЀ-џ]+\z"
-# Plain words are merged many at a time, kept apart by the byte 0, which vocabularies spell like this.
+# Plain words are merged many at a time, kept apart by the byte 0. Vocabularies spell it like this.
 SEPARATOR_TOKEN = "Ā"
 WORDS_PER_CALL = 32
 
@@ -49,7 +49,8 @@ class DocumentEncoder:
     def from_file(cls, path: str, end_id: int, special_as_text: bool = False) -> Self:
         """Read a ``tokenizer.json`` where the job is submitted. Executors need no copy of it."""
         definition = Path(path).read_text(encoding="utf-8")
-        return cls(definition, end_id, special_as_text, _goes_by_words(Tokenizer.from_str(definition)))
+        by_words = _goes_by_words(Tokenizer.from_str(definition))
+        return cls(definition, end_id, special_as_text, by_words)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
         """Inside a task: for batches of ``doc_id`` and ``text``, the documents and their ids."""

@@ -30,5 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         hooked = salted_join(edges, least, ["node"], salt_by="parent").selectExpr(
             "if(parent = least, node, parent) AS node", "least AS parent"
         )
-        above = salted_join(stored(hooked), least.toDF("parent", "least"), ["parent"], "node", "left")
+        of_parent = least.withColumnRenamed("node", "parent")
+        above = salted_join(stored(hooked), of_parent, ["parent"], salt_by="node", how="left")
         edges = above.select("node", F.coalesce("least", "parent").alias("parent"))

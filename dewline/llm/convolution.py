@@ -117,7 +117,7 @@ def _descend(model: ConvolutionalModel, buckets: np.ndarray, label: int, pace: f
 def _first_embeddings(
     texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """Association is how far the Wilson lower bound on the share of label 1 exceeds its overall one."""
+    """Association is the Wilson lower bound on a bucket's share of label 1, above the usual one."""
     counts = np.zeros((2, NO_WORD + 1))
     for buckets, label in zip(texts, labels):
         counts[label, buckets] += 1

@@ -48,7 +48,7 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError(f"cannot search for {k} neighbours")
-    queries, rows = (it.select(F.col("id").cast("bigint"), "code").dropna() for it in (queries, rows))
+    queries, rows = (it.selectExpr("bigint(id) AS id", "code").dropna() for it in (queries, rows))
     sizes = [it.agg(F.count("*"), F.max(F.length("code"))).first() for it in (queries, rows)]
     (n_queries, _), (n_rows, _) = sizes
     n_bytes = max(longest or 1 for _, longest in sizes)

@@ -123,7 +123,8 @@ class _Links:
     def verify(self, met: DataFrame) -> None:
         """Take in the postings ``one`` and ``other`` that met under an n-gram."""
         ends = F.least("one.doc_id", "other.doc_id"), F.greatest("one.doc_id", "other.doc_id")
-        candidates = met.where(_may_be_linked(self._percent)).select(*ends).toDF("a", "b").distinct()
+        passed = met.where(_may_be_linked(self._percent))
+        candidates = passed.select(*ends).toDF("a", "b").distinct()
         pairs = stored(candidates.join(self._verified.hint("merge"), ["a", "b"], "left_anti"))
         if pairs.isEmpty():
             return
@@ -150,7 +151,9 @@ def _may_be_linked(percent: int) -> Column:
     return F.expr(f"one.component != other.component AND {length} AND {positional} AND {suffix}")
 
 
-def _postings(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _postings(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     """A row for each shared n-gram of a prefix, with a sketch of the suffix that follows it.
 
     All suffixes are split into the same 256 parts by hash, and the sketch tells which parts have an

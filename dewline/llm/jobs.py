@@ -4,17 +4,21 @@ Tokenizer files are taken from ``tokenizer_dir``, or else from the folder that t
 variable ``TOKENIZER_DIR`` names.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.folders import scratch_folder
 from dewline.llm import hamming, packing, quality, secrets, sentence_pieces, toxicity
 from dewline.llm.byte_pairs import DocumentEncoder
+from dewline.llm.convolution import ConvolutionalModel
 from dewline.llm.extraction import extract_main_text
 from dewline.llm.fingerprints import SAMPLES, fingerprints
 from dewline.llm.jaccard import near_duplicate_groups
 from dewline.llm.labelled import held_out, training_labels
 from dewline.llm.markov import train_randomness
+from dewline.llm.model_store import saved_or_trained
 from dewline.llm.shingles import Similarity
 from dewline.llm.tables import on_all_cores, read_table
 from dewline.llm.token_files import read_token_files, write_token_files
@@ -51,27 +55,34 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_quality(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Train the quality classifier on two thirds of the labels, and score every document.
 
-    ``held_out`` marks the other third, on which ``predicted`` can be tested.
+    ``held_out`` marks the other third, on which ``predicted`` can be tested. With ``model_dir``,
+    the model ``quality`` is taken from there, or saved there if there is none yet.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = training_labels(read_table(spark, data_dir, "labels"), "quality")
-    score = quality.quality_score(quality.train_quality(docs, labels))
+    path, train = model_dir and f"{model_dir}/quality", partial(quality.train_quality, docs, labels)
+    score = quality.quality_score(saved_or_trained(spark, path, quality.QualityModel, train))
     scored = on_all_cores(docs).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 
 
-def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_toxicity(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None
+) -> DataFrame:
     """Train the toxicity classifier on two thirds of the labels, and score every document.
 
     ``predicted`` applies one threshold to all documents, and ``rejected`` the ``threshold`` that
-    was calibrated for the document's language.
+    was calibrated for the document's language. With ``model_dir``, the model ``toxicity`` is taken
+    from there, or saved there if there is none yet.
     """
     docs = read_table(spark, data_dir, "documents")
     labels = training_labels(read_table(spark, data_dir, "labels"), "toxic")
-    model = toxicity.train_toxicity(docs, labels)
+    path = model_dir and f"{model_dir}/toxicity"
+    train = partial(toxicity.train_toxicity, docs, labels)
+    model = saved_or_trained(spark, path, ConvolutionalModel, train)
     thresholds = toxicity.language_thresholds(docs, labels, model)
     return toxicity.judge(on_all_cores(docs), model, thresholds).select(
         "doc.doc_id",
@@ -133,7 +144,7 @@ def search_binary_codes(
 ) -> DataFrame:
     """Find the nearest embeddings by the Hamming distance of their signs, exactly.
 
-    The queries are the rows whose ``vec_id`` is a multiple of ``query_every``; all rows are searched.
+    Every row whose ``vec_id`` is a multiple of ``query_every`` is a query against all rows.
     """
     codes = read_table(spark, data_dir, "embeddings").select(
         F.col("vec_id").alias("id"), hamming.sign_code("embedding").alias("code")
@@ -149,7 +160,7 @@ def pack_documents(
     tokenizer_dir: str | None = None,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """Plan the training sequences: a row for each piece of a document, with its place and CRC-32."""
+    """Plan the training sequences: each piece of a document, with its place and its CRC-32."""
     encoder = DocumentEncoder.from_file(tokenizer_file(BYTE_PAIR_FILE, tokenizer_dir), end_id)
     docs = on_all_cores(read_table(spark, data_dir, "documents"))
     pieces = packing.cut_pieces(docs, encoder, capacity)

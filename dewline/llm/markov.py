@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.llm.spans import let
+from dewline.functions.json_values import let
 
 # State 0 is the start of a token and any other character. These are the states from 1 on.
 CLASSES = (ascii_lowercase, ascii_uppercase, digits, "+/_-")

@@ -1,4 +1,4 @@
--- The least id that each document reaches through pairs with a Jaccard index of 0.8 on word 5-grams.
+-- The least id that a document reaches through pairs with a Jaccard index of 0.8 on word 5-grams.
 WITH RECURSIVE worded AS (
     SELECT doc_id,
            regexp_extract_all(

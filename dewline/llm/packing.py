@@ -32,7 +32,7 @@ def cut_pieces(
     """Encode ``docs`` and cut those longer than ``capacity``. Only a first piece can be shorter.
 
     A piece has its number, its ``start`` in the document, its ``length`` and its ``ids`` as
-    little-endian unsigned 32-bit integers. A null or empty text is a piece of only the end id. Every
+    little-endian unsigned 32-bit integers. A null or empty text is just the end id. Every
     row is a document, also if its ``doc_id`` is null or repeated. Other columns are ignored.
     """
 

@@ -47,7 +47,8 @@ def _full_patterns(histogram: np.ndarray) -> np.ndarray:
     usable = np.append(True, histogram[1:] > 0)
     second, third = np.ogrid[: capacity // 2 + 1, : capacity // 3 + 1]
     first = capacity - second - third
-    possible = (first >= second) & (second >= third) & usable[first] & usable[second] & usable[third]
+    descending = (first >= second) & (second >= third)
+    possible = descending & usable[first] & usable[second] & usable[third]
     second, third = np.nonzero(possible)
     patterns = np.column_stack([capacity - second - third, second, third])
     return patterns[np.argsort(-patterns[:, 0], kind="stable")]

@@ -99,7 +99,8 @@ def secret_spans(
     text = whole_text(text)
 
     def long_enough(rule: Rule) -> Callable[[Column], Column]:
-        return lambda it: F.length(F.regexp_extract(it, rule.pattern, rule.group)) >= rule.min_length
+        _, pattern, group, min_length = rule
+        return lambda match: F.length(F.regexp_extract(match, pattern, group)) >= min_length
 
     def looks_random(token: Column) -> Column:
         return token.rlike("[A-Za-z]") & (model.score(token) >= min_log_ratio)

@@ -1,7 +1,7 @@
 """Each document's set of word n-grams, sorted from the rarest in the corpus to the most common.
 
 Frequencies are counted over all documents, without a table of the corpus's n-grams ever being
-written. Documents are dealt into blocks. A block sends each of its distinct n-grams, with its count,
+written. Documents are dealt into blocks. A block sends each of its distinct n-grams, counted,
 to the cell that owns it, and gets the total back. An n-gram of every document thus costs one entry
 per block, and each cell receives about as much as a few blocks send.
 """

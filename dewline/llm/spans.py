@@ -8,14 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+from dewline.functions.json_values import let
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running totals of an array, for which 0 must be neutral, in passes that double their reach."""
+    """Running totals of an array, in passes that double their reach. Zero must be neutral."""
 
     def double_reach(totals: Column, reach: Column) -> Column:
         return F.transform(

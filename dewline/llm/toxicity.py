@@ -44,10 +44,10 @@ def toxicity_score(model: ConvolutionalModel, text: Column | str = "text") -> Co
 
 
 def calibrate(scored: DataFrame, default: float = THRESHOLD) -> DataFrame:
-    """From rows of ``lang``, ``score`` and ``label``, the ``threshold`` with the best F1 by ``lang``.
+    """From rows of ``lang``, ``score`` and ``label``, each language's ``threshold`` of best F1.
 
-    All rows count. Among equally good thresholds the one nearest to ``default`` wins, then the lower.
-    A language with fewer than ``MIN_EXAMPLES_PER_CLASS`` of either label gets no row, nor does null.
+    All rows count. Of equally good thresholds the nearest to ``default`` wins, then the lower.
+    Null gets no row, nor does a language with under ``MIN_EXAMPLES_PER_CLASS`` of either label.
     """
     percent = F.least(F.floor(F.col("score") * 100), F.lit(HIGHEST_PERCENT)).alias("percent")
     counted = (

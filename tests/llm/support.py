@@ -23,11 +23,11 @@ AWKWARD_TEXTS = (
     "\n\t \r\n",
     "one",
     " leading and trailing  ",
-    "two  spaces,   three  and  wide 　 ones\x85 \n\n end ",
+    "two  spaces,   three\u00a0 and\u2003 wide \u3000 ones\x85 \n\n end ",
     "It's we'll THEY'RE don't.Stop!! a.b,c;d:e?",
     "▁marked▁▁words ▁",
     "<|endoftext|> in <s> the </s> middle<|endoftext|>.",
-    "😀 astral 𝒳 and 漢字かな, é and \x00 nul �",
+    "😀 astral 𝒳 and 漢字かな, e\u0301 and \x00 nul \ufffd",
     "x" * 3_000,
 )
 # Names that the operators use for their own columns.
@@ -44,7 +44,8 @@ def prose(seed: int, n_words: int) -> str:
 def arrow_rows(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of a corpus table; the columns that a row stops short of are null."""
     schema = StructType.fromDDL(SCHEMAS[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, it)) for it in rows], to_arrow_schema(schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm import convolution, jobs, quality, toxicity
 from dewline.llm.labelled import Sample, draw_sample, training_labels
+from dewline.llm.model_store import saved_or_trained
 from tests.llm.support import AWKWARD_TEXTS, INSULTS, by_id, documents, frame, prose
 
 
@@ -83,7 +84,8 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone():
 
     sample = sample_of(texts(range(3_000), "away go"), texts(range(3_000), "go away"))
     model, unseen = convolution.fit_convolution(sample), range(5_000, 5_050)
-    assert model.scores(texts(unseen, "away go")).max() < model.scores(texts(unseen, "go away")).min()
+    harmless, rude = (model.scores(texts(unseen, phrase)) for phrase in ("away go", "go away"))
+    assert harmless.max() < rude.min()
 
 
 def test_a_score_depends_on_the_text_alone(spark, quality_model, toxicity_model):
@@ -95,6 +97,13 @@ def test_a_score_depends_on_the_text_alone(spark, quality_model, toxicity_model)
         assert scores == pytest.approx(scores[::-1], abs=1e-6)
 
 
+def test_a_saved_model_is_used_instead_of_training_again(spark, toxicity_model, tmp_path):
+    kind, texts = convolution.ConvolutionalModel, [insulting(1), prose(1, 30)]
+    saved_or_trained(spark, str(tmp_path), kind, lambda: toxicity_model)
+    loaded = saved_or_trained(spark, str(tmp_path), kind, pytest.fail)
+    assert loaded.scores(texts).tolist() == toxicity_model.scores(texts).tolist()
+
+
 def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
     def rows(lang: str | None, harmless: float, toxic: float, each: int = 10) -> list[tuple]:
         return [(lang, harmless, 0), (lang, toxic, 1)] * each
@@ -107,14 +116,15 @@ def test_each_language_gets_the_best_threshold_nearest_to_the_default(spark):
         *rows(None, 0.1, 0.5),
         ("sure", None, 1),
     ]
-    thresholds = toxicity.calibrate(spark.createDataFrame(scored, "lang string, score double, label int"))
+    schema = "lang string, score double, label int"
+    thresholds = toxicity.calibrate(spark.createDataFrame(scored, schema))
     assert by_id(thresholds, "threshold") == {"sure": 0.7, "timid": 0.45, "eager": 0.81}
 
 
 def test_rejection_follows_the_threshold_of_the_language(spark, toxicity_model):
     rows = [(1, insulting(5), "en"), (2, insulting(5), None), (3, insulting(5), "lenient")]
     rows += [(4, prose(5, 50), "strict"), (5, prose(5, 50), None), (None, None, "en")] * 2
-    limits = spark.createDataFrame([("lenient", 1.1), ("strict", 0.0)], "lang string, threshold double")
+    limits = spark.createDataFrame([("lenient", 1.1), ("strict", 0.0)], ["lang", "threshold"])
     docs = frame(spark, "documents", rows)
     kept = toxicity.keep_harmless(docs, toxicity_model, limits).collect()
     assert kept == [row for row in docs.collect() if row.doc_id in (3, 5, None)]

@@ -18,14 +18,17 @@ def brute_force(queries, rows, k: int) -> list[tuple]:
     for query_id, query in queries:
         least = {}
         for row_id, code in rows:
-            distance = (int.from_bytes(query, "little") ^ int.from_bytes(code, "little")).bit_count()
+            differing = int.from_bytes(query, "little") ^ int.from_bytes(code, "little")
+            distance = differing.bit_count()
             least[row_id] = min(distance, least.get(row_id, distance))
         best = sorted(least.items(), key=lambda item: item[::-1])[:k]
         answers += [(query_id, rank + 1, *item) for rank, item in enumerate(best)]
     return answers
 
 
-@pytest.mark.parametrize(("n_bytes", "n_rows", "k"), [(8, 3_000, 10), (1, 900, 40), (17, 300, 3), (8, 6, 50)])
+@pytest.mark.parametrize(
+    ("n_bytes", "n_rows", "k"), [(8, 3_000, 10), (1, 900, 40), (17, 300, 3), (8, 6, 50)]
+)
 def test_the_search_is_exact_with_ties_floods_and_repeats(spark, n_bytes, n_rows, k):
     dice = random.Random(n_bytes)
     rows = [(n, bytes(n_bytes) if n % 3 == 0 else dice.randbytes(n_bytes)) for n in range(n_rows)]
@@ -33,7 +36,8 @@ def test_the_search_is_exact_with_ties_floods_and_repeats(spark, n_bytes, n_rows
     rows += [rows[1], rows[1], (2, bytes(n_bytes)), (n_rows, b""), (n_rows + 1, b"\x01")]
 
     def table(codes):
-        return spark.createDataFrame([(*it, "extra") for it in [*codes, (None, b"a"), (-5, None)]], SCHEMA)
+        with_nulls = [*codes, (None, b"a"), (-5, None)]
+        return spark.createDataFrame([(*row, "extra") for row in with_nulls], SCHEMA)
 
     found = nearest_codes(table(queries), table(rows), k, shard_rows=250, block_queries=8)
     assert sorted(found.collect()) == sorted(brute_force(queries, rows, k))

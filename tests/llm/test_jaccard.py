@@ -32,7 +32,8 @@ def brute_force(texts, similarity: Similarity) -> list[tuple]:
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if one and 100 * len(one & other) >= similarity.percent * len(one | other)
     ]
-    return [(n, len(sets[n]), least) for n, least in least_reachable(range(len(sets)), links).items()]
+    groups = least_reachable(range(len(sets)), links)
+    return [(number, len(sets[number]), least) for number, least in groups.items()]
 
 
 def variants(seed: int, n_words: int, count: int, max_edits: int) -> list[str]:
@@ -51,7 +52,7 @@ def test_groups_equal_those_of_all_pairs(spark, similarity, tile):
     numbers = [f"w{number}" for number in range(400)]
     texts = [
         *AWKWARD_TEXTS * 2,
-        *("ONE", "Éa b", "éa b", "a\x0bb\x0cc", "A B C", "a b c", "la " * 9, "la " * 50),
+        *("ONE", "Éa b", "éa b", "a\x0bb\x0cc", "A B C", "a b\u00a0c", "la " * 9, "la " * 50),
         *(" ".join(numbers[:length]) for length in (14, 12, 9)),
         *(" ".join(numbers[start : start + 100]) for start in range(100, 300, 8)),
         *(f"{prose(1, 80)} {prose(seed, 5 + seed % 20)}" for seed in range(60)),
@@ -69,7 +70,9 @@ def test_a_large_family_is_connected_without_verifying_its_pairs(spark, monkeypa
     family = [" ".join([*words[: n % 200], f"own{n}", *words[n % 200 + 1 :]]) for n in range(1_500)]
     components = jaccard.connected_components
     monkeypatch.setattr(
-        jaccard, "connected_components", lambda links: verified.append(links.count()) or components(links)
+        jaccard,
+        "connected_components",
+        lambda links: verified.append(links.count()) or components(links),
     )
     groups = jaccard.near_duplicate_groups(documents(spark, family + [prose(6, 50)] * 1_500))
     assert sorted(groups.groupBy("component_id").count().collect()) == [(0, 1_500), (1_500, 1_500)]

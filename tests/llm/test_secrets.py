@@ -34,7 +34,8 @@ TEXTS = (
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     found = [
         *(("assign", it) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6),
         *(("access", it) for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 20),
@@ -56,14 +57,15 @@ def test_known_formats_are_found_at_their_code_points(spark, tmp_path):
         listed = [":".join(map(str, span)) for span in spans]
         kinds = [kind for kind, *_ in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row.n_assign, row.n_access, row.n_hex] == [*map(kinds.count, ("assign", "access", "hex"))]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in ("assign", "access", "hex"))
         assert [it for it in row.spans.split(",") if it and "random" not in it] == listed
 
 
 def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark, model):
     dice = random.Random(1)
     keys = ["".join(dice.choices(ascii_letters + digits, k=32)) for _ in range(200)]
-    names = [re.sub(r"[^a-zA-Z]+", glue, prose(100 + n, 6)) for n in range(100) for glue in ("", "_")]
+    phrases = [prose(100 + number, 6) for number in range(100)]
+    names = [re.sub("[^a-zA-Z]+", glue, phrase) for phrase in phrases for glue in ("", "_")]
     names += ["getUserAccountSettingsById", "Content-Security-Policy", "4000123412341234"]
     docs = documents(spark, [f"see {token} here" for token in keys + names])
     spans = by_id(docs.select("doc_id", secret_spans(model).alias("found")), "found")
@@ -86,14 +88,15 @@ def test_a_score_is_the_sum_of_log_ratios_and_zero_without_samples(spark):
 
 
 def test_redaction_merges_overlapping_spans_and_leaves_other_rows_alone(spark, model):
-    clean = [(None, None, None, None, None), (7, "plain", "en", "s", 99), (7, "plain", "en", "s", 99)]
-    dirty = [(1, f'😀 token="{HEX}" é {ACCESS}', "en", "s", 0), (2, f"{HEX}{ACCESS} z", None, "s", 0)]
+    clean = [(None, None, None, None, None), *[(7, "plain", "en", "s", 99)] * 2]
+    dirty = [(1, f'😀 token="{HEX}" é {ACCESS}', "en", "s", 0), (2, f"{HEX}{ACCESS} z")]
     docs = frame(spark, "documents", [*clean, *dirty, (3, f"{HEX} é " * 5_000)])
     result = redact(docs, model)
     assert result.dtypes == docs.dtypes
     assert result.collect()[:3] == docs.collect()[:3]
     texts = ['😀 [SECRET]" é [SECRET]', "[SECRET] z", "[SECRET] é " * 5_000]
-    assert [(row.text, row.n_chars) for row in result.collect()[3:]] == [(it, len(it)) for it in texts]
+    changed = [(row.text, row.n_chars) for row in result.collect()[3:]]
+    assert changed == [(text, len(text)) for text in texts]
 
 
 def test_a_scan_needs_neither_python_nor_a_shuffle(spark, model, small_data):
