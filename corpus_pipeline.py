@@ -2,7 +2,7 @@
 
 Junk goes first, since it is the cheapest to find, then toxic documents, then near duplicates. The
 secrets in what is left are masked, and the result is tokenised and packed. Each stage's output is
-written as Parquet and read again, so a lost executor never sends the work back by more than a stage.
+written as Parquet and read again, so a lost executor never sets the work back by over a stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
