@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import finite_columns, is_finite
-from dewline.operators.frames import latest
 
 MODEL_NAMES = ("status", "anomaly", "humidity")
 PREDICTIONS = tuple(f"{name}_prediction" for name in MODEL_NAMES)
