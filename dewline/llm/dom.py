@@ -53,6 +53,7 @@ class Block(NamedTuple):
     place: int
     text: str
     linked: int
+    is_heading: bool = False
 
 
 @dataclass(eq=False)
@@ -167,6 +168,9 @@ class _Tree:
     def _close(self) -> None:
         node = self._open.pop()
         only_text = len(node.children) == 1 and node.children[0].tag == TEXT
+        if only_text and node.tag in HEADINGS:
+            [text] = node.children
+            text.blocks = [block._replace(is_heading=True) for block in text.blocks]
         if only_text and node.tag in PROSE and not node.names:
             self._add_blocks(node.children[0].blocks)
         elif node.children:

@@ -28,7 +28,7 @@ FURNITURE_NAMES = {
 }
 # A text is constant if this share of the pages, and this many at least, have it in the same place.
 CONSTANT_SHARE = 0.8
-MIN_WITNESSES = 2
+MIN_WITNESSES = 3
 # Pages that share this much of their text are copies and count as one.
 COPY_SHARE = 0.85
 # An element is a menu if this share of its text is links, and rotates if this share recurs.
@@ -36,6 +36,9 @@ LINK_SHARE = 0.7
 ROTATING_SHARE = 0.8
 # Text that shares an element with the headline outweighs this many times as much elsewhere.
 HEADLINE_BONUS = 5
+LISTING_WEIGHT = 0.1
+# Loose text beside a whole article is a date or a caption, as long as it is this much lighter.
+LOOSE_SHARE = 0.1
 # More siblings in a row with the same label are the records of a list, and share one slot.
 MAX_DISTINCT_SIBLINGS = 6
 # Children are aligned in stretches of this many, which keeps the time linear on very wide pages.
@@ -170,7 +173,7 @@ def _article(page: Node, slots: dict[Node, Slot], constant_from: float) -> set[B
     """The blocks of the content slot and of the headline, which may stand outside it."""
     root = _content_root(page, slots)
     # Where most of the slot recurs, the pages are revisions of one article, which is no template.
-    compare = slots[root].recurring < ROTATING_SHARE * slots[root].chars and slots[root].pages > 2
+    compare = slots[root].recurring < ROTATING_SHARE * slots[root].chars
 
     def content(node: Node) -> Iterator[Block]:
         slot = slots[node]
@@ -178,7 +181,9 @@ def _article(page: Node, slots: dict[Node, Slot], constant_from: float) -> set[B
             if not compare or slot.texts[block.text, block.linked] < constant_from:
                 yield block
         for child in node.children:
-            if child.tag in (TEXT, "h1") or not _is_template(slots[child], compare):
+            witnessed = slots[child].pages >= MIN_WITNESSES
+            is_template = _is_template(slots[child], compare and witnessed)
+            if child.tag in (TEXT, "h1") or not (is_template or _is_listing(child, slots)):
                 yield from content(child)
 
     blocks = set(content(root))
@@ -199,15 +204,17 @@ def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
 
     def weight(node: Node) -> float:
         titles = sum(slots[it].weight() for it in node.walk() if _is_headline(it, slots))
-        text = slots[node].weight()
+        text = slots[node].weight() * (LISTING_WEIGHT if _is_listing(node, slots) else 1)
         return max(text, HEADLINE_BONUS * (text - titles)) if titles else text
 
     def is_part(node: Node, siblings: Sequence[Node]) -> bool:
-        """Unnamed boxes side by side are columns of the layout, if at the top or titled."""
-        is_column = node.tag in ("div", "td") and not node.names
-        is_column &= node in page.children or _has_headline(node)
-        alike = any((it.tag, it.names) == (node.tag, node.names) for it in siblings)
-        return (alike and not is_column) or any(it.tag == TEXT for it in siblings)
+        """What is at the top or has the headline is whole, unless siblings share its name."""
+        is_whole = node in page.children or _has_headline(node)
+        is_unnamed = node.tag in ("div", "td") and not node.names
+        if any((it.tag, it.names) == (node.tag, node.names) for it in siblings):
+            return not (is_whole and is_unnamed)
+        loose = sum(weight(it) for it in siblings if it.tag == TEXT)
+        return loose > (LOOSE_SHARE * weight(node) if is_whole else 0)
 
     declared = [node for node in page.walk() if node.tag in ("article", "main")]
     titled = [it for it in declared if it.tag == "article" and _has_headline(it)]
@@ -224,6 +231,19 @@ def _content_root(page: Node, slots: dict[Node, Slot]) -> Node:
     return node
 
 
+def _is_listing(node: Node, slots: dict[Node, Slot]) -> bool:
+    """Whether a constant heading stands above like records, as above comments or teasers."""
+    records = [(it.tag, it.classes) for it in slots[node].children if it.tag in ("div", "article")]
+    if len(set(records)) == len(records) or _has_headline(node):
+        return False
+    opening = next(it for it in node.walk() if it.blocks or not it.children)
+    needed = max(MIN_WITNESSES, CONSTANT_SHARE * slots[node].pages)
+    return any(
+        first.is_heading and slots[opening].texts[first.text, first.linked] >= needed
+        for first in opening.blocks[:1]
+    )
+
+
 def _is_headline(node: Node, slots: dict[Node, Slot]) -> bool:
     """Whether this is the title of the page, and not the name of the site."""
     return node.tag == "h1" and not _is_template(slots[node], compare=True)

@@ -31,6 +31,8 @@ SITES = {
         <div class="qd"><h3>What readers say</h3>{comments}</div></div><p>Set in recycled bits.""",
     "talkative": """<div class="c1"><h1>{title}</h1><div class="f3ad9 no-ads">{paragraphs}</div>
         </div><div class="c2"><p>{comment}</div>""",
+    "nested": """{teaser}<div class="k1"><h1>{title}</h1>{paragraphs}
+        <div class="k2"><h3>What readers say</h3>{comments}</div></div>""",
     "table": """<table><tr><td>{menu}<td class="m"><h1>{title}</h1>{divisions}<td class="r">{advert}
         <tr><td>Imprint and terms of use</table>""",
     "sections": """<div class="t">{menu}</div><div class="c"><h1>{title}</h1>{sections}</div>""",
