@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.json_values import let
 from dewline.llm.tables import whole_text
 
 SAMPLES = 64
@@ -30,34 +31,35 @@ REACH = 12
 UNIFORM_BITS = {"u1": (0, 20), "u2": (20, 20), "u3": (40, 12), "u4": (52, 12)}
 
 
-def word_weights(docs: DataFrame, key: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Each text's distinct lower-case words as ``term``, weighted by their count.
-
-    The ``key`` columns come along as the struct ``key``. A blank text counts as one empty word.
-    """
+def _word_weights(texts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each text's distinct lower-case words, weighted by their count. A blank one has one word."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\S+|\A(?=\s*\z)"), 0)
     terms = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     run_starts = """
         filter(sequence(0, size(terms)), at -> at = 0 OR NOT get(terms, at) <=> terms[at - 1])
     """
     return (
-        docs.select(F.struct(*key).alias("key"), terms.alias("terms"))
+        texts.select(*key, terms.alias("terms"))
         .withColumn("starts", F.expr(run_starts))
         .selectExpr("*", "posexplode(slice(starts, 1, size(starts) - 1)) AS (run, start)")
         .selectExpr(
-            "key", "terms[start] AS term", "starts[run + 1] - start AS weight", "size(terms) AS total"
+            *key,
+            "terms[start] AS term",
+            "starts[run + 1] - start AS weight",
+            "size(terms) AS total",
         )
     )
 
 
-def weighted_fingerprints(weights: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """The fields of each ``key`` and its ``fingerprint``, four hexadecimal digits per sample.
+def weighted_fingerprints(
+    weights: DataFrame, key: Sequence[str], samples: int = SAMPLES
+) -> DataFrame:
+    """Each ``key`` and its ``fingerprint``, which has four hexadecimal digits per sample.
 
-    A row of ``weights`` has the struct ``key``, a ``term``, its ``weight``, which may be a fraction,
-    and the ``total`` weight of the key's terms. A term counts once, and only if its weight is above 0.
+    A row of ``weights`` has a ``term``, its ``weight``, which may be a fraction, and the ``total``
+    weight of its key's terms. A term counts once, and only if its weight is above 0. Rows that are
+    already partitioned by a column of the key are not shuffled at all.
     """
-    names = weights.schema["key"].dataType.names
-    key = [f"key{number}" for number in range(len(names))]
     uniforms = (
         f"((shiftright(bits, {shift}) & {2**width - 1}) + 0.5D) * {2.0**-width!r}D AS {name}"
         for name, (shift, width) in UNIFORM_BITS.items()
@@ -66,9 +68,11 @@ def weighted_fingerprints(weights: DataFrame, samples: int = SAMPLES) -> DataFra
     at_least = "(1 - u3 * u4) * u2 * if(weight * u2 < 1, 1D, u1 / weight)"
     level = "floor(ln(u1 / weight) / ln(u1 * u2))"
     discount = f"if(weight >= 1 AND weight * u2 < 1, 1D, exp(ln(u1 * u2) * {level}))"
+    # If this could be null, Spark would test that early on, and split every text twice to do so.
+    reach = f"coalesce(try_divide({REACH}D, total), 0D)"
     least = (
         weights.where("weight > 0")
-        .selectExpr("key.*", "xxhash64(term)", "double(weight)", f"try_divide({REACH}D, total)")
+        .selectExpr(*key, "xxhash64(term)", "double(weight)", reach)
         .toDF(*key, "seed", "weight", "reach")
         .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
         .withColumn("bits", F.expr("xxhash64(seed ^ sample)"))
@@ -77,14 +81,16 @@ def weighted_fingerprints(weights: DataFrame, samples: int = SAMPLES) -> DataFra
         .groupBy(*key, "sample")
         .agg(F.expr(f"min(-ln(u3 * u4) * u2 * {discount}) AS a"))
     )
-    by_sample = F.map_from_entries(F.collect_list(F.struct("sample", F.hash("a"))))
+    by_sample = F.map_from_entries(F.collect_list(F.struct("sample", "a")))
 
-    def digits(sample: Column) -> Column:
-        return F.right(F.hex(F.xxhash64(F.col("drawn")[sample])), F.lit(SAMPLE_DIGITS))
+    def spelled(drawn: Column) -> Column:
+        names = F.transform(
+            F.sequence(F.lit(1), F.lit(samples)),
+            lambda sample: F.right(F.hex(F.xxhash64(drawn[sample])), F.lit(SAMPLE_DIGITS)),
+        )
+        return F.lower(F.array_join(names, ""))
 
-    fingerprint = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(samples)), digits), "")
-    drawn = least.groupBy(*key).agg(by_sample.alias("drawn"))
-    return drawn.select(*key, F.lower(fingerprint)).toDF(*names, "fingerprint")
+    return least.groupBy(*key).agg(let(by_sample, spelled).alias("fingerprint"))
 
 
 def fingerprints(
@@ -96,7 +102,9 @@ def fingerprints(
     same key, null included, give one row, in which a word counts as often as in the text that has
     it most. Other columns are ignored.
     """
-    return weighted_fingerprints(word_weights(docs, key), samples)
+    own = [f"key{number}" for number in range(len(key))]
+    weights = _word_weights(docs.select(*key, "text").toDF(*own, "text"), own)
+    return weighted_fingerprints(weights, own, samples).toDF(*key, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -44,10 +44,11 @@ def test_texts_collide_as_often_as_their_word_counts_overlap(spark):
 def test_fractional_weights_collide_at_their_similarity_too(spark):
     dice = random.Random(0)
     sides = [Counter({term: dice.lognormvariate(-1, 1.5) for term in range(30)}) for _ in range(2)]
-    rows = [((n,), *item, side.total()) for n, side in enumerate(sides) for item in side.items()]
-    weights = spark.createDataFrame(rows, "key struct<n: int>, term int, weight double, total double")
-    prints = by_id(weighted_fingerprints(weights, MANY_SAMPLES), "fingerprint")
-    assert agreement(spark, *prints.values()) == pytest.approx(generalised_jaccard(*sides), abs=TOLERANCE)
+    rows = [(n, *item, side.total()) for n, side in enumerate(sides) for item in side.items()]
+    weights = spark.createDataFrame(rows, "n int, term int, weight double, total double")
+    prints = by_id(weighted_fingerprints(weights, ["n"], MANY_SAMPLES), "fingerprint")
+    expected = generalised_jaccard(*sides)
+    assert agreement(spark, *prints.values()) == pytest.approx(expected, abs=TOLERANCE)
 
 
 def test_equal_texts_have_equal_fingerprints_whatever_their_rows(spark):
@@ -61,4 +62,5 @@ def test_equal_texts_have_equal_fingerprints_whatever_their_rows(spark):
 
 
 def test_fingerprints_need_no_python(spark, small_data):
-    assert not re.search("Python|Arrow|Pandas", plan_of(jobs.fingerprint_documents(spark, small_data)))
+    steps = plan_of(jobs.fingerprint_documents(spark, small_data))
+    assert not re.search("Python|Arrow|Pandas", steps) and steps.count("regexp_extract_all") == 1
