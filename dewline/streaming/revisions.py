@@ -199,8 +199,7 @@ class RunTracker(StreamJob):
                     stitched = self._stitch(sensors, since)
                     inner = pieces.where("NOT at_edge")
                     found = inner.unionByName(stitched, allowMissingColumns=True)
-                    stored = self._stored(touched, sensors, since, batch_id)
-                    self._store_changes(stored, found, batch_id)
+                    self._store_changes(self._stored(touched, sensors, since), found, batch_id)
 
     def _stitch(self, sensors: DataFrame, since: int) -> DataFrame:
         """The runs that count, touch the end of an hour and reach past their sensor's landmark.
@@ -215,20 +214,19 @@ class RunTracker(StreamJob):
         )
         return join_runs(edge_runs, self.pattern, ["sensor_id"]).where(self.pattern.counts)
 
-    def _stored(self, touched: Buckets, sensors: DataFrame, since: int, batch_id: int) -> DataFrame:
-        """The runs that this batch finds anew, as they stood before it."""
+    def _stored(self, touched: Buckets, sensors: DataFrame, since: int) -> DataFrame:
+        """The runs that this batch finds anew, as they stand."""
 
         def reaches_past(hour_no: Column) -> Column:
             return F.col("closed_at").isNull() | (F.col("closed_at") >= _hour_start(hour_no + 1))
 
-        earlier = self.runs.stored_rows().where(F.col("batch_id") < batch_id)
+        current = self.runs.read().where(~F.col("removed"))
         stitched = (
-            earlier.where(F.col("hour_no").isNull() & reaches_past(F.lit(since)))
+            current.where(F.col("hour_no").isNull() & reaches_past(F.lit(since)))
             .join(sensors, "sensor_id")
             .where(reaches_past(F.col("since")))
         )
-        in_scope = touched.narrow(earlier).unionByName(stitched.drop("since"))
-        return latest(in_scope, self.runs.key, self.runs.version).where(~F.col("removed"))
+        return touched.narrow(current).unionByName(stitched.drop("since"))
 
     def _store_changes(self, stored: DataFrame, found: DataFrame, batch_id: int) -> None:
         old, new = F.col("old"), F.col("new")

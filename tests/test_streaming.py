@@ -339,6 +339,13 @@ def test_an_alert_opens_closes_and_is_split_by_a_late_reading(spark, tmp_path):
     assert alerts() == [(2, 2, 99.0, at(minutes=9_001)), (5, 2, 82.0, at(minutes=200))]
 
 
+def test_an_alert_that_was_once_open_stays_when_later_hours_are_revised(spark, tmp_path):
+    job = RunTracker(spark, str(tmp_path), runs.overheating())
+    for reading in ((1, 0, 90.0), (2, 1, 50.0), (3, 600, 50.0)):
+        deliver(job, reading)
+    assert column(job.result(), "closed_at") == [at(minutes=1)]
+
+
 @pytest.mark.parametrize("start", [20, 57], ids=["within an hour", "across hours"])
 def test_late_readings_complete_and_then_erase_a_rising_run(spark, tmp_path, start):
     job = RunTracker(spark, str(tmp_path), runs.rising())
