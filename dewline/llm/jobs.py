@@ -131,11 +131,11 @@ def round_trip_sentence_pieces(
     path = tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir)
     model = sentence_pieces.PieceModel.from_file(path)
     docs = on_all_cores(read_table(spark, data_dir, "documents"))
-    return sentence_pieces.encode(docs, model).select(
+    return sentence_pieces.round_trip(docs, model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decoded("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -21,10 +21,12 @@ def slices_of(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
-def text_batches(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``limit`` bytes of ``text`` at most."""
+def text_batches(
+    batches: Iterator[pa.RecordBatch], limit: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``limit`` bytes in ``column`` at most."""
     for batch in batches:
-        for rows in slices_of(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for rows in slices_of(pc.binary_length(batch[column]).to_numpy(), limit):
             yield batch[rows]
 
 

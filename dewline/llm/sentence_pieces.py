@@ -13,8 +13,9 @@ The texts themselves are never shuffled. They are read twice, for the words and
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -34,12 +35,16 @@ from dewline.llm.tables import id_and_text
 from dewline.runtime import shuffle_partitions
 
 MARKER = "\u2581"
-BLOCK_BYTES = 12 * 2**20
-BATCH_ITEMS = 2**18
+BLOCK_BYTES = 7 * 2**20
+BATCH_BYTES = 2 * 2**20
+BATCH_WORDS = 2**18
 
-LAYOUT_SCHEMA = "block binary, doc_ids array<bigint>, n_words array<bigint>, positions binary"
-WORDS_SCHEMA = "block binary, cell bigint, words binary"
-IDS_SCHEMA = "block binary, cell bigint, n_ids binary, ids binary"
+ENCODED_SCHEMA = "doc_id bigint, ids array<int>"
+LAYOUT_SCHEMA = (
+    "block binary, doc_ids array<bigint>, n_words binary, positions binary, word_cells binary"
+)
+WORDS_SCHEMA = "block binary, cell int, words binary"
+IDS_SCHEMA = "block binary, cell int, n_ids binary, ids binary"
 
 
 @dataclass(frozen=True)
@@ -61,9 +66,16 @@ class PieceModel:
             raise ValueError(f"{path} does not put a marker before every word")
         return cls(serialized, id_type(len(pieces)))
 
+    @cached_property
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.serialized, num_threads=1)
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        rows = Ragged(ids.flatten().to_numpy(), offsets_of(lengths)).rows()
+        return pa.array([self.processor.decode(row.tolist()) or "" for row in rows], pa.string())
+
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, as the library encodes its text, without begin or end.
@@ -72,43 +84,52 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     dropped, whether their ``doc_id`` is null or repeated. Other columns are ignored. ``docs`` must
     give the same rows when read again; if it does not, the job fails instead of mixing them up.
     """
+    return _encode(docs, model, block_bytes, lambda block: block, ENCODED_SCHEMA)
+
+
+def decoded(ids: Column | str, model: PieceModel) -> Column:
+    """The text that the library decodes from an array of ids. A null array gives an empty text."""
+    return F.arrow_udf(lambda column: model.decode(column), "string")(ids)
+
+
+def round_trip(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``encode``, with the ``text`` that is decoded from the ids while they are still at hand."""
+
+    def with_text(block: pa.Table) -> pa.Table:
+        return block.append_column("text", model.decode(block["ids"].chunk(0)))
+
+    return _encode(docs, model, block_bytes, with_text, f"{ENCODED_SCHEMA}, text string")
+
+
+def _encode(
+    docs: DataFrame,
+    model: PieceModel,
+    block_bytes: int,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
     cells = shuffle_partitions(docs.sparkSession)
     # The order makes a task that is run again cut the same blocks.
     texts = id_and_text(docs).sortWithinPartitions("doc_id", "text")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-        processor, task = model.processor(), TaskContext.get().partitionId()
+        processor, task = model.processor, TaskContext.get().partitionId()
         for serial, batch in enumerate(text_batches(batches, block_bytes)):
             yield _Block.of(batch, processor, cells, f"{task}/{serial}/")
 
     layouts = texts.mapInArrow(lambda rows: map(_Block.layout, blocks(rows)), LAYOUT_SCHEMA)
     words = texts.mapInArrow(lambda rows: map(_Block.words_by_cell, blocks(rows)), WORDS_SCHEMA)
-    ids = words.repartitionById(cells, F.col("cell").cast("int")).mapInArrow(
+    ids = words.repartitionById(cells, "cell").mapInArrow(
         lambda rows: _segmented(rows, model), IDS_SCHEMA
     )
     by_block = layouts.groupBy("block").cogroup(ids.groupBy("block"))
     return by_block.applyInArrow(
-        lambda layout, found: _in_place(layout, found, model.id_type),
-        "doc_id bigint, ids array<int>",
+        lambda layout, found: finish(_in_place(layout, found, model.id_type)), schema
     )
 
 
-def decoded(ids: Column | str, model: PieceModel) -> Column:
-    """The text that the library decodes from an array of ids. A null array gives an empty text."""
-
-    @F.arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor()
-        for column in columns:
-            lengths = pc.list_value_length(column).fill_null(0).to_numpy()
-            rows = Ragged(column.flatten().to_numpy(), offsets_of(lengths)).rows()
-            yield pa.array([processor.decode(row.tolist()) or "" for row in rows], pa.string())
-
-    return decode(ids)
-
-
 class _Block(NamedTuple):
-    """Consecutive documents, as positions into their distinct words, which are sorted by cell."""
+    """Consecutive documents, as positions into their distinct words, the most frequent first."""
 
     key: bytes
     doc_ids: pa.Array
@@ -123,29 +144,33 @@ class _Block(NamedTuple):
         marked = (processor.normalize(text.as_py()) for text in batch["text"])
         words, bounds = _words(Ragged.of_bytes(pa.array(marked, pa.string(), size=len(batch))))
         numbered = pc.dictionary_encode(words)
-        distinct = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        word_cells = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64) % cells
-        order = np.argsort(word_cells, kind="stable")
-        positions = np.argsort(order).astype(np.uint32)[numbered.indices.to_numpy()]
-        words = Ragged.of_bytes(numbered.dictionary.take(order))
+        numbers = numbered.indices.to_numpy()
+        order = np.argsort(-np.bincount(numbers), kind="stable")
+        positions = Ragged(np.argsort(order).astype(np.uint32)[numbers], bounds)
+        words = numbered.dictionary.take(order).cast(pa.binary())
+        hashes = map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False))
+        word_cells, words = np.fromiter(hashes, np.uint32) % cells, Ragged.of_bytes(words)
         key = name.encode() + xxhash.xxh3_64_digest(words.values)
-        return cls(key, batch["doc_id"], Ragged(positions, bounds), words, word_cells[order])
+        return cls(key, batch["doc_id"], positions, words, word_cells)
 
     def layout(self) -> pa.RecordBatch:
         row = {
             "block": [self.key],
             "doc_ids": pa.ListArray.from_arrays([0, len(self.doc_ids)], self.doc_ids),
-            "n_words": [self.positions.lengths],
-            "positions": [zstandard.compress(self.positions.values)],
+            "n_words": [_packed(self.positions.lengths)],
+            "positions": [_packed(self.positions.values)],
+            "word_cells": [_packed(self.word_cells)],
         }
         return pa.record_batch(row)
 
     def words_by_cell(self) -> pa.RecordBatch:
         """A row for each cell, with its words run together; a space keeps them apart."""
-        cells, starts = np.unique(self.word_cells, return_index=True)
-        words = self.words.ended_by(ord(" ")).joined(np.append(starts, len(self.word_cells)))
+        cells, counts = np.unique(self.word_cells, return_counts=True)
+        by_cell = self.words.take(np.argsort(self.word_cells, kind="stable"))
+        runs = by_cell.ended_by(ord(" ")).joined(offsets_of(counts)).rows()
+        words = pa.array([zstandard.compress(run[:-1], 1) for run in runs], pa.binary())
         keys = pa.repeat(self.key, len(cells))
-        return pa.record_batch({"block": keys, "cell": cells, "words": words.as_bytes()})
+        return pa.record_batch({"block": keys, "cell": cells.astype(np.int32), "words": words})
 
 
 def _words(marked: Ragged) -> tuple[pa.Array, np.ndarray]:
@@ -156,7 +181,7 @@ def _words(marked: Ragged) -> tuple[pa.Array, np.ndarray]:
 
 
 def _segmented(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    processor = model.processor()
+    processor = model.processor
     lone_marker = [processor.piece_to_id(MARKER)]
 
     def segment(words: pa.Array) -> Ragged:
@@ -166,26 +191,38 @@ def _segmented(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator
         return Ragged.of_lists(rows, model.id_type)
 
     table = ChunkTable(segment, model.id_type)
-    for batch in batches:
-        words = pc.split_pattern(pc.ascii_rtrim(batch["words"].cast(pa.string()), " "), " ")
+    for batch in text_batches(batches, BATCH_BYTES, "words"):
+        runs = pa.array(map(zstandard.decompress, batch["words"].to_pylist()), pa.string())
+        words = pc.split_pattern(runs, " ")
         ids, bounds = table.ids_of(words.flatten()), words.offsets.to_numpy()
-        n_ids = Ragged(ids.lengths.astype(np.uint32), bounds)
-        columns = [batch["block"], batch["cell"], n_ids.as_bytes(), ids.joined(bounds).as_bytes()]
-        yield pa.record_batch(columns, ["block", "cell", "n_ids", "ids"])
+        answers = {"n_ids": Ragged(ids.lengths, bounds), "ids": ids.joined(bounds)}
+        packed = {name: [*map(_packed, rows.rows())] for name, rows in answers.items()}
+        yield pa.record_batch({"block": batch["block"], "cell": batch["cell"], **packed})
 
 
 def _in_place(layout: pa.Table, found: pa.Table, dtype: type) -> pa.Table:
     if not layout:
         raise ValueError("the documents changed between two reads")
     found = found.sort_by("cell")
-    n_ids = Ragged.of_bytes(found["n_ids"], np.uint32).values
-    word_ids = Ragged(Ragged.of_bytes(found["ids"], dtype).values, offsets_of(n_ids))
-    positions = np.frombuffer(zstandard.decompress(layout["positions"][0].as_py()), np.uint32)
-    n_words = layout["n_words"][0].values.to_numpy()
+    by_cell = Ragged(_unpacked(found["ids"]).astype(dtype), offsets_of(_unpacked(found["n_ids"])))
+    word_ids = by_cell.take(np.argsort(np.argsort(_unpacked(layout["word_cells"]), kind="stable")))
+    positions, n_words = _unpacked(layout["positions"]), _unpacked(layout["n_words"])
     starts, parts = offsets_of(n_words), []
-    for docs in slices_of(n_words, BATCH_ITEMS):
+    for docs in slices_of(n_words, BATCH_WORDS):
         words = positions[starts[docs.start] : starts[docs.stop]]
         parts.append(word_ids.take(words).joined(offsets_of(n_words[docs])))
     ids, offsets = Ragged.stack(parts)
     lists = Ragged(ids.astype(np.int32), offsets).as_lists()
     return pa.table({"doc_id": layout["doc_ids"][0].values, "ids": lists})
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compress small numbers. Their bytes are grouped by significance, as the high ones are 0."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The numbers in all of a column's values, one after another."""
+    parts = (np.frombuffer(zstandard.decompress(it), np.uint8) for it in column.to_pylist())
+    planes = np.hstack([np.empty((4, 0), np.uint8), *(part.reshape(4, -1) for part in parts)])
+    return np.column_stack([*planes]).view("<u4").ravel()
