@@ -28,16 +28,17 @@ def replay(
 ) -> list[DataFrame]:
     """Replay the table at ``path``. ``arrival`` is a whole number that orders a file's rows."""
     table = spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+    can_grow = is_folder(spark, path)
     deliveries, _ = side_by_side(
         spark,
-        lambda: _cut_first_file(table, arrival, f"{folder}/deliveries"),
+        lambda: _cut_first_file(table, can_grow, arrival, f"{folder}/deliveries"),
         lambda: _record_files(spark, path, f"{folder}/files"),
     )
     streams = [
         stream_files(spark, f"{deliveries}/delivery=[0-{last}]", schema)
         for last in range(DELIVERIES)
     ]
-    if not is_folder(spark, path):
+    if not can_grow:
         return streams
     is_uncut = F.col("_metadata.file_path") != read_text(spark, f"{deliveries}/{CUT_FROM}")
     names = [file.rpartition("/")[2] for file in sorted(table.inputFiles())[:DELIVERIES]]
@@ -48,14 +49,14 @@ def replay(
     ]
 
 
-def _cut_first_file(table: DataFrame, arrival: Column, folder: str) -> str:
+def _cut_first_file(table: DataFrame, can_grow: bool, arrival: Column, folder: str) -> str:
     """Copy the first file into equal ranges of ``arrival``, unless an earlier run has done so."""
     spark, file = table.sparkSession, F.col("_metadata.file_path")
     if not current_version(spark, folder):
         with new_version(spark, folder) as version:
             # Spark lists a local file with three slashes, and names it with one in its rows.
             first_file = min(table.inputFiles(), default="").replace(":///", ":/", 1)
-            rows = table.where(file == first_file)
+            rows = table.where(file == first_file) if can_grow else table
             first, last = (end or 0 for end in rows.select(F.min(arrival), F.max(arrival)).first())
             starts = (first + (last - first) * n // DELIVERIES for n in range(1, DELIVERIES))
             delivery = sum(indicator(arrival > start) for start in starts)
