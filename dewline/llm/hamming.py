@@ -13,7 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from dewline.llm.ragged import Ragged, offsets_of
@@ -61,9 +61,14 @@ def nearest_codes(
     def each_of(number: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
 
+    def by_task(side: DataFrame) -> GroupedData:
+        # Searching costs far more than these few bytes suggest, so tasks must not be merged.
+        numbered = side.selectExpr("id", "code", f"block * {shards} + shard AS task")
+        return numbered.repartitionById(blocks * shards, "task").groupBy("task")
+
     asking = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
     indexed = rows.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    tasks = asking.groupBy("shard", "block").cogroup(indexed.groupBy("shard", "block"))
+    tasks = by_task(asking).cogroup(by_task(indexed))
     found = tasks.applyInArrow(lambda block, shard: _search(block, shard, k, n_bytes), FOUND_SCHEMA)
     once = found.repartition("query_id").groupBy("query_id", "neighbor_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbor_id"))

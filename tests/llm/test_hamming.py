@@ -2,12 +2,13 @@
 
 import math
 import random
+import re
 
 import pytest
 
 from dewline.llm import jobs, sql
 from dewline.llm.hamming import nearest_codes, sign_code
-from tests.llm.support import frame, run_sql
+from tests.llm.support import frame, plan_of, run_sql
 from tests.support import assert_same_rows
 
 SCHEMA = "id bigint, code binary, shard string"
@@ -49,6 +50,11 @@ def test_codes_are_the_signs_of_the_elements(spark):
     assert [row[0] for row in codes.collect()] == [bytes([0b10000110, 0b10000000]), b"", None]
 
 
+def test_each_shard_is_a_task_of_its_own(spark, small_data):
+    exchanges = re.findall(r"Exchange (\w+)", plan_of(jobs.search_binary_codes(spark, small_data)))
+    assert exchanges == ["hashpartitioning", *["shufflepartitionidpassthrough"] * 2]
+
+
 def test_the_job_equals_its_sql(spark, fleet_data):
     expected = run_sql(sql.NEAREST_SIGN_CODES, fleet_data)
     assert_same_rows(jobs.search_binary_codes(spark, fleet_data), expected)
