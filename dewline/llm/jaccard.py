@@ -6,7 +6,7 @@ others are verified once on their whole sets (Xiao et al., "Efficient Similarity
 Duplicate Detection", 2008).
 
 A family of a million near copies has too many links to list, and its members need only one each.
-So the join goes in rounds, and never compares two documents that are known to be connected:
+So the join goes in steps, and never compares two documents that are known to be connected:
 
 1. Under each prefix n-gram, one hub is compared with the other documents. This is linear, and it
    connects a family. It is repeated with other hubs for as long as that pays off.
@@ -31,7 +31,7 @@ from dewline.llm.tables import id_and_text, stored
 from dewline.operators.frames import salted_join
 
 TILE_POSTINGS = 1_000
-# Hubs pay off while each posting still has to meet this many others, and a round saves this share.
+# Hubs pay off while each posting still has to meet this many others, and a turn saves this share.
 COMPARISONS_PER_POSTING = 20
 LEAST_SAVING = 0.2
 SKETCH_WORDS = 4
