@@ -12,14 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from dewline.llm.hashing import Characters, in_batches
+from dewline.llm.hashing import Characters, in_batches, mixed
 from dewline.llm.labelled import Sample, probability, visiting_order
 from dewline.llm.ragged import Ragged
 
 WIDTHS = (1, 2, 3)
 DIMENSIONS = FILTERS_PER_WIDTH = 8
 BUCKET_BITS = 19
-STEM_LENGTH = 4
+STEM_LENGTHS = (3, 4, 5, 6)
 GAP = max(WIDTHS) - 1
 # The bucket of the gaps between texts. Its embedding stays zero.
 NO_WORD = 2**BUCKET_BITS
@@ -57,8 +57,8 @@ class ConvolutionalModel:
     def windows(self, buckets: np.ndarray) -> np.ndarray:
         """For each word, its embedding and those of the words after it, side by side."""
         words = np.zeros((len(buckets) + GAP, DIMENSIONS), np.float32)
-        for column in buckets.T:
-            words[: len(buckets)] += self.embeddings.take(column, axis=0)
+        summed = sum(self.embeddings.take(column, axis=0) for column in buckets.T)
+        words[: len(buckets)] = _in_order_of_word(summed, buckets)
         return sliding_window_view(words.ravel(), REACH.shape[1])[::DIMENSIONS].copy()
 
     def _pooled(self, texts: Ragged) -> np.ndarray:
@@ -106,8 +106,8 @@ def _descend(model: ConvolutionalModel, buckets: np.ndarray, label: int, pace: f
     by_filter = (error * model.output * (active > 0))[:, None]
 
     seen = np.vstack([buckets, buckets[:GAP]])[places[:, None] + np.arange(GAP + 1)]
-    by_word = (by_filter * model.filters).reshape(len(places), GAP + 1, 1, DIMENSIONS)
-    np.subtract.at(model.embeddings, seen, EMBEDDING_LEARNING_RATE * by_word)
+    by_word = _in_order_of_word((by_filter * model.filters).reshape(-1, GAP + 1, DIMENSIONS), seen)
+    np.subtract.at(model.embeddings, seen, EMBEDDING_LEARNING_RATE * by_word[:, :, None])
     model.embeddings[NO_WORD] = 0
     model.filters[:] -= LEARNING_RATE * by_filter * windows[places] * REACH
     model.output[:] -= LEARNING_RATE * error * active
@@ -125,22 +125,32 @@ def _first_embeddings(
     spread = CONFIDENCE * np.sqrt(hits * counts[0] / np.maximum(total, 1) + CONFIDENCE**2 / 4)
     at_least = (hits + CONFIDENCE**2 / 2 - spread) / (total + CONFIDENCE**2)
     overall = (labels.sum() + 1) / (len(labels) + 2)
-    embeddings, buckets = np.zeros((NO_WORD + 1, DIMENSIONS), np.float32), np.arange(NO_WORD + 1)
+    embeddings = np.zeros((NO_WORD + 1, DIMENSIONS), np.float32)
     common = np.flatnonzero(total >= COMMON_FROM)
     embeddings[common] = random.normal(0, 0.03, (len(common), DIMENSIONS))
-    embeddings[buckets, buckets % DIMENSIONS] += np.maximum(at_least - overall, 0) / (1 - overall)
+    embeddings[:, 0] += np.maximum(at_least - overall, 0) / (1 - overall)
     embeddings[NO_WORD] = 0
     return embeddings
 
 
+def _in_order_of_word(vectors: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Permute each word's dimensions by its hash. Doing so twice restores them.
+
+    Different words with one stem then excite different filters, so pooling lets them add up, and
+    several doubtful words weigh more than a single one.
+    """
+    order = (buckets[..., :1] % DIMENSIONS) ^ np.arange(DIMENSIONS)
+    return np.take_along_axis(vectors, order, axis=-1)
+
+
 def _buckets(texts: Sequence[str]) -> Ragged:
-    """Three buckets per word, after a gap before each text. A word's embedding is their sum.
+    """Several buckets per word, after a gap before each text. A word's embedding is their sum.
 
     Two come from the whole word, so that a collision in one of them is not mistaken for it. The
-    third comes from its stem, through which unseen forms of a known word are recognised.
+    others come from its stems, through which unseen forms of a known word are recognised.
     """
-    words, stems = Characters([text.lower() for text in texts]).words(IN_WORD, STEM_LENGTH)
-    hashes = [words.values, words.values >> BUCKET_BITS, stems.values >> 2 * BUCKET_BITS]
+    words, *stems = Characters([text.lower() for text in texts]).words(IN_WORD, *STEM_LENGTHS)
+    hashes = [mixed(part.values + salt) for salt, part in enumerate([words, words, *stems])]
     buckets = np.full((len(words.values) + GAP * len(texts), len(hashes)), NO_WORD, np.int32)
     places = np.arange(len(words.values)) + GAP * (words.row_numbers() + 1)
     for column, values in enumerate(hashes):

@@ -78,6 +78,20 @@ def test_one_insult_decides_wherever_it_stands_in_a_long_text(toxicity_model):
     assert (toxicity_model.scores([prose(seed, 80) for seed in range(1_000, 1_050)]) < 0.7).all()
 
 
+def test_several_unseen_words_of_a_doubtful_stem_weigh_more_than_one():
+    def texts(seeds: range, n_doubtful: int) -> list[str]:
+        """Prose with made-up words that share a stem and occur in no other text."""
+        return [
+            " ".join(f"{prose(10 * seed + n, 20)} zorbla{seed}x{n}" for n in range(n_doubtful))
+            for seed in seeds
+        ]
+
+    harmless = [prose(seed, 80) for seed in range(300)] + texts(range(100, 130), 1)
+    model = convolution.fit_convolution(sample_of(harmless, texts(range(200, 300), 6)))
+    assert (model.scores(texts(range(400, 450), 1)) < 0.7).all()
+    assert np.mean(model.scores(texts(range(500, 550), 6)) >= 0.7) >= 0.9
+
+
 def test_wider_filters_learn_a_phrase_whose_words_are_harmless_alone():
     def texts(seeds: range, phrase: str) -> list[str]:
         return [f"{prose(seed, 4)} {phrase} {prose(10**6 + seed, 4)}" for seed in seeds]
