@@ -15,7 +15,7 @@ enters the manifest, so a lost or repeated task cannot damage the corpus.
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
-from itertools import accumulate, chain
+from itertools import accumulate, chain, count
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -30,14 +30,22 @@ from dewline.llm.ragged import Ragged, slices_of
 from dewline.llm.tables import id_and_text
 from dewline.runtime import small_frame
 
-SHARD_SCHEMA = "shard bigint, name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
-MANIFEST_SCHEMA = f"{SHARD_SCHEMA}, base bigint"
+SHARD_SCHEMA = "name string, id_bytes bigint, n_docs bigint, n_tokens bigint"
+MANIFEST_SCHEMA = f"shard bigint, {SHARD_SCHEMA}, base bigint"
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 BATCH_TOKENS = 2**21
+SHARD_TOKENS = 2**27
 
+Encoded = Iterator[tuple[pa.Array, Ragged]]
 
-def write_token_files(docs: DataFrame, encoder: DocumentEncoder, path: str) -> None:
-    """Encode ``docs`` into a new version of the corpus at ``path``, a shard per shuffle partition.
+
+def write_token_files(
+    docs: DataFrame, encoder: DocumentEncoder, path: str, shard_tokens: int = SHARD_TOKENS
+) -> None:
+    """Encode ``docs`` into a new version of the corpus at ``path``.
+
+    A shard ends with the batch of documents that brings it to ``shard_tokens``, so a reader can
+    fetch it whole however few tasks wrote the corpus.
 
     A null or empty text is a document of only the end id, and a long one is written whole. A
     repeated ``doc_id`` is written as often as it occurs, ordered by text. Rows without one have no
@@ -47,10 +55,12 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, path: str) -> N
     texts = id_and_text(docs).dropna(subset="doc_id")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     with new_version(spark, qualified(spark, path)) as folder:
-        written = ordered.mapInArrow(lambda rows: _write_shard(rows, encoder, folder), SHARD_SCHEMA)
+        written = ordered.mapInArrow(
+            lambda rows: _write_shards(encoder.encode(rows), folder, shard_tokens), SHARD_SCHEMA
+        )
         shards = sorted(written.collect())
         bases = accumulate((shard.n_tokens for shard in shards), initial=0)
-        listed = [(*shard, base) for shard, base in zip(shards, bases)]
+        listed = [(number, *shard, base) for number, shard, base in zip(count(), shards, bases)]
         small_frame(spark, listed, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{folder}/manifest")
 
 
@@ -96,14 +106,15 @@ class Shard:
             yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
-def _write_shard(
-    batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, folder: str
-) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
+def _write_shards(encoded: Encoded, folder: str, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+    """Write one task's documents, under names that sort in the order of the whole corpus."""
+    task = TaskContext.get().partitionId()
+    for serial, first in enumerate(encoded):
+        name = f"shard-{task:08d}-{serial:06d}-{uuid.uuid4().hex}"
+        yield _write_shard(chain([first], encoded), folder, name, shard_tokens)
+
+
+def _write_shard(encoded: Encoded, folder: str, name: str, shard_tokens: int) -> pa.RecordBatch:
     store, location = _locate(folder)
     store.create_dir(location)
     n_docs = n_tokens = 0
@@ -113,13 +124,15 @@ def _write_shard(
             for ending in ("bin", "idx", "doc")
         )
         offset_file.write(np.zeros(1, "<u8"))
-        for doc_ids, (ids, offsets) in encoder.encode(chain([first], batches)):
+        for doc_ids, (ids, offsets) in encoded:
             id_file.write(ids)
             offset_file.write((n_tokens + offsets[1:]).astype("<u8"))
             doc_file.write(doc_ids.to_numpy())
             n_docs, n_tokens = n_docs + len(doc_ids), n_tokens + len(ids)
-    columns = [[shard], [name], [ids.itemsize], [n_docs], [n_tokens]]
-    yield pa.record_batch(columns, ["shard", "name", "id_bytes", "n_docs", "n_tokens"])
+            if n_tokens >= shard_tokens:
+                break
+    columns = [[name], [ids.itemsize], [n_docs], [n_tokens]]
+    return pa.record_batch(columns, ["name", "id_bytes", "n_docs", "n_tokens"])
 
 
 def _mapped(path: str, dtype: str) -> np.ndarray:

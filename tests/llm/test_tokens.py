@@ -64,6 +64,19 @@ def test_a_chunk_is_segmented_once_until_the_table_is_full(monkeypatch):
     assert asked == ["a", "bb", "ccc", "bb"]
 
 
+def test_one_task_writes_several_shards_of_a_bounded_size(spark, tmp_path):
+    texts = [prose(seed, 20) for seed in range(60)]
+    encoder = DocumentEncoder.from_file(tokenizer_file(BYTE_PAIR_FILE), 2)
+    docs, ids = frame(spark, "documents", enumerate(texts)), library_ids(texts)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1"):
+        write_token_files(docs, encoder, str(tmp_path), shard_tokens=200)
+    shards = spark.read.parquet(f"{resolve(spark, str(tmp_path))}/manifest").collect()
+    assert len(shards) > 10 and max(it.n_tokens for it in shards) < 200 + max(map(len, ids))
+    rows = sorted(read_token_files(spark, str(tmp_path)).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == ids
+    assert [row.start for row in rows] == np.cumsum([0, *map(len, ids[:-1])]).tolist()
+
+
 def test_token_files_hold_all_documents_in_order_across_shards(spark, tmp_path):
     rows = [((-1) ** number * number**9, text) for number, text in enumerate(TEXTS)]
     data = write_corpus(tmp_path, documents=rows)
