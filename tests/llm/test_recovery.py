@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dewline.llm import jobs
+from dewline.runtime import setting
 
 POLL_SECONDS = 0.01
 
@@ -16,9 +17,10 @@ POLL_SECONDS = 0.01
 def losing_shuffles(spark: SparkSession) -> Iterator[list[int]]:
     """Make Spark forget all shuffle output while a stage that reads some is running.
 
-    This strikes once in each such job. Afterwards the list holds the stages that were tried again.
+    This strikes once in each such job. Stages get more tasks than there are cores, so that some
+    start only after the loss. Afterwards the list holds the stages that were tried again.
     """
-    status = spark.sparkContext.statusTracker()
+    status, cores = spark.sparkContext.statusTracker(), spark.sparkContext.defaultParallelism
     outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
     done, struck, retried = threading.Event(), [], []
 
@@ -32,7 +34,11 @@ def losing_shuffles(spark: SparkSession) -> Iterator[list[int]]:
     thread = threading.Thread(target=strike)
     thread.start()
     try:
-        yield retried
+        with (
+            setting(spark, "spark.sql.shuffle.partitions", str(cores + 2)),
+            setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        ):
+            yield retried
     finally:
         done.set()
         thread.join()
