@@ -22,7 +22,7 @@ from dewline.plans import SNAPSHOT_TIME
 from dewline.plans.training.inputs import saved_models, usable_samples
 from dewline.sources.replay import replay
 from dewline.sources.tables import SCHEMAS, read_table, table_path
-from dewline.sources.topics import DEFAULT_BATCH_MESSAGES, FolderTopic
+from dewline.sources.topics import BIG_RUN_MESSAGES, DEFAULT_BATCH_MESSAGES, FolderTopic
 from dewline.streaming.job import StreamJob
 from dewline.streaming.learning import OnlineLearner
 from dewline.streaming.revisions import FeatureStream, HourlyRollup, RunTracker
@@ -80,21 +80,26 @@ def stream_score_from_latest(
     data_dir: str,
     *,
     joined_at: datetime = SNAPSHOT_TIME - timedelta(days=1),
-    max_messages: int = DEFAULT_BATCH_MESSAGES,
+    max_messages: int | None = None,
+    big_run_messages: int = BIG_RUN_MESSAGES,
     model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Join the topic at ``joined_at`` and score only what follows, with the compact models.
 
-    A batch holds at most ``max_messages``, however large the input is; raise it for big runs. The
-    messages go through the folder ``topic``, which the job joins as ``live --from-latest`` does.
+    A batch holds at most ``max_messages``, however large the input is. Without it the bound is
+    1,000, or ``big_run_messages`` if at least that many follow, since each batch has a fixed cost.
+    They go through the folder ``topic``, which the job joins as ``live --from-latest`` does.
     """
     folder = output_folder(spark, output_dir)
     job = LiveIndexer(spark, folder, saved_models(spark, data_dir, model_dir, COMPACT_MODELS))
     messages = read_table(spark, data_dir, "sensor_messages")
     is_new = F.col("broker_time") >= time_literal(joined_at)
-    per_core = max(max_messages // spark.sparkContext.defaultParallelism, DEFAULT_BATCH_MESSAGES)
-    topic = FolderTopic(spark, f"{folder}/topic", min(per_core, max_messages))
+    if max_messages is None:
+        is_big = messages.where(is_new).count() >= big_run_messages
+        max_messages = big_run_messages if is_big else DEFAULT_BATCH_MESSAGES
+    # Files do not grow with the bound, so a big run can be resumed in batches of the usual size.
+    topic = FolderTopic(spark, f"{folder}/topic", min(max_messages, DEFAULT_BATCH_MESSAGES))
     if not path_exists(spark, job.checkpoint):
         # The backlog is skipped unread, so each partition's last message can stand for it.
         topic.publish(latest(messages.where(~is_new), ["partition_id"], ["msg_offset"]))

@@ -17,6 +17,7 @@ from dewline.sources.tables import SCHEMAS, stream_files
 MESSAGE_SCHEMA = SCHEMAS["sensor_messages"]
 DEFAULT_TOPIC = "sensor-data"
 DEFAULT_BATCH_MESSAGES = 1_000
+BIG_RUN_MESSAGES = 100_000
 FOLDER_PARTITIONS = 3
 START_OFFSETS = "start_offsets"
 

@@ -177,6 +177,36 @@ def test_joining_late_scores_only_newer_offsets_in_bounded_batches(spark, fleet_
     assert np.mean((rows.humidity_prediction - rows.humidity) ** 2) < rows.humidity.var(ddof=0)
 
 
+@pytest.mark.parametrize(
+    ("count", "options", "sizes"),
+    [
+        (2_000, {}, [1_000, 1_000]),
+        (101_000, {}, [1_000, 100_000]),
+        (5_000, {"big_run_messages": 2_000}, [1_000, 2_000, 2_000]),
+        (2_000, {"big_run_messages": 2_000, "max_messages": 1_000}, [1_000, 1_000]),
+    ],
+    ids=["small run", "big run", "own size of a big run", "own bound"],
+)
+def test_only_big_runs_get_larger_batches(spark, model_dir, tmp_path, count, options, sizes):
+    add_file(tmp_path, "sensor_messages", map(message, range(count)))
+    folder = f"{tmp_path}/job"
+    scored = jobs.stream_score_from_latest(
+        spark, str(tmp_path), model_dir=model_dir, output_dir=folder, **options
+    )
+    assert column(scored.select("msg_offset"), "msg_offset") == list(range(count))
+    assert column(LiveIndexer(spark, folder, models=None).progress.read(), "message_count") == sizes
+
+
+def test_a_stopped_big_run_can_resume_in_small_batches(spark, model_dir, tmp_path, monkeypatch):
+    add_file(tmp_path, "sensor_messages", map(message, range(2_000)))
+    options = {"model_dir": model_dir, "output_dir": f"{tmp_path}/job"}
+    run = partial(jobs.stream_score_from_latest, spark, str(tmp_path), **options)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(LiveIndexer, "catch_up", lambda job, messages: None)
+        assert run(max_messages=1_000_000).isEmpty()
+    assert column(run(), "msg_offset") == list(range(2_000))
+
+
 def test_a_restart_resumes_from_the_checkpoint_and_not_from_the_latest_offsets(spark, tmp_path):
     job = LiveIndexer(spark, f"{tmp_path}/job", models=None)
     topic = FolderTopic(spark, f"{tmp_path}/sensor_messages.parquet", messages_per_file=2)
