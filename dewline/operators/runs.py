@@ -69,7 +69,8 @@ def find_runs(readings: DataFrame, value: str, pattern: Pattern, keys: Sequence[
     """The runs of ``value`` that count, and each key's first and last, marked ``at_edge``.
 
     Repeated rows count once. A busy key is searched slice by slice, and only the first and the
-    last run of each slice meet in one task to be stitched.
+    last run of each slice meet in one task to be stitched. Nearly every reading may be a run of its
+    own, so the number of tasks grows with the readings. One shuffle serves repeats and runs alike.
     """
     singles = readings.select(
         *keys,
@@ -77,7 +78,10 @@ def find_runs(readings: DataFrame, value: str, pattern: Pattern, keys: Sequence[
         F.col("event_time").alias("started_at"),
         F.col(value).alias("start_value"),
     )
-    pieces = singles.distinct().withColumns(
+    sequences, at_edge = Sequences.of(singles, keys, RUN_ORDER, sized=True), F.col("at_edge")
+    sliced = sequences.sliced(singles).select(*sequences.groups, *RUN_ORDER, "start_value")
+    shared_out = sliced.repartition(sequences.tasks, *sequences.groups)
+    pieces = shared_out.distinct().withColumns(
         {
             "ended_at": F.col("started_at"),
             "end_value": F.col("start_value"),
@@ -86,9 +90,8 @@ def find_runs(readings: DataFrame, value: str, pattern: Pattern, keys: Sequence[
             "peak": F.col("start_value"),
         }
     )
-    sequences, at_edge = Sequences.of(singles, keys, RUN_ORDER), F.col("at_edge")
     wanted = at_edge | pattern.counts
-    runs = join_runs(sequences.sliced(pieces), pattern, sequences.groups).where(wanted)
+    runs = join_runs(pieces, pattern, sequences.groups).where(wanted)
     if sequences.cuts is None:
         return runs
     inner_ones_apart = runs.withColumn("_inner", F.when(~at_edge, F.col("first_reading_id")))

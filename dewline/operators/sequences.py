@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import as_column
-from dewline.runtime import shuffle_partitions
+from dewline.runtime import shuffle_partitions, tasks_for
 
 SLICE, LOWER_CUT, UPPER_CUT = "_slice", "_lower_cut", "_upper_cut"
 
@@ -83,25 +83,31 @@ class Sequences:
 
     ``cuts`` has a row for each long sequence, with its keys and the ascending array ``_cuts`` of
     positions. It is ``None`` if no sequence is long. ``most_cuts`` is the longest array's length.
+    ``tasks`` is the number of tasks for which the cuts were chosen.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    tasks: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized: bool = False
+    ) -> "Sequences":
         """Choose cuts so that no slice of ``rows`` is much larger than a fair share of a task.
 
         This reads the key and order columns twice. ``rows`` only has to resemble what is scanned
         later, so pass the rows as they are before any costly step such as removing repeats.
+        If ``sized``, the number of tasks follows from the rows and not from the session.
         """
-        spark, uncut = rows.sparkSession, cls(tuple(keys), tuple(order))
-        row_count = rows.count()
+        spark, row_count = rows.sparkSession, rows.count()
+        tasks = tasks_for(spark, row_count) if sized else shuffle_partitions(spark)
+        uncut = cls(tuple(keys), tuple(order), tasks=tasks)
         slices = min(
             row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            SLICES_PER_PARTITION * shuffle_partitions(spark),
+            SLICES_PER_PARTITION * max(tasks, shuffle_partitions(spark)),
             MAX_CUTS // 2,
         )
         if slices < 2:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from dewline.folders import shared_folder
 
 MIN_TASK_ROWS = 8_000
+TASK_ROWS_SETTING = "spark.dewline.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 # Limits on what is broadcast: any rows by their size as JSON, and 64-bit hashes by their number.
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_HASHES = 1_000_000
@@ -56,6 +59,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to share rows among, so that more rows make more tasks and not larger ones."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_TASK_ROWS)
+    return max(ceil(row_count / task_rows), busy_cores, 1)
+
+
 def spread(rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
     """Share ``rows`` out before costly work on each, if half the cores would else stand idle.
 

@@ -2,10 +2,11 @@
 
 import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -71,6 +72,21 @@ def plan(rows: DataFrame, mode: str = "formatted") -> str:
     return text.getvalue()
 
 
+def widest_stage(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most tasks that any stage of ``action`` ran."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", tag)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tag))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return max(stage.numCompletedTasks for stage in stages if stage)
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 

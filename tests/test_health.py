@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dewline.ml.drift import FEATURES, daily_drift
 from dewline.operators.device_health import arrival_delays, flat_stretches, silences
-from tests.support import NAN, at, table
+from dewline.runtime import TASK_ROWS_SETTING, setting
+from tests.support import NAN, at, table, widest_stage
 
 
 def readings(spark, rows: list[dict]):
@@ -35,6 +36,20 @@ def test_a_stuck_probe_stays_stuck_across_missing_values(spark, tiny_slices):
     assert tuple(stretch) == ("a", "humidity", at(days=2), at(days=6), 3, 7.0)
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(300, 12), (900, 36)])
+def test_more_readings_are_searched_by_more_tasks(spark, tiny_slices, count, tasks):
+    rows = [
+        {"event_time": at(seconds=n), "temperature": n, "humidity": n // 100} for n in range(count)
+    ]
+    raw, found = readings(spark, rows).coalesce(2), []
+    with setting(spark, TASK_ROWS_SETTING, "100"):
+        assert widest_stage(spark, lambda: found.extend(flat_stretches(raw, 10).collect())) == tasks
+    assert sorted(map(tuple, found)) == [
+        ("a", "humidity", at(seconds=n), at(seconds=n + 99), 100, n // 100)
+        for n in range(0, count, 100)
+    ]
+
+
 @pytest.mark.parametrize(("delays", "fast"), [([-2, -1, 601], True), ([-1, 0, 600, 601], False)])
 def test_a_clock_is_fast_if_most_readings_come_early(spark, delays, fast):
     raw = readings(spark, [{"event_time": at(), "received_at": at(seconds=it)} for it in delays])
