@@ -16,6 +16,7 @@ from dewline.functions.series import Grid, collect_slots, dense_series
 from dewline.functions.thresholds import is_anomalous
 from dewline.functions.times import (
     HOUR,
+    MINUTE,
     TimeRange,
     epoch_micros,
     floor_time,
@@ -24,6 +25,7 @@ from dewline.functions.times import (
 )
 from dewline.operators.frames import one_row_each
 from dewline.operators.points import current_values, dashboard_writes, field_value, pivot
+from dewline.runtime import shuffle_partitions, tasks_for
 
 CHARTED_FIELDS = ("temperature", "humidity", "anomaly_prediction")
 RESOLUTIONS = ("1m", "5m", "15m", "1h")
@@ -207,20 +209,34 @@ def hourly_correlations(
 def rollups(writes: DataFrame, resolutions: Sequence[str] = RESOLUTIONS) -> DataFrame:
     """Count and mean of the charted fields in every non-empty window of each resolution.
 
-    Points are added up once, at the longest window that divides all resolutions.
+    Points are added up once, at the longest window that divides a minute and all resolutions, and
+    those sums then meet hour by hour. Sparse points make more windows than there are points, so
+    the number of tasks grows with the writes, and the windows themselves are only shuffled if some
+    reach across the end of an hour.
     """
     steps = {resolution: parse_resolution(resolution) for resolution in resolutions}
     each_resolution = {name: {"step": F.lit(step).cast("bigint")} for name, step in steps.items()}
     series = ("sensor_id", "field_name")
-    return (
-        current_values(dashboard_writes(writes, field_name=CHARTED_FIELDS))
+    window = ("resolution", *series, "window_start")
+    sums = [F.sum(name).alias(name) for name in ("value_count", "total")]
+    charted = dashboard_writes(writes, field_name=CHARTED_FIELDS)
+    tasks = tasks_for(writes.sparkSession, charted.count())
+    point_tasks = max(tasks, shuffle_partitions(writes.sparkSession))
+    totals = (
+        current_values(charted.repartition(point_tasks, "sensor_id", "event_time", "field_name"))
         .where(F.col("value").isNotNull())
-        .groupBy(*series, floor_time("event_time", gcd(*steps.values())).alias("start"))
-        .agg(F.count("value").alias("count"), F.sum("value").alias("total"))
+        .withColumn("start", floor_time("event_time", gcd(MINUTE, *steps.values())))
+        .repartition(point_tasks, *series, "start")
+        .groupBy(*series, "start")
+        .agg(F.count("value").alias("value_count"), F.sum("value").alias("total"))
+        .withColumn("hour", floor_time("start", HOUR))
+        .repartition(tasks, *series, "hour")
         .select("*", one_row_each("resolution", each_resolution))
-        .groupBy("resolution", *series, floor_time("start", F.col("step")).alias("window_start"))
-        .agg(
-            F.sum("count").alias("value_count"),
-            (F.sum("total") / F.sum("count")).alias("mean_value"),
-        )
+        .withColumn("window_start", floor_time("start", F.col("step")))
+        .groupBy(*window, "hour")
+        .agg(*sums)
     )
+    if any(HOUR % step for step in steps.values()):
+        totals = totals.repartition(tasks, *window).groupBy(*window).agg(*sums)
+    mean = F.col("total") / F.col("value_count")
+    return totals.select(*window, "value_count", mean.alias("mean_value"))

@@ -1,12 +1,17 @@
 """The dashboard's parameters and its finer rules, on rows few enough to work out by hand."""
 
+from collections import defaultdict
+from datetime import timedelta
+
 import pytest
 
 from dewline.folders import resolve
+from dewline.functions.times import EPOCH, parse_resolution
 from dewline.plans.dashboard import jobs
 from dewline.plans.panels.jobs import alert_history
 from dewline.plans.store.jobs import scan_points
-from tests.support import NAN, at, column, records, write_tables
+from dewline.runtime import TASK_ROWS_SETTING, setting
+from tests.support import NAN, assert_same_rows, at, column, records, widest_stage, write_tables
 
 # A made-up sensor id that would change a query if it were ever pasted into one.
 HOSTILE_ID = "b' OR 1=1 --"
@@ -139,3 +144,35 @@ def test_an_episode_ends_at_a_missing_value_and_faulty_rules_are_reported(spark,
     unusable = spark.read.parquet(resolve(spark, f"{folder}/unusable_rules"))
     problems = column(unusable, "problem", "rule_id")
     assert problems == ["unknown_metric", "unknown_comparison", "no_threshold"]
+
+
+@pytest.mark.parametrize("resolutions", ["1m,5m,15m,1h", "45s,7m,1h,1d"])
+@pytest.mark.parametrize(("count", "tasks"), [(300, 12), (900, 36)])
+def test_more_points_are_rolled_up_by_more_tasks(spark, tmp_path, resolutions, count, tasks):
+    series = {"sensor_id": "a", "field_name": "humidity"}
+    values = {at(seconds=37 * n): float(n % 11) for n in range(count)}
+    written = [*((time, 99.0) for time in values), *values.items()]
+    point = {**series, "measurement": "sensor_data"}
+    writes = [
+        {**point, "ingest_seq": n, "event_time": time, "value_num": value}
+        for n, (time, value) in enumerate(written)
+    ]
+    data, found = write_tables(tmp_path, sensor_points=writes), []
+
+    def roll_up() -> None:
+        found.append(jobs.multi_resolution_rollups(spark, data, resolutions=resolutions))
+
+    with setting(spark, TASK_ROWS_SETTING, "50"):
+        assert widest_stage(spark, roll_up) == tasks
+
+    windows = defaultdict(list)
+    for resolution in resolutions.split(","):
+        step = timedelta(microseconds=parse_resolution(resolution))
+        for time, value in values.items():
+            windows[resolution, time - (time - EPOCH) % step].append(value)
+    expected = [
+        {**series, "resolution": resolution, "window_start": start}
+        | {"value_count": len(held), "mean_value": sum(held) / len(held)}
+        for (resolution, start), held in windows.items()
+    ]
+    assert_same_rows(*found, expected)
